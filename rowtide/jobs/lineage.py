@@ -1,0 +1,66 @@
+"""Jobs record their own runs, as events that ``operators.lineage`` can query."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
+from datetime import UTC, datetime
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from rowtide.lake.files import Files
+from rowtide.lake.workspace import no_rows
+
+_EVENT_COLUMNS = """
+    run_id STRING, event_type STRING, event_ts TIMESTAMP, job_name STRING,
+    inputs ARRAY<STRING>, outputs ARRAY<STRING>, rows_written BIGINT
+"""
+
+
+@dataclass
+class Run:
+    """What is known of a run so far. The job sets ``rows_written`` once it knows."""
+
+    job_name: str
+    inputs: Sequence[str]
+    outputs: Sequence[str]
+    rows_written: int | None = None
+    run_id: str = field(default_factory=lambda: str(uuid4()))
+
+
+class LineageLog:
+    """A folder of run events, one small file each.
+
+    Writing an event takes no Spark job, so a failure is recorded even when no executor is left.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
+        self._files = Files(spark, path)
+
+    @contextmanager
+    def record(self, job_name: str, inputs: Sequence[str], outputs: Sequence[str]) -> Iterator[Run]:
+        """Emit START, and after the block COMPLETE, FAIL on an error or ABORT on an interrupt."""
+        run = Run(job_name, inputs, outputs)
+        self.emit(run, "START")
+        try:
+            yield run
+        except BaseException as error:
+            self.emit(run, "FAIL" if isinstance(error, Exception) else "ABORT")
+            raise
+        self.emit(run, "COMPLETE")
+
+    def emit(self, run: Run, event_type: str) -> None:
+        now = datetime.now(UTC)
+        event = {**asdict(run), "event_type": event_type, "event_ts": now.isoformat()}
+        self._files.create_text(f"{self.path}/{now:%Y-%m-%d}/{uuid4().hex}.json", json.dumps(event) + "\n")
+
+    def events(self) -> DataFrame:
+        schema = StructType.fromDDL(_EVENT_COLUMNS)
+        if not self._files.exists(self.path):
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).json(self.path, recursiveFileLookup=True)

@@ -1,0 +1,112 @@
+"""The few file operations that DataFrames do not offer, on any file system that Hadoop can reach."""
+
+from __future__ import annotations
+
+import json
+import os
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """The file system that holds ``location``."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def size(self, path: str) -> int:
+        """Bytes of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def find(self, folder: str, pattern: str) -> list[str]:
+        """The paths below ``folder`` that match a glob pattern, relative to it and in name order."""
+        depth = pattern.count("/") + 1
+        matches = self._fs.globStatus(self._path(f"{folder}/{pattern}")) or []
+        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Make a file appear whole, or raise ``FileExistsError`` if the name is taken."""
+        draft = self._path(f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        try:
+            if self._fs.getUri().getScheme() == "file":
+                # A POSIX rename would replace a rival's file without a word; a link refuses to.
+                os.link(draft.toUri().getPath(), self._path(path).toUri().getPath())
+            else:
+                self.move(draft.toString(), path)
+        finally:
+            self._fs.delete(draft, False)
+
+    def move(self, source: str, destination: str) -> None:
+        """Give a file or folder a name that nothing has yet."""
+        self._fs.mkdirs(self._path(destination).getParent())
+        if self.exists(destination) or not self._fs.rename(self._path(source), self._path(destination)):
+            problem = FileExistsError if self.exists(destination) else OSError
+            raise problem(f"cannot move {source} to {destination}")
+
+    def set_modified(self, path: str, millis: int) -> None:
+        self._fs.setTimes(self._path(path), millis, -1)
+
+    def new_folder(self, parent: str, prefix: str = "") -> OwnFolder:
+        """Name a folder below ``parent`` that nobody else knows."""
+        path = f"{parent}/{prefix}{uuid4().hex}"
+        return OwnFolder(self._fs, self._path(path), path)
+
+
+class OwnFolder:
+    """A folder that this process made. Only such folders can be removed through the library."""
+
+    def __init__(self, file_system: Any, handle: Any, path: str) -> None:
+        self._fs, self._handle, self.path = file_system, handle, path
+
+    def remove(self) -> None:
+        self._fs.delete(self._handle, True)
+
+    def remove_on_exit(self) -> None:
+        self._fs.deleteOnExit(self._handle)
+
+
+class NumberedNotes:
+    """Small JSON files numbered from 0 without gaps. Of two writers of one number, one fails."""
+
+    def __init__(self, files: Files, folder: str) -> None:
+        self._files, self._folder = files, folder
+        self._last_seen = -1
+
+    def last(self) -> int:
+        """The highest number, or -1. Probes in growing steps, so a long history is never listed."""
+        step = 1
+        while step:
+            if self._files.exists(self._path(self._last_seen + step)):
+                self._last_seen += step
+                step *= 2
+            else:
+                step //= 2
+        return self._last_seen
+
+    def read(self, number: int) -> dict[str, Any]:
+        return json.loads(self._files.read_text(self._path(number)))
+
+    def write(self, number: int, note: dict[str, Any]) -> None:
+        self._files.create_text(self._path(number), json.dumps(note))
+        self._last_seen = max(self._last_seen, number)
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:012d}.json"

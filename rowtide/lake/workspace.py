@@ -1,0 +1,68 @@
+"""Working space in the cluster's shared checkpoint folder, where data outlives any executor."""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rowtide.lake.files import Files
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="rowtide-"))
+        folder = context.getCheckpointDir()
+    return folder.rstrip("/")
+
+
+def new_workspace(spark: SparkSession, label: str) -> str:
+    """The path of a new folder for everything that one run of a job stores."""
+    parent = f"{shared_folder(spark)}/rowtide"
+    return Files(spark, parent).new_folder(parent, f"{label}-").path
+
+
+def save(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows to a new Parquet folder and return them as read from there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Cut the lineage with a written table that lasts as long as the application.
+
+    Spark then knows the true size of the rows, so it broadcasts them in a join exactly when they are
+    under its threshold, and can split skewed partitions when they are not.
+    """
+    parent = f"{shared_folder(rows.sparkSession)}/rowtide"
+    folder = Files(rows.sparkSession, parent).new_folder(parent, "step-")
+    saved = save(rows, folder.path)
+    folder.remove_on_exit()
+    return saved
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a block reads more than once. Lost partitions are recomputed."""
+    if rows.is_cached:
+        yield rows
+        return
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame that the optimizer knows to be empty, so that joins with it fall away."""
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

@@ -1,0 +1,47 @@
+"""Find plans, and the SQL that states their results, by name."""
+
+from __future__ import annotations
+
+import importlib
+import importlib.util
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+_MODULES = (
+    "capture",
+    "topics",
+    "landing",
+    "basics",
+    "merging",
+    "loading",
+    "streams",
+    "history",
+    "quality",
+    "maintenance",
+    "activity",
+    "lineage",
+    "estimates",
+)
+
+
+def all_plans() -> dict[str, Plan]:
+    """The public functions of the plan modules."""
+    modules = [importlib.import_module(f"{__package__}.{name}") for name in _MODULES]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def stated_sql(plan: Plan) -> str | None:
+    """The DuckDB query that gives exactly the plan's result, if there is one."""
+    module = f"{plan.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), plan.__name__.upper(), None)

@@ -38,7 +38,7 @@ def compact(table: VersionedTable, rows_per_file: int = ROWS_PER_FILE) -> DataFr
     that stops midway changes nothing for readers. Returns the ``files`` that each ``partition`` had before.
     """
     head = table.head()
-    if head.patch:
+    if head.patches:
         raise ValueError("a patched table is compacted by replacing it with its own rows")
     files = materialize(with_file_place(table.read(head.version), head).groupBy("_partition", "_file").count())
     partitions = files.groupBy(F.col("_partition").alias("partition")).agg(

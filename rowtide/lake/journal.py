@@ -32,7 +32,7 @@ class Journal(VersionedTable):
         """Append the rows not seen before and return them. Repeating the last batch returns them again."""
         head = self.head()
         if not head.holds(position):
-            distinct = self._conform(head, rows).distinct()
+            distinct = self._conform(head.struct(), rows).distinct()
             if head.partitions:
                 with cached(distinct):
                     head = self.append(self._unseen(distinct), position)

@@ -1,13 +1,14 @@
 """A versioned table that is changed key by key.
 
-Rewriting a large table for every micro-batch would cost far more than the batch. A large table is
-therefore a base plus one patch: the keys changed since the base was written, and their present rows.
-Merges rewrite only the patch, until they have spent as many bytes on it as a new base would take.
+Rewriting a large table for every micro-batch would cost far more than the batch. A change is therefore
+written as a patch: a folder with the new rows of the keys it touched, which hides those keys' older rows.
+Readers lay a few patches over the base. Patches are folded together as they pile up, and into a new base
+once they amount to a good part of it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +25,10 @@ from rowtide.session import BROADCAST_KEYS, REWRITE_BELOW_BYTES
 # leave keys without a change as they are, because it may be given all stored rows or only those it needs.
 Apply = Callable[[DataFrame, DataFrame], DataFrame]
 
-PATCH_KEYS = "patch_part=keys"
-PATCH_ROWS = "patch_part=rows"
+# The extra column of a patch: true for a row that only hides the older rows of its key.
+REMOVED = "_removed"
+_MOST_PATCHES = 4
+_PATCH_SHARE_OF_BASE = 0.25
 
 
 class KeyedTable(VersionedTable):
@@ -44,43 +47,41 @@ class KeyedTable(VersionedTable):
 
     @property
     def keys(self) -> list[str]:
-        return self.head().sort_by
+        return (self._head or self.head()).sort_by
 
     def read(self, version: int | None = None) -> DataFrame:
-        commit = self.commit_at(version)
-        return self._patched(commit, self._base(commit), lambda rows: rows)
+        return self._patched(self.commit_at(version))
 
     def find(self, *key: Any) -> DataFrame:
-        """The rows of one key, read from its bucket alone."""
+        """The rows of one key. Of the base, only its bucket is read."""
         head, schema = self.head(), self.schema
         values = {name: F.lit(part).cast(schema[name].dataType) for name, part in zip(self.keys, key, strict=True)}
         partition = self.spark.range(1, numPartitions=1).withColumns(values).select(_partition(head)).first()[0]
-        matches = F.struct(*self.keys) == F.struct(*(value.alias(name) for name, value in values.items()))
-        return self._patched(head, self._base(head, [partition]), lambda rows: rows.where(matches))
+        rows = self._patched(head, [partition])
+        for name, value in values.items():
+            rows = rows.where(F.col(name).eqNullSafe(value))
+        return rows
 
     def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows of the keys in ``wanted``, which lists each once and may have only leading key columns.
+        """The rows of the keys in ``wanted``, which lists each once and may have only some of the key columns.
 
         A list that is counted to be short is broadcast, so that the table is scanned but not shuffled.
         Buckets and row groups that hold none of the keys are skipped.
         """
         commit, keys = self.commit_at(version), wanted.columns
-        base, short = self._base(commit), False
         if not self._is_small(commit):
             partition = _partition(commit) if keys == self.keys else F.lit(None)
             count, lowest, highest, partitions = wanted.agg(
                 F.count("*"), F.min(keys[0]), F.max(keys[0]), F.collect_set(partition)
             ).first()
-            in_range = F.col(keys[0]).between(F.lit(lowest), F.lit(highest)) | F.isnull(keys[0])
-            base = (self._base(commit, partitions) if partitions else base).where(in_range)
-            short = count <= BROADCAST_KEYS.of(self.spark)
-
-        def select(rows: DataFrame) -> DataFrame:
-            if short:
-                return join_on_keys(rows, F.broadcast(wanted), keys, "left_semi")
-            return lookup_join(rows, wanted, keys, "left_semi", null_safe=True)
-
-        return self._patched(commit, base, select)
+            if count <= BROADCAST_KEYS.of(self.spark):
+                in_range = F.col(keys[0]).between(F.lit(lowest), F.lit(highest)) | F.isnull(keys[0])
+                return self._patched(
+                    commit,
+                    partitions or None,
+                    lambda rows: join_on_keys(rows.where(in_range), F.broadcast(wanted), keys, "left_semi"),
+                )
+        return lookup_join(self._patched(commit), wanted, keys, "left_semi", null_safe=True)
 
     def merge(
         self,
@@ -95,58 +96,78 @@ class KeyedTable(VersionedTable):
             return head
         properties = {**head.properties, **(properties or {})}
         if self._rewrite_is_due(head):
-            return self._replace(head, apply(self.read(head.version), changes), position, properties=properties)
-        with cached(changes), cached(changes.select(*self.keys).distinct()) as touched:
-            with cached(self.lookup(touched, head.version)) as stored:
-                return self._commit_patch(head, touched, apply(stored, changes), position, properties)
+            return self._replace(head, apply(self._patched(head), changes), position, properties=properties)
+        with (
+            cached(changes),
+            cached(changes.select(*self.keys).distinct()) as touched,
+            cached(self.lookup(touched, head.version)) as stored,
+        ):
+            rows = touched.withColumn(REMOVED, F.lit(True)).unionByName(apply(stored, changes), True)
+            return self._add_patch(head, rows, position, properties=properties)
 
     def upsert(self, rows: DataFrame, removed: Column | None = None, position: Position | None = None) -> Commit:
-        """Replace all stored rows of the keys in ``rows``. Rows for which ``removed`` holds only remove."""
+        """Replace all stored rows of the keys in ``rows``. Rows for which ``removed`` holds only remove.
+
+        The rows are evaluated once and, but for the occasional folding, nothing stored is read.
+        """
         head = self.head()
         if head.holds(position):
             return head
-        touched = rows.select(*self.keys)
-        staying = rows if removed is None else rows.where(~removed.eqNullSafe(True))
-        if not self._rewrite_is_due(head):
-            return self._commit_patch(head, touched.distinct(), staying, position, head.properties)
-        untouched = join_on_keys(self.read(head.version), touched, self.keys, "left_anti")
-        return self._replace(head, untouched.union(self._conform(head, staying)), position)
-
-    def _base(self, commit: Commit, partitions: Sequence[str] | None = None) -> DataFrame:
-        names = commit.partitions if partitions is None else partitions
-        return self._scan(commit, [folder for name in names for folder in commit.partitions.get(name, [])])
-
-    def _patched(self, commit: Commit, base: DataFrame, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Lay the patch over the base, after ``select`` has cut both down to the keys of interest."""
-        if not commit.patch:
-            return select(base)
-        replaced = self._scan(commit, commit.patch[PATCH_KEYS]).select(*self.keys)
-        patch_rows = self._scan(commit, commit.patch.get(PATCH_ROWS, []))
-        return join_on_keys(select(base), replaced, self.keys, "left_anti").union(select(patch_rows))
-
-    def _commit_patch(
-        self, head: Commit, touched: DataFrame, rows: DataFrame, position: Position | None, properties: dict
-    ) -> Commit:
-        def renewed(part: str, fresh: DataFrame) -> DataFrame:
-            older = join_on_keys(self._scan(head, head.patch.get(part, [])), touched, self.keys, "left_anti")
-            return older.union(self._conform(head, fresh)).withColumn("patch_part", F.lit(part.split("=")[1]))
+        marked = rows.withColumn(REMOVED, F.lit(False) if removed is None else removed)
+        if not head.folders():
+            return self._replace(head, marked.where(f"{REMOVED} IS NOT TRUE"), position)
+        return self._add_patch(head, marked, position)
 
-        both = renewed(PATCH_KEYS, touched).union(renewed(PATCH_ROWS, rows))
-        patch = self._write(head, both, {"patch_part": "patch_part"})
-        spent = self._bytes(patch) + (head.properties["patch_bytes"] if head.patch else 0)
-        return self._commit(head, position, patch=patch, properties=properties | {"patch_bytes": spent})
+    def _patched(
+        self,
+        commit: Commit,
+        partitions: Iterable[str] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The base, or some of its partitions, under the patches. ``narrow`` cuts each down beforehand."""
+        base = narrow(self._scan(commit.struct(), commit.base_folders(partitions)))
+        if not commit.patches:
+            return base
+        layers = [base.withColumn(REMOVED, F.lit(False)), *map(narrow, self._scan_patches(commit, commit.patches))]
+        return self._overlay(layers).where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)
+
+    def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
+        rows = layers[0]
+        for newer in layers[1:]:
+            rows = join_on_keys(rows, newer.select(*self.keys), self.keys, "left_anti").union(newer)
+        return rows
+
+    def _scan_patches(self, commit: Commit, folders: Iterable[str]) -> list[DataFrame]:
+        return [self._scan(_patch_schema(commit), [folder]) for folder in folders]
+
+    def _add_patch(self, head: Commit, rows: DataFrame, position: Position | None, **changes: Any) -> Commit:
+        partitions, patches = head.partitions, head.patches
+        if len(patches) >= _MOST_PATCHES and self._rewrite_is_due(head):
+            partitions, patches = self._write(head, self._arrange(head, self._patched(head)), head.layout), []
+        elif len(patches) >= _MOST_PATCHES:
+            patches = self._fold_newest(head)
+        patch = self._write(head, self._conform(_patch_schema(head), rows), {})[""]
+        return self._commit(head, position, partitions=partitions, patches=[*patches, *patch], **changes)
+
+    def _fold_newest(self, head: Commit) -> list[str]:
+        """Make one patch of the newest ones, sparing older ones that are larger than those together."""
+        sizes = [self._bytes([folder]) for folder in head.patches]
+        spared = len(sizes) - 2
+        while spared and sizes[spared - 1] <= sum(sizes[spared:]):
+            spared -= 1
+        folded = self._overlay(self._scan_patches(head, head.patches[spared:]))
+        return [*head.patches[:spared], *self._write(head, folded, {})[""]]
 
     def _is_small(self, commit: Commit) -> bool:
-        return not commit.partitions or self._bytes(commit.partitions) < REWRITE_BELOW_BYTES.of(self.spark)
+        return not commit.folders() or self._bytes(commit.folders()) < REWRITE_BELOW_BYTES.of(self.spark)
 
     def _rewrite_is_due(self, head: Commit) -> bool:
-        if head.patch and head.properties["patch_bytes"] >= self._bytes(head.partitions):
-            return True
-        return self._is_small(head)
+        outgrown = self._bytes(head.patches) > _PATCH_SHARE_OF_BASE * self._bytes(head.base_folders())
+        return outgrown or self._is_small(head)
+
 
-    def _bytes(self, partitions: Mapping[str, list[str]]) -> int:
-        writes = {folder.removesuffix(name) for name, folders in partitions.items() for folder in folders}
-        return sum(map(self._files.size, writes))
+def _patch_schema(commit: Commit) -> StructType:
+    return commit.struct().add(REMOVED, "boolean")
 
 
 def _partition(commit: Commit) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from rowtide.lake.files import Files, NumberedNotes, OwnFolder
 from rowtide.lake.workspace import no_rows
+from rowtide.session import SPREAD_SMALL_WRITES, listing_in_one_wave, unless_set
 
 MAIN = "main"
 
@@ -50,12 +51,14 @@ class Expiry(NamedTuple):
 
 @dataclass(frozen=True)
 class Commit:
+    """A version of a table: its definition, its folders by partition name, and where its writers stand."""
+
     version: int
     schema: dict[str, Any]
     layout: dict[str, str]
     sort_by: list[str]
     partitions: dict[str, list[str]] = field(default_factory=dict)
-    patch: dict[str, list[str]] = field(default_factory=dict)
+    patches: list[str] = field(default_factory=list)
     positions: dict[str, int] = field(default_factory=dict)
     properties: dict[str, Any] = field(default_factory=dict)
     committed_ms: int = 0
@@ -63,8 +66,15 @@ class Commit:
     def holds(self, position: Position | None) -> bool:
         return position is not None and self.positions.get(position.writer, -1) >= position.number
 
+    def struct(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
+    def base_folders(self, partitions: Iterable[str] | None = None) -> set[str]:
+        names = self.partitions if partitions is None else partitions
+        return {folder for name in names for folder in self.partitions.get(name, [])}
+
     def folders(self) -> set[str]:
-        return {folder for group in (*self.partitions.values(), *self.patch.values()) for folder in group}
+        return self.base_folders() | set(self.patches)
 
 
 class VersionedTable:
@@ -77,6 +87,7 @@ class VersionedTable:
         self._expiries = NumberedNotes(self._files, f"{self.root}/_expiries/{branch}")
         self._head: Commit | None = None
         self._written: list[OwnFolder] = []
+        self._sizes: dict[str, int] = {}
 
     def exists(self) -> bool:
         return self._commits.last() >= 0
@@ -94,7 +105,7 @@ class VersionedTable:
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromJson(self.head().schema)
+        return self.head().struct()
 
     def head(self) -> Commit:
         version = self._commits.last()
@@ -119,17 +130,17 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest."""
         commit = self.commit_at(version)
-        return self._scan(commit, commit.folders())
+        return self._scan(commit.struct(), commit.base_folders())
 
     def read_partitions(self, names: Iterable[str], version: int | None = None) -> DataFrame:
         """The rows of some partitions, such as ``day=3``. Other folders are not even listed."""
         commit = self.commit_at(version)
-        return self._scan(commit, [folder for name in names for folder in commit.partitions.get(name, [])])
+        return self._scan(commit.struct(), commit.base_folders(names))
 
     def read_appended(self, after: int, through: int) -> DataFrame:
         """The rows that an append-only table gained between two versions."""
         newer = self.commit_at(through)
-        return self._scan(newer, newer.folders() - self.commit_at(after).folders())
+        return self._scan(newer.struct(), newer.folders() - self.commit_at(after).folders())
 
     def append(self, rows: DataFrame, position: Position | None = None) -> Commit:
         head = self.head()
@@ -171,12 +182,12 @@ class VersionedTable:
 
     def truncate(self) -> Commit:
         """Commit an empty table that has forgotten the positions of its writers."""
-        return self._commit(self.head(), None, partitions={}, patch={}, positions={})
+        return self._commit(self.head(), None, partitions={}, patches=[], positions={})
 
     def restore(self, version: int) -> Commit:
         """Make the rows of an earlier version current again, as a new commit. Writers keep their place."""
         past = self.commit_at(version)
-        return self._commit(self.head(), None, partitions=past.partitions, patch=past.patch)
+        return self._commit(self.head(), None, partitions=past.partitions, patches=past.patches)
 
     def fork(self, branch: str) -> Self:
         """Start a branch at the current version. No data is copied."""
@@ -223,20 +234,25 @@ class VersionedTable:
             folders.update(*(branch.commit_at(version).folders() for version in branch.versions()))
         return folders
 
-    def _scan(self, commit: Commit, folders: Collection[str]) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
+    def _bytes(self, folders: Collection[str]) -> int:
+        # Folders never change, so each is measured once; those no longer asked for are forgotten.
+        wanted = {*folders, *self._head.folders()} if self._head else set(folders)
+        self._sizes = {folder: self._sizes.get(folder) or self._files.size(folder) for folder in wanted}
+        return sum(self._sizes[folder] for folder in folders)
+
+    def _scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*sorted(folders), recursiveFileLookup=True)
+        with unless_set(self.spark, listing_in_one_wave(self.spark) if len(folders) > 1 else {}):
+            return self.spark.read.schema(schema).parquet(*sorted(folders), recursiveFileLookup=True)
 
-    def _conform(self, commit: Commit, rows: DataFrame) -> DataFrame:
+    def _conform(self, schema: StructType, rows: DataFrame) -> DataFrame:
         # The union also takes the plan out of a stream's session, where adaptive execution may be off.
-        schema = StructType.fromJson(commit.schema)
         return no_rows(self.spark, schema).union(rows.to(schema))
 
     def _arrange(self, commit: Commit, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together; adaptive execution splits those that are too large."""
-        rows = self._conform(commit, rows)
+        rows = self._conform(commit.struct(), rows)
         if not commit.layout:
             return rows
         return _with_layout(rows, commit.layout).hint("rebalance", *commit.layout)
@@ -249,7 +265,8 @@ class VersionedTable:
         rows = _with_layout(rows, layout)
         if commit.sort_by:
             rows = rows.sortWithinPartitions(*layout, *commit.sort_by)
-        rows.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*layout).parquet(folder.path)
+        with unless_set(self.spark, SPREAD_SMALL_WRITES if layout else {}):
+            rows.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*layout).parquet(folder.path)
         return self._partitions_in(folder.path, layout)
 
     def _partitions_in(self, path: str, layout: Mapping[str, str]) -> dict[str, list[str]]:
@@ -264,7 +281,7 @@ class VersionedTable:
 
     def _replace(self, head: Commit, rows: DataFrame, position: Position | None, **changes: Any) -> Commit:
         written = self._write(head, self._arrange(head, rows), head.layout)
-        return self._commit(head, position, partitions=written, patch={}, **changes)
+        return self._commit(head, position, partitions=written, patches=[], **changes)
 
     def _commit(self, head: Commit, position: Position | None, **changes: Any) -> Commit:
         if position is not None:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from rowtide.lake.keyed import PATCH_KEYS, PATCH_ROWS, KeyedTable
+from rowtide.lake.keyed import REMOVED, KeyedTable
+from rowtide.lake.workspace import no_rows_sql
 
 
 @dataclass(frozen=True)
@@ -46,20 +47,15 @@ class PublishedView:
             self.table.spark.catalog.dropTempView(self.name)
 
     def _table_sql(self) -> str:
+        """``KeyedTable.read`` as text, which is the only form in which a catalog stores a view."""
         head = self.table.head()
-        base = self._folders_sql(folder for folders in head.partitions.values() for folder in folders)
-        if not head.patch:
-            return base
-        same_key = " AND ".join(f"base.`{key}` <=> replaced.`{key}`" for key in self.table.keys)
-        return (
-            f"SELECT * FROM ({base}) base"
-            f" ANTI JOIN ({self._folders_sql(head.patch[PATCH_KEYS])}) replaced ON {same_key}"
-            f" UNION ALL {self._folders_sql(head.patch.get(PATCH_ROWS, []))}"
-        )
-
-    def _folders_sql(self, folders: Iterable[str]) -> str:
-        schema = self.table.schema
-        typed = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
-        names = ", ".join(f"`{name}`" for name in schema.names)
-        scans = [f"SELECT {names} FROM parquet.`{folder}`" for folder in folders]
-        return " UNION ALL ".join([f"SELECT {typed} WHERE false", *scans])
+        columns = ", ".join(f"`{name}`" for name in head.struct().names)
+        scans = [f"SELECT {columns} FROM parquet.`{folder}`" for folder in sorted(head.base_folders())]
+        sql = " UNION ALL ".join([no_rows_sql(head.struct()), *scans])
+        same_key = " AND ".join(f"older.`{key}` <=> newer.`{key}`" for key in self.table.keys)
+        for folder in head.patches:
+            sql = (
+                f"SELECT * FROM ({sql}) older ANTI JOIN parquet.`{folder}` newer ON {same_key}"
+                f" UNION ALL SELECT {columns} FROM parquet.`{folder}` WHERE {REMOVED} IS NOT TRUE"
+            )
+        return sql

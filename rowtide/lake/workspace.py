@@ -7,10 +7,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.lake.files import Files
+from rowtide.session import COALESCE_CACHED, unless_set
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,7 +56,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
-    rows.persist()
+    with unless_set(rows.sparkSession, COALESCE_CACHED):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -65,4 +66,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins with it fall away."""
-    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    return spark.sql(no_rows_sql(schema))
+
+
+def no_rows_sql(schema: StructType) -> str:
+    return f"SELECT nothing.* FROM (SELECT CAST(NULL AS STRUCT<{schema.toNullable().toDDL()}>) AS nothing) WHERE false"

@@ -1,7 +1,7 @@
 """Apply changes, already reduced to one per key, to the rows of a target.
 
-The target is always the left side of a left join. A small batch is therefore broadcast and the target
-is not shuffled at all, which a full outer join would rule out.
+A large target is never handed to these functions whole: ``KeyedTable.merge`` passes only the rows of
+the changed keys.
 """
 
 from __future__ import annotations
@@ -31,33 +31,27 @@ def merge_changes(target: DataFrame, changes: DataFrame, table: CapturedTable, w
     A create of a present key does nothing, and the target does not know how old its rows are, so a late
     change overwrites a newer one. ``keep_newest`` has neither trait.
     """
-    incoming = changes.withColumn("last_updated", written_at)
     written = [*table.values, "last_updated"]
-    by_key = incoming.where("op IN ('u', 'd')").select(*table.keys, F.struct("op", *written).alias("_change"))
-    remaining = (
-        lookup_join(target, by_key, table.keys)
-        .where("_change.op IS DISTINCT FROM 'd'")
-        .withColumns({name: F.expr(f"if(_change.op = 'u', _change.`{name}`, `{name}`)") for name in written})
-        .drop("_change")
+    incoming = changes.select(*table.keys, F.struct("op", *table.values, written_at.alias("last_updated")).alias("_new"))
+    takes_change = "_new.op = 'u' OR _stored IS NULL"
+    return (
+        lookup_join(target.withColumn("_stored", F.lit(True)), incoming, table.keys, "full")
+        .where("if(_stored, _new.op IS DISTINCT FROM 'd', _new.op IN ('c', 'u'))")
+        .withColumns({name: F.expr(f"if({takes_change}, _new.`{name}`, `{name}`)") for name in written})
+        .drop("_stored", "_new")
     )
-    inserted = _with_presence(incoming.where("op IN ('c', 'u')"), target, table.keys).where("NOT present")
-    return remaining.unionByName(inserted.select(*table.keys, *written), allowMissingColumns=True)
 
 
 def merge_effects(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: how many keys ``merge_changes`` has ``inserted``, ``updated`` and ``deleted``."""
-    return _with_presence(changes, target, keys).selectExpr(
-        "count_if(NOT present AND op IN ('c', 'u')) AS inserted",
-        "count_if(present AND op = 'u') AS updated",
-        "count_if(present AND op = 'd') AS deleted",
+    stored = target.select(*keys, F.lit(True).alias("_stored")).distinct()
+    return changes.join(stored, list(keys), "left").selectExpr(
+        "count_if(_stored IS NULL AND op IN ('c', 'u')) AS inserted",
+        "count_if(_stored AND op = 'u') AS updated",
+        "count_if(_stored AND op = 'd') AS deleted",
     )
 
 
-def _with_presence(changes: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    stored = target.select(*keys).distinct().withColumn("present", F.lit(True))
-    return changes.join(stored, list(keys), "left").withColumn("present", F.expr("present IS NOT NULL"))
-
-
 def without_keys(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target after deleting every row whose key is among the changes."""
     return lookup_join(target, changes.select(*keys), keys, "left_anti")

@@ -14,8 +14,8 @@ from rowtide.session import HOT_KEY_ROWS
 SAMPLE_SEED = 1
 # Rows that the sample is expected to hold of a key that is just hot.
 _SAMPLED_AT_THRESHOLD = 50
-# Input under this many bytes per row of the threshold is too small to be worth sampling.
-_BYTES_PER_ROW = 40
+# Input with fewer bytes than this for each row of the threshold is too small to be worth sampling.
+_BYTES_PER_ROW = 160
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -39,7 +39,7 @@ class HotKeys:
         spark = rows.sparkSession
         schema = rows.schema.toNullable()
         none, threshold = cls(tuple(schema[key] for key in keys)), HOT_KEY_ROWS.of(spark)
-        if _estimated_bytes(rows) < threshold * _BYTES_PER_ROW:
+        if _input_bytes(rows) < threshold * _BYTES_PER_ROW:
             return none
         rate = min(1.0, _SAMPLED_AT_THRESHOLD / threshold)
         counts = rows.select(none.key_hash().alias("hash")).sample(rate, SAMPLE_SEED).groupBy("hash").count()
@@ -73,13 +73,13 @@ def lookup_join(
     hot: HotKeys | None = None,
     null_safe: bool = False,
 ) -> DataFrame:
-    """Join facts with a lookup that has at most one row per key: inner, left, left_semi or left_anti.
+    """Join facts with a lookup that has at most one row per key: inner, left, left_semi, left_anti or full.
 
     Facts of hot keys are not shuffled. They meet a broadcast of their lookup rows, of which there are at
     most as many as hot keys. Pass ``hot`` where an earlier frame is cheaper to sample than ``facts``.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup cannot be a {how} join")
+    if how not in ("inner", "left", "left_semi", "left_anti") and (how != "full" or null_safe):
+        raise ValueError(f"this lookup cannot be a {how} join")
 
     def join(left: DataFrame, right: DataFrame) -> DataFrame:
         return join_on_keys(left, right, keys, how) if null_safe else left.join(right, list(keys), how)
@@ -87,6 +87,9 @@ def lookup_join(
     hot = HotKeys.find(facts, keys) if hot is None else hot
     if not hot:
         return join(facts, lookup)
+    if how == "full":
+        unmatched = lookup.join(facts.select(*keys).distinct(), list(keys), "left_anti")
+        return lookup_join(facts, lookup, keys, "left", hot).unionByName(unmatched, allowMissingColumns=True)
     is_hot = hot.matches()
     return join(facts.where(~is_hot), lookup).union(join(facts.where(is_hot), F.broadcast(lookup.where(is_hot))))
 
@@ -116,6 +119,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     return left.join(right, join_keys).drop("_left_lane", "_right_lane")
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size by which Spark itself decides on broadcasts; huge where Spark cannot tell."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all that a frame reads, known without running it; huge where Spark cannot tell."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(place).stats().sizeInBytes())) for place in range(sources.size()))

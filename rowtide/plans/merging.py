@@ -13,7 +13,7 @@ from rowtide.envelope import CapturedTable
 from rowtide.functions.times import instant
 from rowtide.lake.files import Files
 from rowtide.lake.keyed import KeyedTable
-from rowtide.lake.workspace import cached, new_workspace
+from rowtide.lake.workspace import new_workspace
 from rowtide.operators.changes import flatten
 from rowtide.operators.latest import latest_writes
 from rowtide.operators.merge import merge_changes
@@ -92,8 +92,8 @@ def merge_on_branch(spark: SparkSession, data_dir: str, branch: str = "trial", r
     """Try the pending changes on a branch of the stored target; returns that branch and the untouched main."""
     main = working_target(spark, data_dir, new_workspace(spark, "branch"))
     pending = read_table(spark, data_dir, "change_log").where(f"ts_ms > {TARGET_LOADED_MS}")
-    with cached(latest_writes(flatten(pending, CUSTOMERS), CUSTOMERS.keys)) as changes:
-        main.fork(branch).merge(changes, partial(merge_changes, table=CUSTOMERS, written_at=instant(run_ms)))
+    changes = latest_writes(flatten(pending, CUSTOMERS), CUSTOMERS.keys)
+    main.fork(branch).merge(changes, partial(merge_changes, table=CUSTOMERS, written_at=instant(run_ms)))
     both = [KeyedTable(spark, main.root, name).read().select(F.lit(name).alias("branch"), "*") for name in (main.branch, branch)]
     return reduce(DataFrame.union, both)
 

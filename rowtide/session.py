@@ -34,6 +34,10 @@ DISK_BACKED_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Every folder costs its writer several file system calls, however few its rows.
+SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+# Without this, a cached handful of rows keeps one partition per shuffle task, and so do files written from it.
+COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 _SESSION = {
     "spark.sql.session.timeZone": "UTC",
@@ -55,6 +59,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def listing_in_one_wave(spark: SparkSession) -> dict[str, str]:
+    """List many folders with one task per core, where Spark would start one task per folder."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+
+
 @contextmanager
 def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those of the settings that the session leaves open."""

@@ -13,7 +13,7 @@ from rowtide.lake.files import Files, NumberedNotes
 from rowtide.lake.keyed import KeyedTable
 from rowtide.lake.versioned import Position
 from rowtide.lake.views import PublishedView
-from rowtide.lake.workspace import cached, no_rows
+from rowtide.lake.workspace import no_rows
 from rowtide.operators.activity import hourly_op_counts
 from rowtide.operators.latest import current_state
 from rowtide.streaming.runner import BatchwiseJob
@@ -60,9 +60,10 @@ class AggregateTableJob(BatchwiseJob):
         return self._aggregate(envelopes)
 
     def apply(self, batch: DataFrame, position: Position) -> None:
-        with cached(batch):
-            # State advances only when every partition is read, also if the table holds this batch already.
+        if self.target.head().holds(position):
+            # The table has this batch already, but the state advances only when all of it is read.
             batch.write.format("noop").mode("append").save()
+        else:
             self.target.upsert(batch, F.expr(f"({self._keep}) IS NOT TRUE"), position)
         if self.view:
             self.view.publish()

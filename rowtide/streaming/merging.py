@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -61,7 +62,8 @@ class MergeJob(BatchwiseJob):
 
     def apply(self, batch: DataFrame, position: Position) -> None:
         keys = self.table.keys
-        with cached(latest_writes(batch.where(filled(*keys)), keys)) as changes:
+        changes = latest_writes(batch.where(filled(*keys)), keys)
+        with cached(changes) if self.observers else nullcontext():
             if batch.isEmpty():
                 logger.info("batch %d: empty", position.number)
                 commit = self.target.advance(position)

@@ -96,8 +96,8 @@ class JoinedViewJob(BatchwiseJob):
             self.children.apply(children, position)
             self.parents.apply(parents, position)
             changed_parents = parents.select(*self.parent.keys).toDF(*self.foreign_key)
-            with cached(self._rejoin(children.select(*self.child.keys), changed_parents)) as rows:
-                self.joined.upsert(rows, F.expr("is_deleted OR parent_is_live IS NULL"), position)
+            rows = self._rejoin(children.select(*self.child.keys), changed_parents)
+            self.joined.upsert(rows, F.expr("is_deleted OR parent_is_live IS NULL"), position)
 
     def _rejoin(self, changed_children: DataFrame, changed_parents: DataFrame) -> DataFrame:
         """The stored children that changed or whose parent did, each with its parent if that is live."""

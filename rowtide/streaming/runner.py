@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowtide.jobs.lineage import LineageLog, Run
 from rowtide.lake.versioned import Position
-from rowtide.session import DISK_BACKED_STATE, unless_set
+from rowtide.session import DISK_BACKED_STATE, listing_in_one_wave, unless_set
 
 TRIGGER_INTERVAL = "10 seconds"
 
@@ -70,7 +70,7 @@ class BatchwiseJob(ABC):
                 self.apply(batch, Position(query_id or checkpoint, batch_id))
 
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(handle)
-        with unless_set(spark, DISK_BACKED_STATE):
+        with unless_set(spark, DISK_BACKED_STATE | listing_in_one_wave(spark)):
             return start_query(writer, checkpoint, interval)
 
     def catch_up(self, *streams: DataFrame, checkpoint: str) -> None:

@@ -7,54 +7,48 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.lake.versioned import Commit, VersionedTable
-from rowtide.lake.workspace import materialize, no_rows
+from rowtide.functions.paths import parent_folders
+from rowtide.lake.versioned import VersionedTable
+from rowtide.lake.workspace import materialize
 from rowtide.operators.ordered import KeyOrder, sum_before
-from rowtide.operators.skew import shuffle_width
+from rowtide.operators.skew import lookup_join, shuffle_width
 
 ROWS_PER_FILE = 1_000_000
 
 
-def with_file_place(rows: DataFrame, commit: Commit) -> DataFrame:
-    """Add, to rows read straight from a table, their ``_partition``, their ``_file`` and their ``_row`` in it."""
-    if not commit.partitions:
-        schema = rows.schema.toNullable().add("_partition", "string").add("_file", "string").add("_row", "long")
-        return no_rows(rows.sparkSession, schema)
-    levels = "/".join(f"{level}=[^/]*" for level in commit.layout)
-    # The path is a URL, in which a plus is no space.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return rows.select(
-        "*",
-        F.regexp_extract(path, f"({levels})/[^/]+$", 1).alias("_partition"),
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("_row"),
-    )
+def data_files(table: VersionedTable, version: int | None = None) -> DataFrame:
+    """The ``file``, ``records`` and ``partition`` of every file of a version that has rows."""
+    commit = table.commit_at(version)
+    counted = table.read_with_files(version=commit.version).groupBy(F.col("_file").alias("file")).count()
+    # The path is a URL, though one in which a plus is no space.
+    partition = F.url_decode(F.replace(parent_folders(len(commit.layout), "file"), F.lit("+"), F.lit("%2B")))
+    return counted.select("file", F.col("count").alias("records"), partition.alias("partition"))
 
 
 def compact(table: VersionedTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Leave each partition with the fewest files of at most ``rows_per_file``, in one commit.
 
-    Partitions that already look like that are not read. Old files stay for the older versions, so a run
-    that stops midway changes nothing for readers. Returns the ``files`` that each ``partition`` had before.
+    Partitions that already look like that are not rewritten. Old files stay for the older versions, so a
+    run that stops midway changes nothing for readers. Returns the ``files`` that each ``partition`` had.
     """
     head = table.head()
-    if head.patches:
-        raise ValueError("a patched table is compacted by replacing it with its own rows")
-    files = materialize(with_file_place(table.read(head.version), head).groupBy("_partition", "_file").count())
-    partitions = files.groupBy(F.col("_partition").alias("partition")).agg(
-        F.count("*").alias("files"), F.sum("count").alias("records"), F.max("count").alias("largest")
+    files = materialize(data_files(table, head.version))
+    partitions = files.groupBy("partition").agg(
+        F.count("*").alias("files"), F.sum("records").alias("total"), F.max("records").alias("largest")
     )
-    # At most one name per partition, which the commit lists anyway.
-    untidy = partitions.where(f"files > ceil(records / {rows_per_file}) OR largest > {rows_per_file}").collect()
+    # At most one row per partition, which the commit lists anyway.
+    untidy = partitions.where(f"files > ceil(total / {rows_per_file}) OR largest > {rows_per_file}").collect()
     if untidy:
         names = [row["partition"] for row in untidy]
-        new_files = sum(math.ceil(row["records"] / rows_per_file) for row in untidy)
+        new_files = sum(math.ceil(row["total"] / rows_per_file) for row in untidy)
         # A row's number in its partition is its place in its file plus the rows of the files before. That
         # names its new file without sorting a partition, so a large partition is written by many tasks.
-        order = KeyOrder.sampled(files, ["_partition"], ["_file"])
-        starts = order.annotate(files, _start=sum_before(F.col("count"))).select("_file", "_start")
-        rows = with_file_place(table.read_partitions(names), head).join(starts, "_file")
-        tasks = min(new_files, shuffle_width(table.spark))
-        arranged = rows.repartition(tasks, "_partition", F.expr(f"(_start + _row) div {rows_per_file}"))
-        table.replace_partitions(arranged.select(*table.schema.names), names, head, rows_per_file)
+        order = KeyOrder.sampled(files, ["partition"], ["file"])
+        starts = order.annotate(files, _start=sum_before(F.col("records"))).selectExpr(
+            "file AS _file", "partition AS _partition", "_start"
+        )
+        arranged = lookup_join(table.read_with_files(names, head.version), starts, ["_file"]).repartition(
+            min(new_files, shuffle_width(table.spark)), "_partition", F.expr(f"(_start + _place) div {rows_per_file}")
+        )
+        table.replace_partitions(arranged.select(*head.struct().names), names, head, rows_per_file)
     return partitions.select("partition", "files")

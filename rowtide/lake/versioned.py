@@ -137,6 +137,16 @@ class VersionedTable:
         commit = self.commit_at(version)
         return self._scan(commit.struct(), commit.base_folders(names))
 
+    def read_with_files(self, names: Iterable[str] | None = None, version: int | None = None) -> DataFrame:
+        """The rows of all or some partitions as they lie on disk, each with its ``_file`` and ``_place`` in it."""
+        commit = self.commit_at(version)
+        if commit.patches:
+            raise ValueError("the files of a patched table hold outdated rows; replace it with its own rows first")
+        if not (folders := commit.base_folders(names)):
+            return no_rows(self.spark, commit.struct().add("_file", "string").add("_place", "long"))
+        rows = self._scan(commit.struct(), folders)
+        return rows.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _place")
+
     def read_appended(self, after: int, through: int) -> DataFrame:
         """The rows that an append-only table gained between two versions."""
         newer = self.commit_at(through)

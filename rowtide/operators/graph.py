@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.lake.workspace import materialize
-from rowtide.operators.skew import lookup_join
+from rowtide.operators.skew import HotKeys, lookup_join
 
 # Steps of a path search that share one Spark job and one written table.
 _STEPS_PER_PASS = 8
@@ -78,12 +78,14 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     Edges lead from ``origin`` to ``destination``. One with ``counts`` false leaves a junction: it adds no
     hop and hands on the predecessor, so that many-to-many links need not be spelled out pair by pair.
     """
-    edges = materialize(edges)
+    edges = materialize(edges.withColumnRenamed("origin", "node"))
+    hubs = HotKeys.find(edges, ["node"])
+    edges = hubs.deal(edges, "lane").withColumn("fresh", F.lit(True))
     no_node = F.lit(None).cast(starts.schema["node"].dataType)
     known = starts.select("node", F.lit(0).alias("hops"), no_node.alias("via"), F.lit(True).alias("fresh"))
     while not (wave := known.where("fresh")).isEmpty():
         for _ in range(_STEPS_PER_PASS):
-            wave = _best_per_node(_spread(wave, edges))
+            wave = _best_per_node(_spread(hubs.repeat(wave, "lane"), edges))
         known = materialize(_best_per_node(known.withColumn("fresh", F.lit(False)).union(wave)))
     return known.drop("fresh")
 
@@ -93,7 +95,7 @@ def _spread(wave: DataFrame, edges: DataFrame) -> DataFrame:
     kept = "struct(node, hops, via, false AS fresh)"
     offered = "struct(destination AS node, hops + int(counts) AS hops, if(counts, node, via) AS via, true AS fresh)"
     return (
-        wave.join(edges, F.expr("fresh AND node = origin"), "left")
+        wave.join(edges, ["node", "lane", "fresh"], "left")
         .selectExpr(f"inline(array({kept}, {offered}))")
         .where("node IS NOT NULL")
     )

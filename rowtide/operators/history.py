@@ -15,6 +15,7 @@ from rowtide.functions.times import DAY_MS, HOUR_MS, floor_to, utc_date
 from rowtide.lake.workspace import materialize
 from rowtide.operators.latest import latest_per_key
 from rowtide.operators.ordered import KeyOrder, first_after, last_before, sum_before
+from rowtide.operators.skew import lookup_join
 
 
 def validity_intervals(changes: DataFrame, table: CapturedTable) -> DataFrame:
@@ -52,7 +53,7 @@ def export_intervals(exports: DataFrame, table: CapturedTable) -> DataFrame:
     # Along an unbroken run the export's number and the row's own count rise together.
     run = F.col("export_no") - F.row_number().over(Window.partitionBy(*row).orderBy("export_no"))
     return (
-        exports.join(calendar, "export_ts")
+        lookup_join(exports, calendar, ["export_ts"])
         .withColumn("run", run)
         .groupBy(*row, "run")
         .agg(

@@ -13,6 +13,7 @@ from rowtide.functions.times import MINUTE_MS, floor_to
 from rowtide.lake.workspace import materialize
 from rowtide.operators.changes import flatten, row_changes
 from rowtide.operators.ordered import KeyOrder, last_before
+from rowtide.operators.skew import lookup_join
 
 
 @dataclass(frozen=True)
@@ -98,8 +99,7 @@ def missed_by_time_mark(envelopes: DataFrame, table: CapturedTable, run_every_ms
         .select("run_ms", F.greatest(F.max("reached").over(earlier_runs), F.lit(0)).alias("mark"))
     )
     return (
-        rows.where(F.col("op").isin(*WRITE_OPS))
-        .join(marks, "run_ms")
+        lookup_join(rows.where(F.col("op").isin(*WRITE_OPS)), marks, ["run_ms"], "inner")
         .where("ts_ms <= mark")
         .select("seq", *table.keys, "op", "ts_ms", "mark", F.expr("mark - ts_ms AS behind_ms"))
         .distinct()

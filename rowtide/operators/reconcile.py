@@ -11,7 +11,7 @@ from rowtide.envelope import WRITE_OPS, CapturedTable
 from rowtide.functions.times import floor_to
 from rowtide.operators.changes import row_changes
 from rowtide.operators.latest import latest_per_key
-from rowtide.operators.skew import HotKeys, lookup_join
+from rowtide.operators.skew import lookup_join
 
 
 def pending_keys(envelopes: DataFrame, table: CapturedTable, mark_ms: int) -> DataFrame:
@@ -75,7 +75,7 @@ def orphans(
     children = latest_per_key(child_changes, child_keys).where("op <> 'd'").drop("op", "ts_ms", "seq")
     parents = latest_per_key(parent_changes.select(*foreign_key, "op", "ts_ms", "seq"), foreign_key)
     return (
-        lookup_join(children, parents, foreign_key, hot=HotKeys.find(child_changes, foreign_key))
+        lookup_join(children, parents, foreign_key, sample=child_changes)
         .where("op IS NULL OR op = 'd'")
         .select(
             *children.columns,

@@ -52,7 +52,8 @@ def erased_log(
     (key,) = due.columns
     mentioning = envelopes.withColumn("_mentions", F.array_distinct(F.array_compact(F.array(*key_places))))
     mentioned = mentioning.select("_mentions").distinct().withColumn(key, F.explode("_mentions"))
-    affected = materialize(mentioned.join(due, key).select("_mentions", F.lit(True).alias("erased")).distinct())
+    affected = lookup_join(mentioned, due, [key], "left_semi").select("_mentions", F.lit(True).alias("erased"))
+    affected = materialize(affected.distinct())
 
     def cleared(side: str) -> Column:
         image = F.col(side)

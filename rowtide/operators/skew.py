@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from rowtide.session import HOT_KEY_ROWS
+from rowtide.session import BROADCAST_BYTES, HOT_KEY_ROWS
 
 SAMPLE_SEED = 1
 # Rows that the sample is expected to hold of a key that is just hot.
 _SAMPLED_AT_THRESHOLD = 50
 # Input with fewer bytes than this for each row of the threshold is too small to be worth sampling.
-_BYTES_PER_ROW = 160
+_BYTES_PER_ROW = 20
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -57,6 +57,17 @@ class HotKeys:
     def matches(self) -> Column:
         return self.key_hash().isin(*self.hashes)
 
+    def deal(self, rows: DataFrame, lane: str) -> DataFrame:
+        """Spread the rows of hot keys over as many lanes as there are tasks, by content; others take lane 0."""
+        return rows.withColumn(lane, F.pmod(F.hash(*rows.columns), self._lanes(rows)) if self else F.lit(0))
+
+    def repeat(self, rows: DataFrame, lane: str) -> DataFrame:
+        """The counterpart of ``deal``: rows of hot keys appear in every lane."""
+        return rows.withColumn(lane, F.explode(F.sequence(F.lit(0), self._lanes(rows) - 1)) if self else F.lit(0))
+
+    def _lanes(self, rows: DataFrame) -> Column:
+        return F.when(self.matches(), shuffle_width(rows.sparkSession)).otherwise(1)
+
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner or left join in which null keys match each other. Keeps the left side's key columns."""
@@ -70,28 +81,33 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    hot: HotKeys | None = None,
+    sample: DataFrame | None = None,
     null_safe: bool = False,
 ) -> DataFrame:
     """Join facts with a lookup that has at most one row per key: inner, left, left_semi, left_anti or full.
 
-    Facts of hot keys are not shuffled. They meet a broadcast of their lookup rows, of which there are at
-    most as many as hot keys. Pass ``hot`` where an earlier frame is cheaper to sample than ``facts``.
+    A lookup whose input files are small is broadcast. Otherwise only the facts of hot keys skip the
+    shuffle: they meet a broadcast of their own lookup rows, of which there are at most as many as hot keys.
+    Pass ``sample`` where an earlier frame with the same hot keys is cheaper to evaluate than ``facts``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti") and (how != "full" or null_safe):
         raise ValueError(f"this lookup cannot be a {how} join")
 
-    def join(left: DataFrame, right: DataFrame) -> DataFrame:
-        return join_on_keys(left, right, keys, how) if null_safe else left.join(right, list(keys), how)
+    def join(left: DataFrame, right: DataFrame, kind: str) -> DataFrame:
+        return join_on_keys(left, right, keys, kind) if null_safe else left.join(right, list(keys), kind)
 
-    hot = HotKeys.find(facts, keys) if hot is None else hot
+    if how != "full" and _input_bytes(lookup) < BROADCAST_BYTES.of(facts.sparkSession):
+        return join(facts, F.broadcast(lookup), how)
+    hot = HotKeys.find(facts if sample is None else sample, keys)
     if not hot:
-        return join(facts, lookup)
-    if how == "full":
-        unmatched = lookup.join(facts.select(*keys).distinct(), list(keys), "left_anti")
-        return lookup_join(facts, lookup, keys, "left", hot).unionByName(unmatched, allowMissingColumns=True)
-    is_hot = hot.matches()
-    return join(facts.where(~is_hot), lookup).union(join(facts.where(is_hot), F.broadcast(lookup.where(is_hot))))
+        return join(facts, lookup, how)
+    is_hot, kind = hot.matches(), "left" if how == "full" else how
+    joined = join(facts.where(~is_hot), lookup, kind).union(
+        join(facts.where(is_hot), F.broadcast(lookup.where(is_hot)), kind)
+    )
+    if how != "full":
+        return joined
+    return joined.unionByName(join(lookup, facts.select(*keys).distinct(), "left_anti"), allowMissingColumns=True)
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -100,23 +116,11 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     The side on which a key is hot deals its rows out over several lanes, and the other side repeats its
     rows of that key in every lane, so each pair still meets exactly once.
     """
-    lanes = shuffle_width(left.sparkSession)
     hot_left, hot_right = HotKeys.find(left, keys), HotKeys.find(right, keys)
-    join_keys = list(keys)
-
-    def salt(dealt: DataFrame, repeated: DataFrame, is_hot: Column, lane: str) -> tuple[DataFrame, DataFrame]:
-        width = F.when(is_hot, lanes).otherwise(1).cast("long")
-        join_keys.append(lane)
-        return (
-            dealt.withColumn(lane, F.pmod(F.xxhash64(*dealt.columns), width)),
-            repeated.withColumn(lane, F.explode(F.sequence(F.lit(0), width - 1))),
-        )
-
-    if hot_left:
-        left, right = salt(left, right, hot_left.matches(), "_left_lane")
-    if only_right := tuple(set(hot_right.hashes) - set(hot_left.hashes)):
-        right, left = salt(right, left, HotKeys(hot_right.fields, only_right).matches(), "_right_lane")
-    return left.join(right, join_keys).drop("_left_lane", "_right_lane")
+    only_right = HotKeys(hot_right.fields, tuple(set(hot_right.hashes) - set(hot_left.hashes)))
+    left, right = hot_left.deal(left, "_left_lane"), hot_left.repeat(right, "_left_lane")
+    left, right = only_right.repeat(left, "_right_lane"), only_right.deal(right, "_right_lane")
+    return left.join(right, [*keys, "_left_lane", "_right_lane"]).drop("_left_lane", "_right_lane")
 
 
 def _input_bytes(rows: DataFrame) -> int:

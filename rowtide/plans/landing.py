@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from rowtide.envelope import ALL_OPS
 from rowtide.functions.json_values import REPEATED_FIELDS_ALLOWED
-from rowtide.functions.times import epoch_ms
+from rowtide.functions.times import HOURLY_LAYOUT, epoch_ms
 from rowtide.lake.workspace import new_workspace
 from rowtide.operators.changes import either_image, image_columns, without_tombstones
 from rowtide.plans.dataset import CUSTOMERS, read_table
 from rowtide.session import unless_set
 from rowtide.sinks.landing import land_hourly, land_json_by_field, land_with_quarantine
 from rowtide.sources.json_lines import object_inventory, parse_envelopes
-from rowtide.sources.landed import HOUR_LEVELS, read_hours
+from rowtide.sources.landed import read_hours
 
 
 def scan_hour_range(
@@ -24,7 +24,7 @@ def scan_hour_range(
     log, path = read_table(spark, data_dir, "change_log"), f"{new_workspace(spark, 'hours')}/landed"
     land_hourly(log, path, records_per_file=0)
     rows = read_hours(spark, path, log.schema, epoch_ms(start), epoch_ms(end))
-    return rows.select("seq", either_image("ID"), "op", "ts_ms", *HOUR_LEVELS)
+    return rows.select("seq", either_image("ID"), "op", "ts_ms", *HOURLY_LAYOUT)
 
 
 def land_json_by_op(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.buckets import DEFAULT_BUCKETS
+from rowtide.functions.paths import parent_folders
 from rowtide.functions.times import HOURLY_LAYOUT, epoch_ms, instant
-from rowtide.jobs.compaction import compact, with_file_place
+from rowtide.jobs.compaction import compact
 from rowtide.lake.files import Files
 from rowtide.lake.keyed import KeyedTable
 from rowtide.lake.versioned import VersionedTable
@@ -26,9 +27,9 @@ def bucket_target(spark: SparkSession, data_dir: str, buckets: int = DEFAULT_BUC
     """Rewrite the target in hash buckets of id; returns its rows with the bucket in which each was found."""
     root = f"{new_workspace(spark, 'bucketed')}/target"
     target = KeyedTable.declare(spark, root, target_schema(CUSTOMERS), CUSTOMERS.keys, buckets)
-    commit = target.replace(read_table(spark, data_dir, "target_customers"))
-    stored = with_file_place(target.read(), commit)
-    return stored.selectExpr("id", "name", "last_updated", "int(split_part(_partition, '=', 2)) AS bucket")
+    target.replace(read_table(spark, data_dir, "target_customers"))
+    bucket = F.substring_index(parent_folders(1, "_file"), "=", -1).cast("int")
+    return target.read_with_files().select("id", "name", "last_updated", bucket.alias("bucket"))
 
 
 def resync_target(spark: SparkSession, data_dir: str, run_ms: int = SOURCE_READ_MS) -> DataFrame:
@@ -91,9 +92,13 @@ def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = VersionedTable(spark, f"{work}/archive").create(log.schema, HOURLY_LAYOUT, sort_by=["seq"])
     archive.adopt(f"{work}/landed")
     before = compact(archive).selectExpr("partition AS folder", "files AS files_before")
-    after = with_file_place(archive.read(), archive.head()).groupBy(F.col("_partition").alias("folder"))
-    measures = ["count(*) AS records", "min(seq) AS min_seq", "max(seq) AS max_seq", "count(DISTINCT _file) AS files_after"]
-    report = after.agg(*map(F.expr, measures)).join(before, "folder")
+    after = archive.read_with_files().groupBy(parent_folders(len(HOURLY_LAYOUT), "_file").alias("folder"))
+    report = after.agg(
+        F.count("*").alias("records"),
+        F.min("seq").alias("min_seq"),
+        F.max("seq").alias("max_seq"),
+        F.count_distinct("_file").alias("files_after"),
+    ).join(before, "folder")
     return report.select("folder", "records", "min_seq", "max_seq", "files_before", "files_after")
 
 

@@ -24,6 +24,8 @@ class Setting:
 HOT_KEY_ROWS = Setting("spark.rowtide.hotKeyRows", 50_000)
 # A list of keys is broadcast only after a count shows it to be no longer than this.
 BROADCAST_KEYS = Setting("spark.rowtide.broadcastKeys", 2_000_000)
+# A lookup is broadcast whole only if all the files that it is computed from are smaller than this.
+BROADCAST_BYTES = Setting("spark.rowtide.broadcastBytes", 8 * 1024 * 1024)
 # A keyed table smaller than this is rewritten by each merge; a larger one is patched.
 REWRITE_BELOW_BYTES = Setting("spark.rowtide.rewriteBelowBytes", 128 * 1024 * 1024)
 

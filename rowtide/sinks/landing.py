@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.functions.avro import from_framed_avro, header
-from rowtide.functions.times import hour_folder_columns
+from rowtide.functions.paths import parent_folders
+from rowtide.functions.times import HOURLY_LAYOUT, hour_folder_columns
 from rowtide.lake.files import Files
 from rowtide.operators.offsets import with_chunk_start
 from rowtide.operators.skew import shuffle_width
-from rowtide.sources.landed import HOUR_LEVELS
 from rowtide.sources.topic import SchemaRegistry
 
 # Suits a trickle of changes. Pass 0, for no limit, when landing a large log.
@@ -28,9 +28,9 @@ def land_hourly(envelopes: DataFrame, path: str, records_per_file: int = RECORDS
     (
         envelopes.repartitionByRange(shuffle_width(envelopes.sparkSession), "record_ts", "seq")
         .withColumns(hour_folder_columns())
-        .sortWithinPartitions(*HOUR_LEVELS, "seq")
+        .sortWithinPartitions(*HOURLY_LAYOUT, "seq")
         .write.option("maxRecordsPerFile", records_per_file)
-        .partitionBy(*HOUR_LEVELS)
+        .partitionBy(*HOURLY_LAYOUT)
         .parquet(path)
     )
 
@@ -45,8 +45,7 @@ def land_json_by_field(rows: DataFrame, path: str, field: str, values: Sequence[
     line = F.to_json(F.struct(*rows.columns), exact_times)
     rows.select(line.alias("_line"), folder.alias(field)).write.partitionBy(field).text(path)
     lines = rows.sparkSession.read.schema(rows.schema).options(mode="FAILFAST", **exact_times)
-    found_in = F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1)
-    return lines.json(path, recursiveFileLookup=True).withColumn("folder", found_in)
+    return lines.json(path, recursiveFileLookup=True).withColumn("folder", parent_folders(1))
 
 
 def land_in_chunks(messages: DataFrame, path: str, records_per_chunk: int = RECORDS_PER_FILE) -> DataFrame:

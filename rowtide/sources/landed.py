@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from rowtide.functions.times import DAY_MS, to_datetime
+from rowtide.functions.times import DAY_MS, HOURLY_LAYOUT, to_datetime
 from rowtide.lake.files import Files
 from rowtide.lake.workspace import no_rows
 
 FILES_PER_BATCH = 10
-HOUR_LEVELS = ("year", "month", "day", "hour")
 
 
 def read_landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -37,14 +35,9 @@ def read_hours(spark: SparkSession, path: str, schema: StructType, start_ms: int
     files = Files(spark, path)
     days = map(to_datetime, range(start_ms - start_ms % DAY_MS, end_ms, DAY_MS))
     folders = [folder for day in days if files.exists(folder := f"{path}/{day:year=%Y/month=%m/day=%d}")]
-    schema = StructType([*schema, *(StructField(level, IntegerType()) for level in HOUR_LEVELS)])
+    schema = StructType([*schema, *(StructField(level, IntegerType()) for level in HOURLY_LAYOUT)])
     if not folders:
         return no_rows(spark, schema)
     first, last = (f"{to_datetime(millis):%Y%m%d%H}" for millis in (start_ms, end_ms - 1))
     rows = spark.read.schema(schema).option("basePath", path).parquet(*folders)
     return rows.where(f"((year * 100L + month) * 100 + day) * 100 + hour BETWEEN {first} AND {last}")
-
-
-def hour_folder() -> Column:
-    """The hourly folder from which a row was read, like ``year=2025/month=01/day=02/hour=03``."""
-    return F.regexp_extract("_metadata.file_path", r"(year=[^/]+/month=\d+/day=\d+/hour=\d+)/[^/]+$", 1)

@@ -9,12 +9,12 @@ from pyspark.sql.types import StructType
 
 from rowtide.envelope import CapturedTable
 from rowtide.functions.buckets import DEFAULT_BUCKETS, bucket_sql
-from rowtide.functions.times import event_time, hour_folder_columns
+from rowtide.functions.times import HOURLY_LAYOUT, event_time, hour_folder_columns
 from rowtide.lake.workspace import no_rows
 from rowtide.operators.changes import flatten
 from rowtide.operators.skew import shuffle_width
 from rowtide.sinks.landing import RECORDS_PER_FILE
-from rowtide.sources.landed import FILES_PER_BATCH, HOUR_LEVELS, stream_landed
+from rowtide.sources.landed import FILES_PER_BATCH, stream_landed
 from rowtide.sources.topic import SchemaRegistry, decode_messages
 from rowtide.streaming.runner import TRIGGER_INTERVAL, start_query
 
@@ -42,9 +42,9 @@ def start_topic_landing(
         decode_messages(messages.where("msg_value IS NOT NULL"), registry)
         .selectExpr("msg_partition", "msg_offset", "record_ts", "envelope.*", *kept_bytes, "status")
         .withColumns(hour_folder_columns())
-        .repartition(shuffle_width(messages.sparkSession), *HOUR_LEVELS, stretch)
+        .repartition(shuffle_width(messages.sparkSession), *HOURLY_LAYOUT, stretch)
     )
-    writer = rows.writeStream.format("parquet").partitionBy("status", *HOUR_LEVELS)
+    writer = rows.writeStream.format("parquet").partitionBy("status", *HOURLY_LAYOUT)
     return start_query(writer.options(path=path, maxRecordsPerFile=records_per_file), checkpoint, flush_interval)
 
 

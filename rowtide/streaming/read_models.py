@@ -96,18 +96,18 @@ class JoinedViewJob(BatchwiseJob):
             self.children.apply(children, position)
             self.parents.apply(parents, position)
             changed_parents = parents.select(*self.parent.keys).toDF(*self.foreign_key)
-            rows = self._rejoin(children.select(*self.child.keys), changed_parents)
-            self.joined.upsert(rows, F.expr("is_deleted OR parent_is_live IS NULL"), position)
+            self._rejoin(children.select(*self.child.keys), changed_parents, position)
 
-    def _rejoin(self, changed_children: DataFrame, changed_parents: DataFrame) -> DataFrame:
-        """The stored children that changed or whose parent did, each with its parent if that is live."""
+    def _rejoin(self, changed_children: DataFrame, changed_parents: DataFrame, position: Position) -> None:
+        """Write anew the joined rows of the children that changed or whose parent did."""
+        stored = self.children.target
         on_their_own = lookup_join(changed_children, changed_parents, self.foreign_key, "left_anti")
-        affected = self.children.target.lookup(changed_parents).unionByName(self.children.target.lookup(on_their_own))
-        needed = changed_parents.union(changed_children.select(*self.foreign_key)).distinct()
-        live_parents = (
-            self.parents.target.lookup(needed.toDF(*self.parent.keys))
-            .where("NOT is_deleted")
-            .select(*self.parent.keys, *self.parent.values, F.lit(True))
-            .toDF(*self.foreign_key, *self.parent.values, "parent_is_live")
-        )
-        return lookup_join(affected, live_parents, self.foreign_key)
+        with cached(stored.lookup(changed_parents).union(stored.lookup(on_their_own))) as affected:
+            live_parents = (
+                self.parents.target.lookup(affected.select(*self.foreign_key).distinct().toDF(*self.parent.keys))
+                .where("NOT is_deleted")
+                .select(*self.parent.keys, *self.parent.values, F.lit(True))
+                .toDF(*self.foreign_key, *self.parent.values, "parent_is_live")
+            )
+            rows = lookup_join(affected, live_parents, self.foreign_key)
+            self.joined.upsert(rows, F.expr("is_deleted OR parent_is_live IS NULL"), position)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
@@ -30,6 +31,10 @@ def epoch_ms(moment: str) -> int:
     return (parsed.replace(tzinfo=parsed.tzinfo or UTC) - _EPOCH) // timedelta(milliseconds=1)
 
 
+def now_ms() -> int:
+    return time.time_ns() // 1_000_000
+
+
 def to_datetime(millis: int) -> datetime:
     return _EPOCH + timedelta(milliseconds=millis)
 

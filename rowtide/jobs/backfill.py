@@ -20,5 +20,6 @@ def backfill_days(envelopes: DataFrame, table: CapturedTable, root: str, start_m
         raise ValueError("the range must run from one UTC midnight to a later one")
     states = end_of_day_states(row_changes(envelopes, table), table, start_ms, end_ms)
     snapshots = VersionedTable(envelopes.sparkSession, root).create(states.schema, {"day": "snapshot_day"}, table.keys)
-    snapshots.replace_partitions(states, [f"day={to_datetime(day):%Y-%m-%d}" for day in range(start_ms, end_ms, DAY_MS)])
+    days = [f"day={to_datetime(day):%Y-%m-%d}" for day in range(start_ms, end_ms, DAY_MS)]
+    snapshots.replace_partitions(states, days)
     return snapshots

@@ -10,7 +10,7 @@ from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
-from rowtide.functions.times import MINUTE_MS
+from rowtide.functions.times import MINUTE_MS, now_ms
 from rowtide.lake.files import Files, NumberedNotes
 
 RUN_TIME_LIMIT_MS = 55 * MINUTE_MS
@@ -32,11 +32,11 @@ def exclusive_run(spark: SparkSession, root: str, time_limit_ms: int = RUN_TIME_
     successor cannot both commit on the same version, so the table stays consistent.
     """
     leases = NumberedNotes(Files(spark, root), f"{root}/_leases")
-    last, now_ms = leases.last(), time.time_ns() // 1_000_000
-    if last >= 0 and leases.read(last)["held_until_ms"] > now_ms:
+    last = leases.last()
+    if last >= 0 and leases.read(last)["held_until_ms"] > now_ms():
         raise AlreadyRunningError(f"another run is working on {root}")
     try:
-        leases.write(last + 1, {"held_until_ms": now_ms + time_limit_ms})
+        leases.write(last + 1, {"held_until_ms": now_ms() + time_limit_ms})
     except FileExistsError as taken:
         raise AlreadyRunningError(f"another run has just started on {root}") from taken
     try:

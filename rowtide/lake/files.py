@@ -17,6 +17,11 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether it is reached through the operating system, like a local disk or NFS."""
+        return self._fs.getUri().getScheme() == "file"
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
@@ -46,7 +51,7 @@ class Files:
         finally:
             stream.close()
         try:
-            if self._fs.getUri().getScheme() == "file":
+            if self.is_mounted:
                 # A POSIX rename would replace a rival's file without a word; a link refuses to.
                 os.link(draft.toUri().getPath(), self._path(path).toUri().getPath())
             else:

@@ -52,12 +52,12 @@ class KeyedTable(VersionedTable):
     def read(self, version: int | None = None) -> DataFrame:
         return self._patched(self.commit_at(version))
 
-    def find(self, *key: Any) -> DataFrame:
+    def find(self, *key: Any, version: int | None = None) -> DataFrame:
         """The rows of one key. Of the base, only its bucket is read."""
-        head, schema = self.head(), self.schema
+        commit, schema = self.commit_at(version), self.schema
         values = {name: F.lit(part).cast(schema[name].dataType) for name, part in zip(self.keys, key, strict=True)}
-        partition = self.spark.range(1, numPartitions=1).withColumns(values).select(_partition(head)).first()[0]
-        rows = self._patched(head, [partition])
+        partition = self.spark.range(1, numPartitions=1).withColumns(values).select(_partition(commit)).first()[0]
+        rows = self._patched(commit, [partition])
         for name, value in values.items():
             rows = rows.where(F.col(name).eqNullSafe(value))
         return rows

@@ -7,7 +7,6 @@ the table, written last, so readers see all of a change or none of it, and older
 from __future__ import annotations
 
 import dataclasses
-import time
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple, Self
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowtide.functions.times import now_ms
 from rowtide.lake.files import Files, NumberedNotes, OwnFolder
 from rowtide.lake.workspace import no_rows
 from rowtide.session import SPREAD_SMALL_WRITES, listing_in_one_wave, unless_set
@@ -194,25 +194,12 @@ class VersionedTable:
         """Commit an empty table that has forgotten the positions of its writers."""
         return self._commit(self.head(), None, partitions={}, patches=[], positions={})
 
-    def restore(self, version: int) -> Commit:
-        """Make the rows of an earlier version current again, as a new commit. Writers keep their place."""
-        past = self.commit_at(version)
-        return self._commit(self.head(), None, partitions=past.partitions, patches=past.patches)
-
     def fork(self, branch: str) -> Self:
         """Start a branch at the current version. No data is copied."""
         head, forked = self.head(), type(self)(self.spark, self.root, branch)
-        origin = {"forked_from": [self.branch, head.version]}
-        forked._publish(dataclasses.replace(head, version=0, properties=head.properties | origin))
+        forked._publish(dataclasses.replace(head, version=0))
         return forked
 
-    def fast_forward(self, branch: str) -> Commit:
-        """Take over the state of a branch, provided that nothing was committed here since it forked."""
-        head, theirs = self.head(), VersionedTable(self.spark, self.root, branch).head()
-        if theirs.properties.get("forked_from") != [self.branch, head.version]:
-            raise CommitConflictError(f"branch {branch!r} does not start at the head of {self.branch!r}")
-        return self._publish(dataclasses.replace(theirs, version=head.version + 1))
-
     def expire(self, keep: int) -> Expiry:
         """Make all but the newest ``keep`` versions unreadable and free the folders only they used.
 
@@ -299,7 +286,7 @@ class VersionedTable:
         return self._publish(dataclasses.replace(head, version=head.version + 1, **changes))
 
     def _publish(self, commit: Commit) -> Commit:
-        commit = dataclasses.replace(commit, committed_ms=time.time_ns() // 1_000_000)
+        commit = dataclasses.replace(commit, committed_ms=now_ms())
         try:
             self._commits.write(commit.version, dataclasses.asdict(commit))
         except FileExistsError as taken:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from rowtide.lake.catalog import TABLE_ROOT
 from rowtide.lake.keyed import REMOVED, KeyedTable
 from rowtide.lake.workspace import no_rows_sql
 
@@ -33,8 +34,10 @@ class PublishedView:
             return
         query = f"SELECT {', '.join(self.columns)} FROM ({self._table_sql()}) WHERE {self.where}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        verb = "ALTER" if spark.catalog.tableExists(self.name) else "CREATE"
-        spark.sql(f"{verb} VIEW {self.name} AS {query}")
+        if spark.catalog.tableExists(self.name):
+            spark.sql(f"ALTER VIEW {self.name} AS {query}")
+        else:
+            spark.sql(f"CREATE VIEW {self.name} TBLPROPERTIES ({TABLE_ROOT!r} = {self.table.root!r}) AS {query}")
 
     def read(self) -> DataFrame:
         return self.table.spark.table(self.name)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.envelope import TIME_ORDER, WRITE_OPS, CapturedTable
+from rowtide.functions.times import to_datetime
 from rowtide.operators.changes import flatten, row_changes
 
 # Conditions on the result of ``current_state``.
@@ -85,6 +86,13 @@ def state_before(envelopes: DataFrame, table: CapturedTable, cutoff_ms: int) ->
     return latest.where("op <> 'd'").select(*table.keys, *table.values)
 
 
+def labelled_state(envelopes: DataFrame, table: CapturedTable, moment_ms: int) -> DataFrame:
+    """``state_before`` the moment's whole second, in key order and with a ``description`` that names it."""
+    cutoff_ms = moment_ms // 1000 * 1000
+    label = f"state as of {to_datetime(cutoff_ms):%Y-%m-%d %H:%M:%S} UTC"
+    return state_before(envelopes, table, cutoff_ms).withColumn("description", F.lit(label)).orderBy(*table.keys)
+
+
 def last_changes(envelopes: DataFrame, table: CapturedTable) -> DataFrame:
     """Each key's last well-formed change by time, deletes included."""
     return latest_per_key(row_changes(envelopes, table), table.keys)

@@ -32,7 +32,8 @@ def merge_changes(target: DataFrame, changes: DataFrame, table: CapturedTable, w
     change overwrites a newer one. ``keep_newest`` has neither trait.
     """
     written = [*table.values, "last_updated"]
-    incoming = changes.select(*table.keys, F.struct("op", *table.values, written_at.alias("last_updated")).alias("_new"))
+    change = F.struct("op", *table.values, written_at.alias("last_updated"))
+    incoming = changes.select(*table.keys, change.alias("_new"))
     takes_change = "_new.op = 'u' OR _stored IS NULL"
     return (
         lookup_join(target.withColumn("_stored", F.lit(True)), incoming, table.keys, "full")

@@ -28,9 +28,9 @@ def truncated_log(envelopes: DataFrame, table: CapturedTable, cutoff_ms: int) ->
     live = latest_per_key(changes.where(f"ts_ms < {cutoff_ms}"), table.keys).where("op <> 'd'")
     no_image = F.lit(None).cast(envelopes.schema["before"].dataType)
     # A change may name its key in the before image alone, which the snapshot read is about to lose.
-    image = F.struct(
-        *((either_image(name) if name in table.key_fields else F.col("after")[name]).alias(name) for name in table.image.names)
-    )
+    fields = {name: F.col("after")[name] for name in table.image.names}
+    fields |= {name: either_image(name) for name in table.key_fields}
+    image = F.struct(*(value.alias(name) for name, value in fields.items()))
     snapshot = live.select("envelope.*").withColumns({"op": F.lit("r"), "before": no_image, "after": image})
     return snapshot.union(changes.where(f"ts_ms >= {cutoff_ms}").select("envelope.*").distinct())
 

@@ -16,6 +16,7 @@ from rowtide.operators.offsets import stored_mark
 from rowtide.operators.quality import SourceLimits
 from rowtide.sources.landed import stream_landed
 from rowtide.sources.replay import deliver
+from rowtide.sources.topic import MESSAGE_COLUMNS
 from rowtide.streaming.runner import BatchwiseJob
 
 CUSTOMERS = CapturedTable("customers", StructType().add("ID", "long").add("NAME", "string"), ("ID",))
@@ -49,7 +50,7 @@ SCHEMAS = {
         source STRUCT<ts_ms: BIGINT, txId: STRING>, record_ts TIMESTAMP
     """,
     "account_log": f"seq BIGINT, before {_ACCOUNT}, after {_ACCOUNT}, op STRING, ts_ms BIGINT, record_ts TIMESTAMP",
-    "topic_messages": "msg_partition INT, msg_offset BIGINT, record_ts TIMESTAMP, msg_key BINARY, msg_value BINARY",
+    "topic_messages": MESSAGE_COLUMNS,
     "registry_schemas": "schema_id BIGINT, subject STRING, schema_version INT, schema_json STRING",
     "consumer_commits": "group_name STRING, msg_partition INT, committed_offset BIGINT, commit_ts TIMESTAMP",
     "json_lines": "object_key STRING, line_no BIGINT, body STRING",

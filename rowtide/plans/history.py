@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.times import HOUR_MS, epoch_ms, to_datetime
+from rowtide.functions.times import HOUR_MS, epoch_ms
 from rowtide.jobs.backfill import backfill_days
 from rowtide.lake.workspace import new_workspace, save
 from rowtide.operators.changes import row_changes
@@ -16,7 +16,7 @@ from rowtide.operators.history import (
     validity_intervals,
     with_change_as_of,
 )
-from rowtide.operators.latest import state_before
+from rowtide.operators.latest import labelled_state
 from rowtide.plans.dataset import ACCOUNTS, CUSTOMERS, LOG_END_MS, LOG_START_MS, read_table, table_path
 from rowtide.sources.landed import read_landed
 
@@ -25,12 +25,12 @@ def _customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_changes(read_table(spark, data_dir, "change_log"), CUSTOMERS)
 
 
-def state_as_of(spark: SparkSession, data_dir: str, now: str = "2025-01-03 02:00", lag_ms: int = 2 * HOUR_MS) -> DataFrame:
+def state_as_of(
+    spark: SparkSession, data_dir: str, now: str = "2025-01-03 02:00", lag_ms: int = 2 * HOUR_MS
+) -> DataFrame:
     """The customers as they stood ``lag_ms`` before ``now``, to the second, rebuilt from the log in id order."""
-    cutoff_ms = (epoch_ms(now) - lag_ms) // 1000 * 1000
     log = read_landed(spark, table_path(data_dir, "change_log"), CUSTOMERS.envelope_schema)
-    label = f"state as of {to_datetime(cutoff_ms):%Y-%m-%d %H:%M:%S} UTC"
-    return state_before(log, CUSTOMERS, cutoff_ms).withColumn("description", F.lit(label)).orderBy("id")
+    return labelled_state(log, CUSTOMERS, epoch_ms(now) - lag_ms)
 
 
 def history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,9 @@ def daily_state_snapshots(
     return backfill_days(log, CUSTOMERS, f"{new_workspace(spark, 'daily')}/customers", start_ms, end_ms).read()
 
 
-def net_changes_between(spark: SparkSession, data_dir: str, start: str = "2025-01-01", end: str = "2025-01-05") -> DataFrame:
+def net_changes_between(
+    spark: SparkSession, data_dir: str, start: str = "2025-01-01", end: str = "2025-01-05"
+) -> DataFrame:
     """The one change per customer, if any, that sums up all that happened between two moments."""
     return net_changes(_customer_changes(spark, data_dir), CUSTOMERS, epoch_ms(start), epoch_ms(end))
 
@@ -71,7 +73,7 @@ def accounts_with_name_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = _customer_changes(spark, data_dir).withColumnRenamed("id", "customer_id")
     return with_change_as_of(accounts.distinct(), customers, ["customer_id"], "customer").selectExpr(
         *accounts.columns,
-        "CASE WHEN customer IS NULL THEN 'unknown' WHEN customer.op = 'd' THEN 'deleted' ELSE 'live' END AS customer_state",
+        "decode(customer.op, NULL, 'unknown', 'd', 'deleted', 'live') AS customer_state",
         "customer.name AS customer_name",
         "customer.ts_ms AS customer_ts",
     )

@@ -12,7 +12,7 @@ from rowtide.lake.workspace import new_workspace
 from rowtide.operators.changes import either_image, image_columns, without_tombstones
 from rowtide.plans.dataset import CUSTOMERS, read_table
 from rowtide.session import unless_set
-from rowtide.sinks.landing import land_hourly, land_json_by_field, land_with_quarantine
+from rowtide.sinks.landing import land_avro_by_field, land_hourly, land_json_by_field, land_with_quarantine
 from rowtide.sources.json_lines import object_inventory, parse_envelopes
 from rowtide.sources.landed import read_hours
 
@@ -34,6 +34,13 @@ def land_json_by_op(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.select("seq", *image_columns("ID", "NAME"), "op", "ts_ms", "folder")
 
 
+def land_avro_by_op(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the envelopes as Avro files in one folder per op; returns what is read back, with its folder."""
+    log = without_tombstones(read_table(spark, data_dir, "change_log"))
+    landed = land_avro_by_field(log, f"{new_workspace(spark, 'avro')}/landed", "op", ALL_OPS)
+    return landed.select("seq", *image_columns("ID", "NAME"), "op", "ts_ms", "folder")
+
+
 def ingest_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the usable JSON lines as typed changes and quarantine the others with their text."""
     usable = F.col("status") == "ok"

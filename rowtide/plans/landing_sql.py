@@ -14,6 +14,8 @@ FROM change_log
 WHERE before IS NOT NULL OR after IS NOT NULL
 """
 
+LAND_AVRO_BY_OP = f"SELECT * REPLACE (replace(folder, 'op=', 'op_group=') AS folder) FROM ({LAND_JSON_BY_OP})"
+
 LANDED_OBJECT_INVENTORY = r"""
 WITH parsed AS (
     SELECT object_key, count(*) AS records,

@@ -94,8 +94,11 @@ def merge_on_branch(spark: SparkSession, data_dir: str, branch: str = "trial", r
     pending = read_table(spark, data_dir, "change_log").where(f"ts_ms > {TARGET_LOADED_MS}")
     changes = latest_writes(flatten(pending, CUSTOMERS), CUSTOMERS.keys)
     main.fork(branch).merge(changes, partial(merge_changes, table=CUSTOMERS, written_at=instant(run_ms)))
-    both = [KeyedTable(spark, main.root, name).read().select(F.lit(name).alias("branch"), "*") for name in (main.branch, branch)]
-    return reduce(DataFrame.union, both)
+    untouched, merged = (
+        KeyedTable(spark, main.root, name).read().select(F.lit(name).alias("branch"), "*")
+        for name in (main.branch, branch)
+    )
+    return untouched.union(merged)
 
 
 def stream_merge_order_safe(spark: SparkSession, data_dir: str) -> DataFrame:

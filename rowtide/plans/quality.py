@@ -39,12 +39,12 @@ def order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_target_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every id on which target and source disagree; ``pending`` if a change not yet loaded could explain it."""
-    source, target, log = (read_table(spark, data_dir, name) for name in ("source_customers", "target_customers", "change_log"))
+    source, target = read_table(spark, data_dir, "source_customers"), read_table(spark, data_dir, "target_customers")
+    log = read_table(spark, data_dir, "change_log")
     pending = pending_keys(log, CUSTOMERS, mark_of(spark, data_dir, CUSTOMERS)).withColumn("pending", F.lit(True))
     findings = disagreements(source, target, CUSTOMERS).join(pending, "id", "left")
-    return findings.selectExpr(
-        "id", "finding", "source.name AS source_name", "target.name AS target_name", "target_rows", "pending IS TRUE AS pending"
-    )
+    names = ["source.name AS source_name", "target.name AS target_name"]
+    return findings.selectExpr("id", "finding", *names, "target_rows", "pending IS TRUE AS pending")
 
 
 def reconcile_range_checksums(spark: SparkSession, data_dir: str, range_width: int = 100) -> DataFrame:

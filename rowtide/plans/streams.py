@@ -22,7 +22,8 @@ def stream_clean_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean stream for later jobs: flat changes with an event time, stored in buckets of their id."""
     work = new_workspace(spark, "clean")
     for envelopes in arriving(spark, data_dir, "change_log", work):
-        start_clean_stream(envelopes, CUSTOMERS, f"{work}/clean", f"{work}/checkpoint", interval=None).awaitTermination()
+        query = start_clean_stream(envelopes, CUSTOMERS, f"{work}/clean", f"{work}/checkpoint", interval=None)
+        query.awaitTermination()
     return read_clean_stream(spark, f"{work}/clean", CUSTOMERS).drop("bucket")
 
 

@@ -36,6 +36,12 @@ DISK_BACKED_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a mounted file system a plain rename is atomic, and Spark's default manager starts processes for each one.
+PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 # Every folder costs its writer several file system calls, however few its rows.
 SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 # Without this, a cached handful of rows keeps one partition per shuffle task, and so do files written from it.
@@ -48,6 +54,9 @@ _SESSION = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Jobs build their plans anew for every micro-batch; tracing call sites would slow each one.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each start of a stream clones the session. These two let the clones reuse code that is already compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

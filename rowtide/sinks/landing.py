@@ -13,26 +13,24 @@ from rowtide.functions.paths import parent_folders
 from rowtide.functions.times import HOURLY_LAYOUT, hour_folder_columns
 from rowtide.lake.files import Files
 from rowtide.operators.offsets import with_chunk_start
-from rowtide.operators.skew import shuffle_width
+from rowtide.session import SPREAD_SMALL_WRITES, unless_set
 from rowtide.sources.topic import SchemaRegistry
 
 # Suits a trickle of changes. Pass 0, for no limit, when landing a large log.
 RECORDS_PER_FILE = 500
+# By its full name the format is found without the package that registers "avro".
+_AVRO_FILES = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
 def land_hourly(envelopes: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Write Parquet under ``year=/month=/day=/hour=`` by the arrival time in UTC.
 
-    Tasks take equal, consecutive stretches of the log: a quiet hour gets one writer, a busy one many.
+    A quiet hour gets one writer; adaptive execution splits a busy one among many.
     """
-    (
-        envelopes.repartitionByRange(shuffle_width(envelopes.sparkSession), "record_ts", "seq")
-        .withColumns(hour_folder_columns())
-        .sortWithinPartitions(*HOURLY_LAYOUT, "seq")
-        .write.option("maxRecordsPerFile", records_per_file)
-        .partitionBy(*HOURLY_LAYOUT)
-        .parquet(path)
-    )
+    by_hour = envelopes.withColumns(hour_folder_columns()).hint("rebalance", *HOURLY_LAYOUT)
+    writer = by_hour.sortWithinPartitions(*HOURLY_LAYOUT, "seq").write.option("maxRecordsPerFile", records_per_file)
+    with unless_set(envelopes.sparkSession, SPREAD_SMALL_WRITES):
+        writer.partitionBy(*HOURLY_LAYOUT).parquet(path)
 
 
 def land_json_by_field(rows: DataFrame, path: str, field: str, values: Sequence[str]) -> DataFrame:
@@ -41,13 +39,24 @@ def land_json_by_field(rows: DataFrame, path: str, field: str, values: Sequence[
     The lines keep the field itself, so nothing is lost. Returns them as read back, with their ``folder``.
     """
     exact_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-    folder = F.when(F.col(field).isin(*values), F.col(field)).otherwise("other")
     line = F.to_json(F.struct(*rows.columns), exact_times)
-    rows.select(line.alias("_line"), folder.alias(field)).write.partitionBy(field).text(path)
+    rows.select(line.alias("_line"), _listed_or_other(field, values).alias(field)).write.partitionBy(field).text(path)
     lines = rows.sparkSession.read.schema(rows.schema).options(mode="FAILFAST", **exact_times)
     return lines.json(path, recursiveFileLookup=True).withColumn("folder", parent_folders(1))
 
 
+def land_avro_by_field(rows: DataFrame, path: str, field: str, values: Sequence[str]) -> DataFrame:
+    """Like ``land_json_by_field``, as Avro container files in folders named ``<field>_group=<value>``."""
+    level = f"{field}_group"
+    rows.withColumn(level, _listed_or_other(field, values)).write.format(_AVRO_FILES).partitionBy(level).save(path)
+    stored = rows.sparkSession.read.format(_AVRO_FILES).schema(rows.schema).load(path, recursiveFileLookup=True)
+    return stored.withColumn("folder", parent_folders(1))
+
+
+def _listed_or_other(field: str, values: Sequence[str]) -> Column:
+    return F.when(F.col(field).isin(*values), F.col(field)).otherwise("other")
+
+
 def land_in_chunks(messages: DataFrame, path: str, records_per_chunk: int = RECORDS_PER_FILE) -> DataFrame:
     """Archive undecoded messages, without tombstones, under ``msg_partition=/start_offset=``; read them back."""
     chunked = with_chunk_start(messages.where("msg_value IS NOT NULL"), records_per_chunk)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.functions.times import now_ms
 from rowtide.lake.files import Files
 
 
@@ -34,9 +34,10 @@ def deliver_in_log_order(log: DataFrame, path: str, file_count: int) -> None:
 
     A file stream goes by modification time, which parallel writers leave to chance, so it is set afterwards.
     """
-    log.repartitionByRange(file_count, "record_ts", "seq").write.parquet(path)
+    # Copies of one record tie on time and position; the task that read them lets a large group be split.
+    log.repartitionByRange(file_count, "record_ts", "seq", F.spark_partition_id()).write.parquet(path)
     files = Files(log.sparkSession, path)
     names = files.find(path, "part-*")
-    first_ms = time.time_ns() // 1_000_000 - len(names)
+    first_ms = now_ms() - len(names)
     for place, name in enumerate(sorted(names, key=lambda name: int(name.split("-")[1]))):
         files.set_modified(f"{path}/{name}", first_ms + place)

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from rowtide.functions.avro import common_type, from_framed_avro
 
+MESSAGE_COLUMNS = "msg_partition INT, msg_offset BIGINT, record_ts TIMESTAMP, msg_key BINARY, msg_value BINARY"
+# A hot key makes one partition of a topic large; it is read by several tasks of this many records.
+_RECORDS_PER_TASK = 1_000_000
 # Every task holds all schemas; a registry beyond this must be narrowed to the topic's subjects first.
 _MOST_SCHEMAS = 10_000
 
@@ -60,8 +63,9 @@ def decode_messages(messages: DataFrame, registry: SchemaRegistry, with_key: boo
 
 def stream_broker_topic(spark: SparkSession, brokers: str, topic: str, **options: str) -> DataFrame:
     """A live topic from its earliest offsets. Needs Spark's ``spark-sql-kafka`` package."""
-    settings = {"kafka.bootstrap.servers": brokers, "subscribe": topic, "startingOffsets": "earliest", **options}
-    return as_messages(spark.readStream.format("kafka").options(**settings).load())
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", brokers)
+    reader = reader.options(subscribe=topic, startingOffsets="earliest", maxRecordsPerPartition=_RECORDS_PER_TASK)
+    return as_messages(reader.options(**options).load())
 
 
 def as_messages(records: DataFrame) -> DataFrame:

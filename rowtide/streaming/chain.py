@@ -25,5 +25,6 @@ def run_topic_to_target(
     )
     landing.awaitTermination()
     merge = MergeJob(spark, table, f"{root}/target", view)
-    merge.catch_up(stream_landed_topic(spark, landed, table, files_per_batch=None), checkpoint=f"{root}/checkpoints/merge")
+    envelopes = stream_landed_topic(spark, landed, table, files_per_batch=None)
+    merge.catch_up(envelopes, checkpoint=f"{root}/checkpoints/merge")
     return merge.view

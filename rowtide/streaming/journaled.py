@@ -88,7 +88,8 @@ class HistoryJob(JournaledJob):
             reaching = self.history.read().where(f"valid_to IS NULL OR valid_to >= {earliest}")
             outdated = lookup_join(reaching, starts, keys, "inner").where("valid_to IS NULL OR valid_to >= since")
             # The interval that was open when the rebuilt stretch begins stands in for all earlier changes.
-            opening = outdated.where("valid_from < since").selectExpr("*", "valid_from AS ts_ms", "'r' AS op", "0L AS seq")
+            as_change = ["valid_from AS ts_ms", "'r' AS op", "0L AS seq"]
+            opening = outdated.where("valid_from < since").selectExpr("*", *as_change)
             recent = lookup_join(self.journal.read_span(earliest), starts, keys, "inner").where("ts_ms >= since")
             changes = recent.select(*new.columns).union(opening.select(*new.columns))
 
@@ -104,7 +105,8 @@ class RecreatedKeysJob(JournaledJob):
         super().__init__(spark, table, root)
         self.within_ms = within_ms
         nothing = no_rows(spark, self.journal.schema)
-        self.alerts = VersionedTable(spark, f"{root}/alerts").create(recreations(nothing, nothing, table, within_ms).schema)
+        schema = recreations(nothing, nothing, table, within_ms).schema
+        self.alerts = VersionedTable(spark, f"{root}/alerts").create(schema)
 
     def prepare(self, envelopes: DataFrame) -> DataFrame:
         own_values = [

@@ -19,8 +19,10 @@ from rowtide.sources.topic import SchemaRegistry, decode_messages
 from rowtide.streaming.runner import TRIGGER_INTERVAL, start_query
 
 FLUSH_INTERVAL = "60 seconds"
-# Offsets of one partition that go to the same writer; a busy hour is spread over as many as it needs.
-_OFFSETS_PER_WRITER = 1_000_000
+# A writer takes at most this many partitions and offsets of an hour, so a busy hour is spread over many.
+_WRITER_SHARE = ("msg_partition div 16", "msg_offset div 65536")
+# A message's position in the landed log: its offset, with the partition in the lowest bits.
+_LOG_POSITION = "try_add(try_multiply(msg_offset, 65536), msg_partition) AS seq"
 
 
 def start_topic_landing(
@@ -37,15 +39,15 @@ def start_topic_landing(
     writes both, so that every message is decoded once and committed to exactly one of them.
     """
     kept_bytes = [f"if(status = 'ok', NULL, {part}) AS {part}" for part in ("msg_key", "msg_value")]
-    stretch = F.expr(f"msg_offset div {_OFFSETS_PER_WRITER}")
+    spark = messages.sparkSession
     rows = (
         decode_messages(messages.where("msg_value IS NOT NULL"), registry)
-        .selectExpr("msg_partition", "msg_offset", "record_ts", "envelope.*", *kept_bytes, "status")
+        .selectExpr(_LOG_POSITION, "msg_partition", "msg_offset", "record_ts", "envelope.*", *kept_bytes, "status")
         .withColumns(hour_folder_columns())
-        .repartition(shuffle_width(messages.sparkSession), *HOURLY_LAYOUT, stretch)
+        .repartition(shuffle_width(spark), *HOURLY_LAYOUT, *map(F.expr, _WRITER_SHARE))
     )
     writer = rows.writeStream.format("parquet").partitionBy("status", *HOURLY_LAYOUT)
-    return start_query(writer.options(path=path, maxRecordsPerFile=records_per_file), checkpoint, flush_interval)
+    return start_query(spark, writer.options(path=path, maxRecordsPerFile=records_per_file), checkpoint, flush_interval)
 
 
 def landed_topic_schema(table: CapturedTable) -> StructType:
@@ -66,7 +68,7 @@ def read_landed_topic(spark: SparkSession, path: str, table: CapturedTable, stat
 def stream_landed_topic(
     spark: SparkSession, path: str, table: CapturedTable, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
-    """The landed envelopes as a stream. Offset and partition stand in for ``seq`` as their position."""
+    """The landed envelopes as a stream. Their position is the pair of offset and partition, which cannot overflow."""
     landed = stream_landed(spark, path, landed_topic_schema(table), files_per_batch)
     return landed.where("msg_value IS NULL").withColumn("seq", F.struct("msg_offset", "msg_partition"))
 
@@ -85,7 +87,8 @@ def start_clean_stream(
     """
     bucket = F.expr(bucket_sql(table.row_schema, table.keys, buckets))
     clean = flatten(envelopes, table, event_time().alias("event_time")).withColumn("bucket", bucket)
-    return start_query(clean.writeStream.format("parquet").partitionBy("bucket").option("path", path), checkpoint, interval)
+    writer = clean.writeStream.format("parquet").partitionBy("bucket").option("path", path)
+    return start_query(envelopes.sparkSession, writer, checkpoint, interval)
 
 
 def read_clean_stream(spark: SparkSession, path: str, table: CapturedTable) -> DataFrame:

@@ -17,7 +17,7 @@ from rowtide.lake.keyed import KeyedTable
 from rowtide.lake.versioned import Position
 from rowtide.lake.views import PublishedView
 from rowtide.lake.workspace import cached
-from rowtide.operators.changes import either_image, filled
+from rowtide.operators.changes import either_image, filled, flatten
 from rowtide.operators.latest import latest_writes
 from rowtide.operators.merge import keep_newest, key_states, merge_changes, state_schema, target_schema
 from rowtide.streaming.runner import BatchwiseJob
@@ -78,6 +78,41 @@ class MergeJob(BatchwiseJob):
                 observer(MergedBatch(position, batch, changes, self.target, commit.version))
 
 
+class CatalogMergeJob(BatchwiseJob):
+    """``MergeJob`` for a catalog table whose format supports ``MERGE INTO``, which then does the committing.
+
+    Merging a batch a second time changes only ``last_updated``, so no position has to be stored.
+    """
+
+    def __init__(
+        self, spark: SparkSession, table: CapturedTable, name: str, provider: str, buckets: int | None = DEFAULT_BUCKETS
+    ) -> None:
+        self.table, self.name = table, name
+        layout = f"PARTITIONED BY (bucket({buckets}, `{table.keys[0]}`))" if buckets else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rpartition('.')[0] or spark.catalog.currentDatabase()}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({target_schema(table).toDDL()}) USING {provider} {layout}")
+
+    def prepare(self, envelopes: DataFrame) -> DataFrame:
+        return flatten(envelopes, self.table)
+
+    def apply(self, batch: DataFrame, position: Position) -> None:
+        keys = self.table.keys
+        written = latest_writes(batch, keys).withColumn("last_updated", F.current_timestamp())
+        row = {column: F.col(f"change.`{column}`") for column in target_schema(self.table).names}
+        same_key = " AND ".join(f"{self.name}.`{key}` = change.`{key}`" for key in keys)
+        (
+            written.alias("change")
+            .mergeInto(self.name, F.expr(same_key))
+            .whenMatched(F.expr("change.op = 'd'"))
+            .delete()
+            .whenMatched(F.expr("change.op = 'u'"))
+            .update({column: value for column, value in row.items() if column not in keys})
+            .whenNotMatched(F.expr("change.op <> 'd'"))
+            .insert(row)
+            .merge()
+        )
+
+
 class OrderSafeMergeJob(BatchwiseJob):
     """Keep each key's newest state, whatever the order of arrival. Snapshot reads count as changes.
 

@@ -57,7 +57,8 @@ class TotalsJob(BatchwiseJob):
             .where("old IS NULL OR new > old")
             .selectExpr("stack(2, -1L, old, 1L, new) AS (row_count, state)")
             .where("NOT state.is_deleted")
-            .select(*(f"state.`{name}`" for name in self.group_by), "row_count", signed.cast(self._exact).alias("total"))
+            .withColumn("total", signed.cast(self._exact))
+            .select(*(f"state.`{name}`" for name in self.group_by), "row_count", "total")
         )
 
     def _add(self, totals: DataFrame, deltas: DataFrame) -> DataFrame:
@@ -80,8 +81,8 @@ class JoinedViewJob(BatchwiseJob):
         self.child, self.parent, self.foreign_key = child, parent, list(foreign_key)
         self.children = OrderSafeMergeJob(spark, child, f"{root}/{child.name}")
         self.parents = OrderSafeMergeJob(spark, parent, f"{root}/{parent.name}")
-        parent_values = [parent.row_schema[name] for name in parent.values]
-        self.joined = KeyedTable.declare(spark, f"{root}/joined", StructType([*child.row_schema, *parent_values]), child.keys)
+        schema = StructType([*child.row_schema, *(parent.row_schema[name] for name in parent.values)])
+        self.joined = KeyedTable.declare(spark, f"{root}/joined", schema, child.keys)
 
     def prepare(self, child_envelopes: DataFrame, parent_envelopes: DataFrame) -> DataFrame:
         children = self.children.prepare(child_envelopes).select(F.struct("*").alias("child"))

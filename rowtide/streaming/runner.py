@@ -8,22 +8,25 @@ from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowtide.jobs.lineage import LineageLog, Run
+from rowtide.lake.files import Files
 from rowtide.lake.versioned import Position
-from rowtide.session import DISK_BACKED_STATE, listing_in_one_wave, unless_set
+from rowtide.session import DISK_BACKED_STATE, PLAIN_RENAMES, listing_in_one_wave, unless_set
 
 TRIGGER_INTERVAL = "10 seconds"
 
 logger = logging.getLogger(__name__)
 
 
-def start_query(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
+def start_query(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Run a batch every ``interval``. Without one, work off what has arrived so far and then stop."""
     paced = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return paced.option("checkpointLocation", checkpoint).start()
+    renames = PLAIN_RENAMES if Files(spark, checkpoint).is_mounted else {}
+    with unless_set(spark, DISK_BACKED_STATE | listing_in_one_wave(spark) | renames):
+        return paced.option("checkpointLocation", checkpoint).start()
 
 
 def run_until_stopped(query: StreamingQuery) -> None:
@@ -70,8 +73,7 @@ class BatchwiseJob(ABC):
                 self.apply(batch, Position(query_id or checkpoint, batch_id))
 
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(handle)
-        with unless_set(spark, DISK_BACKED_STATE | listing_in_one_wave(spark)):
-            return start_query(writer, checkpoint, interval)
+        return start_query(spark, writer, checkpoint, interval)
 
     def catch_up(self, *streams: DataFrame, checkpoint: str) -> None:
         """Apply all that has arrived since the checkpoint, then stop."""

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
+# The first moment after the year 9999.
+END_OF_TIME_MS = 253_402_300_800_000
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-_END_OF_YEAR_9999_MS = 253_402_300_799_999
 
 _ARRIVAL_DATE = f"date_from_unix_date(int(floor(unix_millis(record_ts) / {DAY_MS})))"
 # SQL for each level of ``year=YYYY/month=MM/day=DD/hour=HH``, from the time at which a record arrived.
@@ -60,7 +61,7 @@ def utc_hour(millis: Column | str) -> Column:
 
 def event_time(millis: str = "ts_ms") -> Column:
     """The capture time as a timestamp; null outside the years 1970 to 9999."""
-    return F.when(F.col(millis).between(0, _END_OF_YEAR_9999_MS), F.timestamp_millis(millis))
+    return F.when(F.col(millis).between(0, END_OF_TIME_MS - 1), F.timestamp_millis(millis))
 
 
 def hour_folder_columns() -> dict[str, Column]:

@@ -1,12 +1,14 @@
-"""What a job needs in order to be started blindly every minute: no overlap, and a second try."""
+"""What a job needs in order to be started blindly every minute: no overlap, a second try, and an end."""
 
 from __future__ import annotations
 
 import logging
+import threading
 import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +17,7 @@ from rowtide.lake.files import Files, NumberedNotes
 
 RUN_TIME_LIMIT_MS = 55 * MINUTE_MS
 RETRY_DELAY_SECONDS = 60.0
+_CANCEL_EVERY_SECONDS = 0.2
 
 Result = TypeVar("Result")
 logger = logging.getLogger(__name__)
@@ -46,6 +49,32 @@ def exclusive_run(spark: SparkSession, root: str, time_limit_ms: int = RUN_TIME_
             leases.write(last + 2, {"held_until_ms": 0})
 
 
+@contextmanager
+def cancelled_after(spark: SparkSession, time_limit_ms: int) -> Iterator[None]:
+    """Cancel the block's Spark jobs from the time limit on, and raise ``TimeoutError`` if that ends it."""
+    context, tag = spark.sparkContext, f"rowtide-{uuid4().hex}"
+    ended, overdue = threading.Event(), threading.Event()
+
+    def watch() -> None:
+        pause = time_limit_ms / 1000
+        while not ended.wait(pause):
+            overdue.set()
+            context.cancelJobsWithTag(tag)
+            pause = _CANCEL_EVERY_SECONDS
+
+    context.addJobTag(tag)
+    threading.Thread(target=watch, daemon=True).start()
+    try:
+        yield
+    except Exception as error:
+        if overdue.is_set():
+            raise TimeoutError(f"the run took longer than {time_limit_ms} ms") from error
+        raise
+    finally:
+        ended.set()
+        context.removeJobTag(tag)
+
+
 def with_retries(run: Callable[[], Result], retries: int = 1, delay_seconds: float = RETRY_DELAY_SECONDS) -> Result:
     """Call ``run``, and again after a failure up to ``retries`` times. The last error is raised."""
     for _ in range(retries):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.envelope import CapturedTable
-from rowtide.jobs.guards import RETRY_DELAY_SECONDS, exclusive_run, with_retries
+from rowtide.jobs.guards import RETRY_DELAY_SECONDS, RUN_TIME_LIMIT_MS, cancelled_after, exclusive_run, with_retries
 from rowtide.jobs.lineage import LineageLog
 from rowtide.jobs.progress import Progress
 from rowtide.lake.keyed import KeyedTable
@@ -26,7 +27,7 @@ from rowtide.operators.merge import (
     state_schema,
     target_schema,
 )
-from rowtide.sources.landed import read_landed
+from rowtide.sources.landed import read_hours, read_landed
 
 
 @dataclass(frozen=True)
@@ -49,9 +50,15 @@ class ScheduledLoad(ABC):
     def load(self) -> RunResult:
         """One attempt. It must be safe to repeat after a failure at any point."""
 
-    def run(self, retries: int = 1, retry_delay_seconds: float = RETRY_DELAY_SECONDS) -> RunResult:
+    def run(
+        self, retries: int = 1, retry_delay_seconds: float = RETRY_DELAY_SECONDS, time_limit_ms: int | None = None
+    ) -> RunResult:
         """One run, alone on its target. Raises ``AlreadyRunningError`` if another has not finished."""
-        with exclusive_run(self.target.spark, self.target.root):
+        spark = self.target.spark
+        with (
+            exclusive_run(spark, self.target.root, time_limit_ms or RUN_TIME_LIMIT_MS),
+            cancelled_after(spark, time_limit_ms) if time_limit_ms else nullcontext(),
+        ):
             return with_retries(self._recorded_load if self.lineage else self.load, retries, retry_delay_seconds)
 
     def _recorded_load(self) -> RunResult:
@@ -68,6 +75,9 @@ class TimeMarkLoad(ScheduledLoad):
     The rules are simple, and have known gaps. The mark is the greatest of all progress rows. A change that
     arrives after the mark has passed its time is never read. A table's first run only registers it, with
     mark 0, so the second rereads the log and can repeat keys. ``ExactlyOnceLoad`` has none of these gaps.
+
+    Row groups before the mark are skipped, but every file is still listed. For a log in hourly folders, give
+    ``clock_skew_ms``, the most by which an arrival time can lie before its ``ts_ms``: older folders are left out.
     """
 
     def __init__(
@@ -79,10 +89,12 @@ class TimeMarkLoad(ScheduledLoad):
         progress: Progress,
         view: str | None = None,
         lineage: LineageLog | None = None,
+        clock_skew_ms: int | None = None,
     ) -> None:
         target = KeyedTable.declare(spark, root, target_schema(table), table.keys)
         super().__init__(table, source, target, progress, lineage)
         self.view = PublishedView(target, view) if view else None
+        self.clock_skew_ms = clock_skew_ms
 
     def load(self) -> RunResult:
         name = self.table.name
@@ -97,9 +109,14 @@ class TimeMarkLoad(ScheduledLoad):
             self.view.publish()
         return result
 
+    def _envelopes(self, mark: int) -> DataFrame:
+        spark, schema = self.target.spark, self.table.envelope_schema
+        if self.clock_skew_ms is None:
+            return read_landed(spark, self.source, schema)
+        return read_hours(spark, self.source, schema, start_ms=mark - self.clock_skew_ms)
+
     def _apply(self, mark: int, position: Position) -> None:
-        envelopes = read_landed(self.target.spark, self.source, self.table.envelope_schema)
-        with cached(latest_since(envelopes, self.table, mark)) as changes:
+        with cached(latest_since(self._envelopes(mark), self.table, mark)) as changes:
             reached, written = changes.selectExpr("max(ts_ms)", "count_if(op IN ('c', 'u'))").first()
             if reached is None:
                 self.target.advance(position, {"last_run": [mark, 0]})

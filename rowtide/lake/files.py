@@ -22,6 +22,10 @@ class Files:
         """Whether it is reached through the operating system, like a local disk or NFS."""
         return self._fs.getUri().getScheme() == "file"
 
+    def qualified(self, path: str) -> str:
+        """The path with scheme and root, so that it means the same in every process."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
@@ -51,10 +55,7 @@ class Files:
         finally:
             stream.close()
         try:
-            if self.is_mounted:
-                # A POSIX rename would replace a rival's file without a word; a link refuses to.
-                os.link(draft.toUri().getPath(), self._path(path).toUri().getPath())
-            else:
+            if not (self.is_mounted and _link(draft.toUri().getPath(), self._path(path).toUri().getPath())):
                 self.move(draft.toString(), path)
         finally:
             self._fs.delete(draft, False)
@@ -75,6 +76,20 @@ class Files:
         return OwnFolder(self._fs, self._path(path), path)
 
 
+def _link(existing: str, name: str) -> bool:
+    """Give a file a second name; False on mounts without hard links.
+
+    A POSIX rename would replace a rival's file without a word, whereas a link refuses to.
+    """
+    try:
+        os.link(existing, name)
+    except FileExistsError:
+        raise
+    except OSError:
+        return False
+    return True
+
+
 class OwnFolder:
     """A folder that this process made. Only such folders can be removed through the library."""
 

@@ -10,9 +10,7 @@ from pyspark.sql.types import StructType
 
 from rowtide.functions.times import DAY_MS
 from rowtide.lake.versioned import Position, VersionedTable
-from rowtide.lake.workspace import cached
-from rowtide.operators.skew import join_on_keys
-from rowtide.session import BROADCAST_KEYS
+from rowtide.session import BROADCAST_KEYS, SMALL_TABLE_BYTES
 
 _DAY_OF_CHANGE = f"ts_ms div {DAY_MS}"
 
@@ -32,19 +30,16 @@ class Journal(VersionedTable):
         """Append the rows not seen before and return them. Repeating the last batch returns them again."""
         head = self.head()
         if not head.holds(position):
-            distinct = self._conform(head.struct(), rows).distinct()
-            if head.partitions:
-                with cached(distinct):
-                    head = self.append(self._unseen(distinct), position)
-            else:
-                head = self.append(distinct, position)
+            self.fold_crowded()
+            rows = self._conform(head.struct(), rows)
+            head = self.append(self._unseen(rows) if head.partitions else rows.distinct(), position)
         return self.read_appended(head.version - 1, head.version)
 
     def read_span(self, first_ms: int, last_ms: int | None = None, version: int | None = None) -> DataFrame:
         """The changes from ``first_ms`` through ``last_ms``, or through the end."""
         days = [
             name
-            for name in self.head().partitions
+            for name in self.commit_at(version).partitions
             if (day_no := int(name.split("=")[1])) >= first_ms // DAY_MS
             and (last_ms is None or day_no <= last_ms // DAY_MS + 1)
         ]
@@ -52,10 +47,13 @@ class Journal(VersionedTable):
         return rows if last_ms is None else rows.where(f"ts_ms <= {last_ms}")
 
     def _unseen(self, rows: DataFrame) -> DataFrame:
+        """One aggregation removes the copies within the batch and the rows that are stored already."""
         count, days = rows.agg(F.count("*"), F.collect_set(F.expr(_DAY_OF_CHANGE))).first()
-        stored = self.read_partitions(f"day_no={day}" for day in days)
-        if count <= BROADCAST_KEYS.of(self.spark):
-            # Only stored rows with the hash of a new one are shuffled for the exact comparison.
+        folders = self.head().base_folders(f"day_no={day}" for day in days)
+        stored = self._scan(rows.schema, folders)
+        if count <= BROADCAST_KEYS.of(self.spark) and self._bytes(folders) >= SMALL_TABLE_BYTES.of(self.spark):
+            # Of large days, only the rows with the hash of a new one are shuffled for the exact comparison.
             hashes = F.broadcast(rows.select(F.xxhash64(*rows.columns).alias("_hash")))
             stored = stored.join(hashes, F.xxhash64(*rows.columns) == F.col("_hash"), "left_semi")
-        return join_on_keys(rows, stored, rows.columns, "left_anti")
+        both = rows.withColumn("_stored", F.lit(False)).union(stored.withColumn("_stored", F.lit(True)))
+        return both.groupBy(*rows.columns).agg(F.max("_stored").alias("_seen")).where("NOT _seen").drop("_seen")

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.functions.buckets import bucket_sql
-from rowtide.lake.versioned import Commit, Position, VersionedTable
+from rowtide.lake.versioned import MAIN, Commit, Position, VersionedTable
 from rowtide.lake.workspace import cached
 from rowtide.operators.skew import join_on_keys, lookup_join
-from rowtide.session import BROADCAST_KEYS, REWRITE_BELOW_BYTES
+from rowtide.session import BROADCAST_KEYS, SMALL_TABLE_BYTES
 
 # Takes stored rows and changes, and returns the rows afterwards. It must treat each key on its own and
 # leave keys without a change as they are, because it may be given all stored rows or only those it needs.
@@ -36,11 +36,23 @@ class KeyedTable(VersionedTable):
 
     @classmethod
     def declare(
-        cls, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str], buckets: int | None = None
+        cls,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        keys: Sequence[str],
+        buckets: int | None = None,
+        branch: str = MAIN,
     ) -> Self:
-        """Open the table, creating it if it is absent, optionally in hash buckets of the key."""
+        """Open the table, creating it if it is absent, optionally in hash buckets of the key.
+
+        A branch that does not exist yet starts from the current version of the main one.
+        """
         layout = {"bucket": bucket_sql(schema, keys, buckets)} if buckets else {}
         table = cls(spark, root).create(schema, layout, sort_by=keys)
+        if branch != MAIN:
+            named = cls(spark, root, branch)
+            table = named if named.exists() else table.fork(branch)
         if table.keys != list(keys) or not set(schema.names) <= set(table.schema.names):
             raise ValueError(f"{root} holds another table: {table.schema.simpleString()}, key {table.keys}")
         return table
@@ -105,12 +117,19 @@ class KeyedTable(VersionedTable):
             rows = touched.withColumn(REMOVED, F.lit(True)).unionByName(apply(stored, changes), True)
             return self._add_patch(head, rows, position, properties=properties)
 
-    def upsert(self, rows: DataFrame, removed: Column | None = None, position: Position | None = None) -> Commit:
+    def upsert(
+        self,
+        rows: DataFrame,
+        removed: Column | None = None,
+        position: Position | None = None,
+        based_on: Commit | None = None,
+    ) -> Commit:
         """Replace all stored rows of the keys in ``rows``. Rows for which ``removed`` holds only remove.
 
-        The rows are evaluated once and, but for the occasional folding, nothing stored is read.
+        The rows are evaluated once and, but for the occasional folding, nothing stored is read. If they were
+        worked out from the table, ``based_on`` names that commit, so that a later one is not overwritten.
         """
-        head = self.head()
+        head = based_on or self.head()
         if head.holds(position):
             return head
         marked = rows.withColumn(REMOVED, F.lit(False) if removed is None else removed)
@@ -118,6 +137,11 @@ class KeyedTable(VersionedTable):
             return self._replace(head, marked.where(f"{REMOVED} IS NOT TRUE"), position)
         return self._add_patch(head, marked, position)
 
+    def fold_patches(self) -> Commit:
+        """Write the current rows as a new base, so that readers need no join."""
+        head = self.head()
+        return self._replace(head, self._patched(head), None) if head.patches else head
+
     def _patched(
         self,
         commit: Commit,
@@ -150,16 +174,12 @@ class KeyedTable(VersionedTable):
         return self._commit(head, position, partitions=partitions, patches=[*patches, *patch], **changes)
 
     def _fold_newest(self, head: Commit) -> list[str]:
-        """Make one patch of the newest ones, sparing older ones that are larger than those together."""
-        sizes = [self._bytes([folder]) for folder in head.patches]
-        spared = len(sizes) - 2
-        while spared and sizes[spared - 1] <= sum(sizes[spared:]):
-            spared -= 1
-        folded = self._overlay(self._scan_patches(head, head.patches[spared:]))
-        return [*head.patches[:spared], *self._write(head, folded, {})[""]]
+        newest = self._worth_folding(head.patches)
+        folded = self._overlay(self._scan_patches(head, newest))
+        return [*head.patches[: -len(newest)], *self._write(head, folded, {})[""]]
 
     def _is_small(self, commit: Commit) -> bool:
-        return not commit.folders() or self._bytes(commit.folders()) < REWRITE_BELOW_BYTES.of(self.spark)
+        return not commit.folders() or self._bytes(commit.folders()) < SMALL_TABLE_BYTES.of(self.spark)
 
     def _rewrite_is_due(self, head: Commit) -> bool:
         outgrown = self._bytes(head.patches) > _PATCH_SHARE_OF_BASE * self._bytes(head.base_folders())

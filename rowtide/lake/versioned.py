@@ -13,7 +13,7 @@ from typing import Any, NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from rowtide.functions.times import now_ms
 from rowtide.lake.files import Files, NumberedNotes, OwnFolder
@@ -21,6 +21,9 @@ from rowtide.lake.workspace import no_rows
 from rowtide.session import SPREAD_SMALL_WRITES, listing_in_one_wave, unless_set
 
 MAIN = "main"
+_MOST_FOLDERS_PER_PARTITION = 32
+# Each type can be read from Parquet files that were written with one of those before it.
+_WIDENINGS = (("tinyint", "smallint", "int", "bigint"), ("float", "double"))
 
 
 class UnknownCommitError(LookupError):
@@ -148,9 +151,11 @@ class VersionedTable:
         return rows.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _place")
 
     def read_appended(self, after: int, through: int) -> DataFrame:
-        """The rows that an append-only table gained between two versions."""
-        newer = self.commit_at(through)
-        return self._scan(newer.struct(), newer.folders() - self.commit_at(after).folders())
+        """The rows that the table gained between two versions, which must differ by appends alone."""
+        older, newer = self.commit_at(after), self.commit_at(through)
+        if not older.folders() <= newer.folders():
+            raise ValueError(f"{self.root} was rewritten between versions {after} and {through}")
+        return self._scan(newer.struct(), newer.folders() - older.folders())
 
     def append(self, rows: DataFrame, position: Position | None = None) -> Commit:
         head = self.head()
@@ -161,7 +166,10 @@ class VersionedTable:
     def adopt(self, path: str) -> Commit:
         """Add Parquet data that already follows the layout, without copying it. It is only ever read."""
         head = self.head()
-        return self._add(head, self._partitions_in(path.rstrip("/"), head.layout), None)
+        files = Files(self.spark, path)
+        if not files.exists(path):
+            raise FileNotFoundError(path)
+        return self._add(head, _partitions_in(files, files.qualified(path), head.layout), None)
 
     def replace(self, rows: DataFrame, position: Position | None = None) -> Commit:
         head = self.head()
@@ -183,6 +191,30 @@ class VersionedTable:
         kept = {name: head.partitions[name] for name in head.partitions.keys() - set(names)}
         return self._commit(head, None, partitions=kept | written)
 
+    def fold_crowded(self, most_folders: int = _MOST_FOLDERS_PER_PARTITION) -> Commit:
+        """Join the small folders of partitions that have collected many, as one append per batch does."""
+        head = self.head()
+        crowded = (folders for folders in head.partitions.values() if len(folders) >= most_folders)
+        by_size = (sorted(folders, key=lambda folder: self._bytes([folder]), reverse=True) for folders in crowded)
+        small = {folder for folders in by_size for folder in self._worth_folding(folders)}
+        if not small:
+            return head
+        written = self._write(head, self._arrange(head, self._scan(head.struct(), small)), head.layout)
+        spared = {name: sorted(set(folders) - small) for name, folders in head.partitions.items()}
+        return self._add(dataclasses.replace(head, partitions=spared), written, None)
+
+    def widen(self, schema: StructType) -> Commit:
+        """Add the columns that the table lacks, and widen its numbers, to hold rows of ``schema``.
+
+        No file is rewritten: stored rows read as null in a new column. Older versions keep their own schema.
+        """
+        head = self.head()
+        fields = {column.name: column for column in head.struct()}
+        for column in schema.toNullable():
+            fields[column.name] = _wider(fields.get(column.name, column), column)
+        widened = StructType(list(fields.values()))
+        return head if widened == head.struct() else self._commit(head, None, schema=widened.jsonValue())
+
     def advance(self, position: Position, properties: Mapping[str, Any] | None = None) -> Commit:
         """Commit a writer's position without changing any row, for a batch that brought nothing."""
         head = self.head()
@@ -231,10 +263,21 @@ class VersionedTable:
             folders.update(*(branch.commit_at(version).folders() for version in branch.versions()))
         return folders
 
+    def _worth_folding(self, folders: Sequence[str]) -> Sequence[str]:
+        """The last two folders or more, sparing earlier ones that are larger than all after them together.
+
+        A row is thus rewritten about once for each doubling of the data around it.
+        """
+        sizes = [self._bytes([folder]) for folder in folders]
+        spared = len(sizes) - 2
+        while spared and sizes[spared - 1] <= sum(sizes[spared:]):
+            spared -= 1
+        return folders[spared:]
+
     def _bytes(self, folders: Collection[str]) -> int:
         # Folders never change, so each is measured once; those no longer asked for are forgotten.
         wanted = {*folders, *self._head.folders()} if self._head else set(folders)
-        self._sizes = {folder: self._sizes.get(folder) or self._files.size(folder) for folder in wanted}
+        self._sizes = {folder: self._sizes.get(folder) or Files(self.spark, folder).size(folder) for folder in wanted}
         return sum(self._sizes[folder] for folder in folders)
 
     def _scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
@@ -257,20 +300,14 @@ class VersionedTable:
     def _write(
         self, commit: Commit, rows: DataFrame, layout: Mapping[str, str], rows_per_file: int = 0
     ) -> dict[str, list[str]]:
-        folder = self._files.new_folder(f"{self.root}/data")
+        folder = self._files.new_folder(self._files.qualified(f"{self.root}/data"))
         self._written.append(folder)
         rows = _with_layout(rows, layout)
         if commit.sort_by:
             rows = rows.sortWithinPartitions(*layout, *commit.sort_by)
         with unless_set(self.spark, SPREAD_SMALL_WRITES if layout else {}):
             rows.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*layout).parquet(folder.path)
-        return self._partitions_in(folder.path, layout)
-
-    def _partitions_in(self, path: str, layout: Mapping[str, str]) -> dict[str, list[str]]:
-        if not layout:
-            return {"": [path]}
-        names = self._files.find(path, "/".join(f"{level}=*" for level in layout))
-        return {name: [f"{path}/{name}"] for name in names}
+        return _partitions_in(self._files, folder.path, layout)
 
     def _add(self, head: Commit, added: dict[str, list[str]], position: Position | None) -> Commit:
         grown = {name: sorted({*head.partitions.get(name, []), *folders}) for name, folders in added.items()}
@@ -295,6 +332,22 @@ class VersionedTable:
         return commit
 
 
+def _partitions_in(files: Files, path: str, layout: Mapping[str, str]) -> dict[str, list[str]]:
+    if not layout:
+        return {"": [path]}
+    return {name: [f"{path}/{name}"] for name in files.find(path, "/".join(f"{level}=*" for level in layout))}
+
+
+def _wider(stored: StructField, wanted: StructField) -> StructField:
+    old, new = stored.dataType.simpleString(), wanted.dataType.simpleString()
+    if old == new:
+        return stored
+    for types in _WIDENINGS:
+        if old in types and new in types:
+            return wanted if types.index(new) > types.index(old) else stored
+    raise ValueError(f"column {stored.name} cannot change from {old} to {new}")
+
+
 def _with_layout(rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
     missing = {level: F.expr(sql) for level, sql in layout.items() if level not in rows.columns}
     return rows.withColumns(missing) if missing else rows

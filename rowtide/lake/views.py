@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from rowtide.lake.catalog import TABLE_ROOT
 from rowtide.lake.keyed import REMOVED, KeyedTable
+from rowtide.lake.versioned import Commit
 from rowtide.lake.workspace import no_rows_sql
 
 
@@ -52,13 +55,28 @@ class PublishedView:
     def _table_sql(self) -> str:
         """``KeyedTable.read`` as text, which is the only form in which a catalog stores a view."""
         head = self.table.head()
-        columns = ", ".join(f"`{name}`" for name in head.struct().names)
-        scans = [f"SELECT {columns} FROM parquet.`{folder}`" for folder in sorted(head.base_folders())]
-        sql = " UNION ALL ".join([no_rows_sql(head.struct()), *scans])
+        schema = head.struct()
+        scans = [self._scan_sql(pattern, schema) for pattern in _one_pattern_per_write(head)]
+        sql = " UNION ALL ".join([no_rows_sql(schema), *scans])
         same_key = " AND ".join(f"older.`{key}` <=> newer.`{key}`" for key in self.table.keys)
         for folder in head.patches:
             sql = (
                 f"SELECT * FROM ({sql}) older ANTI JOIN parquet.`{folder}` newer ON {same_key}"
-                f" UNION ALL SELECT {columns} FROM parquet.`{folder}` WHERE {REMOVED} IS NOT TRUE"
+                f" UNION ALL {self._scan_sql(folder, schema)} WHERE {REMOVED} IS NOT TRUE"
             )
         return sql
+
+    def _scan_sql(self, pattern: str, schema: StructType) -> str:
+        # A query by path cannot declare a schema, so columns that are younger than the files are spelled out.
+        stored = {name.lower() for name in self.table.spark.read.parquet(pattern).columns}
+        columns = (f"`{name}`" if name.lower() in stored else f"NULL AS `{name}`" for name in schema.names)
+        return f"SELECT {', '.join(columns)} FROM parquet.`{pattern}`"
+
+
+def _one_pattern_per_write(commit: Commit) -> list[str]:
+    """Glob patterns for the base folders. Partitions that were written together share a schema, and one scan."""
+    writes = defaultdict(list)
+    for name, folders in sorted(commit.partitions.items()):
+        for folder in folders:
+            writes[folder.removesuffix(name)].append(name)
+    return [f"{write}{{{','.join(names)}}}" if commit.layout else write for write, names in writes.items()]

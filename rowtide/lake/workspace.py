@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from rowtide.lake.files import Files
 from rowtide.session import COALESCE_CACHED, unless_set
 
+# Options for Parquet files that are read only once or twice, which does not repay building dictionaries.
+SHORT_LIVED = {"parquet.enable.dictionary": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -31,9 +34,9 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return Files(spark, parent).new_folder(parent, f"{label}-").path
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
+def save(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write the rows to a new Parquet folder and return them as read from there."""
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -45,7 +48,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     parent = f"{shared_folder(rows.sparkSession)}/rowtide"
     folder = Files(rows.sparkSession, parent).new_folder(parent, "step-")
-    saved = save(rows, folder.path)
+    saved = save(rows, folder.path, **SHORT_LIVED)
     folder.remove_on_exit()
     return saved
 

@@ -89,7 +89,8 @@ def stored_mark(
 ) -> int | None:
     """From a progress table, the mark of one table or the greatest of all; ``default`` if there is none."""
     rows = marks if table_name is None else marks.where(F.col("table_name") == table_name)
-    return rows.agg(F.coalesce(F.max(column), F.lit(default))).first()[0]
+    greatest = rows.select(column).dropna().orderBy(F.desc(column)).first()
+    return default if greatest is None else greatest[0]
 
 
 def mark_lag(envelopes: DataFrame, table_name: str, mark_ms: int) -> DataFrame:

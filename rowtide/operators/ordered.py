@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from rowtide.operators.skew import SAMPLE_SEED, HotKeys, join_on_keys, shuffle_width
+from rowtide.lake.workspace import cached
+from rowtide.operators.skew import SAMPLE_SEED, HotKeys, join_on_keys, sample_for_hot_keys, shuffle_width
 
 _SLICES_PER_TASK = 4
 _SAMPLED_PER_SLICE = 20
@@ -92,7 +93,7 @@ class KeyOrder:
 
     keys: Sequence[str]
     order: Sequence[str]
-    hot: HotKeys
+    hot: HotKeys = field(default_factory=HotKeys)
     slice_no: Column | None = None
     slice_column: str = field(default_factory=lambda: f"_slice_{uuid4().hex[:8]}")
 
@@ -102,21 +103,12 @@ class KeyOrder:
 
         The cuts become literals of the plan, so a retried task slices its rows exactly as before.
         """
-        hot = HotKeys.find(rows, keys)
-        if not hot:
-            return cls(keys, order, hot)
-        place = F.struct(hot.key_hash().alias("_hash"), *order)
-        wanted = _SLICES_PER_TASK * shuffle_width(rows.sparkSession)
-        rate = min(1.0, wanted * _SAMPLED_PER_SLICE / hot.rows)
-        sample = rows.where(hot.matches()).select(place.alias("place")).sample(rate, SAMPLE_SEED)
-        text, count = (
-            sample.agg(F.sort_array(F.collect_list("place")).alias("places"))
-            .selectExpr(f"filter(places, (place, i) -> i % ceil(size(places) / {wanted}) = 0) AS cuts")
-            .select(F.to_json("cuts"), F.size("cuts"))
-            .first()
-        )
-        cuts = F.from_json(F.lit(text), ArrayType(sample.schema["place"].dataType))
-        return cls(keys, order, hot, F.when(hot.matches(), _cuts_reached(place, cuts, count)).otherwise(0))
+        sample = sample_for_hot_keys(rows.select(*keys, *order))
+        if sample is None:
+            return cls(keys, order)
+        with cached(sample):
+            hot = HotKeys.in_sample(sample, keys)
+            return cls(keys, order, hot, _slice_number(sample, hot, order) if hot else None)
 
     def annotate(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add the running columns.
@@ -142,6 +134,23 @@ class KeyOrder:
         return both.withColumns(combined).drop(*carried.values())
 
 
+def _slice_number(sample: DataFrame, hot: HotKeys, order: Sequence[str]) -> Column:
+    """A row's slice: 0 for ordinary keys, else its place among cuts that divide the hot keys' rows evenly."""
+    place = F.struct(hot.key_hash().alias("_hash"), *order)
+    wanted = _SLICES_PER_TASK * shuffle_width(sample.sparkSession)
+    # Thinned to a fixed number of rows per slice, so what one task gathers here does not grow with the data.
+    rate = min(1.0, wanted * _SAMPLED_PER_SLICE / hot.sampled)
+    places = sample.where(hot.matches()).select(place.alias("place")).sample(rate, SAMPLE_SEED + 1)
+    text, count = (
+        places.agg(F.sort_array(F.collect_list("place")).alias("places"))
+        .selectExpr(f"filter(places, (place, i) -> i % ceil(size(places) / {wanted}) = 0) AS cuts")
+        .select(F.to_json("cuts"), F.size("cuts"))
+        .first()
+    )
+    cuts = F.from_json(F.lit(text), ArrayType(places.schema["place"].dataType))
+    return F.when(hot.matches(), _cuts_reached(place, cuts, count)).otherwise(0)
+
+
 def _gather(rows: DataFrame, columns: dict[str, Running], keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumns({name: running.over(name, window) for name, running in columns.items()})

@@ -22,30 +22,42 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def sample_for_hot_keys(rows: DataFrame) -> DataFrame | None:
+    """A sample just large enough to show the hot keys, or None if the input is too small to have any."""
+    threshold = HOT_KEY_ROWS.of(rows.sparkSession)
+    if _input_bytes(rows) < threshold * _BYTES_PER_ROW:
+        return None
+    return rows.sample(min(1.0, _SAMPLED_AT_THRESHOLD / threshold), SAMPLE_SEED)
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """The most frequent keys of some rows, by hash, and an estimate of their rows together.
+    """The keys that would overload a task, by hash, and how many of their rows were ``sampled``.
 
-    Which keys count as hot decides only how work is spread, never a result.
+    A hot key has at least half of one task's fair share of the rows, so there are at most twice as many as
+    tasks. Which keys count as hot decides only how work is spread, never a result.
     """
 
-    fields: tuple[StructField, ...]
+    fields: tuple[StructField, ...] = ()
     hashes: tuple[int, ...] = ()
-    rows: int = 0
+    sampled: int = 0
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Sample the key columns. Keys beyond twice the number of tasks cannot overload one."""
-        spark = rows.sparkSession
-        schema = rows.schema.toNullable()
-        none, threshold = cls(tuple(schema[key] for key in keys)), HOT_KEY_ROWS.of(spark)
-        if _input_bytes(rows) < threshold * _BYTES_PER_ROW:
-            return none
-        rate = min(1.0, _SAMPLED_AT_THRESHOLD / threshold)
-        counts = rows.select(none.key_hash().alias("hash")).sample(rate, SAMPLE_SEED).groupBy("hash").count()
-        frequent = counts.where(F.col("count") >= threshold * rate).orderBy(F.desc("count"), "hash")
-        found = dict(frequent.limit(2 * shuffle_width(spark)).collect())
-        return cls(none.fields, tuple(found), int(sum(found.values()) / rate))
+        """Reads the key columns once, unless the input is small."""
+        sample = sample_for_hot_keys(rows.select(*keys))
+        return cls() if sample is None else cls.in_sample(sample, keys)
+
+    @classmethod
+    def in_sample(cls, sample: DataFrame, keys: Sequence[str]) -> HotKeys:
+        spark, schema = sample.sparkSession, sample.schema.toNullable()
+        fields, most = tuple(schema[key] for key in keys), 2 * shuffle_width(spark)
+        counts = sample.select(cls(fields).key_hash().alias("hash")).rollup("hash").count()
+        leaders = dict(counts.orderBy(F.desc("count"), "hash").take(most + 1))
+        total = leaders.pop(None, 0)
+        least = max(min(_SAMPLED_AT_THRESHOLD, HOT_KEY_ROWS.of(spark)), total / most)
+        hot = {key_hash: count for key_hash, count in leaders.items() if count >= least}
+        return cls(fields, tuple(hot), sum(hot.values()))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)

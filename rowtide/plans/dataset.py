@@ -15,7 +15,7 @@ from rowtide.operators.merge import target_schema
 from rowtide.operators.offsets import stored_mark
 from rowtide.operators.quality import SourceLimits
 from rowtide.sources.landed import stream_landed
-from rowtide.sources.replay import deliver
+from rowtide.sources.replay import deliver, split_by_arrival
 from rowtide.sources.topic import MESSAGE_COLUMNS
 from rowtide.streaming.runner import BatchwiseJob
 
@@ -31,6 +31,7 @@ ACCOUNTS = CapturedTable(
     .add("NOTE", "string"),
     ("CUSTOMER_ID", "ACCOUNT_NO"),
 )
+LOGS = {CUSTOMERS.name: "change_log", ACCOUNTS.name: "account_log"}
 # What the columns of customers hold in the source database.
 CUSTOMER_LIMITS = SourceLimits(digits={"ID": 9}, text_bytes={"NAME": 50})
 
@@ -73,6 +74,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_log(spark: SparkSession, data_dir: str, table: CapturedTable, with_source: bool = False) -> DataFrame:
+    """A captured table's log under its declared envelope schema. Few jobs need the bulky ``source`` block."""
+    log = spark.read.schema(table.envelope_schema).parquet(table_path(data_dir, LOGS[table.name]))
+    return log if with_source else log.drop("source")
+
+
 def mark_of(spark: SparkSession, data_dir: str, table: CapturedTable) -> int:
     """The time up to which a table's changes count as applied; 0 if none is stored."""
     return stored_mark(read_table(spark, data_dir, "cdc_watermark"), table.name)
@@ -92,16 +99,18 @@ def working_progress(spark: SparkSession, data_dir: str, work: str) -> Progress:
     return progress
 
 
-def arriving(
-    spark: SparkSession, data_dir: str, name: str, work: str, boundaries_ms: Sequence[int] = DELIVERY_BOUNDARIES_MS
-) -> Iterator[DataFrame]:
+def deliveries(log: DataFrame) -> Iterator[DataFrame]:
+    return split_by_arrival(log, DELIVERY_BOUNDARIES_MS)
+
+
+def arriving(log: DataFrame, folder: str, boundaries_ms: Sequence[int] = DELIVERY_BOUNDARIES_MS) -> Iterator[DataFrame]:
     """Land a log delivery by delivery, and after each yield a stream whose next batch is that delivery."""
-    log, landed = read_table(spark, data_dir, name), f"{work}/{name}"
-    for _ in deliver(log, landed, boundaries_ms):
-        yield stream_landed(spark, landed, log.schema, files_per_batch=None)
+    for _ in deliver(log, folder, boundaries_ms):
+        yield stream_landed(log.sparkSession, folder, log.schema, files_per_batch=None)
 
 
-def replay(job: BatchwiseJob, spark: SparkSession, data_dir: str, work: str, *logs: str) -> None:
+def replay(job: BatchwiseJob, work: str, *logs: DataFrame) -> None:
     """Run a streaming job over whole logs. It stops after each delivery and resumes from its checkpoint."""
-    for streams in zip(*(arriving(spark, data_dir, name, work) for name in logs), strict=True):
+    sources = (arriving(log, f"{work}/landed-{number}") for number, log in enumerate(logs, start=1))
+    for streams in zip(*sources, strict=True):
         job.catch_up(*streams, checkpoint=f"{work}/checkpoint")

@@ -30,7 +30,8 @@ WITH exports AS (
     WINDOW by_time AS (ORDER BY export_ts)
 ),
 marked AS (
-    SELECT *, lag(export_ts) OVER by_id IS DISTINCT FROM previous_ts OR lag(name) OVER by_id IS DISTINCT FROM name AS opens
+    SELECT *, lag(export_ts) OVER by_id IS DISTINCT FROM previous_ts
+              OR lag(name) OVER by_id IS DISTINCT FROM name AS opens
     FROM source_exports JOIN exports USING (export_ts)
     WINDOW by_id AS (PARTITION BY id ORDER BY export_ts)
 ),
@@ -64,7 +65,10 @@ steps AS (
            (op <> 'd')::INT - lag((op <> 'd')::INT, 1, 0) OVER (PARTITION BY id ORDER BY ts_ms, seq) AS step
     FROM changes
 ),
-hours AS (SELECT hour_ms, count(*) FILTER (step = 1) AS appeared, count(*) FILTER (step = -1) AS vanished FROM steps GROUP BY 1)
+hours AS (
+    SELECT hour_ms, count(*) FILTER (step = 1) AS appeared, count(*) FILTER (step = -1) AS vanished
+    FROM steps GROUP BY 1
+)
 SELECT h.hour_ms, coalesce(appeared, 0) AS appeared, coalesce(vanished, 0) AS vanished,
        (SELECT coalesce(sum(e.appeared - e.vanished), 0)::BIGINT FROM hours e WHERE e.hour_ms <= h.hour_ms) AS live_rows
 FROM range(1735171200000, 1736380800000, 3600000) h(hour_ms) LEFT JOIN hours USING (hour_ms)

@@ -18,7 +18,8 @@ runs AS (
 
 LINEAGE_RUN_SUMMARY = f"""
 WITH {_RUNS}
-SELECT job_name, run_id, outcome, started_ms, ended_ms, ended_ms - started_ms AS duration_ms, inputs, outputs, rows_written
+SELECT job_name, run_id, outcome, started_ms, ended_ms, ended_ms - started_ms AS duration_ms,
+       inputs, outputs, rows_written
 FROM runs
 """
 
@@ -35,7 +36,9 @@ QUALIFY overlapped OR timed_out
 
 LINEAGE_DOWNSTREAM = f"""
 WITH RECURSIVE {_RUNS},
-feeds AS (SELECT DISTINCT origin, unnest(outputs) AS destination FROM (SELECT unnest(inputs) AS origin, outputs FROM runs)),
+feeds AS (
+    SELECT DISTINCT origin, unnest(outputs) AS destination FROM (SELECT unnest(inputs) AS origin, outputs FROM runs)
+),
 reached(dataset, hops, via) USING KEY (dataset) AS (
     SELECT 'landing.customers', 0, NULL::VARCHAR
     UNION ALL

@@ -15,6 +15,7 @@ from rowtide.plans.dataset import (
     CUSTOMERS,
     DELIVERY_BOUNDARIES_MS,
     mark_of,
+    read_log,
     read_table,
     table_path,
     working_progress,
@@ -36,7 +37,7 @@ def incremental_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time-mark load from a cold start, started afresh after each delivery; returns target and final mark."""
     work = new_workspace(spark, "scheduled")
-    for _ in deliver(read_table(spark, data_dir, "change_log"), f"{work}/landed", DELIVERY_BOUNDARIES_MS):
+    for _ in deliver(read_log(spark, data_dir, CUSTOMERS), f"{work}/landed", DELIVERY_BOUNDARIES_MS):
         job = TimeMarkLoad(spark, CUSTOMERS, f"{work}/landed", f"{work}/target", Progress(spark, f"{work}/progress"))
         job.run()
     mark = job.progress.mark(CUSTOMERS.name)
@@ -60,7 +61,7 @@ def incremental_exactly_once(spark: SparkSession, data_dir: str, failing_run: in
 
     As a drill, ``failing_run`` fails between committing its data and its progress, and is retried.
     """
-    work, archive = new_workspace(spark, "exactly-once"), read_table(spark, data_dir, "change_log")
+    work, archive = new_workspace(spark, "exactly-once"), read_log(spark, data_dir, CUSTOMERS)
     log = VersionedTable(spark, f"{work}/log").create(CUSTOMERS.envelope_schema)
     progress = _ProgressWithOutage(spark, f"{work}/progress", "log_version")
     job = ExactlyOnceLoad(spark, CUSTOMERS, log, f"{work}/target", progress)

@@ -9,19 +9,23 @@ from rowtide.functions.buckets import DEFAULT_BUCKETS
 from rowtide.functions.paths import parent_folders
 from rowtide.functions.times import HOURLY_LAYOUT, epoch_ms, instant
 from rowtide.jobs.compaction import compact
+from rowtide.jobs.repair import dedupe, resync, roll_back
 from rowtide.lake.files import Files
 from rowtide.lake.keyed import KeyedTable
 from rowtide.lake.versioned import VersionedTable
 from rowtide.lake.workspace import new_workspace, save
 from rowtide.operators.changes import either_image, image_columns
 from rowtide.operators.merge import target_schema
-from rowtide.operators.repair import resync_rows, surviving_rows, undo_rows
 from rowtide.operators.retention import erased_log, keys_deleted_before, truncated_log
 from rowtide.operators.skew import lookup_join
-from rowtide.plans.dataset import CUSTOMERS, SOURCE_READ_MS, read_table, replay, working_target
+from rowtide.plans.dataset import CUSTOMERS, SOURCE_READ_MS, deliveries, read_log, read_table, working_target
 from rowtide.sinks.landing import land_hourly
 from rowtide.streaming.merging import MergeJob
 
+_EXPIRY_REPORT = """
+    version INT, status STRING, rows_before BIGINT, bytes_before BIGINT, rows_after BIGINT, bytes_after BIGINT
+"""
+
 
 def bucket_target(spark: SparkSession, data_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Rewrite the target in hash buckets of id; returns its rows with the bucket in which each was found."""
@@ -36,8 +40,7 @@ def resync_target(spark: SparkSession, data_dir: str, run_ms: int = SOURCE_READ_
     """Make the target equal to the source in one commit; returns it with what was done to each row."""
     work = new_workspace(spark, "resync")
     target, source = working_target(spark, data_dir, work), read_table(spark, data_dir, "source_customers")
-    repairs = save(resync_rows(source, target.read(), CUSTOMERS, instant(run_ms)), f"{work}/repairs")
-    target.upsert(repairs, removed=F.col("action") == "removed")
+    repairs = resync(target, CUSTOMERS, source, instant(run_ms), f"{work}/repairs")
     return target.read().join(repairs.select("id", "action"), "id", "left").fillna({"action": "kept"})
 
 
@@ -45,8 +48,7 @@ def dedupe_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leave one row per id in the target, in one commit; returns it with the number of rows each id lost."""
     work = new_workspace(spark, "dedupe")
     target = working_target(spark, data_dir, work)
-    survivors = save(surviving_rows(target.read(), CUSTOMERS), f"{work}/survivors")
-    target.upsert(survivors)
+    survivors = dedupe(target, CUSTOMERS, f"{work}/survivors")
     return target.read().join(survivors.select("id", "removed"), "id", "left").fillna({"removed": 0})
 
 
@@ -56,8 +58,7 @@ def rollback_by_before_images(
     """Undo a span of changes in the target from their before images, in one commit; flags the restored rows."""
     work, log = new_workspace(spark, "rollback"), read_table(spark, data_dir, "change_log")
     target = working_target(spark, data_dir, work)
-    undone = save(undo_rows(log, CUSTOMERS, epoch_ms(start), epoch_ms(through)), f"{work}/undone")
-    target.upsert(undone.withColumn("last_updated", F.current_timestamp()), removed=~F.col("existed"))
+    undone = roll_back(target, CUSTOMERS, log, epoch_ms(start), epoch_ms(through), f"{work}/undone")
     flagged = lookup_join(target.read(), undone.select("id", "existed"), CUSTOMERS.keys)
     return flagged.selectExpr("id", "name", "existed IS TRUE AS restored")
 
@@ -70,7 +71,7 @@ def expire_target_versions(spark: SparkSession, data_dir: str, keep: int = 2) ->
     """
     work = new_workspace(spark, "expiry")
     job = MergeJob(spark, CUSTOMERS, f"{work}/target", buckets=None)
-    replay(job, spark, data_dir, work, "change_log")
+    job.backfill(deliveries(read_log(spark, data_dir, CUSTOMERS)))
     target, files = job.target, Files(spark, work)
     folders = {version: target.commit_at(version).folders() for version in target.versions()[1:]}
 
@@ -79,10 +80,9 @@ def expire_target_versions(spark: SparkSession, data_dir: str, keep: int = 2) ->
         return rows, sum(files.size(folder) for folder in folders[version] if files.exists(folder))
 
     before = {version: measure(version) for version in folders}
-    expired = target.expire(keep).versions
-    report = [(version, "expired" if version in expired else "kept", *before[version], *measure(version)) for version in folders]
-    columns = "version INT, status STRING, rows_before BIGINT, bytes_before BIGINT, rows_after BIGINT, bytes_after BIGINT"
-    return spark.createDataFrame(report, columns)
+    statuses = dict.fromkeys(target.expire(keep).versions, "expired")
+    report = [(version, statuses.get(version, "kept"), *before[version], *measure(version)) for version in folders]
+    return spark.createDataFrame(report, _EXPIRY_REPORT)
 
 
 def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:

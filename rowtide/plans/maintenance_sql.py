@@ -3,7 +3,9 @@
 from rowtide.plans.dataset_sql import CHANGES, IS_LATEST
 
 RESYNC_TARGET = """
-WITH t AS (SELECT id, count(*) AS stored, min(name) AS name, min(last_updated) AS written FROM target_customers GROUP BY id),
+WITH t AS (
+    SELECT id, count(*) AS stored, min(name) AS name, min(last_updated) AS written FROM target_customers GROUP BY id
+),
 judged AS (
     SELECT s.id, s.name, written,
            CASE WHEN t.id IS NULL THEN 'inserted' WHEN stored = 1 AND s.name IS NOT DISTINCT FROM t.name THEN 'kept'

@@ -23,6 +23,8 @@ from rowtide.plans.dataset import (
     DELIVERY_BOUNDARIES_MS,
     LOG_END_MS,
     TARGET_LOADED_MS,
+    deliveries,
+    read_log,
     read_table,
     replay,
     table_path,
@@ -40,7 +42,7 @@ def stream_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The continuous merge: one micro-batch per delivery into a bucketed target, read through its view."""
     work = new_workspace(spark, "merge")
     job = MergeJob(spark, CUSTOMERS, f"{work}/target", view="merged_customers")
-    replay(job, spark, data_dir, work, "change_log")
+    replay(job, work, read_log(spark, data_dir, CUSTOMERS))
     return job.view.read()
 
 
@@ -49,7 +51,7 @@ def stream_merge_file_paced(spark: SparkSession, data_dir: str, files_per_batch:
 
     Returns the target. Where batches end affects the three-clause merge, so it may differ from other paces.
     """
-    work, log = new_workspace(spark, "paced"), read_table(spark, data_dir, "change_log")
+    work, log = new_workspace(spark, "paced"), read_log(spark, data_dir, CUSTOMERS)
     job = MergeJob(spark, CUSTOMERS, f"{work}/target")
     log_bytes = Files(spark, data_dir).size(table_path(data_dir, "change_log"))
     early = F.col("record_ts") < instant(DELIVERY_BOUNDARIES_MS[-1])
@@ -61,12 +63,19 @@ def stream_merge_file_paced(spark: SparkSession, data_dir: str, files_per_batch:
     return job.target.read()
 
 
+def merge_with_snapshot_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three-clause merge with snapshot reads taken as updates, so that rows which never changed arrive too."""
+    job = MergeJob(spark, CUSTOMERS, f"{new_workspace(spark, 'with-snapshot')}/target", snapshot_reads=True)
+    job.backfill(deliveries(read_log(spark, data_dir, CUSTOMERS)))
+    return job.target.read().drop("last_updated")
+
+
 def batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log of the continuous merge: what each batch read and what it did to the target."""
     work = new_workspace(spark, "audit")
     run_log = RunLog(spark, f"{work}/run_log", source=table_path(data_dir, "change_log"))
     job = MergeJob(spark, CUSTOMERS, f"{work}/target", buckets=None, observers=[run_log])
-    replay(job, spark, data_dir, work, "change_log")
+    replay(job, work, read_log(spark, data_dir, CUSTOMERS))
     return run_log.entries.read().drop("source", "target_version")
 
 
@@ -75,7 +84,7 @@ def commit_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_workspace(spark, "feed")
     feed = ChangeFeed(spark, f"{work}/feed", CUSTOMERS)
     job = MergeJob(spark, CUSTOMERS, f"{work}/target", buckets=None, observers=[feed])
-    replay(job, spark, data_dir, work, "change_log")
+    job.backfill(deliveries(read_log(spark, data_dir, CUSTOMERS)))
     return feed.entries.read()
 
 
@@ -83,7 +92,7 @@ def target_at_commit(spark: SparkSession, data_dir: str, versions: Sequence[int]
     """Merge all deliveries, then read the target as it was at earlier versions."""
     work = new_workspace(spark, "versions")
     job = MergeJob(spark, CUSTOMERS, f"{work}/target", buckets=None)
-    replay(job, spark, data_dir, work, "change_log")
+    job.backfill(deliveries(read_log(spark, data_dir, CUSTOMERS)))
     past = [job.target.read(version).select(F.lit(version).alias("version"), "id", "name") for version in versions]
     return reduce(DataFrame.union, past)
 
@@ -105,7 +114,7 @@ def stream_merge_order_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merge that late, repeated and re-created rows cannot mislead; returns the target with its deleted ids."""
     work = new_workspace(spark, "order-safe")
     job = OrderSafeMergeJob(spark, CUSTOMERS, f"{work}/target", view="live_customers")
-    replay(job, spark, data_dir, work, "change_log")
+    replay(job, work, read_log(spark, data_dir, CUSTOMERS))
     return job.target.read()
 
 
@@ -113,8 +122,8 @@ def merge_composite_key(
     spark: SparkSession, data_dir: str, keys: Sequence[str] = ACCOUNTS.key_fields, values: Sequence[str] | None = None
 ) -> DataFrame:
     """The order-safe merge of accounts, with the table's shape taken from its log; returns the live rows."""
-    work = new_workspace(spark, "accounts")
-    table = CapturedTable.from_log("accounts", read_table(spark, data_dir, "account_log").schema, keys, values)
+    work, log = new_workspace(spark, "accounts"), read_table(spark, data_dir, "account_log")
+    table = CapturedTable.from_log("accounts", log.schema, keys, values)
     job = OrderSafeMergeJob(spark, table, f"{work}/target", view="live_accounts")
-    replay(job, spark, data_dir, work, "account_log")
+    job.backfill(deliveries(log))
     return job.view.read()

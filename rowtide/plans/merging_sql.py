@@ -4,22 +4,31 @@ from rowtide.plans.dataset_sql import ACCOUNT_CHANGES, CHANGES, FLAT, IS_LATEST
 
 _DELIVERIES = (1, 2, 3)
 
-# target_1 to target_3 are the versions of the three-clause merge; acting_N are the changes that made each.
-_VERSIONS = f"{FLAT}, target_0 AS (SELECT id, name FROM flat LIMIT 0), " + ", ".join(
-    f"""
-    acting_{n} AS (
-        SELECT id, name, op, id IN (SELECT id FROM target_{n - 1}) AS present
-        FROM flat WHERE delivery = {n} AND op IN ('c', 'u', 'd') QUALIFY {IS_LATEST}
-    ),
-    target_{n} AS (
-        SELECT id, name FROM target_{n - 1} WHERE id NOT IN (SELECT id FROM acting_{n} WHERE op <> 'c')
-        UNION ALL SELECT id, name FROM acting_{n} WHERE op = 'u' OR (op = 'c' AND NOT present)
-    )"""
-    for n in _DELIVERIES
-)
+
+def _versions(op: str = "op") -> str:
+    """``target_1`` to ``target_3`` of the three-clause merge, and ``acting_N``, the changes that made each."""
+    return f"{FLAT}, target_0 AS (SELECT id, name FROM flat LIMIT 0), " + ", ".join(
+        f"""
+        acting_{n} AS (
+            SELECT id, name, op, id IN (SELECT id FROM target_{n - 1}) AS present
+            FROM (SELECT * REPLACE ({op} AS op) FROM flat)
+            WHERE delivery = {n} AND op IN ('c', 'u', 'd') QUALIFY {IS_LATEST}
+        ),
+        target_{n} AS (
+            SELECT id, name FROM target_{n - 1} WHERE id NOT IN (SELECT id FROM acting_{n} WHERE op <> 'c')
+            UNION ALL SELECT id, name FROM acting_{n} WHERE op = 'u' OR (op = 'c' AND NOT present)
+        )"""
+        for n in _DELIVERIES
+    )
+
+
+_VERSIONS = _versions()
+_VERSIONS_WITH_SNAPSHOT_READS = _versions("if(op = 'r', 'u', op)")
 
 MERGED_NAMES = f"WITH {_VERSIONS} SELECT id, name FROM target_3"
 
+MERGE_WITH_SNAPSHOT_READS = f"WITH {_VERSIONS_WITH_SNAPSHOT_READS} SELECT id, name FROM target_3"
+
 TARGET_AT_COMMIT = f"""
 WITH {_VERSIONS} SELECT 1 AS version, id, name FROM target_1 UNION ALL SELECT 2, id, name FROM target_2
 """
@@ -56,7 +65,8 @@ acting AS (
     FROM flat WHERE ts_ms > 1736035200000 AND op IN ('c', 'u', 'd') QUALIFY {IS_LATEST}
 )
 SELECT 'main' AS branch, id, name, last_updated FROM target_customers
-UNION ALL SELECT 'trial', id, name, last_updated FROM target_customers WHERE id NOT IN (SELECT id FROM acting WHERE op <> 'c')
+UNION ALL SELECT 'trial', id, name, last_updated FROM target_customers
+    WHERE id NOT IN (SELECT id FROM acting WHERE op <> 'c')
 UNION ALL SELECT 'trial', id, acting.name, written FROM target_customers JOIN acting USING (id) WHERE op = 'u'
 UNION ALL SELECT 'trial', id, name, written FROM acting ANTI JOIN target_customers USING (id) WHERE op <> 'd'
 """

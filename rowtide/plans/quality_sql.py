@@ -41,10 +41,12 @@ WHERE kind IS NOT NULL
 CHANGES_BEHIND_MARK = f"""
 WITH {FLAT},
 timed AS (
-    SELECT DISTINCT seq, id, op, ts_ms, {floor_to("epoch_us(record_ts)", 60000000)} AS run FROM flat WHERE ts_ms IS NOT NULL
+    SELECT DISTINCT seq, id, op, ts_ms, {floor_to("epoch_us(record_ts)", 60000000)} AS run
+    FROM flat WHERE ts_ms IS NOT NULL
 ),
 marked AS (
-    SELECT *, greatest(max(ts_ms) OVER (ORDER BY run RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS mark FROM timed
+    SELECT *, greatest(max(ts_ms) OVER (ORDER BY run RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS mark
+    FROM timed
 )
 SELECT seq, id, op, ts_ms, mark, mark - ts_ms AS behind_ms FROM marked WHERE op IN ('c', 'u', 'd') AND ts_ms <= mark
 """

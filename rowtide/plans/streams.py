@@ -9,8 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.lake.workspace import new_workspace
 from rowtide.operators.latest import DELETED, LIVE
-from rowtide.plans.dataset import ACCOUNTS, CUSTOMERS, SOURCE_READ_MS, TARGET_LOADED_MS, arriving, read_table, replay
+from rowtide.plans.dataset import (
+    ACCOUNTS,
+    CUSTOMERS,
+    SOURCE_READ_MS,
+    TARGET_LOADED_MS,
+    arriving,
+    read_log,
+    read_table,
+    replay,
+    table_path,
+)
 from rowtide.sinks.landing import land_once
+from rowtide.sources.landed import next_position
 from rowtide.sources.snapshots import snapshot_envelopes
 from rowtide.streaming.aggregates import hourly_volume_job, state_table_job
 from rowtide.streaming.journaled import EditSessionsJob, HistoryJob, RecreatedKeysJob, RedeliveryFilter
@@ -21,7 +32,7 @@ from rowtide.streaming.read_models import JoinedViewJob, TotalsJob
 def stream_clean_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean stream for later jobs: flat changes with an event time, stored in buckets of their id."""
     work = new_workspace(spark, "clean")
-    for envelopes in arriving(spark, data_dir, "change_log", work):
+    for envelopes in arriving(read_log(spark, data_dir, CUSTOMERS), f"{work}/landed"):
         query = start_clean_stream(envelopes, CUSTOMERS, f"{work}/clean", f"{work}/checkpoint", interval=None)
         query.awaitTermination()
     return read_clean_stream(spark, f"{work}/clean", CUSTOMERS).drop("bucket")
@@ -30,7 +41,7 @@ def stream_clean_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _state_table(spark: SparkSession, data_dir: str, keep: str) -> DataFrame:
     work = new_workspace(spark, "state")
     job = state_table_job(spark, CUSTOMERS, f"{work}/state", keep)
-    replay(job, spark, data_dir, work, "change_log")
+    replay(job, work, read_log(spark, data_dir, CUSTOMERS))
     return job.target.read()
 
 
@@ -51,15 +62,15 @@ def stream_deleted_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_after_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recovery of the current state: reset it midway, replay the whole log, and end with a fresh snapshot."""
-    work = new_workspace(spark, "reset")
+    work, log = new_workspace(spark, "reset"), read_log(spark, data_dir, CUSTOMERS)
     job = state_table_job(spark, CUSTOMERS, f"{work}/state", view="current_customers")
-    deliveries = arriving(spark, data_dir, "change_log", work, [TARGET_LOADED_MS])
+    deliveries = arriving(log, f"{work}/landed", [TARGET_LOADED_MS])
     job.catch_up(next(deliveries), checkpoint=job.checkpoint)
 
     job.reset()
-    log_end = read_table(spark, data_dir, "change_log").selectExpr("zeroifnull(max(seq)) + 1").first()[0]
+    log_end = next_position(spark, table_path(data_dir, "change_log"))
     snapshot = snapshot_envelopes(read_table(spark, data_dir, "source_customers"), CUSTOMERS, SOURCE_READ_MS, log_end)
-    land_once(snapshot, f"{work}/change_log/snapshot-{SOURCE_READ_MS}")
+    land_once(snapshot, f"{work}/landed/snapshot-{SOURCE_READ_MS}")
     job.catch_up(next(deliveries), checkpoint=job.checkpoint)
     return job.view.read()
 
@@ -68,7 +79,7 @@ def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """For a live dashboard: records by event hour and op, however late they arrive."""
     work = new_workspace(spark, "volume")
     job = hourly_volume_job(spark, CUSTOMERS, f"{work}/volume")
-    replay(job, spark, data_dir, work, "change_log")
+    replay(job, work, read_log(spark, data_dir, CUSTOMERS))
     return job.target.read()
 
 
@@ -76,7 +87,7 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change stream with each change once, however late a second delivery comes."""
     work = new_workspace(spark, "once")
     job = RedeliveryFilter(spark, CUSTOMERS, f"{work}/changes")
-    replay(job, spark, data_dir, work, "change_log")
+    replay(job, work, read_log(spark, data_dir, CUSTOMERS, with_source=True))
     return job.journal.read()
 
 
@@ -84,7 +95,7 @@ def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of writes to one customer with pauses under half an hour, so that a cache refreshes once for each."""
     work = new_workspace(spark, "sessions")
     job = EditSessionsJob(spark, CUSTOMERS, f"{work}/edits")
-    replay(job, spark, data_dir, work, "change_log")
+    replay(job, work, read_log(spark, data_dir, CUSTOMERS))
     return job.sessions.read().drop("last_seq")
 
 
@@ -92,7 +103,7 @@ def stream_recreated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on ids created again within a day of a delete, where the three-clause merge can keep an old name."""
     work = new_workspace(spark, "recreated")
     job = RecreatedKeysJob(spark, CUSTOMERS, f"{work}/recreated")
-    replay(job, spark, data_dir, work, "change_log")
+    replay(job, work, read_log(spark, data_dir, CUSTOMERS))
     return job.alerts.read()
 
 
@@ -100,7 +111,7 @@ def stream_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of each account's status and currency, corrected as late changes come in."""
     work = new_workspace(spark, "history")
     job = HistoryJob(spark, ACCOUNTS.narrowed_to("STATUS", "CURRENCY"), f"{work}/accounts")
-    replay(job, spark, data_dir, work, "account_log")
+    replay(job, work, read_log(spark, data_dir, job.table))
     return job.history.read()
 
 
@@ -108,7 +119,7 @@ def stream_balance_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and total balance of live accounts by status and currency."""
     work, accounts = new_workspace(spark, "totals"), ACCOUNTS.narrowed_to("STATUS", "CURRENCY", "BALANCE")
     job = TotalsJob(spark, accounts, f"{work}/balances", group_by=["status", "currency"], amount="balance")
-    replay(job, spark, data_dir, work, "account_log")
+    replay(job, work, read_log(spark, data_dir, accounts))
     return job.totals.read().withColumnsRenamed({"row_count": "accounts", "total": "total_balance"})
 
 
@@ -116,5 +127,5 @@ def stream_joined_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live accounts with the names of their live customers, following changes to either table."""
     work = new_workspace(spark, "joined")
     job = JoinedViewJob(spark, ACCOUNTS.narrowed_to("STATUS", "BALANCE"), CUSTOMERS, ["customer_id"], f"{work}/view")
-    replay(job, spark, data_dir, work, "account_log", "change_log")
+    replay(job, work, read_log(spark, data_dir, job.child), read_log(spark, data_dir, job.parent))
     return job.joined.read().select("customer_id", "account_no", "name", "status", "balance")

@@ -41,7 +41,8 @@ WHERE ts_ms IS NOT NULL AND coalesce(after.ID, before.ID) IS NOT NULL
 STREAM_EDIT_SESSIONS = f"""
 WITH {CHANGES},
 marked AS (
-    SELECT *, coalesce(ts_ms - lag(ts_ms) OVER (PARTITION BY id ORDER BY ts_ms, seq) >= 1800000, true) AS opens FROM writes
+    SELECT *, coalesce(ts_ms - lag(ts_ms) OVER (PARTITION BY id ORDER BY ts_ms, seq) >= 1800000, true) AS opens
+    FROM writes
 ),
 numbered AS (SELECT *, sum(opens::INT) OVER (PARTITION BY id ORDER BY ts_ms, seq) AS session_no FROM marked)
 SELECT id, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms, count(*) AS changes, last(op ORDER BY ts_ms, seq) AS last_op

@@ -21,7 +21,9 @@ QUALIFY row_number() OVER (PARTITION BY msg_partition, msg_key ORDER BY msg_offs
 
 OFFSET_GAPS = """
 SELECT msg_partition, msg_offset + 1 AS gap_start, next_offset - 1 AS gap_end, next_offset - msg_offset - 1 AS missing
-FROM (SELECT *, lead(msg_offset) OVER (PARTITION BY msg_partition ORDER BY msg_offset) AS next_offset FROM topic_messages)
+FROM (
+    SELECT *, lead(msg_offset) OVER (PARTITION BY msg_partition ORDER BY msg_offset) AS next_offset FROM topic_messages
+)
 WHERE next_offset > msg_offset + 1
 """
 
@@ -29,7 +31,9 @@ CONSUMER_LAG = """
 WITH ends AS (SELECT msg_partition, max(msg_offset) + 1 AS end_offset FROM topic_messages GROUP BY msg_partition),
 latest AS (
     SELECT * FROM consumer_commits
-    QUALIFY row_number() OVER (PARTITION BY group_name, msg_partition ORDER BY commit_ts DESC, committed_offset DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY group_name, msg_partition ORDER BY commit_ts DESC, committed_offset DESC
+    ) = 1
 ),
 readers AS (
     SELECT group_name, msg_partition, end_offset, committed_offset

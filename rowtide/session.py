@@ -20,14 +20,14 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A key with about this many rows or more is spread over several tasks.
+# A key is spread over several tasks if it has this many rows, and half of one task's fair share of all rows.
 HOT_KEY_ROWS = Setting("spark.rowtide.hotKeyRows", 50_000)
 # A list of keys is broadcast only after a count shows it to be no longer than this.
 BROADCAST_KEYS = Setting("spark.rowtide.broadcastKeys", 2_000_000)
 # A lookup is broadcast whole only if all the files that it is computed from are smaller than this.
 BROADCAST_BYTES = Setting("spark.rowtide.broadcastBytes", 8 * 1024 * 1024)
-# A keyed table smaller than this is rewritten by each merge; a larger one is patched.
-REWRITE_BELOW_BYTES = Setting("spark.rowtide.rewriteBelowBytes", 128 * 1024 * 1024)
+# Stored rows below this size are shuffled or rewritten whole; from here on, a batch touches only its own keys.
+SMALL_TABLE_BYTES = Setting("spark.rowtide.smallTableBytes", 128 * 1024 * 1024)
 
 # State holds one entry per key ever seen, so it belongs on disk rather than on the heap.
 DISK_BACKED_STATE = {
@@ -35,6 +35,8 @@ DISK_BACKED_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the stored keys would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # On a mounted file system a plain rename is atomic, and Spark's default manager starts processes for each one.
 PLAIN_RENAMES = {
@@ -44,6 +46,8 @@ PLAIN_RENAMES = {
 }
 # Every folder costs its writer several file system calls, however few its rows.
 SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+# A task that writes to a handful of folders keeps a file open in each, instead of sorting its rows first.
+FEW_FOLDERS = {"spark.sql.maxConcurrentOutputFileWriters": "6"}
 # Without this, a cached handful of rows keeps one partition per shuffle task, and so do files written from it.
 COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 

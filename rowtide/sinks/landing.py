@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.functions.avro import from_framed_avro, header
+from rowtide.functions.avro import from_framed_avro, written_with
 from rowtide.functions.paths import parent_folders
 from rowtide.functions.times import HOURLY_LAYOUT, hour_folder_columns
 from rowtide.lake.files import Files
 from rowtide.operators.offsets import with_chunk_start
-from rowtide.session import SPREAD_SMALL_WRITES, unless_set
+from rowtide.session import FEW_FOLDERS, SPREAD_SMALL_WRITES, listing_in_one_wave, unless_set
 from rowtide.sources.topic import SchemaRegistry
 
 # Suits a trickle of changes. Pass 0, for no limit, when landing a large log.
@@ -39,8 +39,9 @@ def land_json_by_field(rows: DataFrame, path: str, field: str, values: Sequence[
     The lines keep the field itself, so nothing is lost. Returns them as read back, with their ``folder``.
     """
     exact_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-    line = F.to_json(F.struct(*rows.columns), exact_times)
-    rows.select(line.alias("_line"), _listed_or_other(field, values).alias(field)).write.partitionBy(field).text(path)
+    line = F.to_json(F.struct(*rows.columns), exact_times).alias("_line")
+    with unless_set(rows.sparkSession, FEW_FOLDERS):
+        rows.select(line, _listed_or_other(field, values).alias(field)).write.partitionBy(field).text(path)
     lines = rows.sparkSession.read.schema(rows.schema).options(mode="FAILFAST", **exact_times)
     return lines.json(path, recursiveFileLookup=True).withColumn("folder", parent_folders(1))
 
@@ -48,7 +49,8 @@ def land_json_by_field(rows: DataFrame, path: str, field: str, values: Sequence[
 def land_avro_by_field(rows: DataFrame, path: str, field: str, values: Sequence[str]) -> DataFrame:
     """Like ``land_json_by_field``, as Avro container files in folders named ``<field>_group=<value>``."""
     level = f"{field}_group"
-    rows.withColumn(level, _listed_or_other(field, values)).write.format(_AVRO_FILES).partitionBy(level).save(path)
+    with unless_set(rows.sparkSession, FEW_FOLDERS):
+        rows.withColumn(level, _listed_or_other(field, values)).write.format(_AVRO_FILES).partitionBy(level).save(path)
     stored = rows.sparkSession.read.format(_AVRO_FILES).schema(rows.schema).load(path, recursiveFileLookup=True)
     return stored.withColumn("folder", parent_folders(1))
 
@@ -62,7 +64,9 @@ def land_in_chunks(messages: DataFrame, path: str, records_per_chunk: int = RECO
     chunked = with_chunk_start(messages.where("msg_value IS NOT NULL"), records_per_chunk)
     levels = ["msg_partition", "start_offset"]
     chunked.sortWithinPartitions(*levels, "msg_offset").write.partitionBy(*levels).parquet(path)
-    return messages.sparkSession.read.schema(chunked.schema).parquet(path)
+    spark = messages.sparkSession
+    with unless_set(spark, listing_in_one_wave(spark)):
+        return spark.read.schema(chunked.schema).parquet(path)
 
 
 def land_by_schema(messages: DataFrame, registry: SchemaRegistry, path: str) -> DataFrame:
@@ -72,8 +76,8 @@ def land_by_schema(messages: DataFrame, registry: SchemaRegistry, path: str) ->
     """
     position = ["msg_partition", "msg_offset", "record_ts"]
     for schema_id, schema in registry.envelopes.items():
-        written_with = messages.where(F.startswith("msg_value", F.lit(header(schema_id))))
-        decoded = written_with.withColumn("envelope", from_framed_avro("msg_value", {schema_id: schema}))
+        own = messages.where(written_with("msg_value", schema_id))
+        decoded = own.withColumn("envelope", from_framed_avro("msg_value", {schema_id: schema}))
         envelopes = decoded.where("envelope IS NOT NULL").select(*position, "envelope.*")
         envelopes.write.parquet(f"{path}/schema_id={schema_id}")
     widest = StructType([*messages.select(*position).schema, *registry.envelope_type]).add("schema_id", "long")
@@ -83,7 +87,8 @@ def land_by_schema(messages: DataFrame, registry: SchemaRegistry, path: str) ->
 def land_with_quarantine(rows: DataFrame, path: str, accepted: Column) -> DataFrame:
     """In one pass, write rows to ``outcome=accepted`` or ``outcome=quarantined``; read both back."""
     outcome = F.when(accepted, "accepted").otherwise("quarantined")
-    rows.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(path)
+    with unless_set(rows.sparkSession, FEW_FOLDERS):
+        rows.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path, recursiveFileLookup=True)
 
 

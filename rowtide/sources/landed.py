@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from rowtide.functions.times import DAY_MS, HOURLY_LAYOUT, to_datetime
+from rowtide.functions.positions import position_in_files
+from rowtide.functions.times import END_OF_TIME_MS, HOURLY_LAYOUT, to_datetime
 from rowtide.lake.files import Files
 from rowtide.lake.workspace import no_rows
 
@@ -14,7 +16,7 @@ FILES_PER_BATCH = 10
 
 def read_landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All Parquet files below ``path``. Fields match by name; absent ones are null, narrow numbers widen."""
-    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True).select(*schema.names)
+    return _positioned(spark.read.schema(schema).parquet(path, recursiveFileLookup=True), schema)
 
 
 def stream_landed(
@@ -24,20 +26,36 @@ def stream_landed(
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path).select(*schema.names)
+    return _positioned(reader.parquet(path), schema)
 
 
-def read_hours(spark: SparkSession, path: str, schema: StructType, start_ms: int, end_ms: int) -> DataFrame:
+def read_hours(
+    spark: SparkSession, path: str, schema: StructType, start_ms: int, end_ms: int = END_OF_TIME_MS
+) -> DataFrame:
     """The hourly folders from ``start_ms`` until before ``end_ms``, with year, month, day and hour.
 
     Only the days of the range are listed, however long the log is; their other hours are pruned unread.
     """
-    files = Files(spark, path)
-    days = map(to_datetime, range(start_ms - start_ms % DAY_MS, end_ms, DAY_MS))
-    folders = [folder for day in days if files.exists(folder := f"{path}/{day:year=%Y/month=%m/day=%d}")]
+    first, last = to_datetime(start_ms), to_datetime(end_ms - 1)
+    days = Files(spark, path).find(path, "year=*/month=*/day=*")
+    wanted = [day for day in days if f"{first:year=%Y/month=%m/day=%d}" <= day <= f"{last:year=%Y/month=%m/day=%d}"]
     schema = StructType([*schema, *(StructField(level, IntegerType()) for level in HOURLY_LAYOUT)])
-    if not folders:
+    if not wanted:
         return no_rows(spark, schema)
-    first, last = (f"{to_datetime(millis):%Y%m%d%H}" for millis in (start_ms, end_ms - 1))
-    rows = spark.read.schema(schema).option("basePath", path).parquet(*folders)
-    return rows.where(f"((year * 100L + month) * 100 + day) * 100 + hour BETWEEN {first} AND {last}")
+    rows = spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/{day}" for day in wanted))
+    in_range = f"((year * 100L + month) * 100 + day) * 100 + hour BETWEEN {first:%Y%m%d%H} AND {last:%Y%m%d%H}"
+    return _positioned(rows.where(in_range), schema)
+
+
+def next_position(spark: SparkSession, path: str) -> int:
+    """The first ``seq`` after all those of a log; 0 if there is no log yet."""
+    if not Files(spark, path).exists(path):
+        return 0
+    positions = read_landed(spark, path, StructType().add("seq", "long"))
+    return positions.selectExpr("zeroifnull(max(seq) + 1)").first()[0]
+
+
+def _positioned(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Envelopes that a connector landed have no ``seq``; theirs follows from where they lie."""
+    position = F.coalesce("seq", position_in_files()).alias("seq")
+    return rows.select(*(position if name == "seq" else name for name in schema.names))

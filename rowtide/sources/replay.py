@@ -1,4 +1,4 @@
-"""Hand an archived log to a watched folder the way it once arrived, for backfills and rehearsals."""
+"""Hand an archived log to a job, or to a watched folder, the way it once arrived, for backfills and rehearsals."""
 
 from __future__ import annotations
 
@@ -7,8 +7,18 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.times import now_ms
+from rowtide.functions.times import instant, now_ms
 from rowtide.lake.files import Files
+from rowtide.lake.workspace import SHORT_LIVED
+from rowtide.session import FEW_FOLDERS, unless_set
+
+
+def split_by_arrival(log: DataFrame, boundaries_ms: Sequence[int]) -> Iterator[DataFrame]:
+    """The rows that arrived before each of the given times in turn, then the rest. Nothing is copied."""
+    for boundary in map(instant, boundaries_ms):
+        yield log.where(F.col("record_ts") < boundary)
+        log = log.where(F.col("record_ts") >= boundary)
+    yield log
 
 
 def deliver(log: DataFrame, folder: str, boundaries_ms: Sequence[int]) -> Iterator[str]:
@@ -20,7 +30,9 @@ def deliver(log: DataFrame, folder: str, boundaries_ms: Sequence[int]) -> Iterat
     files = Files(log.sparkSession, folder)
     staging = files.new_folder(folder.rpartition("/")[0], "staging-").path
     passed = (f"int(record_ts >= timestamp_millis({boundary}))" for boundary in boundaries_ms)
-    log.withColumn("delivery", F.expr(" + ".join(["1", *passed]))).write.partitionBy("delivery").parquet(staging)
+    numbered = log.withColumn("delivery", F.expr(" + ".join(["1", *passed])))
+    with unless_set(log.sparkSession, FEW_FOLDERS):
+        numbered.write.options(**SHORT_LIVED).partitionBy("delivery").parquet(staging)
     for number in range(1, len(boundaries_ms) + 2):
         part, destination = f"{staging}/delivery={number}", f"{folder}/delivery-{number}"
         if not files.exists(part):
@@ -35,7 +47,8 @@ def deliver_in_log_order(log: DataFrame, path: str, file_count: int) -> None:
     A file stream goes by modification time, which parallel writers leave to chance, so it is set afterwards.
     """
     # Copies of one record tie on time and position; the task that read them lets a large group be split.
-    log.repartitionByRange(file_count, "record_ts", "seq", F.spark_partition_id()).write.parquet(path)
+    in_order = log.repartitionByRange(file_count, "record_ts", "seq", F.spark_partition_id())
+    in_order.write.options(**SHORT_LIVED).parquet(path)
     files = Files(log.sparkSession, path)
     names = files.find(path, "part-*")
     first_ms = now_ms() - len(names)

@@ -35,10 +35,10 @@ class SchemaRegistry:
         registry = cls({}, {})
         for schema_id, subject, text in rows:
             schema = json.loads(text)
-            if subject.endswith("-key"):
-                registry.keys[schema_id] = schema
-            elif _is_envelope(schema):
+            if _is_envelope(schema):
                 registry.envelopes[schema_id] = schema
+            elif not subject.endswith("-value"):
+                registry.keys[schema_id] = schema
         return registry
 
     @property

@@ -84,19 +84,27 @@ class HistoryJob(JournaledJob):
         keys, earliest = self.table.keys, new.agg(F.min("ts_ms")).first()[0]
         if earliest is None:
             return
-        with cached(new.groupBy(*keys).agg(F.min("ts_ms").alias("since"))) as starts:
-            reaching = self.history.read().where(f"valid_to IS NULL OR valid_to >= {earliest}")
-            outdated = lookup_join(reaching, starts, keys, "inner").where("valid_to IS NULL OR valid_to >= since")
-            # The interval that was open when the rebuilt stretch begins stands in for all earlier changes.
-            as_change = ["valid_from AS ts_ms", "'r' AS op", "0L AS seq"]
-            opening = outdated.where("valid_from < since").selectExpr("*", *as_change)
-            recent = lookup_join(self.journal.read_span(earliest), starts, keys, "inner").where("ts_ms >= since")
-            changes = recent.select(*new.columns).union(opening.select(*new.columns))
-
+        with (
+            cached(new.groupBy(*keys).agg(F.min("ts_ms").alias("since"))) as starts,
+            cached(self._outdated(starts, earliest)) as outdated,
+            cached(self._changes_to_rebuild_from(starts, earliest, outdated)) as changes,
+        ):
             removals = outdated.select(*self.history.keys, F.lit(True).alias("outdated"))
             rows = validity_intervals(changes, self.table).unionByName(removals, allowMissingColumns=True)
             self.history.upsert(rows, F.col("outdated"), position)
 
+    def _outdated(self, starts: DataFrame, earliest_ms: int) -> DataFrame:
+        """The stored intervals that reach the time ``since`` which their key has new changes."""
+        reaching = self.history.read().where(f"valid_to IS NULL OR valid_to >= {earliest_ms}")
+        return lookup_join(reaching, starts, self.table.keys, "inner").where("valid_to IS NULL OR valid_to >= since")
+
+    def _changes_to_rebuild_from(self, starts: DataFrame, earliest_ms: int, outdated: DataFrame) -> DataFrame:
+        span = self.journal.read_span(earliest_ms)
+        recent = lookup_join(span, starts, self.table.keys, "inner").where("ts_ms >= since")
+        # The interval that was open when the rebuilt stretch begins stands in for all earlier changes.
+        opening = outdated.where("valid_from < since").selectExpr("*", "valid_from AS ts_ms", "'r' AS op", "0L AS seq")
+        return recent.select(*span.columns).union(opening.select(*span.columns))
+
 
 class RecreatedKeysJob(JournaledJob):
     """Append an alert for each delete and later create of one key, whichever of them arrives first."""
@@ -124,4 +132,5 @@ class RecreatedKeysJob(JournaledJob):
         # A pair is found by the batch that brings its second half: by its delete if that is new, else its create.
         by_delete = recreations(new, old.union(new), self.table, self.within_ms)
         by_create = recreations(old, new, self.table, self.within_ms)
+        self.alerts.fold_crowded()
         self.alerts.append(by_delete.union(by_create), position)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from rowtide.envelope import CapturedTable
 from rowtide.functions.buckets import DEFAULT_BUCKETS, bucket_sql
+from rowtide.functions.positions import position_in_topic
 from rowtide.functions.times import HOURLY_LAYOUT, event_time, hour_folder_columns
 from rowtide.lake.workspace import no_rows
 from rowtide.operators.changes import flatten
@@ -21,8 +22,6 @@ from rowtide.streaming.runner import TRIGGER_INTERVAL, start_query
 FLUSH_INTERVAL = "60 seconds"
 # A writer takes at most this many partitions and offsets of an hour, so a busy hour is spread over many.
 _WRITER_SHARE = ("msg_partition div 16", "msg_offset div 65536")
-# A message's position in the landed log: its offset, with the partition in the lowest bits.
-_LOG_POSITION = "try_add(try_multiply(msg_offset, 65536), msg_partition) AS seq"
 
 
 def start_topic_landing(
@@ -42,7 +41,8 @@ def start_topic_landing(
     spark = messages.sparkSession
     rows = (
         decode_messages(messages.where("msg_value IS NOT NULL"), registry)
-        .selectExpr(_LOG_POSITION, "msg_partition", "msg_offset", "record_ts", "envelope.*", *kept_bytes, "status")
+        .withColumn("seq", position_in_topic())
+        .selectExpr("seq", "msg_partition", "msg_offset", "record_ts", "envelope.*", *kept_bytes, "status")
         .withColumns(hour_folder_columns())
         .repartition(shuffle_width(spark), *HOURLY_LAYOUT, *map(F.expr, _WRITER_SHARE))
     )

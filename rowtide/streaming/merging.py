@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rowtide.envelope import CapturedTable
 from rowtide.functions.buckets import DEFAULT_BUCKETS
 from rowtide.lake.keyed import KeyedTable
-from rowtide.lake.versioned import Position
+from rowtide.lake.versioned import MAIN, Position
 from rowtide.lake.views import PublishedView
 from rowtide.lake.workspace import cached
 from rowtide.operators.changes import either_image, filled, flatten
@@ -36,10 +36,31 @@ class MergedBatch:
     version: int
 
 
-class MergeJob(BatchwiseJob):
+class TargetJob(BatchwiseJob):
+    """A job that merges every batch into one ``target``, and keeps a view on the target's newest commit."""
+
+    def __init__(self, table: CapturedTable, target: KeyedTable, view: PublishedView | None) -> None:
+        self.table, self.target, self.view = table, target, view
+        self._publish()
+
+    def backfill(self, deliveries: Iterable[DataFrame], name: str = "backfill") -> None:
+        """Merge stored envelopes where they lie, one batch per delivery, without a stream.
+
+        Run again under the same ``name``, it carries on with the first delivery that was not committed.
+        """
+        for number, envelopes in enumerate(deliveries):
+            self.apply(self.prepare(envelopes), Position(name, number))
+
+    def _publish(self) -> None:
+        if self.view:
+            self.view.publish()
+
+
+class MergeJob(TargetJob):
     """Apply each batch's latest write per key by the three-clause merge. Every batch makes one version.
 
-    ``observers`` are called after each commit, and once more if the batch is repeated after a failure.
+    Snapshot reads are passed over, so a row that never changes never arrives; with ``snapshot_reads`` they
+    count as updates. ``observers`` are called after each commit, and again if the batch is repeated.
     """
 
     def __init__(
@@ -50,19 +71,20 @@ class MergeJob(BatchwiseJob):
         view: str | None = None,
         buckets: int | None = DEFAULT_BUCKETS,
         observers: Sequence[Callable[[MergedBatch], None]] = (),
+        snapshot_reads: bool = False,
+        branch: str = MAIN,
     ) -> None:
-        self.table, self.observers = table, observers
-        self.target = KeyedTable.declare(spark, root, target_schema(table), table.keys, buckets)
-        self.view = PublishedView(self.target, view) if view else None
-        if self.view:
-            self.view.publish()
+        target = KeyedTable.declare(spark, root, target_schema(table), table.keys, buckets, branch)
+        super().__init__(table, target, PublishedView(target, view) if view else None)
+        self.observers, self.snapshot_reads = observers, snapshot_reads
 
     def prepare(self, envelopes: DataFrame) -> DataFrame:
         return envelopes.select("seq", *map(either_image, self.table.image.names), "op", "ts_ms")
 
     def apply(self, batch: DataFrame, position: Position) -> None:
         keys = self.table.keys
-        changes = latest_writes(batch.where(filled(*keys)), keys)
+        acting = batch.replace("r", "u", "op") if self.snapshot_reads else batch
+        changes = latest_writes(acting.where(filled(*keys)), keys)
         with cached(changes) if self.observers else nullcontext():
             if batch.isEmpty():
                 logger.info("batch %d: empty", position.number)
@@ -72,8 +94,7 @@ class MergeJob(BatchwiseJob):
                 merge = partial(merge_changes, table=self.table, written_at=F.current_timestamp())
                 commit = self.target.merge(changes, merge, position)
                 logger.info("batch %d: completed as version %d", position.number, commit.version)
-            if self.view:
-                self.view.publish()
+            self._publish()
             for observer in self.observers:
                 observer(MergedBatch(position, batch, changes, self.target, commit.version))
 
@@ -113,26 +134,28 @@ class CatalogMergeJob(BatchwiseJob):
         )
 
 
-class OrderSafeMergeJob(BatchwiseJob):
+class OrderSafeMergeJob(TargetJob):
     """Keep each key's newest state, whatever the order of arrival. Snapshot reads count as changes.
 
     The target remembers deleted keys; the view hides them.
     """
 
     def __init__(
-        self, spark: SparkSession, table: CapturedTable, root: str, view: str | None = None, buckets: int | None = None
+        self,
+        spark: SparkSession,
+        table: CapturedTable,
+        root: str,
+        view: str | None = None,
+        buckets: int | None = None,
+        branch: str = MAIN,
     ) -> None:
-        self.table = table
-        self.target = KeyedTable.declare(spark, root, state_schema(table), table.keys, buckets)
+        target = KeyedTable.declare(spark, root, state_schema(table), table.keys, buckets, branch)
         shown = [*table.keys, *table.values, "last_ts"]
-        self.view = PublishedView(self.target, view, shown, where="NOT is_deleted") if view else None
-        if self.view:
-            self.view.publish()
+        super().__init__(table, target, PublishedView(target, view, shown, where="NOT is_deleted") if view else None)
 
     def prepare(self, envelopes: DataFrame) -> DataFrame:
         return key_states(envelopes, self.table)
 
     def apply(self, batch: DataFrame, position: Position) -> None:
         self.target.merge(batch, partial(keep_newest, keys=self.table.keys), position)
-        if self.view:
-            self.view.publish()
+        self._publish()

@@ -40,6 +40,7 @@ class RunLog:
         parts = read.unionByName(effects, allowMissingColumns=True).unionByName(size, allowMissingColumns=True)
         labels = {"batch_no": batch.position.number + 1, "source": self.source, "target_version": batch.version}
         entry = parts.selectExpr(*(f"max({measure}) AS {measure}" for measure in parts.columns))
+        self.entries.fold_crowded()
         self.entries.append(entry.withColumns({name: F.lit(value) for name, value in labels.items()}), batch.position)
 
 

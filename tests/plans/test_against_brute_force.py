@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from rowtide.envelope import ALL_OPS
 from rowtide.plans.dataset_sql import CHANGES, FLAT
 from rowtide.plans.merging_sql import BATCH_AUDIT
 from tests.support import avro
@@ -81,6 +82,32 @@ def test_chain_publishes_the_latest_write_of_each_live_key(plan, result, message
     assert result["last_updated"].null_count == 0
 
 
+@pytest.mark.parametrize("plan", ["merge_evolving_schema"])
+def test_evolving_target_holds_the_newest_image_of_any_schema_version(plan, result, messages):
+    changes = [m for m in messages if m["change"] and m["change"]["op"] in ALL_OPS and m["change"]["ts_ms"] is not None]
+    changes.sort(key=lambda m: (m["change"]["ts_ms"], m["msg_offset"], m["msg_partition"]))
+    latest = {either(m["change"], "ID"): m["change"] for m in changes}
+    assert tuples(result) == Counter(
+        (key, *map((last["after"] or {}).get, ("NAME", "EMAIL")), last["ts_ms"])
+        for key, last in latest.items()
+        if key is not None and last["op"] != "d"
+    )
+
+
+@pytest.mark.parametrize("plan", ["publish_log_as_topic"])
+def test_published_topic_has_the_very_bytes_that_a_plain_encoder_writes(plan, result, tables):
+    partitions = defaultdict(list)
+    for change in tables.rows("SELECT DISTINCT seq, before, after, op, ts_ms FROM change_log ORDER BY seq"):
+        ids = [image["ID"] for image in (change["after"], change["before"]) if image]
+        if ids and None not in ids and change["op"] is not None:
+            key = avro.framed(1, avro.KEY_SCHEMAS[1], {"ID": ids[0]}).hex().upper()
+            value = avro.framed(4, avro.ENVELOPE_SCHEMAS[4], change).hex().upper()
+            partitions[bucket_of(ids[0], 12)] += [(key, value), (key, None)] if change["op"] == "d" else [(key, value)]
+    assert tuples(result) == Counter(
+        (partition, offset, *message) for partition, sent in partitions.items() for offset, message in enumerate(sent)
+    )
+
+
 def read_line(body):
     def integer(value):
         number = int(value) if isinstance(value, str) and re.fullmatch("[0-9]+", value) else value

@@ -7,14 +7,14 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from rowtide.session import BROADCAST_BYTES, BROADCAST_KEYS, HOT_KEY_ROWS, REWRITE_BELOW_BYTES, build_session
+from rowtide.session import BROADCAST_BYTES, BROADCAST_KEYS, HOT_KEY_ROWS, SMALL_TABLE_BYTES, build_session
 
 # Thresholds so low that hot keys are sliced, tables are patched, and lookups are shuffled.
 AS_IF_LARGE = {
     HOT_KEY_ROWS.key: "20",
     BROADCAST_KEYS.key: "25",
     BROADCAST_BYTES.key: "0",
-    REWRITE_BELOW_BYTES.key: "0",
+    SMALL_TABLE_BYTES.key: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
@@ -34,7 +34,8 @@ def start_session(scratch: Path) -> SparkSession:
         "spark.driver.extraJavaOptions": _SHORT_LIVED_JVM,
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
-    session = build_session("rowtide-tests", "local[*]", settings)
+    # Like a cluster, the session gives a failed task a second attempt.
+    session = build_session("rowtide-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1,0 +1,41 @@
+from __future__ import annotations
+
+from unittest.mock import Mock
+
+import pytest
+
+from rowtide.lake.workspace import cached, materialize, new_workspace, shared_folder
+from rowtide.session import unless_set
+from tests.support.sessions import session_with
+
+
+def test_intermediate_results_lie_in_the_shared_folder(spark):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    rows = materialize(spark.range(3))
+    assert rows.count() == 3 and all(shared in file for file in rows.inputFiles())
+    first, second = new_workspace(spark, "job"), new_workspace(spark, "job")
+    assert first != second and first.startswith(shared)
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
+def test_cached_rows_are_released_by_the_outermost_block_even_after_an_error(spark):
+    rows = spark.range(3)
+    with pytest.raises(KeyError), cached(rows):
+        with cached(rows):
+            pass
+        assert rows.is_cached
+        raise KeyError
+    assert not rows.is_cached
+
+
+def test_settings_of_the_user_win_and_ours_do_not_stay(spark):
+    session = session_with(spark, {"example.chosen": "theirs"})
+    with unless_set(session, {"example.chosen": "ours", "example.open": "ours"}):
+        assert (session.conf.get("example.chosen"), session.conf.get("example.open")) == ("theirs", "ours")
+    assert (session.conf.get("example.chosen"), session.conf.get("example.open", None)) == ("theirs", None)

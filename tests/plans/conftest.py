@@ -12,7 +12,6 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from pyspark.java_gateway import ensure_callback_server_started
 from pyspark.sql import SparkSession
 
 from rowtide.plans.index import all_plans
@@ -45,8 +44,8 @@ def runs(
     def run(plan: str, data_set: str) -> pa.Table:
         return all_plans()[plan](session_with(spark, _SETTINGS.get(data_set, {})), str(folders[data_set])).toArrow()
 
-    # The first foreachBatch would do this, but not safely from several threads at once.
-    ensure_callback_server_started(spark.sparkContext._gateway)
+    # The first foreachBatch of a session sets up its callbacks, which is not safe from several threads at once.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
     parameters = (item.callspec.params for item in request.session.items if "result" in item.fixturenames)
     needed = dict.fromkeys((given["plan"], given["data_set"]) for given in parameters)
     pool = ThreadPoolExecutor(_PLANS_AT_A_TIME)

@@ -107,15 +107,19 @@ class KeyedTable(VersionedTable):
         if head.holds(position):
             return head
         properties = {**head.properties, **(properties or {})}
-        if self._rewrite_is_due(head):
+
+        def rewrite() -> Commit:
             return self._replace(head, apply(self._patched(head), changes), position, properties=properties)
-        with (
-            cached(changes),
-            cached(changes.select(*self.keys).distinct()) as touched,
-            cached(self.lookup(touched, head.version)) as stored,
-        ):
-            rows = touched.withColumn(REMOVED, F.lit(True)).unionByName(apply(stored, changes), True)
-            return self._add_patch(head, rows, position, properties=properties)
+
+        if self._rewrite_is_due(head):
+            return rewrite()
+        with cached(changes), cached(changes.select(*self.keys).distinct()) as touched:
+            if self._is_bulk_change(head, touched.count()):
+                return rewrite()
+            with cached(self.lookup(touched, head.version)) as stored:
+                hidden = touched.withColumn(REMOVED, F.lit(True))
+                rows = hidden.unionByName(apply(stored, changes), allowMissingColumns=True)
+                return self._add_patch(head, rows, position, properties=properties)
 
     def upsert(
         self,
@@ -181,6 +185,12 @@ class KeyedTable(VersionedTable):
     def _is_small(self, commit: Commit) -> bool:
         return not commit.folders() or self._bytes(commit.folders()) < SMALL_TABLE_BYTES.of(self.spark)
 
+    def _is_bulk_change(self, head: Commit, keys: int) -> bool:
+        """Whether a patch would cost a shuffle of the table anyway, and be due for folding at once."""
+        if keys <= BROADCAST_KEYS.of(self.spark):
+            return False
+        return keys > _PATCH_SHARE_OF_BASE * self._scan(head.struct(), head.base_folders()).count()
+
     def _rewrite_is_due(self, head: Commit) -> bool:
         outgrown = self._bytes(head.patches) > _PATCH_SHARE_OF_BASE * self._bytes(head.base_folders())
         return outgrown or self._is_small(head)

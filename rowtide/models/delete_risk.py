@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.envelope import CapturedTable
+from rowtide.lake.workspace import materialize
 
 # Rows changed this often are kept up by a program, and behave unlike those that people edit.
 _AUTOMATED_CHANGES = 64
@@ -56,7 +57,7 @@ def fit_delete_risk(examples: DataFrame) -> LogisticRegressionModel:
     cells = examples.groupBy(*FEATURES, F.col("deleted").cast("double").alias("label")).count()
     # One made-up example of each outcome keeps the fit defined for a history without any delete.
     prior = examples.sparkSession.range(0, 2, 1, 1).selectExpr(*("0D" for _ in FEATURES), "double(id)", "1L")
-    ordered = cells.union(prior).repartition(1).sortWithinPartitions(*cells.columns)
+    ordered = materialize(cells.union(prior).repartition(1).sortWithinPartitions(*cells.columns))
     training = ordered.withColumn("features", array_to_vector(F.array(*FEATURES)))
     return LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-5).fit(training)
 

@@ -27,7 +27,7 @@ def validity_intervals(changes: DataFrame, table: CapturedTable) -> DataFrame:
     state = F.when(F.col("op") != "d", F.struct(*table.values)).alias("state")
     points = changes.select(*table.keys, *TIME_ORDER, state)
     order = KeyOrder.sampled(points, table.keys, ["ts_ms"])
-    moments = latest_per_key(points, [*table.keys, "ts_ms"], ["seq"])
+    moments = order.last_of_ties(points, "seq")
     compared = order.annotate(moments, previous=last_before(F.struct("state")))
     turns = compared.where("state IS DISTINCT FROM previous.state")
     spans = order.annotate(
@@ -99,20 +99,18 @@ def net_changes(changes: DataFrame, table: CapturedTable, from_ms: int, to_ms: i
 
 
 def with_change_as_of(facts: DataFrame, changes: DataFrame, keys: Sequence[str], alias: str) -> DataFrame:
-    """Add to each fact, as a struct, the last change of its key at or before the fact's ``ts_ms``.
+    """Add to each distinct fact, as a struct, the last change of its key at or before the fact's ``ts_ms``.
 
     Both sides are merged into one timeline per key instead of being joined, so the work is their sum, not
     their product. The struct is null if there is no such change.
     """
-    payload = [column for column in changes.columns if column not in keys]
-
-    def timeline(known: DataFrame) -> DataFrame:
-        marks = known.select(*keys, *TIME_ORDER, F.lit(0).alias("_side"), F.struct(*payload).alias(alias))
-        return facts.withColumn("_side", F.lit(1)).unionByName(marks, allowMissingColumns=True)
-
-    order = KeyOrder.sampled(timeline(changes), keys, ["ts_ms", "_side", "seq"])
-    merged = timeline(latest_per_key(changes, [*keys, "ts_ms"], ["seq"]))
-    return order.annotate(merged, **{alias: last_before(F.col(alias))}).where("_side = 1").select(*facts.columns, alias)
+    payload = F.struct(*(column for column in changes.columns if column not in keys)).alias(alias)
+    known = changes.select(*keys, *TIME_ORDER, F.lit(0).alias("_side"), payload)
+    asking = facts.withColumn("_side", F.lit(1))
+    order = KeyOrder.sampled(asking.unionByName(known, allowMissingColumns=True), keys, ["ts_ms", "_side", "seq"])
+    timeline = asking.distinct().unionByName(order.without_heavy_copies(known), allowMissingColumns=True)
+    answered = order.annotate(timeline, **{alias: last_before(F.col(alias))})
+    return answered.where("_side = 1").select(*facts.columns, alias)
 
 
 def hourly_population(changes: DataFrame, keys: Sequence[str], start_ms: int, end_ms: int) -> DataFrame:
@@ -121,7 +119,7 @@ def hourly_population(changes: DataFrame, keys: Sequence[str], start_ms: int, en
     order = KeyOrder.sampled(points, keys, TIME_ORDER)
     # All that came before the range falls into one extra hour, which opens the running count.
     hour = F.greatest(floor_to("ts_ms", HOUR_MS), F.lit(start_ms - HOUR_MS))
-    steps = order.annotate(points.distinct(), was_present=last_before(F.col("present"))).select(
+    steps = order.annotate(order.without_heavy_copies(points), was_present=last_before(F.col("present"))).select(
         hour.alias("hour_ms"), F.expr("present - zeroifnull(was_present) AS step")
     )
     every_hour = changes.sparkSession.range(start_ms, end_ms, HOUR_MS, 1).selectExpr("id AS hour_ms", "0 AS step")

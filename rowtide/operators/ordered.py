@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from rowtide.lake.workspace import cached
+from rowtide.operators.latest import latest_per_key
 from rowtide.operators.skew import SAMPLE_SEED, HotKeys, join_on_keys, sample_for_hot_keys, shuffle_width
 
 _SLICES_PER_TASK = 4
@@ -89,12 +90,17 @@ def sum_of_key(value: Column) -> Running:
 
 @dataclass(frozen=True)
 class KeyOrder:
-    """Rows grouped by ``keys`` and sorted by ``order``, which must tell a key's rows apart."""
+    """Rows grouped by ``keys`` and sorted by ``order``.
+
+    Rows that tie in the order cannot be cut apart. ``heavy_ties`` says that there are enough of them to
+    overload a task, so that they must be reduced before the shuffle.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
     hot: HotKeys = field(default_factory=HotKeys)
     slice_no: Column | None = None
+    heavy_ties: bool = False
     slice_column: str = field(default_factory=lambda: f"_slice_{uuid4().hex[:8]}")
 
     @classmethod
@@ -108,47 +114,85 @@ class KeyOrder:
             return cls(keys, order)
         with cached(sample):
             hot = HotKeys.in_sample(sample, keys)
-            return cls(keys, order, hot, _slice_number(sample, hot, order) if hot else None)
+            if not hot:
+                return cls(keys, order)
+            place = F.struct(hot.key_hash().alias("_hash"), *order)
+            cuts = _even_cuts(sample.where(hot.matches()).select(place.alias("place")), hot.sampled)
+        return cls(keys, order, hot, F.when(hot.matches(), cuts.reached_by(place)).otherwise(0), cuts.repeat)
+
+    def without_heavy_copies(self, rows: DataFrame) -> DataFrame:
+        """For running values that copies of a row do not affect: remove them only if that is worth a shuffle."""
+        return rows.distinct() if self.heavy_ties else rows
+
+    def last_of_ties(self, rows: DataFrame, tiebreak: str) -> DataFrame:
+        """Of a key's rows that tie, the last by ``tiebreak``. If they are few, ``annotate`` shares the shuffle."""
+        if self.heavy_ties:
+            return latest_per_key(rows, [*self.keys, *self.order], [tiebreak])
+        place = F.struct(*self.order)
+        following = F.lead(place).over(Window.partitionBy(*self._slice_key).orderBy(*self.order, tiebreak))
+        return self._sliced(rows).withColumn("_tied", following.eqNullSafe(place)).where("NOT _tied").drop("_tied")
 
     def annotate(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add the running columns.
 
         If keys are sliced, the result keeps a helper column, so that annotating it again needs no shuffle.
         """
-        rows = rows.withColumns({name: running.value for name, running in columns.items()})
-        if self.slice_no is None:
-            return _gather(rows, columns, self.keys, self.order)
-        if self.slice_column not in rows.columns:
-            rows = rows.withColumn(self.slice_column, self.slice_no)
-        slice_key = [*self.keys, self.slice_column]
+        rows = self._sliced(rows).withColumns({name: running.value for name, running in columns.items()})
+        inside = _gather(rows, columns, self._slice_key, self.order)
+        if not self.hot:
+            return inside
 
         order = F.struct(*self.order)
         reduced = [running.summary(F.col(name), order).alias(name) for name, running in columns.items()]
-        summaries = rows.where(self.hot.matches()).groupBy(*slice_key).agg(*reduced)
+        summaries = rows.where(self.hot.matches()).groupBy(*self._slice_key).agg(*reduced)
         carried = {name: f"_carried_{name}" for name in columns}
         across = _gather(summaries, columns, self.keys, [self.slice_column]).withColumnsRenamed(carried)
 
         # There are no more summaries than cuts and hot keys, both bounded by the number of tasks.
-        both = join_on_keys(_gather(rows, columns, slice_key, self.order), F.broadcast(across), slice_key, "left")
+        both = join_on_keys(inside, F.broadcast(across), self._slice_key, "left")
         combined = {name: running.combine(F.col(name), F.col(carried[name])) for name, running in columns.items()}
         return both.withColumns(combined).drop(*carried.values())
 
+    @property
+    def _slice_key(self) -> list[str]:
+        return [*self.keys, self.slice_column] if self.hot else list(self.keys)
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        if not self.hot or self.slice_column in rows.columns:
+            return rows
+        return rows.withColumn(self.slice_column, self.slice_no)
+
+
+@dataclass(frozen=True)
+class _Cuts:
+    """A literal array of ``count`` sorted places, and whether any of them ``repeat``."""
+
+    places: Column
+    count: int
+    repeat: bool
 
-def _slice_number(sample: DataFrame, hot: HotKeys, order: Sequence[str]) -> Column:
-    """A row's slice: 0 for ordinary keys, else its place among cuts that divide the hot keys' rows evenly."""
-    place = F.struct(hot.key_hash().alias("_hash"), *order)
+    def reached_by(self, place: Column) -> Column:
+        """How many cuts lie at or before ``place``, by binary search."""
+
+        def advance(reached: Column, step: Column) -> Column:
+            return F.when(F.get(self.places, reached + step - 1) <= place, reached + step).otherwise(reached)
+
+        steps = [1 << bit for bit in reversed(range(max(self.count, 1).bit_length()))]
+        return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
+def _even_cuts(sample: DataFrame, sampled_rows: int) -> _Cuts:
+    """Values of the column ``place`` that divide the sample into a few equal parts per task."""
     wanted = _SLICES_PER_TASK * shuffle_width(sample.sparkSession)
     # Thinned to a fixed number of rows per slice, so what one task gathers here does not grow with the data.
-    rate = min(1.0, wanted * _SAMPLED_PER_SLICE / hot.sampled)
-    places = sample.where(hot.matches()).select(place.alias("place")).sample(rate, SAMPLE_SEED + 1)
-    text, count = (
-        places.agg(F.sort_array(F.collect_list("place")).alias("places"))
+    thinned = sample.sample(min(1.0, wanted * _SAMPLED_PER_SLICE / sampled_rows), SAMPLE_SEED + 1)
+    text, count, repeat = (
+        thinned.agg(F.sort_array(F.collect_list("place")).alias("places"))
         .selectExpr(f"filter(places, (place, i) -> i % ceil(size(places) / {wanted}) = 0) AS cuts")
-        .select(F.to_json("cuts"), F.size("cuts"))
+        .selectExpr("to_json(cuts)", "size(cuts)", "size(filter(cuts, (cut, i) -> cut = get(cuts, i + 1))) > 0")
         .first()
     )
-    cuts = F.from_json(F.lit(text), ArrayType(places.schema["place"].dataType))
-    return F.when(hot.matches(), _cuts_reached(place, cuts, count)).otherwise(0)
+    return _Cuts(F.from_json(F.lit(text), ArrayType(sample.schema["place"].dataType)), count, repeat)
 
 
 def _gather(rows: DataFrame, columns: dict[str, Running], keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -158,13 +202,3 @@ def _gather(rows: DataFrame, columns: dict[str, Running], keys: Sequence[str], o
 
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _cuts_reached(place: Column, cuts: Column, count: int) -> Column:
-    """How many of the sorted cuts lie at or before ``place``, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(max(count, 1).bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda reached, step: F.when(F.get(cuts, reached + step - 1) <= place, reached + step).otherwise(reached),
-    )

@@ -47,13 +47,14 @@ def erased_log(
     """Every envelope, with ``personal_fields`` nulled and ``erased`` set if it mentions a key in ``due``.
 
     ``due`` has one column, and ``key_places`` are the columns in which an envelope can mention such a key.
-    The few distinct combinations of mentions are judged first, so the wide log is joined only once.
+    The rare envelopes that mention several keys are judged beforehand, so the wide log is joined only once.
     """
     (key,) = due.columns
     mentioning = envelopes.withColumn("_mentions", F.array_distinct(F.array_compact(F.array(*key_places))))
-    mentioned = mentioning.select("_mentions").distinct().withColumn(key, F.explode("_mentions"))
-    affected = lookup_join(mentioned, due, [key], "left_semi").select("_mentions", F.lit(True).alias("erased"))
-    affected = materialize(affected.distinct())
+    several = mentioning.where(F.array_min(F.array(*key_places)) < F.array_max(F.array(*key_places)))
+    mentioned = several.select("_mentions").distinct().withColumn(key, F.explode("_mentions"))
+    together = lookup_join(mentioned, due, [key], "left_semi").select("_mentions").distinct()
+    affected = materialize(together.union(due.select(F.array(key))).withColumn("erased", F.lit(True)))
 
     def cleared(side: str) -> Column:
         image = F.col(side)

@@ -71,7 +71,7 @@ def accounts_with_name_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account change with the state and name that its customer had at that moment."""
     accounts = row_changes(read_table(spark, data_dir, "account_log"), ACCOUNTS).select("seq", *ACCOUNTS.keys, "ts_ms")
     customers = _customer_changes(spark, data_dir).withColumnRenamed("id", "customer_id")
-    return with_change_as_of(accounts.distinct(), customers, ["customer_id"], "customer").selectExpr(
+    return with_change_as_of(accounts, customers, ["customer_id"], "customer").selectExpr(
         *accounts.columns,
         "decode(customer.op, NULL, 'unknown', 'd', 'deleted', 'live') AS customer_state",
         "customer.name AS customer_name",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rowtide.envelope import CapturedTable
 from rowtide.lake.files import Files, NumberedNotes
 from rowtide.lake.keyed import KeyedTable
-from rowtide.lake.versioned import Position
+from rowtide.lake.versioned import Position, VersionedTable
 from rowtide.lake.views import PublishedView
 from rowtide.lake.workspace import no_rows
 from rowtide.operators.activity import hourly_op_counts
@@ -43,6 +43,10 @@ class AggregateTableJob(BatchwiseJob):
         self.view = PublishedView(self.target, view) if view else None
         self._resets = NumberedNotes(Files(spark, root), f"{root}/_resets")
 
+    @property
+    def tables(self) -> list[VersionedTable]:
+        return [self.target]
+
     @property
     def checkpoint(self) -> str:
         """A checkpoint folder that belongs to the table, and is a new one after each reset."""

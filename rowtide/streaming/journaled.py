@@ -27,6 +27,10 @@ class JournaledJob(BatchwiseJob):
             spark, f"{root}/journal", self.prepare(no_rows(spark, table.envelope_schema)).schema
         )
 
+    @property
+    def tables(self) -> list[VersionedTable]:
+        return [self.journal]
+
     def apply(self, batch: DataFrame, position: Position) -> None:
         self.react(self.journal.admit(batch, position), position)
 
@@ -54,6 +58,10 @@ class EditSessionsJob(JournaledJob):
         schema = as_spans(self.journal.read(), table.keys, gap_ms).schema
         self.sessions = KeyedTable.declare(spark, f"{root}/sessions", schema, table.keys)
 
+    @property
+    def tables(self) -> list[VersionedTable]:
+        return [self.journal, self.sessions]
+
     def prepare(self, envelopes: DataFrame) -> DataFrame:
         return row_changes(envelopes, self.table.narrowed_to(), ops=WRITE_OPS)
 
@@ -77,6 +85,10 @@ class HistoryJob(JournaledJob):
         schema = table.row_schema.add("valid_from", "long").add("valid_to", "long")
         self.history = KeyedTable.declare(spark, f"{root}/history", schema, [*table.keys, "valid_from"])
 
+    @property
+    def tables(self) -> list[VersionedTable]:
+        return [self.journal, self.history]
+
     def prepare(self, envelopes: DataFrame) -> DataFrame:
         return row_changes(envelopes, self.table)
 
@@ -116,6 +128,10 @@ class RecreatedKeysJob(JournaledJob):
         schema = recreations(nothing, nothing, table, within_ms).schema
         self.alerts = VersionedTable(spark, f"{root}/alerts").create(schema)
 
+    @property
+    def tables(self) -> list[VersionedTable]:
+        return [self.journal, self.alerts]
+
     def prepare(self, envelopes: DataFrame) -> DataFrame:
         own_values = [
             F.expr(f"if(op = 'd', before.`{field}`, after.`{field}`) AS `{field.lower()}`")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rowtide.envelope import CapturedTable
 from rowtide.functions.buckets import DEFAULT_BUCKETS
 from rowtide.lake.keyed import KeyedTable
-from rowtide.lake.versioned import MAIN, Position
+from rowtide.lake.versioned import MAIN, Position, VersionedTable
 from rowtide.lake.views import PublishedView
 from rowtide.lake.workspace import cached
 from rowtide.operators.changes import either_image, filled, flatten
@@ -43,13 +43,17 @@ class TargetJob(BatchwiseJob):
         self.table, self.target, self.view = table, target, view
         self._publish()
 
+    @property
+    def tables(self) -> list[VersionedTable]:
+        return [self.target]
+
     def backfill(self, deliveries: Iterable[DataFrame], name: str = "backfill") -> None:
         """Merge stored envelopes where they lie, one batch per delivery, without a stream.
 
         Run again under the same ``name``, it carries on with the first delivery that was not committed.
         """
         for number, envelopes in enumerate(deliveries):
-            self.apply(self.prepare(envelopes), Position(name, number))
+            self._run_batch(self.prepare(envelopes), Position(name, number))
 
     def _publish(self) -> None:
         if self.view:
@@ -113,6 +117,10 @@ class CatalogMergeJob(BatchwiseJob):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rpartition('.')[0] or spark.catalog.currentDatabase()}")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({target_schema(table).toDDL()}) USING {provider} {layout}")
 
+    @property
+    def tables(self) -> list[VersionedTable]:
+        return []
+
     def prepare(self, envelopes: DataFrame) -> DataFrame:
         return flatten(envelopes, self.table)
 

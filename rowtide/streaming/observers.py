@@ -1,4 +1,4 @@
-"""What a ``MergeJob`` can do after each batch: log it, feed its changes downstream, expire old versions."""
+"""What a ``MergeJob`` can do after each batch: log it, and feed its changes downstream."""
 
 from __future__ import annotations
 
@@ -71,15 +71,3 @@ class ChangeFeed:
         change_type = "decode(op, 'c', 'insert', 'u', 'update', 'd', 'delete') AS change_type"
         feed = differences(old, new, self.table).selectExpr("*", f"{batch.version} AS version", change_type, *values)
         self.entries.append(feed, batch.position)
-
-
-class Retention:
-    """Expire all but the newest ``keep`` versions after each batch, so that a job can run for good."""
-
-    def __init__(self, keep: int) -> None:
-        if keep < 2:
-            raise ValueError("keep at least two versions: a repeated batch is compared with the one before it")
-        self.keep = keep
-
-    def __call__(self, batch: MergedBatch) -> None:
-        batch.target.expire(self.keep)

@@ -10,7 +10,7 @@ from pyspark.sql.types import DecimalType, StructType
 
 from rowtide.envelope import CapturedTable
 from rowtide.lake.keyed import KeyedTable
-from rowtide.lake.versioned import Position
+from rowtide.lake.versioned import Position, VersionedTable
 from rowtide.lake.workspace import cached
 from rowtide.operators.latest import latest_per_key
 from rowtide.operators.merge import STATE_ORDER
@@ -36,6 +36,10 @@ class TotalsJob(BatchwiseJob):
         schema = StructType([row[name] for name in group_by]).add("row_count", "long").add("total", self._exact)
         self.totals = KeyedTable.declare(spark, f"{root}/totals", schema, group_by)
 
+    @property
+    def tables(self) -> list[VersionedTable]:
+        return [self.rows.target, self.totals]
+
     def prepare(self, envelopes: DataFrame) -> DataFrame:
         return self.rows.prepare(envelopes)
 
@@ -84,6 +88,10 @@ class JoinedViewJob(BatchwiseJob):
         schema = StructType([*child.row_schema, *(parent.row_schema[name] for name in parent.values)])
         self.joined = KeyedTable.declare(spark, f"{root}/joined", schema, child.keys)
 
+    @property
+    def tables(self) -> list[VersionedTable]:
+        return [self.children.target, self.parents.target, self.joined]
+
     def prepare(self, child_envelopes: DataFrame, parent_envelopes: DataFrame) -> DataFrame:
         children = self.children.prepare(child_envelopes).select(F.struct("*").alias("child"))
         parents = self.parents.prepare(parent_envelopes).select(F.struct("*").alias("parent"))

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowtide.jobs.lineage import LineageLog, Run
 from rowtide.lake.files import Files
-from rowtide.lake.versioned import Position
+from rowtide.lake.versioned import Position, VersionedTable
 from rowtide.session import DISK_BACKED_STATE, PLAIN_RENAMES, listing_in_one_wave, unless_set
 
 TRIGGER_INTERVAL = "10 seconds"
@@ -48,6 +48,12 @@ class BatchwiseJob(ABC):
 
     output_mode = "append"
     _record: Callable[[], AbstractContextManager[Run]] | None = None
+    _kept_versions: int | None = None
+
+    @property
+    @abstractmethod
+    def tables(self) -> Sequence[VersionedTable]:
+        """The tables that the job keeps."""
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -63,14 +69,19 @@ class BatchwiseJob(ABC):
         """From now on, record every micro-batch as a run of ``job_name``."""
         self._record = partial(lineage.record, job_name, inputs, outputs)
 
+    def keep_versions(self, count: int) -> None:
+        """From now on, expire all older versions of the job's tables after each batch, so that it can run for good."""
+        if count < 2:
+            raise ValueError("keep at least two versions: a repeated batch is compared with the one before it")
+        self._kept_versions = count
+
     def start(self, *streams: DataFrame, checkpoint: str, interval: str | None = TRIGGER_INTERVAL) -> StreamingQuery:
         spark = streams[0].sparkSession
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             # The query's id lives in its checkpoint: a new checkpoint is a new writer, counting from 0 again.
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with self._record() if self._record else nullcontext():
-                self.apply(batch, Position(query_id or checkpoint, batch_id))
+            self._run_batch(batch, Position(query_id or checkpoint, batch_id))
 
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(handle)
         return start_query(spark, writer, checkpoint, interval)
@@ -78,3 +89,10 @@ class BatchwiseJob(ABC):
     def catch_up(self, *streams: DataFrame, checkpoint: str) -> None:
         """Apply all that has arrived since the checkpoint, then stop."""
         self.start(*streams, checkpoint=checkpoint, interval=None).awaitTermination()
+
+    def _run_batch(self, batch: DataFrame, position: Position) -> None:
+        with self._record() if self._record else nullcontext():
+            self.apply(batch, position)
+        if self._kept_versions:
+            for table in self.tables:
+                table.expire(self._kept_versions)

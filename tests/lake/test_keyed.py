@@ -54,6 +54,12 @@ def test_small_changes_never_rewrite_a_large_table_nor_pile_up(large, big_table)
     assert bag(big_table.read().where("id < 9")) == expected
 
 
+def test_a_change_to_much_of_a_large_table_is_a_rewrite(large, big_table):
+    assert big_table.merge(large.range(100).selectExpr("id", "1L AS total"), add_up).patches
+    assert not big_table.merge(large.range(30_000).selectExpr("id", "-1L AS total"), add_up).patches
+    assert big_table.read().count() == 20_100
+
+
 def test_one_key_is_found_in_one_bucket(large, big_table):
     for rows in (big_table.find(34), big_table.lookup(frame(large, "id BIGINT", [(34,)]))):
         assert bag(rows) == bag([(34, 1)])

@@ -10,7 +10,6 @@ from rowtide.lake.keyed import KeyedTable
 from rowtide.sources.landed import stream_landed
 from rowtide.sources.replay import deliver_in_log_order
 from rowtide.streaming.merging import MergeJob, OrderSafeMergeJob
-from rowtide.streaming.observers import Retention
 from rowtide.streaming.runner import run_until_stopped
 from tests.support.rows import PEOPLE, feed, land_file, log_of, names
 from tests.support.story import BATCHES, THREE_CLAUSE_VERSIONS, TRUE_STATE, WHOLE_LOG
@@ -47,8 +46,9 @@ def test_a_backfill_resumes_on_its_branch_and_leaves_main_alone(spark, tmp_path)
 
 def test_a_backlog_is_worked_off_in_log_order_at_the_set_pace_and_old_versions_expire(spark, tmp_path):
     spans = []
-    observers = [lambda batch: spans.extend(batch.rows.selectExpr("min(seq)", "max(seq)").first()), Retention(keep=2)]
+    observers = [lambda batch: spans.extend(batch.rows.selectExpr("min(seq)", "max(seq)").first())]
     job = MergeJob(spark, PEOPLE, f"{tmp_path}/target", buckets=None, observers=observers)
+    job.keep_versions(2)
     deliver_in_log_order(log_of(spark, WHOLE_LOG), f"{tmp_path}/landed", file_count=6)
     backlog = stream_landed(spark, f"{tmp_path}/landed", PEOPLE.envelope_schema, files_per_batch=2)
     job.catch_up(backlog, checkpoint=f"{tmp_path}/checkpoint")

@@ -51,10 +51,16 @@ def _branch(index: int) -> Column:
 def _varint(number: Column) -> Column:
     """Zigzag, then seven bits per byte from the lowest on; the eighth bit says that more follow."""
     zigzag = F.shiftleft(number.cast("long"), 1).bitwiseXOR(F.shiftright(number.cast("long"), 63))
+    size = ((F.length(F.bin(zigzag)) + 6) / 7).cast("int")
 
-    def character(shift: Column) -> Column:
-        rest = F.call_function("shiftrightunsigned", zigzag, shift)
-        return F.char(rest.bitwiseAND(127) + F.when(rest.between(0, 127), 0).otherwise(128))
+    def byte_at(bits: Column, place: Column) -> Column:
+        rest = F.call_function("shiftrightunsigned", bits, 7 * place)
+        return _byte(F.when(F.shiftrightunsigned(rest, 7) == 0, rest).otherwise(rest.bitwiseAND(127) + 128))
 
-    characters = F.transform(F.sequence(F.lit(0), F.length(F.bin(zigzag)) - 1, F.lit(7)), character)
-    return F.encode(F.array_join(characters, ""), "ISO-8859-1")
+    in_full = F.aggregate(F.transform(F.array_repeat(zigzag, size), byte_at), F.lit(b""), lambda a, b: F.concat(a, b))
+    # Most numbers are lengths of short texts, which take one byte and need no loop.
+    return F.when(number.between(0, 63), _byte(2 * number)).otherwise(in_full)
+
+
+def _byte(value: Column) -> Column:
+    return F.substring(F.lit(bytes(range(256))), value.cast("int") + 1, 1)

@@ -1 +1 @@
-"""Batch jobs that a scheduler starts again and again, and what keeps their runs apart and on record."""
+"""Batch jobs over stored tables: scheduled loads and what keeps their runs apart, backfills and repairs."""

@@ -10,6 +10,8 @@ from rowtide.lake.versioned import VersionedTable
 from rowtide.operators.changes import row_changes
 from rowtide.operators.history import end_of_day_states
 
+_ROWS_PER_FILE = 5_000_000
+
 
 def backfill_days(envelopes: DataFrame, table: CapturedTable, root: str, start_ms: int, end_ms: int) -> VersionedTable:
     """Write the end-of-day state of each UTC day in the range to its own folder, ``day=YYYY-MM-DD``.
@@ -21,5 +23,6 @@ def backfill_days(envelopes: DataFrame, table: CapturedTable, root: str, start_m
     states = end_of_day_states(row_changes(envelopes, table), table, start_ms, end_ms)
     snapshots = VersionedTable(envelopes.sparkSession, root).create(states.schema, {"day": "snapshot_day"}, table.keys)
     days = [f"day={to_datetime(day):%Y-%m-%d}" for day in range(start_ms, end_ms, DAY_MS)]
-    snapshots.replace_partitions(states, days)
+    # Every task has a share of every day. Bringing a day's rows together would shuffle the table once per day.
+    snapshots.replace_partitions(states, days, rows_per_file=_ROWS_PER_FILE)
     return snapshots

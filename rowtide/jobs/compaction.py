@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.paths import parent_folders
 from rowtide.lake.versioned import VersionedTable
-from rowtide.lake.workspace import materialize
 from rowtide.operators.ordered import KeyOrder, sum_before
 from rowtide.operators.skew import lookup_join, shuffle_width
+from rowtide.workspace import materialize
 
 ROWS_PER_FILE = 1_000_000
 

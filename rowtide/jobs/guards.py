@@ -12,8 +12,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from rowtide.files import Files, NumberedNotes
 from rowtide.functions.times import MINUTE_MS, now_ms
-from rowtide.lake.files import Files, NumberedNotes
 
 RUN_TIME_LIMIT_MS = 55 * MINUTE_MS
 RETRY_DELAY_SECONDS = 60.0

@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 
 from rowtide.envelope import CapturedTable
 from rowtide.jobs.guards import RETRY_DELAY_SECONDS, RUN_TIME_LIMIT_MS, cancelled_after, exclusive_run, with_retries
-from rowtide.jobs.lineage import LineageLog
 from rowtide.jobs.progress import Progress
 from rowtide.lake.keyed import KeyedTable
 from rowtide.lake.versioned import Position, VersionedTable
 from rowtide.lake.views import PublishedView
-from rowtide.lake.workspace import cached
 from rowtide.operators.latest import latest_since
 from rowtide.operators.merge import (
     STATE_ORDER,
@@ -27,7 +25,9 @@ from rowtide.operators.merge import (
     state_schema,
     target_schema,
 )
+from rowtide.sinks.lineage import LineageLog
 from rowtide.sources.landed import read_hours, read_landed
+from rowtide.workspace import cached
 
 
 @dataclass(frozen=True)

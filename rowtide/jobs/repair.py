@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from rowtide.envelope import CapturedTable
 from rowtide.lake.keyed import KeyedTable
-from rowtide.lake.workspace import save
 from rowtide.operators.repair import resync_rows, surviving_rows, undo_rows
+from rowtide.workspace import save
 
 
 def resync(target: KeyedTable, table: CapturedTable, source: DataFrame, written_at: Column, report: str) -> DataFrame:

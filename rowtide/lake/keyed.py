@@ -9,6 +9,7 @@ once they amount to a good part of it.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,9 +18,9 @@ from pyspark.sql.types import StructType
 
 from rowtide.functions.buckets import bucket_sql
 from rowtide.lake.versioned import MAIN, Commit, Position, VersionedTable
-from rowtide.lake.workspace import cached
 from rowtide.operators.skew import join_on_keys, lookup_join
 from rowtide.session import BROADCAST_KEYS, SMALL_TABLE_BYTES
+from rowtide.workspace import cached
 
 # Takes stored rows and changes, and returns the rows afterwards. It must treat each key on its own and
 # leave keys without a change as they are, because it may be given all stored rows or only those it needs.
@@ -32,7 +33,7 @@ _PATCH_SHARE_OF_BASE = 0.25
 
 
 class KeyedTable(VersionedTable):
-    """Keys need not be unique, and a null key equals a null key."""
+    """Keys need not be unique: a change treats all rows of its key together."""
 
     @classmethod
     def declare(
@@ -43,13 +44,15 @@ class KeyedTable(VersionedTable):
         keys: Sequence[str],
         buckets: int | None = None,
         branch: str = MAIN,
+        null_keys: bool = False,
     ) -> Self:
         """Open the table, creating it if it is absent, optionally in hash buckets of the key.
 
-        A branch that does not exist yet starts from the current version of the main one.
+        A branch that does not exist yet starts from the current version of the main one. As in SQL, a null key
+        matches nothing, unless the table is created with ``null_keys``, which makes its joins slower.
         """
         layout = {"bucket": bucket_sql(schema, keys, buckets)} if buckets else {}
-        table = cls(spark, root).create(schema, layout, sort_by=keys)
+        table = cls(spark, root).create(schema, layout, sort_by=keys, null_keys=null_keys)
         if branch != MAIN:
             named = cls(spark, root, branch)
             table = named if named.exists() else table.fork(branch)
@@ -61,6 +64,15 @@ class KeyedTable(VersionedTable):
     def keys(self) -> list[str]:
         return (self._head or self.head()).sort_by
 
+    @property
+    def null_keys(self) -> bool:
+        return (self._head or self.head()).properties.get("null_keys", False)
+
+    def is_small(self, commit: Commit | None = None) -> bool:
+        """Whether handling the whole table costs less than first picking out the keys that matter."""
+        folders = (commit or self.head()).folders()
+        return not folders or self._bytes(folders) < SMALL_TABLE_BYTES.of(self.spark)
+
     def read(self, version: int | None = None) -> DataFrame:
         return self._patched(self.commit_at(version))
 
@@ -81,7 +93,7 @@ class KeyedTable(VersionedTable):
         Buckets and row groups that hold none of the keys are skipped.
         """
         commit, keys = self.commit_at(version), wanted.columns
-        if not self._is_small(commit):
+        if not self.is_small(commit):
             partition = _partition(commit) if keys == self.keys else F.lit(None)
             count, lowest, highest, partitions = wanted.agg(
                 F.count("*"), F.min(keys[0]), F.max(keys[0]), F.collect_set(partition)
@@ -91,9 +103,9 @@ class KeyedTable(VersionedTable):
                 return self._patched(
                     commit,
                     partitions or None,
-                    lambda rows: join_on_keys(rows.where(in_range), F.broadcast(wanted), keys, "left_semi"),
+                    lambda rows: self._filtered(rows.where(in_range), F.broadcast(wanted), "left_semi"),
                 )
-        return lookup_join(self._patched(commit), wanted, keys, "left_semi", null_safe=True)
+        return lookup_join(self._patched(commit), wanted, keys, "left_semi", null_safe=self.null_keys)
 
     def merge(
         self,
@@ -156,14 +168,16 @@ class KeyedTable(VersionedTable):
         base = narrow(self._scan(commit.struct(), commit.base_folders(partitions)))
         if not commit.patches:
             return base
-        layers = [base.withColumn(REMOVED, F.lit(False)), *map(narrow, self._scan_patches(commit, commit.patches))]
-        return self._overlay(layers).where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)
+        patches = [narrow(patch) for patch in self._scan_patches(commit, commit.patches)]
+        # However many patches there are, the base takes part in one join.
+        unchanged = self._filtered(base, reduce(DataFrame.union, patches).select(*self.keys), "left_anti")
+        return unchanged.union(reduce(self._overlay, patches).where(f"{REMOVED} IS NOT TRUE").drop(REMOVED))
 
-    def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
-        rows = layers[0]
-        for newer in layers[1:]:
-            rows = join_on_keys(rows, newer.select(*self.keys), self.keys, "left_anti").union(newer)
-        return rows
+    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        return self._filtered(older, newer.select(*self.keys), "left_anti").union(newer)
+
+    def _filtered(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return join_on_keys(rows, keys, keys.columns, how, self.null_keys).select(*rows.columns)
 
     def _scan_patches(self, commit: Commit, folders: Iterable[str]) -> list[DataFrame]:
         return [self._scan(_patch_schema(commit), [folder]) for folder in folders]
@@ -179,12 +193,9 @@ class KeyedTable(VersionedTable):
 
     def _fold_newest(self, head: Commit) -> list[str]:
         newest = self._worth_folding(head.patches)
-        folded = self._overlay(self._scan_patches(head, newest))
+        folded = reduce(self._overlay, self._scan_patches(head, newest))
         return [*head.patches[: -len(newest)], *self._write(head, folded, {})[""]]
 
-    def _is_small(self, commit: Commit) -> bool:
-        return not commit.folders() or self._bytes(commit.folders()) < SMALL_TABLE_BYTES.of(self.spark)
-
     def _is_bulk_change(self, head: Commit, keys: int) -> bool:
         """Whether a patch would cost a shuffle of the table anyway, and be due for folding at once."""
         if keys <= BROADCAST_KEYS.of(self.spark):
@@ -193,7 +204,7 @@ class KeyedTable(VersionedTable):
 
     def _rewrite_is_due(self, head: Commit) -> bool:
         outgrown = self._bytes(head.patches) > _PATCH_SHARE_OF_BASE * self._bytes(head.base_folders())
-        return outgrown or self._is_small(head)
+        return outgrown or self.is_small(head)
 
 
 def _patch_schema(commit: Commit) -> StructType:

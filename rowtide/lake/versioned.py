@@ -9,19 +9,21 @@ from __future__ import annotations
 import dataclasses
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache, partial
 from typing import Any, NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from rowtide.files import Files, NumberedNotes, OwnFolder
 from rowtide.functions.times import now_ms
-from rowtide.lake.files import Files, NumberedNotes, OwnFolder
-from rowtide.lake.workspace import no_rows
-from rowtide.session import SPREAD_SMALL_WRITES, listing_in_one_wave, unless_set
+from rowtide.session import SPREAD_SMALL_WRITES, listing_in_one_wave, unless_set, use_plain_unions
+from rowtide.workspace import no_rows
 
 MAIN = "main"
 _MOST_FOLDERS_PER_PARTITION = 32
+_REMEMBERED_LISTINGS = 8
 # Each type can be read from Parquet files that were written with one of those before it.
 _WIDENINGS = (("tinyint", "smallint", "int", "bigint"), ("float", "double"))
 
@@ -84,6 +86,7 @@ class VersionedTable:
     """One branch of a table below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, branch: str = MAIN) -> None:
+        use_plain_unions(spark)
         self.spark, self.root, self.branch = spark, root.rstrip("/"), branch
         self._files = Files(spark, self.root)
         self._commits = NumberedNotes(self._files, f"{self.root}/_commits/{branch}")
@@ -91,19 +94,26 @@ class VersionedTable:
         self._head: Commit | None = None
         self._written: list[OwnFolder] = []
         self._sizes: dict[str, int] = {}
+        # Folders never change, so the many files of a large table need not be listed anew for every batch.
+        self._listed = lru_cache(_REMEMBERED_LISTINGS)(partial(_read_folders, spark))
 
     def exists(self) -> bool:
         return self._commits.last() >= 0
 
     def create(
-        self, schema: StructType, layout: Mapping[str, str] | None = None, sort_by: Sequence[str] = ()
+        self,
+        schema: StructType,
+        layout: Mapping[str, str] | None = None,
+        sort_by: Sequence[str] = (),
+        **properties: Any,
     ) -> Self:
         """Commit the empty version 0 unless the table exists.
 
         ``layout`` names the levels of partition folders, each with the SQL that derives it from a row.
         """
         if not self.exists():
-            self._publish(Commit(0, schema.toNullable().jsonValue(), dict(layout or {}), list(sort_by)))
+            columns = schema.toNullable().jsonValue()
+            self._publish(Commit(0, columns, dict(layout or {}), list(sort_by), properties=properties))
         return self
 
     @property
@@ -283,8 +293,7 @@ class VersionedTable:
     def _scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)
-        with unless_set(self.spark, listing_in_one_wave(self.spark) if len(folders) > 1 else {}):
-            return self.spark.read.schema(schema).parquet(*sorted(folders), recursiveFileLookup=True)
+        return self._listed(tuple(schema), frozenset(folders))
 
     def _conform(self, schema: StructType, rows: DataFrame) -> DataFrame:
         # The union also takes the plan out of a stream's session, where adaptive execution may be off.
@@ -332,6 +341,11 @@ class VersionedTable:
         return commit
 
 
+def _read_folders(spark: SparkSession, columns: Sequence[StructField], folders: Collection[str]) -> DataFrame:
+    with unless_set(spark, listing_in_one_wave(spark) if len(folders) > 1 else {}):
+        return spark.read.schema(StructType(list(columns))).parquet(*sorted(folders), recursiveFileLookup=True)
+
+
 def _partitions_in(files: Files, path: str, layout: Mapping[str, str]) -> dict[str, list[str]]:
     if not layout:
         return {"": [path]}

@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rowtide.lake.catalog import TABLE_ROOT
 from rowtide.lake.keyed import REMOVED, KeyedTable
 from rowtide.lake.versioned import Commit
-from rowtide.lake.workspace import no_rows_sql
+from rowtide.workspace import no_rows_sql
 
 
 @dataclass(frozen=True)
@@ -56,21 +57,34 @@ class PublishedView:
         """``KeyedTable.read`` as text, which is the only form in which a catalog stores a view."""
         head = self.table.head()
         schema = head.struct()
-        scans = [self._scan_sql(pattern, schema) for pattern in _one_pattern_per_write(head)]
-        sql = " UNION ALL ".join([no_rows_sql(schema), *scans])
-        same_key = " AND ".join(f"older.`{key}` <=> newer.`{key}`" for key in self.table.keys)
-        for folder in head.patches:
-            sql = (
-                f"SELECT * FROM ({sql}) older ANTI JOIN parquet.`{folder}` newer ON {same_key}"
-                f" UNION ALL {self._scan_sql(folder, schema)} WHERE {REMOVED} IS NOT TRUE"
-            )
-        return sql
-
-    def _scan_sql(self, pattern: str, schema: StructType) -> str:
+        scans = [f"SELECT {self._columns_from(pattern, schema)}" for pattern in _one_pattern_per_write(head)]
+        base = " UNION ALL ".join([no_rows_sql(schema), *scans])
+        if not head.patches:
+            return base
+        patches = {f"patch_{number}": folder for number, folder in enumerate(head.patches)}
+        named = (f"{name} AS (SELECT {REMOVED}, {self._columns_from(path, schema)})" for name, path in patches.items())
+        layers = [base, *(f"SELECT * EXCEPT ({REMOVED}) FROM {name} WHERE {REMOVED} IS NOT TRUE" for name in patches)]
+        visible = (self._unless_hidden(layer, list(patches)[age:]) for age, layer in enumerate(layers))
+        return f"WITH {', '.join(named)} {' UNION ALL '.join(visible)}"
+
+    def _unless_hidden(self, layer: str, newer_patches: Sequence[str]) -> str:
+        if not newer_patches:
+            return layer
+        equals = "<=>" if self.table.null_keys else "="
+        same_key = " AND ".join(f"older.`{key}` {equals} newer.`{key}`" for key in self.table.keys)
+        newer = " UNION ALL ".join(f"SELECT * FROM {name}" for name in newer_patches)
+        return f"SELECT * FROM ({layer}) older ANTI JOIN ({newer}) newer ON {same_key}"
+
+    def _columns_from(self, pattern: str, schema: StructType) -> str:
         # A query by path cannot declare a schema, so columns that are younger than the files are spelled out.
-        stored = {name.lower() for name in self.table.spark.read.parquet(pattern).columns}
+        stored = _stored_columns(self.table.spark, pattern)
         columns = (f"`{name}`" if name.lower() in stored else f"NULL AS `{name}`" for name in schema.names)
-        return f"SELECT {', '.join(columns)} FROM parquet.`{pattern}`"
+        return f"{', '.join(columns)} FROM parquet.`{pattern}`"
+
+
+@lru_cache
+def _stored_columns(spark: SparkSession, pattern: str) -> frozenset[str]:
+    return frozenset(name.lower() for name in spark.read.parquet(pattern).columns)
 
 
 def _one_pattern_per_write(commit: Commit) -> list[str]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.envelope import CapturedTable
-from rowtide.lake.workspace import materialize
+from rowtide.workspace import materialize
 
 # Rows changed this often are kept up by a program, and behave unlike those that people edit.
 _AUTOMATED_CHANGES = 64

@@ -11,8 +11,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.lake.workspace import materialize
 from rowtide.operators.skew import HotKeys, lookup_join
+from rowtide.workspace import materialize
 
 # Steps of a path search that share one Spark job and one written table.
 _STEPS_PER_PASS = 8

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from rowtide.envelope import TIME_ORDER, CapturedTable
 from rowtide.functions.times import DAY_MS, HOUR_MS, floor_to, utc_date
-from rowtide.lake.workspace import materialize
 from rowtide.operators.latest import latest_per_key
 from rowtide.operators.ordered import KeyOrder, first_after, last_before, sum_before
 from rowtide.operators.skew import lookup_join
+from rowtide.workspace import materialize
 
 
 def validity_intervals(changes: DataFrame, table: CapturedTable) -> DataFrame:

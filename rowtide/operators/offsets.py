@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import floor_to
-from rowtide.lake.workspace import materialize
 from rowtide.operators.latest import latest_per_key
 from rowtide.operators.ordered import KeyOrder, first_after, sum_before
+from rowtide.workspace import materialize
 
 
 def missing_offsets(messages: DataFrame) -> DataFrame:

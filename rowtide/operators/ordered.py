@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from rowtide.lake.workspace import cached
 from rowtide.operators.latest import latest_per_key
 from rowtide.operators.skew import SAMPLE_SEED, HotKeys, join_on_keys, sample_for_hot_keys, shuffle_width
+from rowtide.workspace import cached
 
 _SLICES_PER_TASK = 4
 _SAMPLED_PER_SLICE = 20
@@ -149,7 +149,7 @@ class KeyOrder:
         across = _gather(summaries, columns, self.keys, [self.slice_column]).withColumnsRenamed(carried)
 
         # There are no more summaries than cuts and hot keys, both bounded by the number of tasks.
-        both = join_on_keys(inside, F.broadcast(across), self._slice_key, "left")
+        both = join_on_keys(inside, F.broadcast(across), self._slice_key, "left", null_safe=True)
         combined = {name: running.combine(F.col(name), F.col(carried[name])) for name, running in columns.items()}
         return both.withColumns(combined).drop(*carried.values())
 
@@ -173,12 +173,16 @@ class _Cuts:
 
     def reached_by(self, place: Column) -> Column:
         """How many cuts lie at or before ``place``, by binary search."""
+        steps = F.lit([1 << bit for bit in reversed(range(max(self.count, 1).bit_length()))])
 
-        def advance(reached: Column, step: Column) -> Column:
-            return F.when(F.get(self.places, reached + step - 1) <= place, reached + step).otherwise(reached)
+        def search(value: Column) -> Column:
+            def advance(reached: Column, step: Column) -> Column:
+                return F.when(F.get(self.places, reached + step - 1) <= value, reached + step).otherwise(reached)
 
-        steps = [1 << bit for bit in reversed(range(max(self.count, 1).bit_length()))]
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+            return F.aggregate(steps, F.lit(0), advance)
+
+        # As the argument of a function, the place is computed once instead of at every step.
+        return F.transform(F.array(place), search)[0]
 
 
 def _even_cuts(sample: DataFrame, sampled_rows: int) -> _Cuts:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from rowtide.envelope import ALL_OPS, TIME_ORDER, WRITE_OPS, CapturedTable
 from rowtide.functions.times import MINUTE_MS, floor_to
-from rowtide.lake.workspace import materialize
 from rowtide.operators.changes import flatten, row_changes
 from rowtide.operators.ordered import KeyOrder, last_before
 from rowtide.operators.skew import lookup_join
+from rowtide.workspace import materialize
 
 
 @dataclass(frozen=True)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from rowtide.envelope import CapturedTable
 from rowtide.functions.times import instant
-from rowtide.lake.workspace import materialize
 from rowtide.operators.changes import either_image, row_changes
 from rowtide.operators.latest import last_changes, latest_per_key
 from rowtide.operators.skew import lookup_join
+from rowtide.workspace import materialize
 
 
 def compacted_messages(messages: DataFrame, tombstones_from_ms: int) -> DataFrame:

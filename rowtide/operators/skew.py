@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from rowtide.session import BROADCAST_BYTES, HOT_KEY_ROWS
+from rowtide.session import BROADCAST_BYTES, HOT_KEY_ROWS, use_plain_unions
 
 SAMPLE_SEED = 1
 # Rows that the sample is expected to hold of a key that is just hot.
@@ -81,8 +81,10 @@ class HotKeys:
         return F.when(self.matches(), shuffle_width(rows.sparkSession)).otherwise(1)
 
 
-def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner or left join in which null keys match each other. Keeps the left side's key columns."""
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:
+    """A join with one set of key columns. In an inner or left one, null keys can be made to match each other."""
+    if not null_safe:
+        return left.join(right, list(keys), how)
     renamed = {key: f"_right_{key}" for key in keys}
     same_key = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(same_key), how).drop(*renamed.values())
@@ -106,13 +108,14 @@ def lookup_join(
         raise ValueError(f"this lookup cannot be a {how} join")
 
     def join(left: DataFrame, right: DataFrame, kind: str) -> DataFrame:
-        return join_on_keys(left, right, keys, kind) if null_safe else left.join(right, list(keys), kind)
+        return join_on_keys(left, right, keys, kind, null_safe)
 
     if how != "full" and _input_bytes(lookup) < BROADCAST_BYTES.of(facts.sparkSession):
         return join(facts, F.broadcast(lookup), how)
     hot = HotKeys.find(facts if sample is None else sample, keys)
     if not hot:
         return join(facts, lookup, how)
+    use_plain_unions(facts.sparkSession)
     is_hot, kind = hot.matches(), "left" if how == "full" else how
     joined = join(facts.where(~is_hot), lookup, kind).union(
         join(facts.where(is_hot), F.broadcast(lookup.where(is_hot)), kind)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from rowtide.envelope import WRITE_OPS, CapturedTable
 from rowtide.functions.times import HOUR_MS, floor_to
-from rowtide.lake.workspace import materialize
 from rowtide.operators.changes import row_changes, transaction_id
 from rowtide.operators.graph import chain_ends, connected_components
 from rowtide.operators.ordered import KeyOrder, first_after
 from rowtide.operators.skew import lookup_join
+from rowtide.workspace import materialize
 
 
 def _writes(envelopes: DataFrame, table: CapturedTable, *extra: Column) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.lake.workspace import new_workspace
 from rowtide.operators import latest
 from rowtide.operators.changes import flatten, image_columns, without_tombstones
 from rowtide.operators.merge import with_keys, without_keys
 from rowtide.plans.dataset import ACCOUNTS, CUSTOMERS, mark_of, read_table, table_path, working_progress
+from rowtide.workspace import new_workspace
 
 
 def flatten_changes(spark: SparkSession, data_dir: str) -> DataFrame:

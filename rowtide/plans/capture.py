@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.lake.workspace import new_workspace
 from rowtide.operators.changes import either_image, image_columns
 from rowtide.plans.dataset import CUSTOMERS, SOURCE_READ_MS, read_table
 from rowtide.sinks.export import export_in_order
 from rowtide.sinks.landing import land_once
 from rowtide.sources.landed import read_landed
 from rowtide.sources.snapshots import diff_envelopes, latest_export, snapshot_envelopes
+from rowtide.workspace import new_workspace
 
 
 def initial_snapshot(spark: SparkSession, data_dir: str, taken_ms: int = SOURCE_READ_MS) -> DataFrame:

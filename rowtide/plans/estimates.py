@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import DAY_MS, epoch_ms
-from rowtide.lake.workspace import new_workspace, save
 from rowtide.models.delete_risk import fit_delete_risk, live_row_features, with_risk
 from rowtide.models.volume import fit_rhythm, with_expected, with_verdict
 from rowtide.operators import sketches
@@ -14,6 +13,7 @@ from rowtide.operators.activity import hourly_volume
 from rowtide.operators.changes import row_changes
 from rowtide.operators.reconcile import pending_keys
 from rowtide.plans.dataset import CUSTOMERS, LOG_END_MS, LOG_START_MS, mark_of, read_table
+from rowtide.workspace import new_workspace, save
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.times import HOUR_MS, epoch_ms
 from rowtide.jobs.backfill import backfill_days
-from rowtide.lake.workspace import new_workspace, save
 from rowtide.operators.changes import row_changes
 from rowtide.operators.history import (
     export_intervals,
@@ -19,6 +18,7 @@ from rowtide.operators.history import (
 from rowtide.operators.latest import labelled_state
 from rowtide.plans.dataset import ACCOUNTS, CUSTOMERS, LOG_END_MS, LOG_START_MS, read_table, table_path
 from rowtide.sources.landed import read_landed
+from rowtide.workspace import new_workspace, save
 
 
 def _customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from rowtide.envelope import ALL_OPS
 from rowtide.functions.json_values import REPEATED_FIELDS_ALLOWED
 from rowtide.functions.times import HOURLY_LAYOUT, epoch_ms
-from rowtide.lake.workspace import new_workspace
 from rowtide.operators.changes import either_image, image_columns, without_tombstones
 from rowtide.plans.dataset import CUSTOMERS, read_table
 from rowtide.session import unless_set
 from rowtide.sinks.landing import land_avro_by_field, land_hourly, land_json_by_field, land_with_quarantine
 from rowtide.sources.json_lines import object_inventory, parse_envelopes
 from rowtide.sources.landed import read_hours
+from rowtide.workspace import new_workspace
 
 
 def scan_hour_range(

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.jobs.guards import RUN_TIME_LIMIT_MS
 from rowtide.jobs.incremental import TimeMarkLoad
-from rowtide.jobs.lineage import LineageLog
-from rowtide.lake.workspace import new_workspace
 from rowtide.operators.lineage import downstream_datasets, schedule_violations, summarize_runs
 from rowtide.plans.dataset import CUSTOMERS, read_table, table_path, working_progress, working_target
+from rowtide.sinks.lineage import LineageLog
 from rowtide.sources.landed import stream_landed
 from rowtide.streaming.merging import MergeJob
+from rowtide.workspace import new_workspace
 
 
 def emit_run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

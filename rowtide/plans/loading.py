@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rowtide.jobs.incremental import ExactlyOnceLoad, TimeMarkLoad, bootstrap
 from rowtide.jobs.progress import Progress
 from rowtide.lake.versioned import Position, VersionedTable
-from rowtide.lake.workspace import new_workspace
 from rowtide.operators.offsets import mark_lag
 from rowtide.plans.dataset import (
     ACCOUNTS,
@@ -23,6 +22,7 @@ from rowtide.plans.dataset import (
 )
 from rowtide.sources.replay import deliver
 from rowtide.sources.snapshots import latest_export
+from rowtide.workspace import new_workspace
 
 
 def incremental_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.files import Files
 from rowtide.functions.buckets import DEFAULT_BUCKETS
 from rowtide.functions.paths import parent_folders
 from rowtide.functions.times import HOURLY_LAYOUT, epoch_ms, instant
 from rowtide.jobs.compaction import compact
 from rowtide.jobs.repair import dedupe, resync, roll_back
-from rowtide.lake.files import Files
 from rowtide.lake.keyed import KeyedTable
 from rowtide.lake.versioned import VersionedTable
-from rowtide.lake.workspace import new_workspace, save
 from rowtide.operators.changes import either_image, image_columns
 from rowtide.operators.merge import target_schema
 from rowtide.operators.retention import erased_log, keys_deleted_before, truncated_log
@@ -21,6 +20,7 @@ from rowtide.operators.skew import lookup_join
 from rowtide.plans.dataset import CUSTOMERS, SOURCE_READ_MS, deliveries, read_log, read_table, working_target
 from rowtide.sinks.landing import land_hourly
 from rowtide.streaming.merging import MergeJob
+from rowtide.workspace import new_workspace, save
 
 _EXPIRY_REPORT = """
     version INT, status STRING, rows_before BIGINT, bytes_before BIGINT, rows_after BIGINT, bytes_after BIGINT

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.envelope import CapturedTable
+from rowtide.files import Files
 from rowtide.functions.times import instant
-from rowtide.lake.files import Files
 from rowtide.lake.keyed import KeyedTable
-from rowtide.lake.workspace import new_workspace
 from rowtide.operators.changes import flatten
 from rowtide.operators.latest import latest_writes
 from rowtide.operators.merge import merge_changes
@@ -34,6 +33,7 @@ from rowtide.sources.landed import FILES_PER_BATCH, stream_landed
 from rowtide.sources.replay import deliver_in_log_order
 from rowtide.streaming.merging import MergeJob, OrderSafeMergeJob
 from rowtide.streaming.observers import ChangeFeed, RunLog
+from rowtide.workspace import new_workspace
 
 _BACKLOG_FILE_BYTES = 512 * 1024 * 1024
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.lake.workspace import new_workspace
 from rowtide.operators.changes import either_image, row_changes
 from rowtide.operators.latest import last_changes
 from rowtide.operators.quality import chain_breaks, judged_envelopes, missed_by_time_mark, order_dependent_keys
@@ -13,6 +12,7 @@ from rowtide.operators.reconcile import disagreements, orphans, pending_keys, ra
 from rowtide.plans.dataset import ACCOUNTS, CUSTOMER_LIMITS, CUSTOMERS, mark_of, read_table
 from rowtide.sinks.landing import land_with_quarantine
 from rowtide.sources.snapshots import latest_export
+from rowtide.workspace import new_workspace
 
 
 def validate_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:

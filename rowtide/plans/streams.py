@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.lake.workspace import new_workspace
 from rowtide.operators.latest import DELETED, LIVE
 from rowtide.plans.dataset import (
     ACCOUNTS,
@@ -27,6 +26,7 @@ from rowtide.streaming.aggregates import hourly_volume_job, state_table_job
 from rowtide.streaming.journaled import EditSessionsJob, HistoryJob, RecreatedKeysJob, RedeliveryFilter
 from rowtide.streaming.landing import read_clean_stream, start_clean_stream
 from rowtide.streaming.read_models import JoinedViewJob, TotalsJob
+from rowtide.workspace import new_workspace
 
 
 def stream_clean_changes(spark: SparkSession, data_dir: str) -> DataFrame:

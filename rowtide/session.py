@@ -74,6 +74,15 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def use_plain_unions(spark: SparkSession) -> None:
+    """Keep Spark from taking a union of equally partitioned frames to be partitioned itself.
+
+    Spark 4.1 can drop a shuffle on that ground and then run the union as a plain one after all, which breaks
+    the join or aggregate above it. Frames are evaluated lazily, so this setting has to stay in the session.
+    """
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+
+
 def listing_in_one_wave(spark: SparkSession) -> dict[str, str]:
     """List many folders with one task per core, where Spark would start one task per folder."""
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}

@@ -1 +1 @@
-"""Folder layouts in which logs, topics and exports are written."""
+"""Folder layouts in which logs, topics, exports and run events are written."""

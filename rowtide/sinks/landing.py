@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowtide.files import Files
 from rowtide.functions.avro import from_framed_avro, written_with
 from rowtide.functions.paths import parent_folders
 from rowtide.functions.times import HOURLY_LAYOUT, hour_folder_columns
-from rowtide.lake.files import Files
 from rowtide.operators.offsets import with_chunk_start
+from rowtide.operators.skew import HotKeys
 from rowtide.session import FEW_FOLDERS, SPREAD_SMALL_WRITES, listing_in_one_wave, unless_set
 from rowtide.sources.topic import SchemaRegistry
 
@@ -25,9 +26,13 @@ _AVRO_FILES = "org.apache.spark.sql.avro.AvroFileFormat"
 def land_hourly(envelopes: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Write Parquet under ``year=/month=/day=/hour=`` by the arrival time in UTC.
 
-    A quiet hour gets one writer; adaptive execution splits a busy one among many.
+    A quiet hour gets one writer, and a hot one is dealt out to all. Adaptive execution alone would split it
+    by bytes, which can still leave one task with thousands of small files to write.
     """
-    by_hour = envelopes.withColumns(hour_folder_columns()).hint("rebalance", *HOURLY_LAYOUT)
+    rows = envelopes.withColumns(hour_folder_columns())
+    # With the reading task as part of a row's content, even copies of one record take different lanes.
+    dealt = HotKeys.find(rows, list(HOURLY_LAYOUT)).deal(rows.withColumn("_lane", F.spark_partition_id()), "_lane")
+    by_hour = dealt.hint("rebalance", *HOURLY_LAYOUT, "_lane").drop("_lane")
     writer = by_hour.sortWithinPartitions(*HOURLY_LAYOUT, "seq").write.option("maxRecordsPerFile", records_per_file)
     with unless_set(envelopes.sparkSession, SPREAD_SMALL_WRITES):
         writer.partitionBy(*HOURLY_LAYOUT).parquet(path)

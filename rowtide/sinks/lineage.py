@@ -12,8 +12,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rowtide.lake.files import Files
-from rowtide.lake.workspace import no_rows
+from rowtide.files import Files
+from rowtide.workspace import no_rows
 
 _EVENT_COLUMNS = """
     run_id STRING, event_type STRING, event_ts TIMESTAMP, job_name STRING,

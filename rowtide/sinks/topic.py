@@ -9,10 +9,10 @@ from pyspark.sql.types import StructType
 from rowtide.envelope import CapturedTable
 from rowtide.functions.avro_encoding import to_framed_avro
 from rowtide.functions.buckets import bucket_sql
-from rowtide.lake.workspace import materialize, save
 from rowtide.operators.changes import either_image, filled
 from rowtide.operators.ordered import KeyOrder, sum_before
 from rowtide.sources.topic import MESSAGE_COLUMNS, SchemaRegistry
+from rowtide.workspace import materialize, save
 
 
 def write_topic_archive(

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from rowtide.files import Files
 from rowtide.functions.positions import position_in_files
 from rowtide.functions.times import END_OF_TIME_MS, HOURLY_LAYOUT, to_datetime
-from rowtide.lake.files import Files
-from rowtide.lake.workspace import no_rows
+from rowtide.workspace import no_rows
 
 FILES_PER_BATCH = 10
 

@@ -7,10 +7,10 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.files import Files
 from rowtide.functions.times import instant, now_ms
-from rowtide.lake.files import Files
-from rowtide.lake.workspace import SHORT_LIVED
 from rowtide.session import FEW_FOLDERS, unless_set
+from rowtide.workspace import SHORT_LIVED
 
 
 def split_by_arrival(log: DataFrame, boundaries_ms: Sequence[int]) -> Iterator[DataFrame]:

@@ -9,21 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.envelope import CapturedTable
-from rowtide.lake.files import Files, NumberedNotes
+from rowtide.files import Files, NumberedNotes
 from rowtide.lake.keyed import KeyedTable
 from rowtide.lake.versioned import Position, VersionedTable
 from rowtide.lake.views import PublishedView
-from rowtide.lake.workspace import no_rows
 from rowtide.operators.activity import hourly_op_counts
 from rowtide.operators.latest import current_state
 from rowtide.streaming.runner import BatchwiseJob
+from rowtide.workspace import no_rows
 
 
 class AggregateTableJob(BatchwiseJob):
     """Upsert the groups that each batch changed, keeping only those for which ``keep`` holds.
 
     A filter on the stream itself would never tell that a group has stopped matching. So every changed
-    group comes through, and those that fail ``keep`` remove their stored row.
+    group comes through, and those that fail ``keep`` remove their stored row. ``keys`` must not be null.
     """
 
     output_mode = "update"

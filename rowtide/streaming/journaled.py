@@ -10,12 +10,12 @@ from rowtide.functions.times import DAY_MS, MINUTE_MS
 from rowtide.lake.journal import Journal
 from rowtide.lake.keyed import KeyedTable
 from rowtide.lake.versioned import Position, VersionedTable
-from rowtide.lake.workspace import cached, no_rows
 from rowtide.operators.changes import flatten, image_columns, row_changes, transaction_id
 from rowtide.operators.history import validity_intervals
 from rowtide.operators.patterns import as_spans, join_spans, recreations
 from rowtide.operators.skew import lookup_join
 from rowtide.streaming.runner import BatchwiseJob
+from rowtide.workspace import cached, no_rows
 
 
 class JournaledJob(BatchwiseJob):
@@ -93,29 +93,25 @@ class HistoryJob(JournaledJob):
         return row_changes(envelopes, self.table)
 
     def react(self, new: DataFrame, position: Position) -> None:
-        keys, earliest = self.table.keys, new.agg(F.min("ts_ms")).first()[0]
+        earliest = new.agg(F.min("ts_ms")).first()[0]
         if earliest is None:
             return
-        with (
-            cached(new.groupBy(*keys).agg(F.min("ts_ms").alias("since"))) as starts,
-            cached(self._outdated(starts, earliest)) as outdated,
-            cached(self._changes_to_rebuild_from(starts, earliest, outdated)) as changes,
-        ):
-            removals = outdated.select(*self.history.keys, F.lit(True).alias("outdated"))
-            rows = validity_intervals(changes, self.table).unionByName(removals, allowMissingColumns=True)
-            self.history.upsert(rows, F.col("outdated"), position)
-
-    def _outdated(self, starts: DataFrame, earliest_ms: int) -> DataFrame:
-        """The stored intervals that reach the time ``since`` which their key has new changes."""
-        reaching = self.history.read().where(f"valid_to IS NULL OR valid_to >= {earliest_ms}")
-        return lookup_join(reaching, starts, self.table.keys, "inner").where("valid_to IS NULL OR valid_to >= since")
-
-    def _changes_to_rebuild_from(self, starts: DataFrame, earliest_ms: int, outdated: DataFrame) -> DataFrame:
-        span = self.journal.read_span(earliest_ms)
-        recent = lookup_join(span, starts, self.table.keys, "inner").where("ts_ms >= since")
-        # The interval that was open when the rebuilt stretch begins stands in for all earlier changes.
-        opening = outdated.where("valid_from < since").selectExpr("*", "valid_from AS ts_ms", "'r' AS op", "0L AS seq")
-        return recent.select(*span.columns).union(opening.select(*span.columns))
+        with cached(self._affected(new, earliest)) as affected:
+            # The interval that was open when the rebuilt stretch begins stands in for all earlier changes.
+            rebuilt = validity_intervals(affected.where("outdated IS NULL OR ts_ms < since"), self.table)
+            removals = affected.where("outdated").select(*self.history.keys, "outdated")
+            self.history.upsert(rebuilt.unionByName(removals, allowMissingColumns=True), F.col("outdated"), position)
+
+    def _affected(self, new: DataFrame, earliest_ms: int) -> DataFrame:
+        """The changes and the ``outdated`` intervals that reach the time ``since`` which their key has news."""
+        as_change = ["valid_from AS ts_ms", "'r' AS op", "0L AS seq"]
+        intervals = self.history.read().selectExpr("*", *as_change, "true AS outdated", "valid_to AS reaches")
+        changes = self.journal.read_span(earliest_ms).withColumn("reaches", F.col("ts_ms"))
+        known = intervals.where(f"reaches IS NULL OR reaches >= {earliest_ms}")
+        known = known.unionByName(changes, allowMissingColumns=True)
+        starts = new.groupBy(*self.table.keys).agg(F.min("ts_ms").alias("since"))
+        joined = lookup_join(known, starts, self.table.keys, "inner", sample=changes)
+        return joined.where("reaches IS NULL OR reaches >= since")
 
 
 class RecreatedKeysJob(JournaledJob):

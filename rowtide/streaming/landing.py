@@ -11,13 +11,13 @@ from rowtide.envelope import CapturedTable
 from rowtide.functions.buckets import DEFAULT_BUCKETS, bucket_sql
 from rowtide.functions.positions import position_in_topic
 from rowtide.functions.times import HOURLY_LAYOUT, event_time, hour_folder_columns
-from rowtide.lake.workspace import no_rows
 from rowtide.operators.changes import flatten
 from rowtide.operators.skew import shuffle_width
 from rowtide.sinks.landing import RECORDS_PER_FILE
 from rowtide.sources.landed import FILES_PER_BATCH, stream_landed
 from rowtide.sources.topic import SchemaRegistry, decode_messages
 from rowtide.streaming.runner import TRIGGER_INTERVAL, start_query
+from rowtide.workspace import no_rows
 
 FLUSH_INTERVAL = "60 seconds"
 # A writer takes at most this many partitions and offsets of an hour, so a busy hour is spread over many.

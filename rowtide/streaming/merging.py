@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from rowtide.envelope import CapturedTable
 from rowtide.functions.buckets import DEFAULT_BUCKETS
 from rowtide.lake.keyed import KeyedTable
-from rowtide.lake.versioned import MAIN, Position, VersionedTable
+from rowtide.lake.versioned import MAIN, Commit, Position, VersionedTable
 from rowtide.lake.views import PublishedView
-from rowtide.lake.workspace import cached
 from rowtide.operators.changes import either_image, filled, flatten
 from rowtide.operators.latest import latest_writes
 from rowtide.operators.merge import keep_newest, key_states, merge_changes, state_schema, target_schema
 from rowtide.streaming.runner import BatchwiseJob
+from rowtide.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -65,6 +65,9 @@ class MergeJob(TargetJob):
 
     Snapshot reads are passed over, so a row that never changes never arrives; with ``snapshot_reads`` they
     count as updates. ``observers`` are called after each commit, and again if the batch is repeated.
+
+    The job takes each key to have one row at most, as in any target that it filled itself. For one that it
+    takes over with ``repeated_keys``, it has to read the stored rows of every changed key.
     """
 
     def __init__(
@@ -77,10 +80,11 @@ class MergeJob(TargetJob):
         observers: Sequence[Callable[[MergedBatch], None]] = (),
         snapshot_reads: bool = False,
         branch: str = MAIN,
+        repeated_keys: bool = False,
     ) -> None:
         target = KeyedTable.declare(spark, root, target_schema(table), table.keys, buckets, branch)
         super().__init__(table, target, PublishedView(target, view) if view else None)
-        self.observers, self.snapshot_reads = observers, snapshot_reads
+        self.observers, self.snapshot_reads, self.repeated_keys = observers, snapshot_reads, repeated_keys
 
     def prepare(self, envelopes: DataFrame) -> DataFrame:
         return envelopes.select("seq", *map(either_image, self.table.image.names), "op", "ts_ms")
@@ -95,13 +99,24 @@ class MergeJob(TargetJob):
                 commit = self.target.advance(position)
             else:
                 logger.info("batch %d: started", position.number)
-                merge = partial(merge_changes, table=self.table, written_at=F.current_timestamp())
-                commit = self.target.merge(changes, merge, position)
+                commit = self._merge(changes, position)
                 logger.info("batch %d: completed as version %d", position.number, commit.version)
             self._publish()
             for observer in self.observers:
                 observer(MergedBatch(position, batch, changes, self.target, commit.version))
 
+    def _merge(self, changes: DataFrame, position: Position) -> Commit:
+        keys, now = self.table.keys, F.current_timestamp()
+        keeps_other_columns = len(self.target.schema) > len(target_schema(self.table))
+        if self.target.is_small() or self.repeated_keys or keeps_other_columns:
+            return self.target.merge(changes, partial(merge_changes, table=self.table, written_at=now), position)
+        # An update or a delete leaves the same row whatever was there. Only creates have to be looked up,
+        # which reads just the key column, and of that nothing below the lowest created key.
+        with cached(changes):
+            present = self.target.lookup(changes.where("op = 'c'").select(*keys))
+            acting = changes.join(present, keys, "left_anti").withColumn("last_updated", now)
+            return self.target.upsert(acting, removed=F.col("op") == "d", position=position)
+
 
 class CatalogMergeJob(BatchwiseJob):
     """``MergeJob`` for a catalog table whose format supports ``MERGE INTO``, which then does the committing.

@@ -10,13 +10,15 @@ from pyspark.sql.types import DecimalType, StructType
 
 from rowtide.envelope import CapturedTable
 from rowtide.lake.keyed import KeyedTable
-from rowtide.lake.versioned import Position, VersionedTable
-from rowtide.lake.workspace import cached
+from rowtide.lake.versioned import Position
 from rowtide.operators.latest import latest_per_key
 from rowtide.operators.merge import STATE_ORDER
 from rowtide.operators.skew import lookup_join
 from rowtide.streaming.merging import OrderSafeMergeJob
 from rowtide.streaming.runner import BatchwiseJob
+from rowtide.workspace import cached
+
+_BOTH_LIVE = "NOT is_deleted AND has_parent IS NOT NULL"
 
 
 class TotalsJob(BatchwiseJob):
@@ -34,10 +36,10 @@ class TotalsJob(BatchwiseJob):
         row = table.row_schema
         self._exact = DecimalType(38, getattr(row[amount].dataType, "scale", 0))
         schema = StructType([row[name] for name in group_by]).add("row_count", "long").add("total", self._exact)
-        self.totals = KeyedTable.declare(spark, f"{root}/totals", schema, group_by)
+        self.totals = KeyedTable.declare(spark, f"{root}/totals", schema, group_by, null_keys=True)
 
     @property
-    def tables(self) -> list[VersionedTable]:
+    def tables(self) -> list[KeyedTable]:
         return [self.rows.target, self.totals]
 
     def prepare(self, envelopes: DataFrame) -> DataFrame:
@@ -73,8 +75,9 @@ class TotalsJob(BatchwiseJob):
 class JoinedViewJob(BatchwiseJob):
     """Keep the inner join of a child table with its parent, reacting to changes on either side.
 
-    Both tables are stored in full, so a child that arrives before its parent waits there. ``foreign_key``
-    are the child's key columns that hold the parent's key. Start it with the child's stream, then the parent's.
+    Both tables are stored in full, so a child that arrives before its parent waits there. While they are small
+    they are simply joined again; after that, only the rows that a batch affects. ``foreign_key`` are the
+    child's key columns that hold the parent's key. Start it with the child's stream, then the parent's.
     """
 
     def __init__(
@@ -89,7 +92,7 @@ class JoinedViewJob(BatchwiseJob):
         self.joined = KeyedTable.declare(spark, f"{root}/joined", schema, child.keys)
 
     @property
-    def tables(self) -> list[VersionedTable]:
+    def tables(self) -> list[KeyedTable]:
         return [self.children.target, self.parents.target, self.joined]
 
     def prepare(self, child_envelopes: DataFrame, parent_envelopes: DataFrame) -> DataFrame:
@@ -101,22 +104,29 @@ class JoinedViewJob(BatchwiseJob):
         def newest(side: str, table: CapturedTable) -> DataFrame:
             return latest_per_key(batch.where(f"{side} IS NOT NULL").select(f"{side}.*"), table.keys, STATE_ORDER)
 
-        with cached(newest("child", self.child)) as children, cached(newest("parent", self.parent)) as parents:
-            self.children.apply(children, position)
-            self.parents.apply(parents, position)
+        children, parents = newest("child", self.child), newest("parent", self.parent)
+        if all(table.is_small() for table in self.tables):
+            self._store(children, parents, position)
+            everything = self._with_parents(self.children.target.read(), self.parents.target.read())
+            self.joined.replace(everything.where(_BOTH_LIVE), position)
+            return
+        with cached(children), cached(parents):
+            self._store(children, parents, position)
             changed_parents = parents.select(*self.parent.keys).toDF(*self.foreign_key)
             self._rejoin(children.select(*self.child.keys), changed_parents, position)
 
+    def _store(self, children: DataFrame, parents: DataFrame, position: Position) -> None:
+        self.children.apply(children, position)
+        self.parents.apply(parents, position)
+
     def _rejoin(self, changed_children: DataFrame, changed_parents: DataFrame, position: Position) -> None:
         """Write anew the joined rows of the children that changed or whose parent did."""
         stored = self.children.target
         on_their_own = lookup_join(changed_children, changed_parents, self.foreign_key, "left_anti")
         with cached(stored.lookup(changed_parents).union(stored.lookup(on_their_own))) as affected:
-            live_parents = (
-                self.parents.target.lookup(affected.select(*self.foreign_key).distinct().toDF(*self.parent.keys))
-                .where("NOT is_deleted")
-                .select(*self.parent.keys, *self.parent.values, F.lit(True))
-                .toDF(*self.foreign_key, *self.parent.values, "parent_is_live")
-            )
-            rows = lookup_join(affected, live_parents, self.foreign_key)
-            self.joined.upsert(rows, F.expr("is_deleted OR parent_is_live IS NULL"), position)
+            parents = self.parents.target.lookup(affected.select(*self.foreign_key).distinct().toDF(*self.parent.keys))
+            self.joined.upsert(self._with_parents(affected, parents), ~F.expr(_BOTH_LIVE), position)
+
+    def _with_parents(self, children: DataFrame, parents: DataFrame) -> DataFrame:
+        live = parents.where("NOT is_deleted").select(*self.parent.keys, *self.parent.values, F.lit(True))
+        return lookup_join(children, live.toDF(*self.foreign_key, *self.parent.values, "has_parent"), self.foreign_key)

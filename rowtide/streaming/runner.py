@@ -11,10 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rowtide.jobs.lineage import LineageLog, Run
-from rowtide.lake.files import Files
+from rowtide.files import Files
 from rowtide.lake.versioned import Position, VersionedTable
 from rowtide.session import DISK_BACKED_STATE, PLAIN_RENAMES, listing_in_one_wave, unless_set
+from rowtide.sinks.lineage import LineageLog, Run
 
 TRIGGER_INTERVAL = "10 seconds"
 

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rowtide.lake.files import Files
+from rowtide.files import Files
 from rowtide.session import COALESCE_CACHED, unless_set
 
 # Options for Parquet files that are read only once or twice, which does not repay building dictionaries.

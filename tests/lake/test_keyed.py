@@ -30,7 +30,7 @@ def big_table(large, tmp_path):
 
 
 def test_random_merges_and_upserts_match_a_dictionary(any_size, tmp_path):
-    dice, table, model = random.Random(3), declared(any_size, tmp_path, buckets=2), {}
+    dice, table, model = random.Random(3), declared(any_size, tmp_path, buckets=2, null_keys=True), {}
     for step in range(8):
         changes = {key: dice.choice([-1, 0, 1]) for key in dice.sample([None, *range(6)], 3)}
         if step in (1, 7):

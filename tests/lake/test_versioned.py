@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from rowtide.lake.files import Files
+from rowtide.files import Files
 from rowtide.lake.versioned import CommitConflictError, Position, UnknownCommitError, VersionedTable
 from tests.support.faults import failing_once
 from tests.support.rows import bag, frame, land_file

@@ -15,17 +15,18 @@ def test_other_sessions_see_the_published_commit_through_buckets_patches_and_new
     view, reader = PublishedView(table, "shown.people", where="id <> 4"), spark.newSession()
     view.publish()
     table.replace(frame(spark, narrow, zip([1, 2, 3, 4])))
+    table.upsert(frame(spark, narrow, zip([1, 2, 5])))
     table.widen(wide)
     table.upsert(frame(spark, wide, [(1, None), (2, "Bob"), (2**40, "Cid")]), removed=F.col("id") == 1)
     assert reader.table(view.name).isEmpty()
 
     view.publish()
-    assert bag(reader.table(view.name)) == bag([(2, "Bob"), (3, None), (2**40, "Cid")])
+    assert bag(reader.table(view.name)) == bag([(2, "Bob"), (3, None), (5, None), (2**40, "Cid")])
     assert view.name in relation_names(reader) and location_of(reader, view.name) == table.root
 
     view.drop()
     view.drop()
-    assert view.name not in relation_names(reader) and table.read().count() == 4
+    assert view.name not in relation_names(reader) and table.read().count() == 5
 
 
 def test_location_of_a_table_is_not_confused_with_a_column_of_that_name(spark, tmp_path):

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from rowtide.functions.times import to_datetime
-from rowtide.sinks.landing import land_by_schema, land_in_chunks, land_once
+from rowtide.sinks.landing import land_by_schema, land_hourly, land_in_chunks, land_once
 from rowtide.sources.landed import read_landed
 from rowtide.sources.topic import MESSAGE_COLUMNS
 from tests.support import avro
@@ -21,6 +21,18 @@ def test_a_landing_appears_whole_and_only_once(spark, tmp_path):
     assert bag(read_landed(spark, str(tmp_path), rows.schema)) == bag(rows)
 
 
+def test_a_hot_hour_is_shared_among_writers_even_if_it_holds_only_copies(spark, tmp_path):
+    def writers(hour):
+        return {file.name.split("-")[1] for file in tmp_path.glob(f"landed/*/*/*/hour={hour}/*.parquet")}
+
+    log = spark.range(0, 300_010, 1, 8).selectExpr(
+        "greatest(id, 299999) AS seq", "timestamp_seconds(id div 300000 * 3600) AS record_ts"
+    )
+    land_hourly(log, f"{tmp_path}/landed", records_per_file=0)
+    assert len(writers("00")) > 1 == len(writers("01"))
+    assert read_landed(spark, f"{tmp_path}/landed", log.schema).count() == 300_010
+
+
 def test_each_chunk_is_one_file_in_offset_order(large, tmp_path):
     offsets = [3 * number for number in range(70)]
     messages = [(4, offset, to_datetime(0), None, bytes([offset])) for offset in reversed(offsets)]

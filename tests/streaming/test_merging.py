@@ -11,7 +11,7 @@ from rowtide.sources.landed import stream_landed
 from rowtide.sources.replay import deliver_in_log_order
 from rowtide.streaming.merging import MergeJob, OrderSafeMergeJob
 from rowtide.streaming.runner import run_until_stopped
-from tests.support.rows import PEOPLE, feed, land_file, log_of, names
+from tests.support.rows import PEOPLE, bag, change, feed, frame, land_file, log_of, names
 from tests.support.story import BATCHES, THREE_CLAUSE_VERSIONS, TRUE_STATE, WHOLE_LOG
 
 
@@ -27,6 +27,22 @@ def test_each_batch_of_a_restarted_job_makes_one_version(any_size, tmp_path, cap
     assert written[2] < written[4] < written[1] == written[6]
 
 
+def test_updates_and_deletes_do_not_read_a_large_target(large, tmp_path):
+    job = MergeJob(large, PEOPLE, f"{tmp_path}/target", buckets=None)
+    # Made-up damage: reading the stored rows would fail.
+    land_file(tmp_path / "stored", []).write_text("not Parquet")
+    job.target.adopt(f"{tmp_path}/stored")
+    job.backfill([log_of(large, [change(1, "u", 1, "Ann", 1), change(2, "d", 2, "Bob", 2)])])
+    assert len(job.target.head().patches) == 1
+
+
+def test_an_update_sets_every_row_of_a_repeated_key(large, tmp_path):
+    job = MergeJob(large, PEOPLE, str(tmp_path), buckets=None, repeated_keys=True)
+    job.target.replace(frame(large, PEOPLE.row_schema, [(1, "Ann")] * 30 + [(2, "Bob")] * 2))
+    job.backfill([log_of(large, BATCHES[1])])
+    assert bag(job.target.read(), "name") == bag(zip(["Ann2"] * 30 + ["Bob"] * 2 + ["Cid2", "Dee2"]))
+
+
 def test_order_safe_merge_does_not_care_in_which_order_or_how_often_batches_come(any_size, tmp_path):
     job = OrderSafeMergeJob(any_size, PEOPLE, str(tmp_path), view="live_people")
     job.backfill(log_of(any_size, BATCHES[number]) for number in (2, 0, 1, 0))

@@ -104,7 +104,8 @@ def test_totals_take_back_what_was_stored_and_ignore_stale_changes(spark, tmp_pa
     assert bag(job.totals.read()) == bag([("gold", 2, 20)])
 
 
-def test_children_wait_for_their_parent_and_leave_with_it(spark, tmp_path):
+def test_children_wait_for_their_parent_and_leave_with_it(any_size, tmp_path):
+    spark = any_size
     job = JoinedViewJob(spark, WALLETS, PEOPLE, ["owner"], str(tmp_path))
     wallets = log_of(spark, [wallet(1, "c", 1, "gold", 10), wallet(2, "c", 2, "gold", 20)], WALLETS)
     job.apply(job.prepare(wallets, log_of(spark, [change(1, "c", 1, "Ann", 1)])), Position("stream", 0))

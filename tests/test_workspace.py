@@ -4,8 +4,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from rowtide.lake.workspace import cached, materialize, new_workspace, shared_folder
 from rowtide.session import unless_set
+from rowtide.workspace import cached, materialize, new_workspace, shared_folder
 from tests.support.sessions import session_with
 
 

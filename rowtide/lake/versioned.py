@@ -179,7 +179,7 @@ class VersionedTable:
         files = Files(self.spark, path)
         if not files.exists(path):
             raise FileNotFoundError(path)
-        return self._add(head, _partitions_in(files, files.qualified(path), head.layout), None)
+        return self._add(head, partitions_in(files, files.qualified(path), head.layout), None)
 
     def replace(self, rows: DataFrame, position: Position | None = None) -> Commit:
         head = self.head()
@@ -316,7 +316,7 @@ class VersionedTable:
             rows = rows.sortWithinPartitions(*layout, *commit.sort_by)
         with unless_set(self.spark, SPREAD_SMALL_WRITES if layout else {}):
             rows.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*layout).parquet(folder.path)
-        return _partitions_in(self._files, folder.path, layout)
+        return partitions_in(self._files, folder.path, layout)
 
     def _add(self, head: Commit, added: dict[str, list[str]], position: Position | None) -> Commit:
         grown = {name: sorted({*head.partitions.get(name, []), *folders}) for name, folders in added.items()}
@@ -346,7 +346,8 @@ def _read_folders(spark: SparkSession, columns: Sequence[StructField], folders:
         return spark.read.schema(StructType(list(columns))).parquet(*sorted(folders), recursiveFileLookup=True)
 
 
-def _partitions_in(files: Files, path: str, layout: Mapping[str, str]) -> dict[str, list[str]]:
+def partitions_in(files: Files, path: str, layout: Mapping[str, str]) -> dict[str, list[str]]:
+    """The folders that one write left below ``path``, by partition name."""
     if not layout:
         return {"": [path]}
     return {name: [f"{path}/{name}"] for name in files.find(path, "/".join(f"{level}=*" for level in layout))}

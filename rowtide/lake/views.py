@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rowtide.files import Files
 from rowtide.lake.catalog import TABLE_ROOT
 from rowtide.lake.keyed import REMOVED, KeyedTable
-from rowtide.lake.versioned import Commit
+from rowtide.lake.versioned import Commit, partitions_in
 from rowtide.workspace import no_rows_sql
 
 
@@ -57,7 +58,7 @@ class PublishedView:
         """``KeyedTable.read`` as text, which is the only form in which a catalog stores a view."""
         head = self.table.head()
         schema = head.struct()
-        scans = [f"SELECT {self._columns_from(pattern, schema)}" for pattern in _one_pattern_per_write(head)]
+        scans = [f"SELECT {self._columns_from(path, schema)}" for path in _fewest_base_paths(self.table.spark, head)]
         base = " UNION ALL ".join([no_rows_sql(schema), *scans])
         if not head.patches:
             return base
@@ -75,22 +76,24 @@ class PublishedView:
         newer = " UNION ALL ".join(f"SELECT * FROM {name}" for name in newer_patches)
         return f"SELECT * FROM ({layer}) older ANTI JOIN ({newer}) newer ON {same_key}"
 
-    def _columns_from(self, pattern: str, schema: StructType) -> str:
+    def _columns_from(self, path: str, schema: StructType) -> str:
         # A query by path cannot declare a schema, so columns that are younger than the files are spelled out.
-        stored = _stored_columns(self.table.spark, pattern)
+        stored = _stored_columns(self.table.spark, path)
         columns = (f"`{name}`" if name.lower() in stored else f"NULL AS `{name}`" for name in schema.names)
-        return f"{', '.join(columns)} FROM parquet.`{pattern}`"
+        return f"{', '.join(columns)} FROM parquet.`{path}`"
 
 
 @lru_cache
-def _stored_columns(spark: SparkSession, pattern: str) -> frozenset[str]:
-    return frozenset(name.lower() for name in spark.read.parquet(pattern).columns)
+def _stored_columns(spark: SparkSession, path: str) -> frozenset[str]:
+    return frozenset(name.lower() for name in spark.read.parquet(path).columns)
 
 
-def _one_pattern_per_write(commit: Commit) -> list[str]:
-    """Glob patterns for the base folders. Partitions that were written together share a schema, and one scan."""
-    writes = defaultdict(list)
-    for name, folders in sorted(commit.partitions.items()):
+def _fewest_base_paths(spark: SparkSession, commit: Commit) -> Iterator[str]:
+    """The base folders, with the partitions of one write replaced by their parent if all of them are in use."""
+    writes = defaultdict(set)
+    for name, folders in commit.partitions.items():
         for folder in folders:
-            writes[folder.removesuffix(name)].append(name)
-    return [f"{write}{{{','.join(names)}}}" if commit.layout else write for write, names in writes.items()]
+            writes[folder.removesuffix(f"/{name}")].add(folder)
+    for write, used in sorted(writes.items()):
+        written = partitions_in(Files(spark, write), write, commit.layout)
+        yield from [write] if len(written) == len(used) else sorted(used)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import signal
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager, nullcontext
@@ -17,6 +18,8 @@ from rowtide.session import DISK_BACKED_STATE, PLAIN_RENAMES, listing_in_one_wav
 from rowtide.sinks.lineage import LineageLog, Run
 
 TRIGGER_INTERVAL = "10 seconds"
+_STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
+_POLL_SECONDS = 0.2
 
 logger = logging.getLogger(__name__)
 
@@ -30,13 +33,36 @@ def start_query(spark: SparkSession, writer: DataStreamWriter, checkpoint: str,
 
 
 def run_until_stopped(query: StreamingQuery) -> None:
-    """Block while the query runs. An interrupt stops it and returns; its own error is raised."""
+    """Block the main thread while the query runs, and raise its error if it fails.
+
+    SIGINT or SIGTERM stops the query after the batch at hand. A second signal stops it at once.
+    """
+    signals = []
+    # The handler only takes note. PySpark's own would call the JVM from inside the waiting call, and break it.
+    previous = {number: signal.signal(number, lambda got, _: signals.append(got)) for number in _STOP_SIGNALS}
     try:
-        query.awaitTermination()
-    except KeyboardInterrupt:
-        logger.info("interrupted, stopping query %s", query.id)
+        _wait(query, until=lambda: bool(signals))
+        finished = _last_batch(query)
+        _wait(query, until=lambda: len(signals) > 1 or _is_idle(query) or _last_batch(query) != finished)
     finally:
+        for number, handler in previous.items():
+            signal.signal(number, handler)
         query.stop()
+    logger.info("query %s has stopped", query.id)
+
+
+def _wait(query: StreamingQuery, until: Callable[[], bool]) -> None:
+    while not query.awaitTermination(_POLL_SECONDS) and not until():
+        pass
+
+
+def _is_idle(query: StreamingQuery) -> bool:
+    return not query.status["isTriggerActive"]
+
+
+def _last_batch(query: StreamingQuery) -> int | None:
+    progress = query.lastProgress
+    return progress.batchId if progress else None
 
 
 class BatchwiseJob(ABC):

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 from rowtide.lake.catalog import location_of, readdress, relation_names
 from rowtide.lake.keyed import KeyedTable
 from rowtide.lake.views import PublishedView
+from tests.support.models import bucket_of
 from tests.support.rows import bag, frame
 
 
@@ -29,6 +30,18 @@ def test_other_sessions_see_the_published_commit_through_buckets_patches_and_new
     assert view.name not in relation_names(reader) and table.read().count() == 5
 
 
+def test_a_view_leaves_out_replaced_partitions_and_can_match_null_keys(spark, tmp_path):
+    schema = StructType.fromDDL("id BIGINT")
+    table = KeyedTable.declare(spark, str(tmp_path), schema, ["id"], buckets=2, null_keys=True)
+    table.replace(spark.range(20))
+    table.replace_partitions(spark.range(0), ["bucket=0"])
+    for _ in range(2):
+        table.upsert(frame(spark, schema, [(None,)]))
+    view = PublishedView(table, "shown.half")
+    view.publish()
+    assert bag(view.read()) == bag(zip([None, *(key for key in range(20) if bucket_of(key, 2) == 1)]))
+
+
 def test_location_of_a_table_is_not_confused_with_a_column_of_that_name(spark, tmp_path):
     spark.sql(f"CREATE TABLE places (Location STRING) USING parquet LOCATION '{tmp_path}'")
     assert location_of(spark, "places").endswith(str(tmp_path))

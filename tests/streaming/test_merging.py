@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import logging
+import signal
+import threading
 from unittest.mock import Mock
 
 import pytest
@@ -79,14 +81,17 @@ def started(spark, folder, **options):
     return job, job.start(envelopes, checkpoint=f"{folder}/checkpoint", interval="100 milliseconds")
 
 
-def test_a_running_job_takes_files_as_they_come_and_stops_on_an_interrupt(spark, tmp_path):
+@pytest.mark.parametrize("stop", [signal.SIGINT, signal.SIGTERM])
+def test_a_running_job_takes_files_as_they_come_and_stops_on_a_signal(spark, tmp_path, stop):
     job, query = started(spark, tmp_path)
     query.processAllAvailable()
     land_file(tmp_path / "landed", BATCHES[1])
     while job.target.head().version < 2:
         query.processAllAvailable()
-    query.awaitTermination = Mock(side_effect=KeyboardInterrupt)
+    usual_handler = signal.getsignal(stop)
+    threading.Timer(0.5, signal.pthread_kill, [threading.get_ident(), stop]).start()
     run_until_stopped(query)
+    assert signal.getsignal(stop) == usual_handler
     assert not query.isActive and names(job.target.read()) == THREE_CLAUSE_VERSIONS[1]
 
 

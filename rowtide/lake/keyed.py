@@ -73,6 +73,12 @@ class KeyedTable(VersionedTable):
         folders = (commit or self.head()).folders()
         return not folders or self._bytes(folders) < SMALL_TABLE_BYTES.of(self.spark)
 
+    def is_bulk_change(self, keys: int) -> bool:
+        """Whether a patch of so many keys would cost a shuffle of the table anyway, and be due for folding at once."""
+        if keys <= BROADCAST_KEYS.of(self.spark):
+            return False
+        return keys > _PATCH_SHARE_OF_BASE * self._scan(self.schema, self.head().base_folders()).count()
+
     def read(self, version: int | None = None) -> DataFrame:
         return self._patched(self.commit_at(version))
 
@@ -90,7 +96,7 @@ class KeyedTable(VersionedTable):
         """The rows of the keys in ``wanted``, which lists each once and may have only some of the key columns.
 
         A list that is counted to be short is broadcast, so that the table is scanned but not shuffled.
-        Buckets and row groups that hold none of the keys are skipped.
+        Buckets that hold none of the keys are skipped, and so are row groups outside their range.
         """
         commit, keys = self.commit_at(version), wanted.columns
         if not self.is_small(commit):
@@ -126,7 +132,7 @@ class KeyedTable(VersionedTable):
         if self._rewrite_is_due(head):
             return rewrite()
         with cached(changes), cached(changes.select(*self.keys).distinct()) as touched:
-            if self._is_bulk_change(head, touched.count()):
+            if self.is_bulk_change(touched.count()):
                 return rewrite()
             with cached(self.lookup(touched, head.version)) as stored:
                 hidden = touched.withColumn(REMOVED, F.lit(True))
@@ -196,12 +202,6 @@ class KeyedTable(VersionedTable):
         folded = reduce(self._overlay, self._scan_patches(head, newest))
         return [*head.patches[: -len(newest)], *self._write(head, folded, {})[""]]
 
-    def _is_bulk_change(self, head: Commit, keys: int) -> bool:
-        """Whether a patch would cost a shuffle of the table anyway, and be due for folding at once."""
-        if keys <= BROADCAST_KEYS.of(self.spark):
-            return False
-        return keys > _PATCH_SHARE_OF_BASE * self._scan(head.struct(), head.base_folders()).count()
-
     def _rewrite_is_due(self, head: Commit) -> bool:
         outgrown = self._bytes(head.patches) > _PATCH_SHARE_OF_BASE * self._bytes(head.base_folders())
         return outgrown or self.is_small(head)

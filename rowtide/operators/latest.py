@@ -72,12 +72,17 @@ def current_state(envelopes: DataFrame, table: CapturedTable) -> DataFrame:
 
     Works on a stream too. The position decides, not the arrival, so batch boundaries do not matter.
     """
+    return last_known_values(flatten(envelopes, table), table)
+
+
+def last_known_values(flat: DataFrame, table: CapturedTable) -> DataFrame:
+    """``current_state`` of changes that are flat already. ``seq`` may be of any type that has an order."""
     names = {**{value: value for value in table.values}, "op": "last_op", "ts_ms": "last_ts"}
     last_known = [
         F.expr(f"max_by(`{column}`, if(`{column}` IS NULL, NULL, seq)) AS `{name}`")
         for column, name in names.items()
     ]
-    return flatten(envelopes, table).groupBy(*table.keys).agg(*last_known)
+    return flat.groupBy(*table.keys).agg(*last_known)
 
 
 def state_before(envelopes: DataFrame, table: CapturedTable, cutoff_ms: int) -> DataFrame:

@@ -9,12 +9,13 @@ from rowtide.envelope import ALL_OPS
 from rowtide.functions.json_values import REPEATED_FIELDS_ALLOWED
 from rowtide.functions.times import HOURLY_LAYOUT, epoch_ms
 from rowtide.operators.changes import either_image, image_columns, without_tombstones
+from rowtide.operators.latest import last_known_values
 from rowtide.plans.dataset import CUSTOMERS, read_table
 from rowtide.session import unless_set
 from rowtide.sinks.landing import land_avro_by_field, land_hourly, land_json_by_field, land_with_quarantine
-from rowtide.sources.json_lines import object_inventory, parse_envelopes
+from rowtide.sources.json_lines import line_position, object_inventory, parse_envelopes
 from rowtide.sources.landed import read_hours
-from rowtide.workspace import new_workspace
+from rowtide.workspace import new_workspace, save
 
 
 def scan_hour_range(
@@ -50,6 +51,14 @@ def ingest_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         return land_with_quarantine(rows, f"{new_workspace(spark, 'ingest')}/changes", usable).drop("body")
 
 
+def state_from_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the current state from JSON files that carry no position, ordering lines by their files' names."""
+    with unless_set(spark, REPEATED_FIELDS_ALLOWED):
+        changes = parse_envelopes(read_table(spark, data_dir, "json_lines"), CUSTOMERS)
+        state = last_known_values(changes.where("id IS NOT NULL").withColumn("seq", line_position()), CUSTOMERS)
+        return save(state, f"{new_workspace(spark, 'json-state')}/customers")
+
+
 def landed_object_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed JSON files, with the holes and overlaps between neighbours in a partition."""
     return object_inventory(read_table(spark, data_dir, "json_lines"))

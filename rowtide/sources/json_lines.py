@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
@@ -41,20 +41,32 @@ def parse_envelopes(lines: DataFrame, table: CapturedTable, text: str = "body")
     return parsed.withColumns(fields).select(*lines.columns, status.alias("status"), *fields)
 
 
+def line_position() -> Column:
+    """A line's place in its topic, from the start offset in its file's name and its own ``line_no``.
+
+    Where files overlap, their names break the tie. Lines of files with other names come before all the rest.
+    """
+    parts = _name_parts()
+    return F.struct(parts["start_offset"] + F.col("line_no"), parts["msg_partition"], "object_key", "line_no")
+
+
 def object_inventory(lines: DataFrame) -> DataFrame:
     """One row per ``object_key``, with what its name says and the ``gap_after`` it in its partition.
 
     The gap is the offsets between its last record and the next file: positive for a hole, negative for an overlap.
     """
+    objects = lines.groupBy("object_key").agg(F.count("*").alias("records")).withColumns(_name_parts())
+    order = KeyOrder.sampled(objects, ["topic", "msg_partition"], ["start_offset", "object_key"])
+    return order.annotate(objects, next_start=first_after(F.col("start_offset"))).selectExpr(
+        *objects.columns, "next_start - start_offset - records AS gap_after"
+    )
+
+
+def _name_parts() -> dict[str, Column]:
+    """Whether ``object_key`` is ``well_named``, and if so what it says."""
     well_named = F.col("object_key").rlike(_OBJECT_KEY)
     types = {"topic": "string", "folder": "string", "msg_partition": "int", "start_offset": "long"}
-    parts = {
+    return {"well_named": well_named} | {
         name: F.when(well_named, F.regexp_extract("object_key", _OBJECT_KEY, group)).cast(data_type)
         for group, (name, data_type) in enumerate(types.items(), start=1)
     }
-    counted = lines.groupBy("object_key").agg(F.count("*").alias("records"))
-    objects = counted.withColumns({"well_named": well_named, **parts})
-    order = KeyOrder.sampled(objects, ["topic", "msg_partition"], ["start_offset", "object_key"])
-    return order.annotate(objects, next_start=first_after(F.col("start_offset"))).selectExpr(
-        *objects.columns, "next_start - start_offset - records AS gap_after"
-    )

@@ -36,8 +36,10 @@ def read_hours(
 
     Only the days of the range are listed, however long the log is; their other hours are pruned unread.
     """
-    first, last = to_datetime(start_ms), to_datetime(end_ms - 1)
-    days = Files(spark, path).find(path, "year=*/month=*/day=*")
+    files, first, last = Files(spark, path), to_datetime(start_ms), to_datetime(end_ms - 1)
+    if not files.exists(path):
+        raise FileNotFoundError(path)
+    days = files.find(path, "year=*/month=*/day=*")
     wanted = [day for day in days if f"{first:year=%Y/month=%m/day=%d}" <= day <= f"{last:year=%Y/month=%m/day=%d}"]
     schema = StructType([*schema, *(StructField(level, IntegerType()) for level in HOURLY_LAYOUT)])
     if not wanted:

@@ -106,16 +106,25 @@ class MergeJob(TargetJob):
                 observer(MergedBatch(position, batch, changes, self.target, commit.version))
 
     def _merge(self, changes: DataFrame, position: Position) -> Commit:
-        keys, now = self.table.keys, F.current_timestamp()
-        keeps_other_columns = len(self.target.schema) > len(target_schema(self.table))
-        if self.target.is_small() or self.repeated_keys or keeps_other_columns:
-            return self.target.merge(changes, partial(merge_changes, table=self.table, written_at=now), position)
-        # An update or a delete leaves the same row whatever was there. Only creates have to be looked up,
-        # which reads just the key column, and of that nothing below the lowest created key.
+        target = self.target
+        three_clauses = partial(merge_changes, table=self.table, written_at=F.current_timestamp())
+        needs_stored_rows = self.repeated_keys or len(target.schema) > len(target_schema(self.table))
+        if target.is_small() or needs_stored_rows:
+            return target.merge(changes, three_clauses, position)
         with cached(changes):
-            present = self.target.lookup(changes.where("op = 'c'").select(*keys))
-            acting = changes.join(present, keys, "left_anti").withColumn("last_updated", now)
-            return self.target.upsert(acting, removed=F.col("op") == "d", position=position)
+            if target.is_bulk_change(changes.count()):
+                return target.merge(changes, three_clauses, position)
+            return self._patch(changes, position)
+
+    def _patch(self, changes: DataFrame, position: Position) -> Commit:
+        """An update or a delete leaves the same row whatever was there, so only creates are looked up.
+
+        That reads just the key column of the target, and of that nothing below the lowest created key.
+        """
+        keys, head = self.table.keys, self.target.head()
+        present = self.target.lookup(changes.where("op = 'c'").select(*keys), head.version)
+        acting = changes.join(present, keys, "left_anti").withColumn("last_updated", F.current_timestamp())
+        return self.target.upsert(acting, removed=F.col("op") == "d", position=position, based_on=head)
 
 
 class CatalogMergeJob(BatchwiseJob):

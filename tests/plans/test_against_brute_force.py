@@ -10,6 +10,7 @@ import pytest
 
 from rowtide.envelope import ALL_OPS
 from rowtide.plans.dataset_sql import CHANGES, FLAT
+from rowtide.plans.landing_sql import LANDED_OBJECT_INVENTORY
 from rowtide.plans.merging_sql import BATCH_AUDIT
 from tests.support import avro
 from tests.support.duck import tuples
@@ -133,6 +134,18 @@ def test_every_json_line_gets_its_verdict(plan, result, tables):
     assert tuples(result) == Counter((line["object_key"], line["line_no"], *read_line(line["body"])) for line in lines)
 
 
+@pytest.mark.parametrize("plan", ["state_from_json_files"])
+def test_json_lines_take_effect_in_the_order_of_their_offsets(plan, result, tables):
+    lines = tables.rows(
+        f"SELECT body FROM json_lines JOIN ({LANDED_OBJECT_INVENTORY}) USING (object_key)"
+        " ORDER BY start_offset + line_no NULLS FIRST, msg_partition, object_key, line_no"
+    )
+    state = defaultdict(lambda: [None] * 3)
+    for _, key, *values in (read_line(line["body"]) for line in lines):
+        state[key] = [old if new is None else new for old, new in zip(state[key], values, strict=True)]
+    assert tuples(result) == Counter((key, *values) for key, values in state.items() if key is not None)
+
+
 @pytest.mark.parametrize("plan", ["bucket_target"])
 def test_rows_lie_in_the_bucket_of_their_id(plan, result, tables):
     stored = tables.rows("SELECT id, name, last_updated FROM target_customers")

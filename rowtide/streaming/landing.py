@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -20,8 +20,8 @@ from rowtide.streaming.runner import TRIGGER_INTERVAL, start_query
 from rowtide.workspace import no_rows
 
 FLUSH_INTERVAL = "60 seconds"
-# A writer takes at most this many partitions and offsets of an hour, so a busy hour is spread over many.
-_WRITER_SHARE = ("msg_partition div 16", "msg_offset div 65536")
+# Of one hour, a writer takes at most this many partitions, and of each at most this many offsets and files.
+_SHARE_PARTITIONS, _SHARE_OFFSETS, _SHARE_FILES = 16, 65536, 32
 
 
 def start_topic_landing(
@@ -44,12 +44,18 @@ def start_topic_landing(
         .withColumn("seq", position_in_topic())
         .selectExpr("seq", "msg_partition", "msg_offset", "record_ts", "envelope.*", *kept_bytes, "status")
         .withColumns(hour_folder_columns())
-        .repartition(shuffle_width(spark), *HOURLY_LAYOUT, *map(F.expr, _WRITER_SHARE))
+        .repartition(shuffle_width(spark), *HOURLY_LAYOUT, *_writer_share(records_per_file))
     )
     writer = rows.writeStream.format("parquet").partitionBy("status", *HOURLY_LAYOUT)
     return start_query(spark, writer.options(path=path, maxRecordsPerFile=records_per_file), checkpoint, flush_interval)
 
 
+def _writer_share(records_per_file: int) -> list[Column]:
+    """Columns that keep a quiet hour together but spread a busy one. A stream cannot be sampled for hot hours."""
+    offsets = min(_SHARE_FILES * records_per_file or _SHARE_OFFSETS, _SHARE_OFFSETS)
+    return [F.expr(f"msg_partition div {_SHARE_PARTITIONS}"), F.expr(f"msg_offset div {offsets}")]
+
+
 def landed_topic_schema(table: CapturedTable) -> StructType:
     """The declared schema of what ``start_topic_landing`` writes."""
     message = {"msg_partition": "integer", "msg_offset": "long", "msg_key": "binary", "msg_value": "binary"}

@@ -8,9 +8,9 @@ from pyspark.sql.types import StructType
 from rowtide.sources.landed import stream_landed
 from rowtide.sources.topic import MESSAGE_COLUMNS
 from rowtide.streaming.chain import run_topic_to_target
-from rowtide.streaming.landing import read_clean_stream, read_landed_topic, start_clean_stream
+from rowtide.streaming.landing import read_clean_stream, read_landed_topic, start_clean_stream, start_topic_landing
 from tests.support.models import bucket_of
-from tests.support.rows import PEOPLE, bag, land_file, names
+from tests.support.rows import PEOPLE, bag, change, land_file, names
 from tests.support.story import BATCHES
 from tests.support.topic import REGISTRY, messages_of
 
@@ -36,6 +36,15 @@ def test_chain_sets_bad_messages_aside_and_a_second_run_ignores_uncommitted_file
     assert read_landed_topic(spark, f"{tmp_path}/landed", PEOPLE).count() == len(sound)
 
 
+def test_a_busy_hour_of_one_partition_is_landed_by_several_writers(spark, tmp_path):
+    schema, landed = StructType.fromDDL(MESSAGE_COLUMNS), f"{tmp_path}/landed"
+    land_file(tmp_path / "topic", messages_of(change(seq, "c", 1, "Ann", 1) for seq in range(0, 640, 16)), schema)
+    topic = stream_landed(spark, f"{tmp_path}/topic", schema)
+    start_topic_landing(topic, REGISTRY, landed, f"{tmp_path}/checkpoint", 2, flush_interval=None).awaitTermination()
+    assert len({file.name.split("-")[1] for file in tmp_path.glob("landed/status=ok/*/*/*/*/*.parquet")}) > 1
+    assert bag(read_landed_topic(spark, landed, PEOPLE), "msg_offset") == bag(zip(range(0, 640, 16)))
+
+
 def test_clean_stream_files_each_change_under_the_bucket_of_its_key(spark, tmp_path):
     land_file(tmp_path / "landed", BATCHES[0])
     envelopes, clean = stream_landed(spark, f"{tmp_path}/landed", PEOPLE.envelope_schema), f"{tmp_path}/clean"

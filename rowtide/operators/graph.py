@@ -6,6 +6,7 @@ true sizes for the next pass. Nothing limits the number of passes: each search r
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -18,24 +19,31 @@ from rowtide.workspace import materialize
 _STEPS_PER_PASS = 8
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def _lowest_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
+    ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    candidate = f"struct(xxhash64(neighbour, {pass_no}) AS draw, neighbour AS label)"
+    # A node left out of its own draw always joins a neighbour, which folds a star in one pass.
+    # A lone pair would only swap labels that way, so in every second pass it takes part.
+    if pass_no % 2:
+        candidate = f"least({candidate}, struct(xxhash64(node, {pass_no}) AS draw, node AS label))"
+    return ends.groupBy("node").agg(F.expr(f"min({candidate}).label AS component"))
+
+
+def connected_components(
+    links: DataFrame, contract: Callable[[DataFrame, int], DataFrame] = _lowest_neighbours
+) -> DataFrame:
     """``node`` and ``component`` for every node with a link ``(a, b)`` to another; one of them names it.
 
     By randomised contraction (Bögeholz, Brand and Todor, 2020): each node takes the label of the neighbour
     that hashes lowest, equal labels merge, and the shrunken graph goes into the next pass. The number of
-    passes grows with the logarithm of the graph's size, whatever its diameter.
+    passes grows with the logarithm of the graph's size, whatever its diameter. ``contract`` can give the
+    nodes of a pass other labels, as long as each is a node of the same component.
     """
     edges, mappings = materialize(_simple_edges(links)), []
     for pass_no in count():
         if edges.isEmpty():
             break
-        ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-        candidate = f"struct(xxhash64(neighbour, {pass_no}) AS draw, neighbour AS label)"
-        # A node left out of its own draw always joins a neighbour, which folds a star in one pass.
-        # A lone pair would only swap labels that way, so in every second pass it takes part.
-        if pass_no % 2:
-            candidate = f"least({candidate}, struct(xxhash64(node, {pass_no}) AS draw, node AS label))"
-        mapping = materialize(ends.groupBy("node").agg(F.expr(f"min({candidate}).label AS component")))
+        mapping = materialize(contract(edges, pass_no))
         mappings.append(mapping)
         edges = materialize(_simple_edges(_relabel(_relabel(edges, "a", mapping), "b", mapping)))
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from rowtide.session import BROADCAST_BYTES, HOT_KEY_ROWS, use_plain_unions
+from rowtide.session import HOT_KEY_ROWS, use_plain_unions
 
 SAMPLE_SEED = 1
 # Rows that the sample is expected to hold of a key that is just hot.
@@ -100,8 +100,8 @@ def lookup_join(
 ) -> DataFrame:
     """Join facts with a lookup that has at most one row per key: inner, left, left_semi, left_anti or full.
 
-    A lookup whose input files are small is broadcast. Otherwise only the facts of hot keys skip the
-    shuffle: they meet a broadcast of their own lookup rows, of which there are at most as many as hot keys.
+    Whether the whole lookup is broadcast is left to Spark. The facts of hot keys skip the shuffle in any
+    case: they meet a broadcast of their own lookup rows, of which there are at most as many as hot keys.
     Pass ``sample`` where an earlier frame with the same hot keys is cheaper to evaluate than ``facts``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti") and (how != "full" or null_safe):
@@ -110,8 +110,6 @@ def lookup_join(
     def join(left: DataFrame, right: DataFrame, kind: str) -> DataFrame:
         return join_on_keys(left, right, keys, kind, null_safe)
 
-    if how != "full" and _input_bytes(lookup) < BROADCAST_BYTES.of(facts.sparkSession):
-        return join(facts, F.broadcast(lookup), how)
     hot = HotKeys.find(facts if sample is None else sample, keys)
     if not hot:
         return join(facts, lookup, how)

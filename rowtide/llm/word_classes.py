@@ -1,30 +1,33 @@
 """Exchange clustering: put words into the classes under which a class bigram model is likeliest.
 
-In the exchange algorithm (Martin, Liermann and Ney, 1998) a word leaves its class and joins the one that raises
-the likelihood most. Here the bigram counts stay spread over the cluster, and in each sweep the tasks work out
-that move for a part of the words at once (Uszkoreit and Brants, 2008). Only the assignment and the square of
-class counts are collected. The result does not depend on how the counts are partitioned.
+In the exchange algorithm (Martin, Liermann and Ney, 1998) one word after the other leaves its class and joins the
+one that raises the likelihood most. Here the bigram counts stay spread over the cluster in blocks of words, and in
+each sweep every block makes its own exchanges from the same start (Uszkoreit and Brants, 2008). Only the assignment
+and the square of class counts are collected. The result does not depend on how the counts are partitioned.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.arrays import owners, struct_fields
+from rowtide.llm.arrays import run_bounds, struct_fields
 from rowtide.llm.tasks import Columns, map_batches, sum_arrays
 from rowtide.workspace import materialize
 
-# Words that move at the same time do not see each other's moves, so at most this share of them may.
+# A block is one row, with at most two counts for each pair of one of its words and any other word.
+_WORDS_PER_BLOCK = 64
+# Blocks do not see each other's moves, so at most this share of the words may move in a sweep.
 _MOVING_SHARE = 0.6
-_WORDS_AT_A_TIME = 128
 # A gain in log likelihood below this is rounding noise.
 _LEAST_GAIN = 1e-6
+# How often ``other`` stands after ``word`` (side 0) or before it (side 1).
+_CONTEXT = ("word", "other", "side", "count")
 
 
 def exchange_clustering(bigrams: DataFrame, words: int, classes: int, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
@@ -33,21 +36,22 @@ def exchange_clustering(bigrams: DataFrame, words: int, classes: int, sweeps: in
     ``bigrams`` has one row per pair: ``first`` and ``second``, numbered below ``words``, and its ``count``. A
     sweep that does not raise the likelihood is taken back, and half as many words move in the next.
     """
-    contexts = materialize(
+    blocks = materialize(
         bigrams.selectExpr("stack(2, first, second, 0, second, first, 1) AS (word, other, side)", "count")
-        .repartition("word")
-        .groupBy("word")
-        .agg(F.collect_list(F.struct("other", "side", "count")).alias("neighbours"))
+        .withColumn("block", F.expr(f"word div {_WORDS_PER_BLOCK}"))
+        .repartition("block")
+        .groupBy("block")
+        .agg(F.collect_list(F.struct(*_CONTEXT)).alias("contexts"))
     )
 
     def pair_counts(assignment: np.ndarray) -> np.ndarray:
-        return sum_arrays(contexts, partial(_class_pairs, assignment, classes), (classes, classes), _WORDS_AT_A_TIME)
+        return sum_arrays(blocks, partial(_class_pairs, assignment, classes), (classes, classes), max_rows=1)
 
     assignment, share, random = np.arange(words) % classes, _MOVING_SHARE, np.random.default_rng(0)
     pairs = pair_counts(assignment)
     for _ in range(sweeps):
-        exchange = partial(_best_classes, assignment, pairs, random.random(words) < share)
-        moves = map_batches(contexts, exchange, "word INT, class_no INT", _WORDS_AT_A_TIME).toArrow()
+        exchange = partial(_exchange_block, assignment, pairs, random.random(words) < share)
+        moves = map_batches(blocks, exchange, "word INT, class_no INT", max_rows=1).toArrow()
         proposal = assignment.copy()
         proposal[moves["word"].to_numpy()] = moves["class_no"].to_numpy()
         if (proposal == assignment).all():
@@ -69,10 +73,7 @@ def joining_gains(pairs: np.ndarray, own: int, after: np.ndarray, before: np.nda
 
     ``after`` and ``before`` count its neighbours by class, and ``doubled`` the times that it follows itself.
     """
-    rest = pairs.copy()
-    rest[own] -= after
-    rest[:, own] -= before
-    rest[own, own] -= doubled
+    rest = _with_word(pairs, own, -after, -before, -doubled)
 
     def growth(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
         return _x_log_x(counts + added) - _x_log_x(counts)
@@ -87,33 +88,37 @@ def joining_gains(pairs: np.ndarray, own: int, after: np.ndarray, before: np.nda
     )
 
 
-def _best_classes(assignment: np.ndarray, pairs: np.ndarray, moving: np.ndarray, batch: pa.RecordBatch) -> Columns:
-    batch = batch.filter(moving[batch["word"].to_numpy()])
+def _with_word(pairs: np.ndarray, class_no: int, after: np.ndarray, before: np.ndarray, doubled: float) -> np.ndarray:
+    pairs = pairs.copy()
+    pairs[class_no] += after
+    pairs[:, class_no] += before
+    pairs[class_no, class_no] += doubled
+    return pairs
 
-    def best(own: int, after: np.ndarray, before: np.ndarray, doubled: float) -> int:
-        gains = joining_gains(pairs, own, after, before, doubled)
-        return gains.argmax() if gains.max() > gains[own] + _LEAST_GAIN else own
 
-    return {"word": batch["word"], "class_no": [best(*word) for word in _profiles(assignment, len(pairs), batch)]}
-
-
-def _profiles(
-    assignment: np.ndarray, classes: int, batch: pa.RecordBatch
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, float]]:
-    words, rows = batch["word"].to_numpy(), owners(batch["neighbours"])
-    others, sides, counts = struct_fields(batch["neighbours"], "other", "side", "count")
-    # A word moves together with itself, so as its own neighbour it is counted in an extra column.
-    columns = np.where(others == words[rows], classes, assignment[others])
-    shape = len(words), 2, classes + 1
-    profiles = np.bincount((2 * rows + sides) * shape[2] + columns, counts, np.prod(shape)).reshape(shape)
-    for word, (after, before) in zip(words, profiles, strict=True):
-        yield assignment[word], after[:-1], before[:-1], after[-1]
-
-
-def _class_pairs(assignment: np.ndarray, classes: int, batch: pa.RecordBatch) -> np.ndarray:
-    others, sides, counts = struct_fields(batch["neighbours"], "other", "side", "count")
-    first = assignment[batch["word"].to_numpy()][owners(batch["neighbours"])]
-    return np.bincount(first * classes + assignment[others], counts * (sides == 0), classes**2).reshape(classes, -1)
+def _exchange_block(assignment: np.ndarray, pairs: np.ndarray, moving: np.ndarray, block: pa.RecordBatch) -> Columns:
+    words, others, sides, counts = struct_fields(block["contexts"], *_CONTEXT)
+    assignment, classes, order, moved = assignment.copy(), len(pairs), words.argsort(), []
+    for start, end in pairwise(run_bounds(words[order])):
+        rows, word = order[start:end], words[order[start]]
+        if not moving[word]:
+            continue
+        # A word moves together with itself, so as its own neighbour it is counted in an extra column.
+        columns = sides[rows] * (classes + 1) + np.where(others[rows] == word, classes, assignment[others[rows]])
+        after, before = np.bincount(columns, counts[rows], 2 * classes + 2).reshape(2, -1)
+        own, profile = assignment[word], (after[:-1], before[:-1], after[-1])
+        gains = joining_gains(pairs, own, *profile)
+        if gains.max() > gains[own] + _LEAST_GAIN:
+            assignment[word] = gains.argmax()
+            pairs = _with_word(_with_word(pairs, own, *(-part for part in profile)), assignment[word], *profile)
+            moved.append(word)
+    return {"word": moved, "class_no": assignment[moved]}
+
+
+def _class_pairs(assignment: np.ndarray, classes: int, block: pa.RecordBatch) -> np.ndarray:
+    words, others, sides, counts = struct_fields(block["contexts"], *_CONTEXT)
+    cells = assignment[words] * classes + assignment[others]
+    return np.bincount(cells, counts * (sides == 0), classes**2).reshape(classes, classes)
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:

@@ -13,10 +13,10 @@ from rowtide.workspace import materialize
 # Rows changed this often are kept up by a program, and behave unlike those that people edit.
 _AUTOMATED_CHANGES = 64
 
-# Every feature is a small whole number, so all rows of any table fall into a few hundred cells.
+# Counts are binned by their logarithms, so all rows of any table fall into few cells.
 FEATURES = {
-    "activity": "least(floor(log2(changes)), 5)",
-    "recent_activity": "least(recent_changes, 12)",
+    "activity": "log1p(floor(log2(changes)))",
+    "recent_activity": "floor(2 * log2(recent_changes + 1))",
     "blanked": "int(last.blank)",
     "deleted_before": "int(deletes > 0)",
     "automated": f"int(changes >= {_AUTOMATED_CHANGES})",

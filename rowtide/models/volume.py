@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.times import utc_date, utc_hour
 
-# A short history has few weekend days, so one odd weekend must not move their level without bound.
-_LEVEL_RANGE = (0.6, 1.5)
+# An hour is odd this far from what its kind of day leads one to expect,
 _HIGH_FACTOR, _LOW_FACTOR = 2.5, 0.25
+# and on any kind of day this far from what is typical of its time of day.
+_ALWAYS_HIGH, _ALWAYS_LOW = 4, 0.1
 # Small counts are noisy: an odd hour must also lie this many Poisson deviations from the expectation.
 _DEVIATIONS = 2.5
 
 
 def fit_rhythm(volumes: DataFrame) -> DataFrame:
-    """The ``expected`` volume by ``hour_of_day`` and ``weekend``."""
+    """By ``hour_of_day`` and ``weekend``: the ``expected`` volume, and the one ``typical`` of all days."""
     hours = _with_slot(volumes).withColumn("typical", F.median("volume").over(Window.partitionBy("hour_of_day")))
-    lowest, highest = _LEVEL_RANGE
     levels = {
         name: F.expr(f"median(if({days}, try_divide(volume, typical), NULL)) OVER ()")
         for name, days in (("weekend_level", "weekend"), ("weekday_level", "NOT weekend"))
@@ -31,11 +31,7 @@ def fit_rhythm(volumes: DataFrame) -> DataFrame:
         .select("hour_of_day", "typical", *levels)
         .distinct()
         .selectExpr("*", "stack(2, true, weekend_level, false, weekday_level) AS (weekend, level)")
-        .selectExpr(
-            "hour_of_day",
-            "weekend",
-            f"typical * least(greatest(coalesce(level, 1), {lowest}), {highest}) AS expected",
-        )
+        .selectExpr("hour_of_day", "weekend", "typical", "typical * coalesce(level, 1) AS expected")
     )
 
 
@@ -46,14 +42,24 @@ def with_expected(hours: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def with_verdict(volumes: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``expected`` and a ``verdict``: high for a mass update, low for an outage, else normal."""
+    """Add ``expected`` and a ``verdict``: high for a mass update, low for an outage, else normal.
+
+    A short history has few weekends, and one long incident can pass for their level. So an hour is judged against
+    the typical volume too, and a level that is itself beyond all bounds is not taken for normal.
+    """
+    believable = f"expected > {_ALWAYS_LOW} * typical AND expected < {_ALWAYS_HIGH} * typical"
     verdict = f"""CASE
-        WHEN abs(volume - expected) < {_DEVIATIONS} * sqrt(expected + 1) THEN 'normal'
-        WHEN volume >= {_HIGH_FACTOR} * expected THEN 'high'
-        WHEN volume <= {_LOW_FACTOR} * expected THEN 'low'
+        WHEN abs(volume - typical) < {_DEVIATIONS} * sqrt(typical + 1) THEN 'normal'
+        WHEN volume >= least({_HIGH_FACTOR} * greatest(expected, typical), {_ALWAYS_HIGH} * typical) THEN 'high'
+        WHEN volume <= greatest({_LOW_FACTOR} * least(expected, typical), {_ALWAYS_LOW} * typical) THEN 'low'
         ELSE 'normal'
     END"""
-    return with_expected(volumes, model).withColumn("verdict", F.expr(verdict))
+    return (
+        _with_slot(volumes)
+        .join(model, ["hour_of_day", "weekend"], "left")
+        .withColumn("expected", F.expr(f"zeroifnull(if({believable}, expected, typical))"))
+        .select(*volumes.columns, "expected", F.expr(verdict).alias("verdict"))
+    )
 
 
 def _with_slot(hours: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from rowtide.functions.times import DAY_MS, HOUR_MS
 from rowtide.models.delete_risk import fit_delete_risk, live_row_features
-from rowtide.models.volume import fit_rhythm, with_verdict
+from rowtide.models.volume import fit_rhythm, with_expected, with_verdict
 from tests.support.rows import PEOPLE, bag
 
 
@@ -38,3 +38,21 @@ def test_outliers_do_not_shape_the_rhythm_against_which_they_are_judged(spark):
     )
     flagged = with_verdict(volumes, fit_rhythm(volumes)).where("verdict <> 'normal'")
     assert bag(flagged, "volume", "expected", "verdict") == bag([(1_000_000, 106, "high"), (0, 108, "low")])
+
+
+def test_the_forecast_follows_a_quiet_weekend_and_a_dead_one_is_still_flagged(spark):
+    def fortnight(on_weekends):
+        is_weekend = f"id div {DAY_MS} % 7 IN (2, 3)"
+        hours = spark.range(0, 14 * DAY_MS, HOUR_MS)
+        return hours.selectExpr("id AS hour_ms", f"if({is_weekend}, {on_weekends}, 100) AS volume")
+
+    quiet, dead = fortnight(30), fortnight(2)
+    assert set(bag(with_expected(quiet, fit_rhythm(quiet)), "volume", "expected")) == {(30, 30), (100, 100)}
+    assert set(bag(with_verdict(quiet, fit_rhythm(quiet)), "verdict")) == {("normal",)}
+    assert set(bag(with_verdict(dead, fit_rhythm(dead)), "expected", "verdict")) == {(100, "low"), (100, "normal")}
+
+
+def test_very_busy_rows_are_told_apart_from_busy_ones(spark):
+    changes = random_changes(spark).selectExpr("seq", "int(seq < 100) AS id", "name", "'u' AS op", "ts_ms")
+    busier, busy = live_row_features(changes, PEOPLE, 3000, 3000).orderBy("id").collect()
+    assert busier.activity > busy.activity and busier.recent_activity > busy.recent_activity

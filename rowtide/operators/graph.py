@@ -13,10 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.skew import HotKeys, lookup_join
-from rowtide.workspace import materialize
-
-# Steps of a path search that share one Spark job and one written table.
-_STEPS_PER_PASS = 8
+from rowtide.workspace import GrowingTable, materialize
 
 
 def _lowest_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
@@ -83,32 +80,26 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
 def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Every ``node`` reachable from the starts, with its distance ``hops`` and its least predecessor ``via``.
 
-    Edges lead from ``origin`` to ``destination``. One with ``counts`` false leaves a junction: it adds no
-    hop and hands on the predecessor, so that many-to-many links need not be spelled out pair by pair.
+    Edges lead from ``origin`` to ``destination``. One with ``counts`` false leads from a junction to an ordinary
+    node: it adds no hop and hands on the predecessor, so that many-to-many links need not be spelled out pair by
+    pair. Each pass follows only the edges of the last one's new nodes, and stores only its own.
     """
     edges = materialize(edges.withColumnRenamed("origin", "node"))
     hubs = HotKeys.find(edges, ["node"])
-    edges = hubs.deal(edges, "lane").withColumn("fresh", F.lit(True))
+    edges = hubs.deal(edges, "lane")
+
+    def follow(nodes: DataFrame, which: str) -> DataFrame:
+        return hubs.repeat(nodes, "lane").join(edges.where(which), ["node", "lane"])
+
+    def least_via(offers: DataFrame) -> DataFrame:
+        return offers.groupBy("node").agg(F.min("via").alias("via"))
+
     no_node = F.lit(None).cast(starts.schema["node"].dataType)
-    known = starts.select("node", F.lit(0).alias("hops"), no_node.alias("via"), F.lit(True).alias("fresh"))
-    while not (wave := known.where("fresh")).isEmpty():
-        for _ in range(_STEPS_PER_PASS):
-            wave = _best_per_node(_spread(hubs.repeat(wave, "lane"), edges))
-        known = materialize(_best_per_node(known.withColumn("fresh", F.lit(False)).union(wave)))
-    return known.drop("fresh")
-
-
-def _spread(wave: DataFrame, edges: DataFrame) -> DataFrame:
-    """The wave's nodes, no longer fresh, and a fresh offer along each edge of those that were."""
-    kept = "struct(node, hops, via, false AS fresh)"
-    offered = "struct(destination AS node, hops + int(counts) AS hops, if(counts, node, via) AS via, true AS fresh)"
-    return (
-        wave.join(edges, ["node", "lane", "fresh"], "left")
-        .selectExpr(f"inline(array({kept}, {offered}))")
-        .where("node IS NOT NULL")
-    )
-
-
-def _best_per_node(offers: DataFrame) -> DataFrame:
-    # False sorts first, so a node is fresh only after an offer that is strictly better than what it had.
-    return offers.groupBy("node").agg(F.expr("min(struct(hops, via, fresh)) AS best")).select("node", "best.*")
+    known = GrowingTable(starts.select("node", F.lit(0).alias("hops"), no_node.alias("via")).distinct())
+    has_junctions = not edges.where("NOT counts").isEmpty()
+    for hops in count(1):
+        offers = least_via(follow(known.newest, "counts").selectExpr("destination AS node", "node AS via"))
+        if has_junctions:
+            offers = least_via(offers.union(follow(offers, "NOT counts").select("destination", "via")))
+        if not known.append(offers.join(known.read(), "node", "left_anti").select("node", F.lit(hops), "via")):
+            return known.read()

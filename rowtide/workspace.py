@@ -6,7 +6,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.files import Files
@@ -40,7 +41,7 @@ def save(rows: DataFrame, path: str, **options: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Cut the lineage with a written table that lasts as long as the application.
 
     Spark then knows the true size of the rows, so it broadcasts them in a join exactly when they are
@@ -48,9 +49,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     parent = f"{shared_folder(rows.sparkSession)}/rowtide"
     folder = Files(rows.sparkSession, parent).new_folder(parent, "step-")
-    saved = save(rows, folder.path, **SHORT_LIVED)
+    rows.write.options(**SHORT_LIVED).partitionBy(*partition_by).parquet(folder.path)
     folder.remove_on_exit()
-    return saved
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+class GrowingTable:
+    """A materialized table that a loop adds to, without rewriting it or making its plan any longer."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._spark, self._schema, self._files = rows.sparkSession, rows.schema, []
+        self.append(rows)
+
+    def append(self, rows: DataFrame) -> int:
+        """Store more rows, matched by position, as the ``newest``. Returns how many they are."""
+        counted = Observation()
+        self.newest = materialize(rows.toDF(*self._schema.names).observe(counted, F.count("*").alias("rows")))
+        self._files += self.newest.inputFiles()
+        return counted.get.get("rows", 0)
+
+    def read(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*self._files)
 
 
 @contextmanager

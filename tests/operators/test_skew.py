@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide.operators.skew import HotKeys, lookup_join, salted_join
-from tests.support.rows import bag, frame
+from tests.support.rows import bag, frame, plan_of
 
 
 @pytest.fixture
@@ -45,3 +45,9 @@ def test_rows_of_a_hot_key_are_dealt_to_every_lane(facts):
     dealt = HotKeys.find(facts, ["key"]).deal(facts, "lane")
     lanes = dict(dealt.groupBy("key").agg(F.count_distinct("lane")).collect())
     assert (lanes[7], lanes[2]) == (4, 1)
+
+
+def test_a_wide_lookup_is_not_broadcast_because_its_files_are_small(large, facts, tmp_path):
+    large.range(200).selectExpr("id + 1000 AS key", "repeat('x', 100000) AS text").write.parquet(f"{tmp_path}/wide")
+    joined = lookup_join(facts.where("key > 7"), large.read.parquet(f"{tmp_path}/wide"), ["key"])
+    assert "Broadcast" not in plan_of(joined)

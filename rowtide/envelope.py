@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, TimestampType
+
+from rowtide.functions.positions import WIDE_POSITION
 
 # Operation codes of an envelope: create, update, delete, and the read of a row by a snapshot.
 WRITE_OPS = ("c", "u", "d")
@@ -22,12 +24,13 @@ class CapturedTable:
     """A source table whose changes are captured.
 
     ``image`` is the row as the envelopes spell it and ``key_fields`` is its primary key. Everything
-    derived from the envelopes uses the same names in lower case.
+    derived from the envelopes uses the same names in lower case. ``position`` is the type of ``seq``.
     """
 
     name: str
     image: StructType
     key_fields: tuple[str, ...]
+    position: DataType = LongType()
 
     def __post_init__(self) -> None:
         if not self.key_fields or not set(self.key_fields) <= set(self.image.names):
@@ -45,7 +48,11 @@ class CapturedTable:
 
     def narrowed_to(self, *values: str) -> CapturedTable:
         """The same table with only these value fields."""
-        return self.from_log(self.name, self.envelope_schema, self.key_fields, values)
+        return replace(self, image=StructType([self.image[field] for field in (*self.key_fields, *values)]))
+
+    def with_wide_positions(self) -> CapturedTable:
+        """The same table, for a log whose positions may not fit one number."""
+        return replace(self, position=WIDE_POSITION)
 
     @property
     def value_fields(self) -> list[str]:
@@ -70,7 +77,7 @@ class CapturedTable:
         """The declared schema of landed files. Columns that a file lacks read as null."""
         return StructType(
             [
-                StructField("seq", LongType()),
+                StructField("seq", self.position),
                 StructField("before", self.image),
                 StructField("after", self.image),
                 StructField("op", StringType()),

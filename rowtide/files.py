@@ -33,12 +33,22 @@ class Files:
         """Bytes of a file, or of all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def data_files(self, folder: str) -> tuple[int, int]:
+        """How many data files lie directly in a folder, and their bytes."""
+        found = self._fs.globStatus(self._path(f"{folder}/part-*")) or []
+        return len(found), sum(status.getLen() for status in found)
+
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths below ``folder`` that match a glob pattern, relative to it and in name order."""
         depth = pattern.count("/") + 1
         matches = self._fs.globStatus(self._path(f"{folder}/{pattern}")) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def expect_only(self, folder: str, prefix: str) -> None:
+        """Raise ``ValueError`` if a folder holds data that a reader of its subfolders ``prefix*`` would miss."""
+        if strays := [name for name in self.find(folder, "*") if not name.startswith((prefix, "_", "."))]:
+            raise ValueError(f"{folder} is not laid out in folders named {prefix}...: it holds {strays[0]}")
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -96,8 +106,11 @@ class OwnFolder:
     def __init__(self, file_system: Any, handle: Any, path: str) -> None:
         self._fs, self._handle, self.path = file_system, handle, path
 
-    def remove(self) -> None:
-        self._fs.delete(self._handle, True)
+    def remove(self, below: str = "") -> None:
+        """Remove the folder, or only a part of it such as ``/bucket=3``."""
+        if below and (not below.startswith("/") or ".." in below.split("/")):
+            raise ValueError(f"{below!r} is not below {self.path}")
+        self._fs.delete(self._handle.suffix(below), True)
 
     def remove_on_exit(self) -> None:
         self._fs.deleteOnExit(self._handle)

@@ -1,27 +1,58 @@
-"""The position of a change in its log, as the one number that envelopes carry in ``seq``."""
+"""The position of a change in its log, which envelopes carry in ``seq``.
+
+It is one number where that can hold it, and a *wide* position, a struct that sorts field by field, where not.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+WIDE_POSITION = StructType().add("offset", "long").add("partition", "long").add("file", "string").add("row", "long")
 
 _PARTITIONS_PER_OFFSET = 65536
-_ROW_BITS = 21
 # How landing connectors name a file: TOPIC+PARTITION+STARTOFFSET, then its extensions.
 _CONNECTOR_FILE_NAME = r"\+(\d+)\+(\d+)\.[^+]*\z"
 
 
 def position_in_topic(offset: Column | str = "msg_offset", partition: Column | str = "msg_partition") -> Column:
-    """A message's offset, with its partition in the lowest bits; null for offsets beyond 47 bits."""
-    return F.try_add(F.try_multiply(offset, F.lit(_PARTITIONS_PER_OFFSET)), partition)
+    """A message's offset, with its partition in the lowest bits; null if the two do not fit in one number."""
+    partition = F.col(partition) if isinstance(partition, str) else partition
+    packed = F.try_add(F.try_multiply(offset, F.lit(_PARTITIONS_PER_OFFSET)), partition)
+    return F.when(partition.between(0, _PARTITIONS_PER_OFFSET - 1), packed)
+
+
+def wide_position_in_topic() -> Column:
+    """A message's offset and then its partition, however large they are."""
+    return _wide(F.col("msg_offset"), F.col("msg_partition"))
 
 
 def position_in_files() -> Column:
-    """For a row read from Parquet: its file's start offset, by the file's name, plus its place in the file.
+    """For a row read from Parquet: its ``seq``, else the start offset in its file's name plus its place there.
+
+    A row that has neither fails the job, since any number given to it could put it in a wrong order.
+    """
+    problem = F.concat("_metadata.file_path", F.lit(" has no positions that fit one number; use wide positions"))
+    return F.coalesce("seq", position_in_topic(*_place_by_file_name()), F.raise_error(problem))
 
-    Files with other names follow each other by the time at which they were written.
+
+def wide_position_in_files() -> Column:
+    """For a row read from Parquet, the first that it has of: a message's offset, ``seq``, a place by file name.
+
+    Files without any of these follow each other by the time at which they were written, then by name.
     """
+    written_ms = F.unix_millis("_metadata.file_modification_time")
+    by_age = _wide(written_ms, None, F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    return F.coalesce(wide_position_in_topic(), _wide(F.col("seq")), _wide(*_place_by_file_name()), by_age)
+
+
+def _place_by_file_name() -> tuple[Column, Column]:
     partition, start = (F.regexp_extract("_metadata.file_name", _CONNECTOR_FILE_NAME, part) for part in (1, 2))
-    place = F.col("_metadata.row_index")
-    by_name = position_in_topic(F.try_add(start.try_cast("long"), place), partition.try_cast("long"))
-    return F.coalesce(by_name, F.shiftleft(F.unix_millis("_metadata.file_modification_time"), _ROW_BITS) + place)
+    return F.try_add(start.try_cast("long"), F.col("_metadata.row_index")), partition.try_cast("long")
+
+
+def _wide(
+    offset: Column, partition: Column | None = None, file: Column | None = None, row: Column | None = None
+) -> Column:
+    return F.when(offset.isNotNull(), F.struct(*map(F.lit, (offset, partition, file, row))).cast(WIDE_POSITION))

@@ -7,10 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rowtide.envelope import CapturedTable
-from rowtide.functions.avro import common_type, from_framed_avro, written_with
-from rowtide.functions.positions import position_in_topic
 from rowtide.lake.keyed import KeyedTable
-from rowtide.sources.topic import SchemaRegistry
+from rowtide.sources.topic import SchemaRegistry, split_by_schema, topic_envelopes
 from rowtide.streaming.merging import OrderSafeMergeJob
 
 
@@ -22,15 +20,12 @@ def merge_schema_versions(
     Before each version the target gains its new columns and wider numbers, without a rewrite. The merge is
     order-safe, so it does not matter that the versions overlap in time. A stopped run can be started again.
     """
-    spark, known = messages.sparkSession, {}
+    spark, known = messages.sparkSession, SchemaRegistry({}, {})
     target = KeyedTable(spark, root)
-    for schema_id, schema in sorted(registry.envelopes.items()):
-        known[schema_id] = schema
-        table = CapturedTable.from_log(name, common_type(known), keys)
+    for schema_id, own in split_by_schema(messages, registry).items():
+        known.envelopes[schema_id] = registry.envelopes[schema_id]
+        table = CapturedTable.from_log(name, known.envelope_type, keys).with_wide_positions()
         if target.exists():
             target.widen(table.row_schema)
-        decoded = messages.where(written_with("msg_value", schema_id)).select(
-            position_in_topic().alias("seq"), from_framed_avro("msg_value", known).alias("envelope")
-        )
-        OrderSafeMergeJob(spark, table, root).backfill([decoded.select("seq", "envelope.*")], f"schema-{schema_id}")
+        OrderSafeMergeJob(spark, table, root).backfill([topic_envelopes(own, known)], f"schema-{schema_id}")
     return target

@@ -25,6 +25,7 @@ from rowtide.operators.merge import (
     state_schema,
     target_schema,
 )
+from rowtide.operators.offsets import stored_mark
 from rowtide.sinks.lineage import LineageLog
 from rowtide.sources.landed import read_hours, read_landed
 from rowtide.workspace import cached
@@ -95,6 +96,13 @@ class TimeMarkLoad(ScheduledLoad):
         super().__init__(table, source, target, progress, lineage)
         self.view = PublishedView(target, view) if view else None
         self.clock_skew_ms = clock_skew_ms
+        if self.view:
+            self.view.publish()
+
+    @staticmethod
+    def starting_mark(marks: DataFrame) -> int:
+        """The time after which a run takes changes, given the rows of the progress table."""
+        return stored_mark(marks, table_name=None)
 
     def load(self) -> RunResult:
         name = self.table.name
@@ -102,11 +110,9 @@ class TimeMarkLoad(ScheduledLoad):
         writer = f"{name}@{self.progress.rows.root}"
         position = Position(writer, self.progress.rows.head().positions.get(writer, 0) + 1)
         if not self.target.head().holds(position):
-            self._apply(self.progress.mark() or 0, position)
+            self._apply(self.starting_mark(self.progress.rows.read()), position)
         result = RunResult(*self.target.head().properties["last_run"])
         self.progress.store(name, 0 if self.progress.mark(name) is None else result.mark, position)
-        if self.view:
-            self.view.publish()
         return result
 
     def _envelopes(self, mark: int) -> DataFrame:

@@ -17,7 +17,7 @@ class Progress:
     def __init__(self, spark: SparkSession, root: str, mark_column: str = "last_ts") -> None:
         self.mark_column = mark_column
         schema = StructType().add("table_name", "string").add(mark_column, "long")
-        self.rows = KeyedTable.declare(spark, root, schema, ["table_name"])
+        self.rows = KeyedTable.declare(spark, root, schema, ["table_name"], buckets=None)
 
     def mark(self, table_name: str | None = None) -> int | None:
         """The mark of one table, or the greatest of all; None if there is none."""

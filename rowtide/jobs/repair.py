@@ -23,10 +23,10 @@ def resync(target: KeyedTable, table: CapturedTable, source: DataFrame, written_
     return repairs
 
 
-def dedupe(target: KeyedTable, table: CapturedTable, report: str) -> DataFrame:
-    """Of the rows that share a key, keep only the one written last."""
+def dedupe(target: KeyedTable, table: CapturedTable, report: str, preferred: Column | None = None) -> DataFrame:
+    """Of the rows that share a key, keep only the one written last, unless another is ``preferred``."""
     head = target.head()
-    survivors = save(surviving_rows(target.read(head.version), table), report)
+    survivors = save(surviving_rows(target.read(head.version), table, preferred), report)
     target.upsert(survivors, based_on=head)
     return survivors
 

@@ -7,8 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-# The property in which a published view names the folder of its table.
-TABLE_ROOT = "rowtide.root"
+from rowtide.files import Files
+
+# The properties in which a view or table of the catalog names the folder and the branch that it follows.
+TABLE_ROOT, TABLE_BRANCH = "rowtide.root", "rowtide.branch"
 
 
 def relation_names(spark: SparkSession) -> list[str]:
@@ -21,6 +23,28 @@ def relation_names(spark: SparkSession) -> list[str]:
     ]
 
 
+def root_of(spark: SparkSession, name: str) -> tuple[str, str] | None:
+    """The folder and branch of the table that a name follows; None if it is absent or follows none."""
+    if not spark.catalog.tableExists(name):
+        return None
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+    return (properties[TABLE_ROOT], properties.get(TABLE_BRANCH)) if TABLE_ROOT in properties else None
+
+
+def root_for(spark: SparkSession, name: str) -> str:
+    """The folder of the table called ``database.table``. For a new name, a new one in the database's own folder."""
+    database, _, table = name.rpartition(".")
+    if not database:
+        raise ValueError(f"{name!r} must be given as database.table")
+    if followed := root_of(spark, name):
+        return followed[0]
+    if spark.catalog.tableExists(name):
+        raise ValueError(f"{name} was not made by these jobs; adopt its files into a table of another name")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    home = spark.catalog.getDatabase(database).locationUri
+    return Files(spark, home).new_folder(home, f"{table}-").path
+
+
 def location_of(spark: SparkSession, name: str) -> str | None:
     """The folder of a catalog table, or of the table behind a published view; None for any other view."""
     described = spark.sql(f"DESCRIBE EXTENDED {name}").selectExpr("col_name AS key", "data_type AS value")

@@ -2,58 +2,74 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowtide.functions.buckets import bucket_sql
 from rowtide.functions.times import DAY_MS
 from rowtide.lake.versioned import Position, VersionedTable
-from rowtide.session import BROADCAST_KEYS, SMALL_TABLE_BYTES
+from rowtide.operators.skew import join_on_keys, lookup_join
+from rowtide.workspace import cached
 
-_DAY_OF_CHANGE = f"ts_ms div {DAY_MS}"
+# Every day has a folder for each bucket, so a journal starts with fewer than a table does.
+JOURNAL_BUCKETS = 4
 
 
 class Journal(VersionedTable):
-    """Changes in one partition per day of ``ts_ms``.
+    """Changes in one partition per hash bucket of the key and day of ``ts_ms``.
 
-    A copy may come at any time, so no watermark can bound what has to be remembered. But it has the time
-    of its original: a batch is compared only with the days that it mentions, and the rest stays on disk.
+    A copy may come at any time, so no watermark can bound what has to be remembered. But it has the key and the
+    time of its original: a batch is compared only with the partitions that it mentions.
     """
 
     @classmethod
-    def declare(cls, spark: SparkSession, root: str, schema: StructType) -> Self:
-        return cls(spark, root).create(schema, {"day_no": _DAY_OF_CHANGE}, sort_by=["ts_ms"])
+    def declare(
+        cls, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str], buckets: int = JOURNAL_BUCKETS
+    ) -> Self:
+        layout = {"bucket": bucket_sql(schema, keys, buckets), "day_no": f"ts_ms div {DAY_MS}"}
+        return cls(spark, root).create(schema, layout, sort_by=keys)
 
     def admit(self, rows: DataFrame, position: Position) -> DataFrame:
         """Append the rows not seen before and return them. Repeating the last batch returns them again."""
+        if not self.head().holds(position):
+            head = self.fold_crowded()
+            with cached(self._conform(head.struct(), rows).distinct()) as distinct:
+                if head.partitions:
+                    stored = self.read_partitions(head.partitions_of(distinct))
+                    # The stored rows are first cut down to those of the batch, which needs no shuffle if it is small.
+                    seen = join_on_keys(stored, distinct, stored.columns, "left_semi", null_safe=True)
+                    distinct = join_on_keys(distinct, seen, stored.columns, "left_anti", null_safe=True)
+                self.append(distinct, position)
+        version = self.head().version
+        return self.read_appended(version - 1, version)
+
+    def read_around_admitted(self, before_ms: int, after_ms: int | None) -> DataFrame:
+        """Older entries of the keys that were last admitted: at least those that lie so near to a new one.
+
+        Without ``after_ms`` that includes all later ones. Partitions of other buckets and days are not opened.
+        """
         head = self.head()
-        if not head.holds(position):
-            self.fold_crowded()
-            rows = self._conform(head.struct(), rows)
-            head = self.append(self._unseen(rows) if head.partitions else rows.distinct(), position)
-        return self.read_appended(head.version - 1, head.version)
-
-    def read_span(self, first_ms: int, last_ms: int | None = None, version: int | None = None) -> DataFrame:
-        """The changes from ``first_ms`` through ``last_ms``, or through the end."""
-        days = [
-            name
-            for name in self.commit_at(version).partitions
-            if (day_no := int(name.split("=")[1])) >= first_ms // DAY_MS
-            and (last_ms is None or day_no <= last_ms // DAY_MS + 1)
-        ]
-        rows = self.read_partitions(days, version).where(f"ts_ms >= {first_ms}")
-        return rows if last_ms is None else rows.where(f"ts_ms <= {last_ms}")
-
-    def _unseen(self, rows: DataFrame) -> DataFrame:
-        """One aggregation removes the copies within the batch and the rows that are stored already."""
-        count, days = rows.agg(F.count("*"), F.collect_set(F.expr(_DAY_OF_CHANGE))).first()
-        folders = self.head().base_folders(f"day_no={day}" for day in days)
-        stored = self._scan(rows.schema, folders)
-        if count <= BROADCAST_KEYS.of(self.spark) and self._bytes(folders) >= SMALL_TABLE_BYTES.of(self.spark):
-            # Of large days, only the rows with the hash of a new one are shuffled for the exact comparison.
-            hashes = F.broadcast(rows.select(F.xxhash64(*rows.columns).alias("_hash")))
-            stored = stored.join(hashes, F.xxhash64(*rows.columns) == F.col("_hash"), "left_semi")
-        both = rows.withColumn("_stored", F.lit(False)).union(stored.withColumn("_stored", F.lit(True)))
-        return both.groupBy(*rows.columns).agg(F.max("_stored").alias("_seen")).where("NOT _seen").drop("_seen")
+        earlier, new_days = self.commit_at(head.version - 1), defaultdict(list)
+        for name in head.changed_since(earlier):
+            bucket, day = _bucket_and_day(name)
+            new_days[bucket].append(day)
+        back, ahead = math.ceil(before_ms / DAY_MS), math.inf if after_ms is None else math.ceil(after_ms / DAY_MS)
+
+        def is_near(bucket: str, day: int) -> bool:
+            return any(-back <= day - new_day <= ahead for new_day in new_days[bucket])
+
+        near = [name for name in earlier.partitions if is_near(*_bucket_and_day(name))]
+        keys = self.read_appended(earlier.version, head.version).select(*head.sort_by).distinct()
+        entries = self.read_partitions(near, earlier.version)
+        return lookup_join(entries, keys, head.sort_by, "left_semi").select(*entries.columns)
+
+
+def _bucket_and_day(partition: str) -> tuple[str, int]:
+    bucket, day = partition.split("/day_no=")
+    return bucket, int(day)

@@ -1,40 +1,49 @@
 """A versioned table that is changed key by key.
 
-Rewriting a large table for every micro-batch would cost far more than the batch. A change is therefore
-written as a patch: a folder with the new rows of the keys it touched, which hides those keys' older rows.
-Readers lay a few patches over the base. Patches are folded together as they pile up, and into a new base
-once they amount to a good part of it.
+Every row lies in the partition that follows from its key: a hash bucket and, if wanted, a range of keys within
+it. A change rewrites the partitions that hold its keys and leaves the files of all others alone, at every size.
+Reading is therefore always a plain scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import reduce
+import dataclasses
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.functions.buckets import bucket_sql
+from rowtide.functions.buckets import DEFAULT_BUCKETS, bucket_sql
 from rowtide.lake.versioned import MAIN, Commit, Position, VersionedTable
-from rowtide.operators.skew import join_on_keys, lookup_join
-from rowtide.session import BROADCAST_KEYS, SMALL_TABLE_BYTES
+from rowtide.lake.views import Followers
+from rowtide.operators.skew import lookup_join
 from rowtide.workspace import cached
 
 # Takes stored rows and changes, and returns the rows afterwards. It must treat each key on its own and
-# leave keys without a change as they are, because it may be given all stored rows or only those it needs.
+# leave keys without a change as they are, because it is given only the partitions that the changes touch.
 Apply = Callable[[DataFrame, DataFrame], DataFrame]
 
-# The extra column of a patch: true for a row that only hides the older rows of its key.
-REMOVED = "_removed"
-_MOST_PATCHES = 4
-_PATCH_SHARE_OF_BASE = 0.25
+
+def key_layout(
+    schema: StructType, keys: Sequence[str], buckets: int | None, keys_per_range: int | None = None
+) -> dict[str, str]:
+    """Hash buckets of the keys, and below them ranges of the first key, which must then be an integer.
+
+    Ranges suit keys that are dense and change mostly while they are new: a batch then rewrites only the last few.
+    """
+    layout = {"bucket": bucket_sql(schema, keys, buckets)} if buckets else {}
+    return layout | ({"key_range": f"zeroifnull(`{keys[0]}` div {keys_per_range})"} if keys_per_range else {})
 
 
 class KeyedTable(VersionedTable):
     """Keys need not be unique: a change treats all rows of its key together."""
 
+    def __init__(self, spark: SparkSession, root: str, branch: str = MAIN) -> None:
+        super().__init__(spark, root, branch)
+        self.followers = Followers(self)
+
     @classmethod
     def declare(
         cls,
@@ -42,16 +51,17 @@ class KeyedTable(VersionedTable):
         root: str,
         schema: StructType,
         keys: Sequence[str],
-        buckets: int | None = None,
+        buckets: int | None = DEFAULT_BUCKETS,
         branch: str = MAIN,
         null_keys: bool = False,
+        bucket_by: Sequence[str] | None = None,
     ) -> Self:
-        """Open the table, creating it if it is absent, optionally in hash buckets of the key.
+        """Open the table, creating it if it is absent, in hash buckets of the key or of the part ``bucket_by``.
 
         A branch that does not exist yet starts from the current version of the main one. As in SQL, a null key
         matches nothing, unless the table is created with ``null_keys``, which makes its joins slower.
         """
-        layout = {"bucket": bucket_sql(schema, keys, buckets)} if buckets else {}
+        layout = key_layout(schema, bucket_by or keys, buckets)
         table = cls(spark, root).create(schema, layout, sort_by=keys, null_keys=null_keys)
         if branch != MAIN:
             named = cls(spark, root, branch)
@@ -68,50 +78,24 @@ class KeyedTable(VersionedTable):
     def null_keys(self) -> bool:
         return (self._head or self.head()).properties.get("null_keys", False)
 
-    def is_small(self, commit: Commit | None = None) -> bool:
-        """Whether handling the whole table costs less than first picking out the keys that matter."""
-        folders = (commit or self.head()).folders()
-        return not folders or self._bytes(folders) < SMALL_TABLE_BYTES.of(self.spark)
-
-    def is_bulk_change(self, keys: int) -> bool:
-        """Whether a patch of so many keys would cost a shuffle of the table anyway, and be due for folding at once."""
-        if keys <= BROADCAST_KEYS.of(self.spark):
-            return False
-        return keys > _PATCH_SHARE_OF_BASE * self._scan(self.schema, self.head().base_folders()).count()
-
-    def read(self, version: int | None = None) -> DataFrame:
-        return self._patched(self.commit_at(version))
-
     def find(self, *key: Any, version: int | None = None) -> DataFrame:
-        """The rows of one key. Of the base, only its bucket is read."""
+        """The rows of one key, read from its partition."""
         commit, schema = self.commit_at(version), self.schema
         values = {name: F.lit(part).cast(schema[name].dataType) for name, part in zip(self.keys, key, strict=True)}
-        partition = self.spark.range(1, numPartitions=1).withColumns(values).select(_partition(commit)).first()[0]
-        rows = self._patched(commit, [partition])
+        wanted = self.spark.range(1, numPartitions=1).withColumns(values)
+        rows = self.read_partitions(commit.partitions_of(wanted), commit.version)
         for name, value in values.items():
             rows = rows.where(F.col(name).eqNullSafe(value))
         return rows
 
     def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows of the keys in ``wanted``, which lists each once and may have only some of the key columns.
+        """The rows of the keys in ``wanted``, read from their partitions.
 
-        A list that is counted to be short is broadcast, so that the table is scanned but not shuffled.
-        Buckets that hold none of the keys are skipped, and so are row groups outside their range.
+        It lists each key once, and needs only those of the key columns that the table is bucketed by.
         """
-        commit, keys = self.commit_at(version), wanted.columns
-        if not self.is_small(commit):
-            partition = _partition(commit) if keys == self.keys else F.lit(None)
-            count, lowest, highest, partitions = wanted.agg(
-                F.count("*"), F.min(keys[0]), F.max(keys[0]), F.collect_set(partition)
-            ).first()
-            if count <= BROADCAST_KEYS.of(self.spark):
-                in_range = F.col(keys[0]).between(F.lit(lowest), F.lit(highest)) | F.isnull(keys[0])
-                return self._patched(
-                    commit,
-                    partitions or None,
-                    lambda rows: self._filtered(rows.where(in_range), F.broadcast(wanted), "left_semi"),
-                )
-        return lookup_join(self._patched(commit), wanted, keys, "left_semi", null_safe=self.null_keys)
+        commit = self.commit_at(version)
+        stored = self.read_partitions(commit.partitions_of(wanted) if commit.partitions else [], commit.version)
+        return self._filtered(stored, wanted, "left_semi")
 
     def merge(
         self,
@@ -119,25 +103,23 @@ class KeyedTable(VersionedTable):
         apply: Apply,
         position: Position | None = None,
         properties: Mapping[str, Any] | None = None,
+        based_on: Commit | None = None,
     ) -> Commit:
-        """Commit ``apply(stored, changes)`` as the next version, unless ``position`` is already held."""
-        head = self.head()
+        """Commit ``apply(stored, changes)`` as the next version, unless ``position`` is already held.
+
+        If the changes were worked out from the table, ``based_on`` names that commit, so that a later one is not
+        overwritten.
+        """
+        head = based_on or self.head()
         if head.holds(position):
             return head
-        properties = {**head.properties, **(properties or {})}
-
-        def rewrite() -> Commit:
-            return self._replace(head, apply(self._patched(head), changes), position, properties=properties)
-
-        if self._rewrite_is_due(head):
-            return rewrite()
-        with cached(changes), cached(changes.select(*self.keys).distinct()) as touched:
-            if self.is_bulk_change(touched.count()):
-                return rewrite()
-            with cached(self.lookup(touched, head.version)) as stored:
-                hidden = touched.withColumn(REMOVED, F.lit(True))
-                rows = hidden.unionByName(apply(stored, changes), allowMissingColumns=True)
-                return self._add_patch(head, rows, position, properties=properties)
+        head = dataclasses.replace(head, properties={**head.properties, **(properties or {})})
+        if not head.partitions:
+            return self._replace(head, apply(self.read(head.version), changes), position)
+        with cached(changes):
+            touched = head.partitions_of(changes)
+            rows = apply(self.read_partitions(touched, head.version), changes)
+            return self.replace_partitions(rows, touched, head, position=position)
 
     def upsert(
         self,
@@ -146,72 +128,39 @@ class KeyedTable(VersionedTable):
         position: Position | None = None,
         based_on: Commit | None = None,
     ) -> Commit:
-        """Replace all stored rows of the keys in ``rows``. Rows for which ``removed`` holds only remove.
+        """Replace all stored rows of the keys in ``rows``. Rows for which ``removed`` holds only remove."""
 
-        The rows are evaluated once and, but for the occasional folding, nothing stored is read. If they were
-        worked out from the table, ``based_on`` names that commit, so that a later one is not overwritten.
-        """
-        head = based_on or self.head()
+        def replace_keys(stored: DataFrame, new: DataFrame) -> DataFrame:
+            added = new if removed is None else new.where(~removed.eqNullSafe(True))
+            return self._filtered(stored, new.select(*self.keys).distinct(), "left_anti").union(added.to(self.schema))
+
+        return self.merge(rows, replace_keys, position, based_on=based_on)
+
+    def mirror(self, source: KeyedTable, condition: str) -> Commit:
+        """Hold the rows of ``source`` for which a condition is true, rewriting only partitions that changed there."""
+        head, newest = self.head(), source.head()
+        position, mirrored = Position(source.root, newest.version), head.positions.get(source.root, -1)
         if head.holds(position):
             return head
-        marked = rows.withColumn(REMOVED, F.lit(False) if removed is None else removed)
-        if not head.folders():
-            return self._replace(head, marked.where(f"{REMOVED} IS NOT TRUE"), position)
-        return self._add_patch(head, marked, position)
-
-    def fold_patches(self) -> Commit:
-        """Write the current rows as a new base, so that readers need no join."""
+        if mirrored in source.versions() and head.layout == newest.layout:
+            changed = newest.changed_since(source.commit_at(mirrored))
+            rows = source.read_partitions(changed, newest.version).where(condition)
+            return self.replace_partitions(rows, changed, head, position=position)
+        rows = source.read(newest.version).where(condition)
+        return self._replace(dataclasses.replace(head, layout=newest.layout), rows, position)
+
+    def rebucket(
+        self, buckets: int | None, keys_per_range: int | None = None, bucket_by: Sequence[str] | None = None
+    ) -> Commit:
+        """Rewrite the table in another ``key_layout``, to keep its partitions small as it grows."""
         head = self.head()
-        return self._replace(head, self._patched(head), None) if head.patches else head
-
-    def _patched(
-        self,
-        commit: Commit,
-        partitions: Iterable[str] | None = None,
-        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame:
-        """The base, or some of its partitions, under the patches. ``narrow`` cuts each down beforehand."""
-        base = narrow(self._scan(commit.struct(), commit.base_folders(partitions)))
-        if not commit.patches:
-            return base
-        patches = [narrow(patch) for patch in self._scan_patches(commit, commit.patches)]
-        # However many patches there are, the base takes part in one join.
-        unchanged = self._filtered(base, reduce(DataFrame.union, patches).select(*self.keys), "left_anti")
-        return unchanged.union(reduce(self._overlay, patches).where(f"{REMOVED} IS NOT TRUE").drop(REMOVED))
-
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return self._filtered(older, newer.select(*self.keys), "left_anti").union(newer)
+        layout = key_layout(head.struct(), bucket_by or self.keys, buckets, keys_per_range)
+        return self._replace(dataclasses.replace(head, layout=layout), self.read(head.version), None)
 
     def _filtered(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        return join_on_keys(rows, keys, keys.columns, how, self.null_keys).select(*rows.columns)
-
-    def _scan_patches(self, commit: Commit, folders: Iterable[str]) -> list[DataFrame]:
-        return [self._scan(_patch_schema(commit), [folder]) for folder in folders]
-
-    def _add_patch(self, head: Commit, rows: DataFrame, position: Position | None, **changes: Any) -> Commit:
-        partitions, patches = head.partitions, head.patches
-        if len(patches) >= _MOST_PATCHES and self._rewrite_is_due(head):
-            partitions, patches = self._write(head, self._arrange(head, self._patched(head)), head.layout), []
-        elif len(patches) >= _MOST_PATCHES:
-            patches = self._fold_newest(head)
-        patch = self._write(head, self._conform(_patch_schema(head), rows), {})[""]
-        return self._commit(head, position, partitions=partitions, patches=[*patches, *patch], **changes)
-
-    def _fold_newest(self, head: Commit) -> list[str]:
-        newest = self._worth_folding(head.patches)
-        folded = reduce(self._overlay, self._scan_patches(head, newest))
-        return [*head.patches[: -len(newest)], *self._write(head, folded, {})[""]]
-
-    def _rewrite_is_due(self, head: Commit) -> bool:
-        outgrown = self._bytes(head.patches) > _PATCH_SHARE_OF_BASE * self._bytes(head.base_folders())
-        return outgrown or self.is_small(head)
-
-
-def _patch_schema(commit: Commit) -> StructType:
-    return commit.struct().add(REMOVED, "boolean")
-
+        return lookup_join(rows, keys, keys.columns, how, null_safe=self.null_keys).select(*rows.columns)
 
-def _partition(commit: Commit) -> Column:
-    """The name of the partition that holds a key."""
-    levels = [F.concat(F.lit(f"{level}="), F.expr(sql).cast("string")) for level, sql in commit.layout.items()]
-    return F.concat_ws("/", *levels)
+    def _publish(self, commit: Commit) -> Commit:
+        commit = super()._publish(commit)
+        self.followers.refresh()
+        return commit

@@ -14,7 +14,7 @@ from typing import Any, NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from rowtide.files import Files, NumberedNotes, OwnFolder
 from rowtide.functions.times import now_ms
@@ -63,7 +63,6 @@ class Commit:
     layout: dict[str, str]
     sort_by: list[str]
     partitions: dict[str, list[str]] = field(default_factory=dict)
-    patches: list[str] = field(default_factory=list)
     positions: dict[str, int] = field(default_factory=dict)
     properties: dict[str, Any] = field(default_factory=dict)
     committed_ms: int = 0
@@ -74,12 +73,21 @@ class Commit:
     def struct(self) -> StructType:
         return StructType.fromJson(self.schema)
 
-    def base_folders(self, partitions: Iterable[str] | None = None) -> set[str]:
+    def folders(self, partitions: Iterable[str] | None = None) -> set[str]:
         names = self.partitions if partitions is None else partitions
         return {folder for name in names for folder in self.partitions.get(name, [])}
 
-    def folders(self) -> set[str]:
-        return self.base_folders() | set(self.patches)
+    def changed_since(self, older: Commit) -> list[str]:
+        """The partitions that were written or emptied after an older commit."""
+        names = self.partitions.keys() | older.partitions.keys()
+        return sorted(name for name in names if self.partitions.get(name) != older.partitions.get(name))
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions in which the rows belong. Only their names are collected, which a commit lists anyway."""
+        if not self.layout:
+            return [""]
+        levels = [F.concat(F.lit(f"{level}="), F.expr(sql).cast("string")) for level, sql in self.layout.items()]
+        return sorted(rows.agg(F.collect_set(F.concat_ws("/", *levels))).first()[0])
 
 
 class VersionedTable:
@@ -143,19 +151,17 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest."""
         commit = self.commit_at(version)
-        return self._scan(commit.struct(), commit.base_folders())
+        return self._scan(commit.struct(), commit.folders())
 
     def read_partitions(self, names: Iterable[str], version: int | None = None) -> DataFrame:
         """The rows of some partitions, such as ``day=3``. Other folders are not even listed."""
         commit = self.commit_at(version)
-        return self._scan(commit.struct(), commit.base_folders(names))
+        return self._scan(commit.struct(), commit.folders(names))
 
     def read_with_files(self, names: Iterable[str] | None = None, version: int | None = None) -> DataFrame:
         """The rows of all or some partitions as they lie on disk, each with its ``_file`` and ``_place`` in it."""
         commit = self.commit_at(version)
-        if commit.patches:
-            raise ValueError("the files of a patched table hold outdated rows; replace it with its own rows first")
-        if not (folders := commit.base_folders(names)):
+        if not (folders := commit.folders(names)):
             return no_rows(self.spark, commit.struct().add("_file", "string").add("_place", "long"))
         rows = self._scan(commit.struct(), folders)
         return rows.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _place")
@@ -167,11 +173,16 @@ class VersionedTable:
             raise ValueError(f"{self.root} was rewritten between versions {after} and {through}")
         return self._scan(newer.struct(), newer.folders() - older.folders())
 
+    def rows_written_since(self, older: Commit) -> int:
+        """The rows in the files that the table gained after a commit. Parquet footers tell, so no row is read."""
+        head = self.head()
+        return self._scan(head.struct(), head.folders() - older.folders()).count()
+
     def append(self, rows: DataFrame, position: Position | None = None) -> Commit:
         head = self.head()
         if head.holds(position):
             return head
-        return self._add(head, self._write(head, self._arrange(head, rows), head.layout), position)
+        return self._add(head, self._write(head, self._arrange(head, rows)), position)
 
     def adopt(self, path: str) -> Commit:
         """Add Parquet data that already follows the layout, without copying it. It is only ever read."""
@@ -179,6 +190,8 @@ class VersionedTable:
         files = Files(self.spark, path)
         if not files.exists(path):
             raise FileNotFoundError(path)
+        for level in list(head.layout)[:1]:
+            files.expect_only(path, f"{level}=")
         return self._add(head, partitions_in(files, files.qualified(path), head.layout), None)
 
     def replace(self, rows: DataFrame, position: Position | None = None) -> Commit:
@@ -186,7 +199,12 @@ class VersionedTable:
         return head if head.holds(position) else self._replace(head, rows, position)
 
     def replace_partitions(
-        self, rows: DataFrame, names: Collection[str], based_on: Commit | None = None, rows_per_file: int = 0
+        self,
+        rows: DataFrame,
+        names: Collection[str],
+        based_on: Commit | None = None,
+        rows_per_file: int = 0,
+        position: Position | None = None,
     ) -> Commit:
         """Put ``rows`` in place of the named partitions. One that gets no rows becomes empty.
 
@@ -195,11 +213,11 @@ class VersionedTable:
         """
         head = based_on or self.head()
         arranged = rows if rows_per_file else self._arrange(head, rows)
-        written = self._write(head, arranged, head.layout, rows_per_file)
+        written = self._write(head, arranged, rows_per_file)
         if strays := written.keys() - set(names):
             raise ValueError(f"rows fall outside the partitions to replace: {sorted(strays)}")
         kept = {name: head.partitions[name] for name in head.partitions.keys() - set(names)}
-        return self._commit(head, None, partitions=kept | written)
+        return self._commit(head, position, partitions=kept | written)
 
     def fold_crowded(self, most_folders: int = _MOST_FOLDERS_PER_PARTITION) -> Commit:
         """Join the small folders of partitions that have collected many, as one append per batch does."""
@@ -209,7 +227,7 @@ class VersionedTable:
         small = {folder for folders in by_size for folder in self._worth_folding(folders)}
         if not small:
             return head
-        written = self._write(head, self._arrange(head, self._scan(head.struct(), small)), head.layout)
+        written = self._write(head, self._arrange(head, self._scan(head.struct(), small)))
         spared = {name: sorted(set(folders) - small) for name, folders in head.partitions.items()}
         return self._add(dataclasses.replace(head, partitions=spared), written, None)
 
@@ -234,7 +252,7 @@ class VersionedTable:
 
     def truncate(self) -> Commit:
         """Commit an empty table that has forgotten the positions of its writers."""
-        return self._commit(self.head(), None, partitions={}, patches=[], positions={})
+        return self._commit(self.head(), None, partitions={}, positions={})
 
     def fork(self, branch: str) -> Self:
         """Start a branch at the current version. No data is copied."""
@@ -260,10 +278,12 @@ class VersionedTable:
         freed = set()
         for own in list(self._written):
             inside = {folder for folder in unused if folder.startswith(own.path)}
+            for folder in inside:
+                own.remove(folder.removeprefix(own.path))
             if inside and not any(folder.startswith(own.path) for folder in used):
                 own.remove()
                 self._written.remove(own)
-                freed |= inside
+            freed |= inside
         return Expiry(expired, sorted(freed), sorted(unused - freed))
 
     def _folders_in_use(self) -> set[str]:
@@ -306,10 +326,8 @@ class VersionedTable:
             return rows
         return _with_layout(rows, commit.layout).hint("rebalance", *commit.layout)
 
-    def _write(
-        self, commit: Commit, rows: DataFrame, layout: Mapping[str, str], rows_per_file: int = 0
-    ) -> dict[str, list[str]]:
-        folder = self._files.new_folder(self._files.qualified(f"{self.root}/data"))
+    def _write(self, commit: Commit, rows: DataFrame, rows_per_file: int = 0) -> dict[str, list[str]]:
+        folder, layout = self._files.new_folder(self._files.qualified(f"{self.root}/data")), commit.layout
         self._written.append(folder)
         rows = _with_layout(rows, layout)
         if commit.sort_by:
@@ -322,9 +340,8 @@ class VersionedTable:
         grown = {name: sorted({*head.partitions.get(name, []), *folders}) for name, folders in added.items()}
         return self._commit(head, position, partitions=head.partitions | grown)
 
-    def _replace(self, head: Commit, rows: DataFrame, position: Position | None, **changes: Any) -> Commit:
-        written = self._write(head, self._arrange(head, rows), head.layout)
-        return self._commit(head, position, partitions=written, patches=[], **changes)
+    def _replace(self, head: Commit, rows: DataFrame, position: Position | None) -> Commit:
+        return self._commit(head, position, partitions=self._write(head, self._arrange(head, rows)))
 
     def _commit(self, head: Commit, position: Position | None, **changes: Any) -> Commit:
         if position is not None:
@@ -357,6 +374,11 @@ def _wider(stored: StructField, wanted: StructField) -> StructField:
     old, new = stored.dataType.simpleString(), wanted.dataType.simpleString()
     if old == new:
         return stored
+    if isinstance(stored.dataType, DecimalType) and isinstance(wanted.dataType, DecimalType):
+        both = stored.dataType, wanted.dataType
+        scale = max(decimal.scale for decimal in both)
+        whole_digits = max(decimal.precision - decimal.scale for decimal in both)
+        return StructField(stored.name, DecimalType(whole_digits + scale, scale))
     for types in _WIDENINGS:
         if old in types and new in types:
             return wanted if types.index(new) > types.index(old) else stored

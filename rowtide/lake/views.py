@@ -1,28 +1,30 @@
-"""Names under which readers find a table without knowing its folders."""
+"""Names under which readers find a table without knowing its folders, and which follow its commits."""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from typing import TYPE_CHECKING, Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from rowtide.files import Files
-from rowtide.lake.catalog import TABLE_ROOT
-from rowtide.lake.keyed import REMOVED, KeyedTable
-from rowtide.lake.versioned import Commit, partitions_in
+from rowtide.files import Files, NumberedNotes
+from rowtide.lake.catalog import TABLE_BRANCH, TABLE_ROOT, root_of
+from rowtide.lake.versioned import VersionedTable
 from rowtide.workspace import no_rows_sql
 
+if TYPE_CHECKING:
+    from rowtide.lake.keyed import KeyedTable
+
 
 @dataclass(frozen=True)
 class PublishedView:
-    """A view that shows one commit of a table; jobs publish it anew after each commit.
+    """A view that shows the newest commit of a table, whoever makes it.
 
-    A name like ``database.view`` goes into the catalog, where other applications see it. A plain name
-    makes a temporary view of the session.
+    A name like ``database.view`` goes into the catalog, where other applications see it. A plain name makes a
+    temporary view of the session, which follows only the commits made through ``table``.
     """
 
     table: KeyedTable
@@ -31,18 +33,8 @@ class PublishedView:
     where: str = "true"
 
     def publish(self) -> None:
-        """Create the view if it is absent, else move it to the table's newest commit."""
-        spark = self.table.spark
-        database = self.name.rpartition(".")[0]
-        if not database:
-            self.table.read().where(self.where).select(*self.columns).createOrReplaceTempView(self.name)
-            return
-        query = f"SELECT {', '.join(self.columns)} FROM ({self._table_sql()}) WHERE {self.where}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        if spark.catalog.tableExists(self.name):
-            spark.sql(f"ALTER VIEW {self.name} AS {query}")
-        else:
-            spark.sql(f"CREATE VIEW {self.name} TBLPROPERTIES ({TABLE_ROOT!r} = {self.table.root!r}) AS {query}")
+        """Create the view, or take over the one of that name. Once is enough."""
+        self.table.followers.add(self.name, {"columns": list(self.columns), "where": self.where})
 
     def read(self) -> DataFrame:
         return self.table.spark.table(self.name)
@@ -54,46 +46,85 @@ class PublishedView:
         else:
             self.table.spark.catalog.dropTempView(self.name)
 
-    def _table_sql(self) -> str:
-        """``KeyedTable.read`` as text, which is the only form in which a catalog stores a view."""
-        head = self.table.head()
-        schema = head.struct()
-        scans = [f"SELECT {self._columns_from(path, schema)}" for path in _fewest_base_paths(self.table.spark, head)]
-        base = " UNION ALL ".join([no_rows_sql(schema), *scans])
-        if not head.patches:
-            return base
-        patches = {f"patch_{number}": folder for number, folder in enumerate(head.patches)}
-        named = (f"{name} AS (SELECT {REMOVED}, {self._columns_from(path, schema)})" for name, path in patches.items())
-        layers = [base, *(f"SELECT * EXCEPT ({REMOVED}) FROM {name} WHERE {REMOVED} IS NOT TRUE" for name in patches)]
-        visible = (self._unless_hidden(layer, list(patches)[age:]) for age, layer in enumerate(layers))
-        return f"WITH {', '.join(named)} {' UNION ALL '.join(visible)}"
-
-    def _unless_hidden(self, layer: str, newer_patches: Sequence[str]) -> str:
-        if not newer_patches:
-            return layer
-        equals = "<=>" if self.table.null_keys else "="
-        same_key = " AND ".join(f"older.`{key}` {equals} newer.`{key}`" for key in self.table.keys)
-        newer = " UNION ALL ".join(f"SELECT * FROM {name}" for name in newer_patches)
-        return f"SELECT * FROM ({layer}) older ANTI JOIN ({newer}) newer ON {same_key}"
-
-    def _columns_from(self, path: str, schema: StructType) -> str:
-        # A query by path cannot declare a schema, so columns that are younger than the files are spelled out.
-        stored = _stored_columns(self.table.spark, path)
-        columns = (f"`{name}`" if name.lower() in stored else f"NULL AS `{name}`" for name in schema.names)
-        return f"{', '.join(columns)} FROM parquet.`{path}`"
-
-
-@lru_cache
-def _stored_columns(spark: SparkSession, path: str) -> frozenset[str]:
-    return frozenset(name.lower() for name in spark.read.parquet(path).columns)
-
-
-def _fewest_base_paths(spark: SparkSession, commit: Commit) -> Iterator[str]:
-    """The base folders, with the partitions of one write replaced by their parent if all of them are in use."""
-    writes = defaultdict(set)
-    for name, folders in commit.partitions.items():
+
+class Followers:
+    """The views and catalog tables that show one branch of a table.
+
+    Those of the catalog are recorded beside the table's commits, so that any writer can move them on.
+    """
+
+    def __init__(self, table: VersionedTable) -> None:
+        self._table, self._spark = table, table.spark
+        self._notes = NumberedNotes(Files(table.spark, table.root), f"{table.root}/_followers/{table.branch}")
+        self._temporary: dict[str, dict[str, Any]] = {}
+
+    def add(self, name: str, view: dict[str, Any] | None) -> None:
+        """Follow as a ``view`` of some ``columns`` and the rows ``where`` a condition holds, else as a table."""
+        if "." not in name:
+            self._temporary[name] = view
+        elif (name, view) not in (recorded := self._recorded()).items():
+            self._notes.write(self._notes.last() + 1, recorded | {name: view})
+        self._point(name, view)
+
+    def refresh(self) -> None:
+        """Move all to the newest commit, except those that were dropped or given to another table since."""
+        for name, view in self._temporary.items():
+            if self._spark.catalog.tableExists(name):
+                self._point(name, view)
+        for name, view in self._recorded().items():
+            if root_of(self._spark, name) == (self._table.root, self._table.branch):
+                self._point(name, view)
+
+    def _recorded(self) -> dict[str, Any]:
+        last = self._notes.last()
+        return self._notes.read(last) if last >= 0 else {}
+
+    def _point(self, name: str, view: dict[str, Any] | None) -> None:
+        spark, table = self._spark, self._table
+        if "." not in name:
+            table.read().where(view["where"]).select(*view["columns"]).createOrReplaceTempView(name)
+            return
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rpartition('.')[0]}")
+        properties = f"TBLPROPERTIES ({TABLE_ROOT!r} = {table.root!r}, {TABLE_BRANCH!r} = {table.branch!r})"
+        if view is None:
+            self._point_table(name, properties)
+            return
+        query = f"SELECT {', '.join(view['columns'])} FROM ({_table_sql(table)}) WHERE {view['where']}"
+        if spark.catalog.tableExists(name):
+            spark.sql(f"ALTER VIEW {name} AS {query}")
+            spark.sql(f"ALTER VIEW {name} SET {properties}")
+        else:
+            spark.sql(f"CREATE VIEW {name} {properties} AS {query}")
+
+    def _point_table(self, name: str, properties: str) -> None:
+        """An external Parquet table has one location, which the catalog can change atomically."""
+        spark, head = self._spark, self._table.head()
+        if len(head.folders()) > 1:
+            raise ValueError(f"{name} cannot show a table of several folders; drop it and publish a view")
+        location = next(iter(head.folders()), f"{self._table.root}/data/none")
+        columns = head.struct().toDDL()
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {location!r} {properties}")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {location!r}")
+
+
+def _table_sql(table: VersionedTable) -> str:
+    """The newest commit as text, which is the only form in which a catalog stores a view.
+
+    A query by path cannot declare a schema, so there is one scan for each schema that folders were written with.
+    """
+    head, alike = table.head(), defaultdict(list)
+    for name, folders in sorted(head.partitions.items()):
         for folder in folders:
-            writes[folder.removesuffix(f"/{name}")].add(folder)
-    for write, used in sorted(writes.items()):
-        written = partitions_in(Files(spark, write), write, commit.layout)
-        yield from [write] if len(written) == len(used) else sorted(used)
+            write = folder.removesuffix(f"/{name}")
+            parent = write.rpartition("/")[0]
+            alike[parent, _stored_columns(table.spark, write)].append(folder.removeprefix(f"{parent}/"))
+    scans = [no_rows_sql(head.struct())]
+    for (parent, stored), folders in alike.items():
+        columns = (f"`{name}`" if name.lower() in dict(stored) else f"NULL AS `{name}`" for name in head.struct().names)
+        scans.append(f"SELECT {', '.join(columns)} FROM parquet.`{parent}/{{{','.join(folders)}}}`")
+    return " UNION ALL ".join(scans)
+
+
+@lru_cache(4096)
+def _stored_columns(spark: SparkSession, write: str) -> tuple[tuple[str, str], ...]:
+    return tuple((name.lower(), kind) for name, kind in spark.read.parquet(write, recursiveFileLookup=True).dtypes)

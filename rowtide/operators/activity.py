@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowtide.envelope import ALL_OPS, WRITE_OPS, CapturedTable
 from rowtide.functions.times import DAY_MS, HOUR_MS, floor_to
-from rowtide.operators.changes import row_changes
+from rowtide.operators.changes import record_identity, row_changes
 from rowtide.operators.ordered import KeyOrder, sum_before, sum_of_key
 
 
@@ -25,15 +25,15 @@ def hourly_op_counts(envelopes: DataFrame) -> DataFrame:
     return timed.groupBy("hour_ms").agg(*map(F.expr, counts))
 
 
-def hourly_volume(envelopes: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
+def hourly_volume(envelopes: DataFrame, table: CapturedTable, start_ms: int, end_ms: int) -> DataFrame:
     """The ``volume`` of distinct writes in every hour of a range, quiet hours included."""
     writes = envelopes.where(f"op IN {WRITE_OPS} AND ts_ms >= {start_ms} AND ts_ms < {end_ms}")
     every_hour = envelopes.sparkSession.range(start_ms, end_ms, HOUR_MS, 1).selectExpr("id AS hour_ms", "NULL")
     return (
-        writes.select(floor_to("ts_ms", HOUR_MS).alias("hour_ms"), "seq")
+        writes.select(floor_to("ts_ms", HOUR_MS).alias("hour_ms"), record_identity(table))
         .union(every_hour)
         .groupBy("hour_ms")
-        .agg(F.count_distinct("seq").alias("volume"))
+        .agg(F.count_distinct("record").alias("volume"))
     )
 
 

@@ -30,6 +30,11 @@ def transaction_id() -> Column:
     return F.expr("source.txId AS tx_id")
 
 
+def record_identity(table: CapturedTable) -> Column:
+    """What copies of a record share: the position and, since a whole snapshot has one position, op and key."""
+    return F.struct("seq", "op", *map(either_image, table.key_fields)).alias("record")
+
+
 def filled(*columns: str) -> Column:
     return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 

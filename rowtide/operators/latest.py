@@ -76,10 +76,13 @@ def current_state(envelopes: DataFrame, table: CapturedTable) -> DataFrame:
 
 
 def last_known_values(flat: DataFrame, table: CapturedTable) -> DataFrame:
-    """``current_state`` of changes that are flat already. ``seq`` may be of any type that has an order."""
+    """``current_state`` of changes that are flat already. ``seq`` may be of any type that has an order.
+
+    A snapshot may have been given the very position that the next change then took; its read comes first.
+    """
     names = {**{value: value for value in table.values}, "op": "last_op", "ts_ms": "last_ts"}
     last_known = [
-        F.expr(f"max_by(`{column}`, if(`{column}` IS NULL, NULL, seq)) AS `{name}`")
+        F.expr(f"max_by(`{column}`, if(`{column}` IS NULL, NULL, struct(seq, op IS DISTINCT FROM 'r'))) AS `{name}`")
         for column, name in names.items()
     ]
     return flat.groupBy(*table.keys).agg(*last_known)

@@ -1,7 +1,6 @@
 """Apply changes, already reduced to one per key, to the rows of a target.
 
-A large target is never handed to these functions whole: ``KeyedTable.merge`` passes only the rows of
-the changed keys.
+``KeyedTable.merge`` hands these functions only the partitions of a target that hold changed keys.
 """
 
 from __future__ import annotations
@@ -44,12 +43,13 @@ def merge_changes(target: DataFrame, changes: DataFrame, table: CapturedTable, w
 
 
 def merge_effects(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row: how many keys ``merge_changes`` has ``inserted``, ``updated`` and ``deleted``."""
-    stored = target.select(*keys, F.lit(True).alias("_stored")).distinct()
+    """One row: the keys that the merge has ``inserted``, ``updated`` and ``deleted``, and the rows ``gained``."""
+    stored = target.groupBy(*keys).agg(F.count("*").alias("_rows"))
     return changes.join(stored, list(keys), "left").selectExpr(
-        "count_if(_stored IS NULL AND op IN ('c', 'u')) AS inserted",
-        "count_if(_stored AND op = 'u') AS updated",
-        "count_if(_stored AND op = 'd') AS deleted",
+        "count_if(_rows IS NULL AND op IN ('c', 'u')) AS inserted",
+        "count_if(_rows > 0 AND op = 'u') AS updated",
+        "count_if(_rows > 0 AND op = 'd') AS deleted",
+        "inserted - zeroifnull(sum(if(op = 'd', _rows, 0))) AS gained",
     )
 
 
@@ -77,7 +77,7 @@ def delete_then_insert(
 
 def state_schema(table: CapturedTable) -> StructType:
     """The rows of an order-safe target, as ``key_states`` makes them."""
-    return table.row_schema.add("is_deleted", "boolean").add("last_ts", "long").add("last_seq", "long")
+    return table.row_schema.add("is_deleted", "boolean").add("last_ts", "long").add("last_seq", table.position)
 
 
 def key_states(envelopes: DataFrame, table: CapturedTable) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.envelope import CapturedTable
 from rowtide.functions.times import floor_to
+from rowtide.operators.changes import record_identity
 from rowtide.operators.latest import latest_per_key
 from rowtide.operators.ordered import KeyOrder, first_after, sum_before
 from rowtide.workspace import materialize
@@ -93,13 +95,13 @@ def stored_mark(
     return default if greatest is None else greatest[0]
 
 
-def mark_lag(envelopes: DataFrame, table_name: str, mark_ms: int) -> DataFrame:
+def mark_lag(envelopes: DataFrame, table: CapturedTable, mark_ms: int) -> DataFrame:
     """One row that sets a log's size and newest change against the stored mark of its table."""
-    return envelopes.select(
-        F.lit(table_name).alias("table_name"),
+    return envelopes.select("ts_ms", record_identity(table)).select(
+        F.lit(table.name).alias("table_name"),
         F.lit(mark_ms).cast("long").alias("last_ts"),
         F.expr("count(*) AS log_rows"),
         F.expr("zeroifnull(max(ts_ms)) AS max_ts"),
         F.expr(f"greatest(zeroifnull(max(ts_ms)) - ({mark_ms}), 0) AS lag_ms"),
-        F.expr(f"count(DISTINCT if(ts_ms > {mark_ms}, seq, NULL)) AS pending"),
+        F.expr(f"count(DISTINCT if(ts_ms > {mark_ms}, record, NULL)) AS pending"),
     )

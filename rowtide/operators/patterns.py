@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowtide.envelope import CapturedTable
 from rowtide.functions.times import floor_to
-from rowtide.operators.skew import salted_join
+from rowtide.operators.skew import lookup_join, salted_join
 
 
 def as_spans(changes: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFrame:
@@ -33,6 +33,15 @@ def join_spans(spans: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFrame:
     return _combine(numbered.groupBy(*keys, "_group"), keys)
 
 
+def add_to_sessions(sessions: DataFrame, spans: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFrame:
+    """The sessions after taking in new spans. Those that the spans of their key cannot reach pass untouched."""
+    reach = spans.groupBy(*keys).agg(F.min("start_ms").alias("_first"), F.max("end_ms").alias("_last"))
+    marked = lookup_join(sessions, reach, keys)
+    reached = F.expr(f"(_first - end_ms < {gap_ms} AND start_ms - _last < {gap_ms}) IS TRUE")
+    near, far = (marked.where(condition).select(*sessions.columns) for condition in (reached, ~reached))
+    return far.unionByName(join_spans(near.unionByName(spans), keys, gap_ms))
+
+
 def _combine(spans: GroupedData, keys: Sequence[str]) -> DataFrame:
     return spans.agg(
         F.expr("min(start_ms) AS start_ms"),

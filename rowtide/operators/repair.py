@@ -19,14 +19,17 @@ def resync_rows(source: DataFrame, target: DataFrame, table: CapturedTable, writ
     )
 
 
-def surviving_rows(target: DataFrame, table: CapturedTable) -> DataFrame:
-    """For every repeated key, the row written last (ties by value), and how many others are ``removed``."""
-    survivor = F.max(F.struct("last_updated", *table.values)).alias("survivor")
+def surviving_rows(target: DataFrame, table: CapturedTable, preferred: Column | None = None) -> DataFrame:
+    """For every repeated key, the row written last (ties by value), and how many others are ``removed``.
+
+    Rows for which ``preferred`` holds go before all others, whatever their times say.
+    """
+    survivor = F.max(F.struct(F.lit(preferred).eqNullSafe(True), "last_updated", *table.values)).alias("survivor")
     return (
         target.groupBy(*table.keys)
         .agg(survivor, F.expr("count(*) - 1 AS removed"))
         .where("removed > 0")
-        .select(*table.keys, "survivor.*", "removed")
+        .select(*table.keys, *(f"survivor.`{name}`" for name in ("last_updated", *table.values)), "removed")
     )
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.jobs.incremental import TimeMarkLoad
 from rowtide.operators import latest
 from rowtide.operators.changes import flatten, image_columns, without_tombstones
 from rowtide.operators.merge import with_keys, without_keys
-from rowtide.plans.dataset import ACCOUNTS, CUSTOMERS, mark_of, read_table, table_path, working_progress
+from rowtide.plans.dataset import ACCOUNTS, CUSTOMERS, read_table, table_path, working_progress
 from rowtide.workspace import new_workspace
 
 
@@ -48,9 +49,9 @@ def deleted_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the next load would apply: each customer's latest change after the stored mark."""
-    log = read_table(spark, data_dir, "change_log")
-    return latest.latest_since(log, CUSTOMERS, mark_of(spark, data_dir, CUSTOMERS))
+    """What the next load would apply: each customer's latest change after the mark that the load starts from."""
+    mark = TimeMarkLoad.starting_mark(read_table(spark, data_dir, "cdc_watermark"))
+    return latest.latest_since(read_table(spark, data_dir, "change_log"), CUSTOMERS, mark)
 
 
 def delete_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:

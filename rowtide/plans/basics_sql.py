@@ -1,6 +1,6 @@
 """The results of ``basics``, stated for DuckDB."""
 
-from rowtide.plans.dataset_sql import CUSTOMERS_MARK, FLAT, IS_LATEST
+from rowtide.plans.dataset_sql import FLAT, GREATEST_MARK, IS_LATEST
 
 FLATTEN_CHANGES = f"WITH {FLAT} SELECT seq, id, name, op, ts_ms FROM flat WHERE op IS NOT NULL"
 
@@ -29,7 +29,7 @@ LIVE_ROWS = f"SELECT * FROM ({CURRENT_STATE}) WHERE last_op IN ('c', 'u')"
 DELETED_AUDIT = f"SELECT * FROM ({CURRENT_STATE}) WHERE last_op = 'd'"
 
 INCREMENTAL_CHANGES = f"""
-WITH {FLAT} SELECT seq, id, name, op, ts_ms FROM flat WHERE ts_ms > {CUSTOMERS_MARK} QUALIFY {IS_LATEST}
+WITH {FLAT} SELECT seq, id, name, op, ts_ms FROM flat WHERE ts_ms > {GREATEST_MARK} QUALIFY {IS_LATEST}
 """
 
 _REPLACED_IDS = f"(SELECT id FROM ({INCREMENTAL_CHANGES}) WHERE op IN ('d', 'u'))"

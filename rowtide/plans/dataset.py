@@ -16,7 +16,7 @@ from rowtide.operators.offsets import stored_mark
 from rowtide.operators.quality import SourceLimits
 from rowtide.sources.landed import stream_landed
 from rowtide.sources.replay import deliver, split_by_arrival
-from rowtide.sources.topic import MESSAGE_COLUMNS
+from rowtide.sources.topic import MESSAGE_COLUMNS, REGISTRY_COLUMNS
 from rowtide.streaming.runner import BatchwiseJob
 
 CUSTOMERS = CapturedTable("customers", StructType().add("ID", "long").add("NAME", "string"), ("ID",))
@@ -52,7 +52,9 @@ SCHEMAS = {
     """,
     "account_log": f"seq BIGINT, before {_ACCOUNT}, after {_ACCOUNT}, op STRING, ts_ms BIGINT, record_ts TIMESTAMP",
     "topic_messages": MESSAGE_COLUMNS,
-    "registry_schemas": "schema_id BIGINT, subject STRING, schema_version INT, schema_json STRING",
+    "registry_schemas": REGISTRY_COLUMNS,
+    "account_messages": MESSAGE_COLUMNS,
+    "shared_schemas": REGISTRY_COLUMNS,
     "consumer_commits": "group_name STRING, msg_partition INT, committed_offset BIGINT, commit_ts TIMESTAMP",
     "json_lines": "object_key STRING, line_no BIGINT, body STRING",
     "source_customers": "id BIGINT, name STRING",
@@ -87,7 +89,7 @@ def mark_of(spark: SparkSession, data_dir: str, table: CapturedTable) -> int:
 
 def working_target(spark: SparkSession, data_dir: str, work: str) -> KeyedTable:
     """A table that starts out as ``target_customers`` and can be changed without touching it."""
-    target = KeyedTable.declare(spark, f"{work}/target", target_schema(CUSTOMERS), CUSTOMERS.keys)
+    target = KeyedTable.declare(spark, f"{work}/target", target_schema(CUSTOMERS), CUSTOMERS.keys, buckets=None)
     target.adopt(table_path(data_dir, "target_customers"))
     return target
 

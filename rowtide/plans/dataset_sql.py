@@ -41,6 +41,7 @@ live_accounts AS (
 
 IS_LATEST = "row_number() OVER (PARTITION BY id ORDER BY ts_ms DESC NULLS LAST, seq DESC) = 1"
 
+GREATEST_MARK = "(SELECT coalesce(max(last_ts), 0) FROM cdc_watermark)"
 CUSTOMERS_MARK = "(SELECT coalesce(max(last_ts), 0) FROM cdc_watermark WHERE table_name = 'customers')"
 
 LAST_EXPORT = """

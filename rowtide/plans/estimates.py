@@ -54,8 +54,8 @@ def forecast_change_volume(spark: SparkSession, data_dir: str, start: str = "202
     """Fit the load's rhythm on the hours before ``start`` and forecast the next days, beside what really came."""
     work, start_ms = new_workspace(spark, "forecast"), epoch_ms(start)
     log = read_table(spark, data_dir, "change_log")
-    model = save(fit_rhythm(hourly_volume(log, LOG_START_MS, start_ms)), f"{work}/model")
-    ahead = with_expected(hourly_volume(log, start_ms, start_ms + days * DAY_MS), model)
+    model = save(fit_rhythm(hourly_volume(log, CUSTOMERS, LOG_START_MS, start_ms)), f"{work}/model")
+    ahead = with_expected(hourly_volume(log, CUSTOMERS, start_ms, start_ms + days * DAY_MS), model)
     return ahead.withColumnsRenamed({"volume": "actual", "expected": "forecast"})
 
 
@@ -63,8 +63,8 @@ def detect_volume_anomalies(
     spark: SparkSession, data_dir: str, start_ms: int = LOG_START_MS, end_ms: int = LOG_END_MS
 ) -> DataFrame:
     """Fit the load's rhythm and flag the hours that look like mass updates or capture outages."""
-    work = new_workspace(spark, "anomalies")
-    volumes = save(hourly_volume(read_table(spark, data_dir, "change_log"), start_ms, end_ms), f"{work}/volumes")
+    work, log = new_workspace(spark, "anomalies"), read_table(spark, data_dir, "change_log")
+    volumes = save(hourly_volume(log, CUSTOMERS, start_ms, end_ms), f"{work}/volumes")
     return with_verdict(volumes, save(fit_rhythm(volumes), f"{work}/model"))
 
 

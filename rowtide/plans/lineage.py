@@ -21,7 +21,7 @@ def emit_run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     target, progress = working_target(spark, data_dir, work), working_progress(spark, data_dir, work)
     TimeMarkLoad(spark, CUSTOMERS, source, target.root, progress, lineage=lineage).run(retries=0)
 
-    merge = MergeJob(spark, CUSTOMERS, f"{work}/merged", buckets=None)
+    merge = MergeJob(spark, CUSTOMERS, f"{work}/merged")
     merge.record_batches(lineage, "merge_customers", inputs=[source, merge.target.root], outputs=[merge.target.root])
     envelopes = stream_landed(spark, source, CUSTOMERS.envelope_schema, files_per_batch=None)
     merge.catch_up(envelopes, checkpoint=f"{work}/checkpoint")

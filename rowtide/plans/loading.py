@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.functions.times import instant, now_ms
+from rowtide.jobs.by_name import dedupe_by_name, load_by_name, named_progress, named_target, resync_by_name
 from rowtide.jobs.incremental import ExactlyOnceLoad, TimeMarkLoad, bootstrap
 from rowtide.jobs.progress import Progress
 from rowtide.lake.versioned import Position, VersionedTable
+from rowtide.lake.views import PublishedView
 from rowtide.operators.offsets import mark_lag
 from rowtide.plans.dataset import (
     ACCOUNTS,
@@ -22,7 +27,7 @@ from rowtide.plans.dataset import (
 )
 from rowtide.sources.replay import deliver
 from rowtide.sources.snapshots import latest_export
-from rowtide.workspace import new_workspace
+from rowtide.workspace import new_workspace, save
 
 
 def incremental_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +49,29 @@ def incremental_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.target.read().select("id", "name", F.lit(mark).cast("long").alias("last_ts"))
 
 
+def catalog_load_and_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, dedupe and resync catalog tables by name; returns what another session saw in their view after each."""
+    work, database = new_workspace(spark, "by-name"), f"crm_{uuid4().hex}"
+    target, progress = f"{database}.customers", f"{database}.cdc_watermark"
+    named_progress(spark, progress).rows.replace(read_table(spark, data_dir, "cdc_watermark"))
+    view = PublishedView(named_target(spark, CUSTOMERS, target), f"{database}.customers_view")
+    view.table.replace(read_table(spark, data_dir, "target_customers"))
+    view.publish()
+    reader, loaded_from = spark.newSession(), instant(now_ms())
+
+    def seen_after(stage: str) -> DataFrame:
+        rows = reader.table(view.name).select(F.lit(stage).alias("stage"), "id", "name")
+        return spark.read.schema(save(rows, f"{work}/seen/{stage}").schema).parquet(f"{work}/seen/{stage}")
+
+    load_by_name(spark, CUSTOMERS, table_path(data_dir, "change_log"), target, progress).run(retries=0)
+    just_loaded = F.col("last_updated").between(loaded_from, instant(now_ms()))
+    loaded = seen_after("load")
+    dedupe_by_name(spark, CUSTOMERS, target, f"{work}/survivors", preferred=just_loaded)
+    deduped = seen_after("dedupe")
+    resync_by_name(CUSTOMERS, target, read_table(spark, data_dir, "source_customers"), f"{work}/repairs")
+    return loaded.union(deduped).union(seen_after("resync"))
+
+
 class _ProgressWithOutage(Progress):
     """For a recovery drill: refuses the next write after ``is_down`` has been set."""
 
@@ -85,7 +113,7 @@ def bootstrap_then_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """For both captured tables: the stored mark, the size and newest change of the log, and the backlog."""
     customers, accounts = (
-        mark_lag(read_table(spark, data_dir, log), table.name, mark_of(spark, data_dir, table))
+        mark_lag(read_table(spark, data_dir, log), table, mark_of(spark, data_dir, table))
         for table, log in ((CUSTOMERS, "change_log"), (ACCOUNTS, "account_log"))
     )
     return customers.union(accounts)

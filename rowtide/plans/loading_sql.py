@@ -1,6 +1,6 @@
 """The results of ``loading``, stated for DuckDB."""
 
-from rowtide.plans.dataset_sql import CHANGES, FLAT, IS_LATEST, LAST_EXPORT
+from rowtide.plans.dataset_sql import CHANGES, FLAT, GREATEST_MARK, IS_LATEST, LAST_EXPORT
 
 
 def _run(number: int, mark: str, delivered: int) -> str:
@@ -16,7 +16,7 @@ def _run(number: int, mark: str, delivered: int) -> str:
 
 INCREMENTAL_BATCH_JOB = f"""
 WITH {FLAT}, target_0 AS (SELECT id, name FROM target_customers),
-{_run(1, "(SELECT coalesce(max(last_ts), 0) FROM cdc_watermark)", delivered=3)}
+{_run(1, GREATEST_MARK, delivered=3)}
 SELECT id, name, (SELECT mark FROM mark_1) AS new_mark FROM target_1
 """
 
@@ -52,3 +52,22 @@ WATERMARK_LAG = " UNION ALL ".join(
     FROM (SELECT coalesce(max(last_ts), 0) AS last_ts FROM cdc_watermark WHERE table_name = '{name}')"""
     for name, log in (("customers", "change_log"), ("accounts", "account_log"))
 )
+
+CATALOG_LOAD_AND_REPAIR = f"""
+WITH {FLAT},
+acting AS (SELECT * FROM flat WHERE ts_ms > {GREATEST_MARK} QUALIFY {IS_LATEST}),
+loaded AS (
+    SELECT id, name, false AS added, last_updated FROM target_customers
+    WHERE id NOT IN (SELECT id FROM acting WHERE op IN ('d', 'u'))
+    UNION ALL SELECT id, name, true, NULL FROM acting WHERE op IN ('c', 'u')
+),
+deduped AS (
+    SELECT * FROM loaded
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY added DESC, last_updated DESC NULLS LAST, name DESC NULLS LAST
+    ) = 1
+)
+SELECT 'load' AS stage, id, name FROM loaded
+UNION ALL SELECT 'dedupe', id, name FROM deduped
+UNION ALL SELECT 'resync', id, name FROM source_customers
+"""

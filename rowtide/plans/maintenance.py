@@ -23,7 +23,8 @@ from rowtide.streaming.merging import MergeJob
 from rowtide.workspace import new_workspace, save
 
 _EXPIRY_REPORT = """
-    version INT, status STRING, rows_before BIGINT, bytes_before BIGINT, rows_after BIGINT, bytes_after BIGINT
+    version INT, expired BOOLEAN, rows_before BIGINT, rows_after BIGINT, name_bytes BIGINT,
+    files_freed BIGINT, bytes_freed BIGINT
 """
 
 
@@ -66,22 +67,26 @@ def rollback_by_before_images(
 def expire_target_versions(spark: SparkSession, data_dir: str, keep: int = 2) -> DataFrame:
     """Merge all deliveries, then expire all but the newest versions of the target and free their files.
 
-    Returns one row per merged version: whether it is ``kept`` or ``expired``, its rows before the expiry,
-    the rows that can still be read after it, and the bytes of its files before and after.
+    Returns one row per merged version: whether it ``expired``, its rows before that, the rows and bytes of names
+    that can be read afterwards, and the data files and bytes that went with it as the last version to use them.
     """
     work = new_workspace(spark, "expiry")
-    job = MergeJob(spark, CUSTOMERS, f"{work}/target", buckets=None)
+    job = MergeJob(spark, CUSTOMERS, f"{work}/target")
     job.backfill(deliveries(read_log(spark, data_dir, CUSTOMERS)))
     target, files = job.target, Files(spark, work)
-    folders = {version: target.commit_at(version).folders() for version in target.versions()[1:]}
-
-    def measure(version: int) -> tuple[int | None, int]:
-        rows = target.read(version).count() if version in target.versions() else None
-        return rows, sum(files.size(folder) for folder in folders[version] if files.exists(folder))
-
-    before = {version: measure(version) for version in folders}
-    statuses = dict.fromkeys(target.expire(keep).versions, "expired")
-    report = [(version, statuses.get(version, "kept"), *before[version], *measure(version)) for version in folders]
+    versions = target.versions()[1:]
+    last_user = {folder: version for version in versions for folder in target.commit_at(version).folders()}
+    rows_before = {version: target.read(version).count() for version in versions}
+    stored = {folder: files.data_files(folder) for folder in last_user}
+
+    expiry, report = target.expire(keep), []
+    for version in versions:
+        freed = [stored[folder] for folder in expiry.freed if last_user[folder] == version and not files.exists(folder)]
+        after = None, None
+        if version not in expiry.versions:
+            after = target.read(version).selectExpr("count(*)", "zeroifnull(sum(octet_length(name)))").first()
+        sums = map(sum, zip((0, 0), *freed, strict=True))
+        report.append((version, version in expiry.versions, rows_before[version], *after, *sums))
     return spark.createDataFrame(report, _EXPIRY_REPORT)
 
 

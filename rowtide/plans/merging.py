@@ -74,7 +74,7 @@ def batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log of the continuous merge: what each batch read and what it did to the target."""
     work = new_workspace(spark, "audit")
     run_log = RunLog(spark, f"{work}/run_log", source=table_path(data_dir, "change_log"))
-    job = MergeJob(spark, CUSTOMERS, f"{work}/target", buckets=None, observers=[run_log])
+    job = MergeJob(spark, CUSTOMERS, f"{work}/target", observers=[run_log])
     replay(job, work, read_log(spark, data_dir, CUSTOMERS))
     return run_log.entries.read().drop("source", "target_version")
 
@@ -83,7 +83,7 @@ def commit_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """For downstream readers: the inserts, updates and deletes by which each version differs from the last."""
     work = new_workspace(spark, "feed")
     feed = ChangeFeed(spark, f"{work}/feed", CUSTOMERS)
-    job = MergeJob(spark, CUSTOMERS, f"{work}/target", buckets=None, observers=[feed])
+    job = MergeJob(spark, CUSTOMERS, f"{work}/target", observers=[feed])
     job.backfill(deliveries(read_log(spark, data_dir, CUSTOMERS)))
     return feed.entries.read()
 
@@ -91,7 +91,7 @@ def commit_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_at_commit(spark: SparkSession, data_dir: str, versions: Sequence[int] = (1, 2)) -> DataFrame:
     """Merge all deliveries, then read the target as it was at earlier versions."""
     work = new_workspace(spark, "versions")
-    job = MergeJob(spark, CUSTOMERS, f"{work}/target", buckets=None)
+    job = MergeJob(spark, CUSTOMERS, f"{work}/target")
     job.backfill(deliveries(read_log(spark, data_dir, CUSTOMERS)))
     past = [job.target.read(version).select(F.lit(version).alias("version"), "id", "name") for version in versions]
     return reduce(DataFrame.union, past)

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.operators.latest import DELETED, LIVE
 from rowtide.plans.dataset import (
     ACCOUNTS,
     CUSTOMERS,
@@ -22,9 +21,9 @@ from rowtide.plans.dataset import (
 from rowtide.sinks.landing import land_once
 from rowtide.sources.landed import next_position
 from rowtide.sources.snapshots import snapshot_envelopes
-from rowtide.streaming.aggregates import hourly_volume_job, state_table_job
+from rowtide.streaming.aggregates import StateTables, hourly_volume_job
+from rowtide.streaming.clean import read_clean_stream, start_clean_stream
 from rowtide.streaming.journaled import EditSessionsJob, HistoryJob, RecreatedKeysJob, RedeliveryFilter
-from rowtide.streaming.landing import read_clean_stream, start_clean_stream
 from rowtide.streaming.read_models import JoinedViewJob, TotalsJob
 from rowtide.workspace import new_workspace
 
@@ -38,41 +37,42 @@ def stream_clean_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_clean_stream(spark, f"{work}/clean", CUSTOMERS).drop("bucket")
 
 
-def _state_table(spark: SparkSession, data_dir: str, keep: str) -> DataFrame:
+def _state_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     work = new_workspace(spark, "state")
-    job = state_table_job(spark, CUSTOMERS, f"{work}/state", keep)
-    replay(job, work, read_log(spark, data_dir, CUSTOMERS))
-    return job.target.read()
+    chain = StateTables(spark, CUSTOMERS, f"{work}/state", parts=[] if name == "current" else [name])
+    for envelopes in arriving(read_log(spark, data_dir, CUSTOMERS), f"{work}/landed"):
+        chain.catch_up(envelopes)
+    return chain.tables[name].read()
 
 
 def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last known name, op and time of every customer ever seen, by log position."""
-    return _state_table(spark, data_dir, keep="true")
+    return _state_table(spark, data_dir, "current")
 
 
 def stream_live_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table for export: customers that were last created or updated. Any other op takes a row out."""
-    return _state_table(spark, data_dir, LIVE)
+    return _state_table(spark, data_dir, "live")
 
 
 def stream_deleted_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit table of customers that were last deleted. One that comes back is taken out."""
-    return _state_table(spark, data_dir, DELETED)
+    return _state_table(spark, data_dir, "deleted")
 
 
 def replay_after_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recovery of the current state: reset it midway, replay the whole log, and end with a fresh snapshot."""
     work, log = new_workspace(spark, "reset"), read_log(spark, data_dir, CUSTOMERS)
-    job = state_table_job(spark, CUSTOMERS, f"{work}/state", view="current_customers")
+    chain = StateTables(spark, CUSTOMERS, f"{work}/state", parts=[], database="")
     deliveries = arriving(log, f"{work}/landed", [TARGET_LOADED_MS])
-    job.catch_up(next(deliveries), checkpoint=job.checkpoint)
+    chain.catch_up(next(deliveries))
 
-    job.reset()
+    chain.reset()
     log_end = next_position(spark, table_path(data_dir, "change_log"))
     snapshot = snapshot_envelopes(read_table(spark, data_dir, "source_customers"), CUSTOMERS, SOURCE_READ_MS, log_end)
     land_once(snapshot, f"{work}/landed/snapshot-{SOURCE_READ_MS}")
-    job.catch_up(next(deliveries), checkpoint=job.checkpoint)
-    return job.view.read()
+    chain.catch_up(next(deliveries))
+    return chain.views["current"].read()
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:

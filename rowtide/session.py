@@ -24,8 +24,6 @@ class Setting:
 HOT_KEY_ROWS = Setting("spark.rowtide.hotKeyRows", 50_000)
 # A list of keys is broadcast only after a count shows it to be no longer than this.
 BROADCAST_KEYS = Setting("spark.rowtide.broadcastKeys", 2_000_000)
-# Stored rows below this size are shuffled or rewritten whole; from here on, a batch touches only its own keys.
-SMALL_TABLE_BYTES = Setting("spark.rowtide.smallTableBytes", 128 * 1024 * 1024)
 
 # State holds one entry per key ever seen, so it belongs on disk rather than on the heap.
 DISK_BACKED_STATE = {

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.files import Files
-from rowtide.functions.avro import from_framed_avro, written_with
+from rowtide.functions.avro import from_framed_avro
 from rowtide.functions.paths import parent_folders
 from rowtide.functions.times import HOURLY_LAYOUT, hour_folder_columns
 from rowtide.operators.offsets import with_chunk_start
 from rowtide.operators.skew import HotKeys
 from rowtide.session import FEW_FOLDERS, SPREAD_SMALL_WRITES, listing_in_one_wave, unless_set
-from rowtide.sources.topic import SchemaRegistry
+from rowtide.sources.topic import SchemaRegistry, split_by_schema
 
 # Suits a trickle of changes. Pass 0, for no limit, when landing a large log.
 RECORDS_PER_FILE = 500
@@ -80,9 +80,8 @@ def land_by_schema(messages: DataFrame, registry: SchemaRegistry, path: str) ->
     Returns all versions read as one table, under the envelope that holds them all.
     """
     position = ["msg_partition", "msg_offset", "record_ts"]
-    for schema_id, schema in registry.envelopes.items():
-        own = messages.where(written_with("msg_value", schema_id))
-        decoded = own.withColumn("envelope", from_framed_avro("msg_value", {schema_id: schema}))
+    for schema_id, own in split_by_schema(messages, registry).items():
+        decoded = own.withColumn("envelope", from_framed_avro("msg_value", {schema_id: registry.envelopes[schema_id]}))
         envelopes = decoded.where("envelope IS NOT NULL").select(*position, "envelope.*")
         envelopes.write.parquet(f"{path}/schema_id={schema_id}")
     widest = StructType([*messages.select(*position).schema, *registry.envelope_type]).add("schema_id", "long")

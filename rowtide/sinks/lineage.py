@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rowtide.files import Files
+from rowtide.lake.versioned import VersionedTable
 from rowtide.workspace import no_rows
 
 _EVENT_COLUMNS = """
@@ -43,12 +44,19 @@ class LineageLog:
         self._files = Files(spark, path)
 
     @contextmanager
-    def record(self, job_name: str, inputs: Sequence[str], outputs: Sequence[str]) -> Iterator[Run]:
-        """Emit START, and after the block COMPLETE, FAIL on an error or ABORT on an interrupt."""
-        run = Run(job_name, inputs, outputs)
+    def record(
+        self, job_name: str, inputs: Sequence[str], outputs: Sequence[str], tables: Sequence[VersionedTable] = ()
+    ) -> Iterator[Run]:
+        """Emit START, and after the block COMPLETE, FAIL on an error or ABORT on an interrupt.
+
+        Given the ``tables`` that the block commits to, the rows of their new files count as written.
+        """
+        run, heads = Run(job_name, inputs, outputs), [table.head() for table in tables]
         self.emit(run, "START")
         try:
             yield run
+            if tables:
+                run.rows_written = sum(map(VersionedTable.rows_written_since, tables, heads))
         except BaseException as error:
             self.emit(run, "FAIL" if isinstance(error, Exception) else "ABORT")
             raise

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from rowtide.files import Files
-from rowtide.functions.positions import position_in_files
+from rowtide.functions.positions import WIDE_POSITION, position_in_files, wide_position_in_files
 from rowtide.functions.times import END_OF_TIME_MS, HOURLY_LAYOUT, to_datetime
 from rowtide.workspace import no_rows
 
@@ -16,14 +15,14 @@ FILES_PER_BATCH = 10
 
 def read_landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All Parquet files below ``path``. Fields match by name; absent ones are null, narrow numbers widen."""
-    return _positioned(spark.read.schema(schema).parquet(path, recursiveFileLookup=True), schema)
+    return _positioned(spark.read.schema(_as_stored(schema)).parquet(path, recursiveFileLookup=True), schema)
 
 
 def stream_landed(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """The files below ``path``, oldest first, and those to come. Without a pace, a batch takes all new files."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(_as_stored(schema)).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _positioned(reader.parquet(path), schema)
@@ -34,17 +33,23 @@ def read_hours(
 ) -> DataFrame:
     """The hourly folders from ``start_ms`` until before ``end_ms``, with year, month, day and hour.
 
-    Only the days of the range are listed, however long the log is; their other hours are pruned unread.
+    ``path`` is the output of a topic landing, of which only committed files count, or has the years directly
+    below it, and then only the days of the range are listed. Any other layout raises ``ValueError``.
     """
     files, first, last = Files(spark, path), to_datetime(start_ms), to_datetime(end_ms - 1)
     if not files.exists(path):
         raise FileNotFoundError(path)
-    days = files.find(path, "year=*/month=*/day=*")
-    wanted = [day for day in days if f"{first:year=%Y/month=%m/day=%d}" <= day <= f"{last:year=%Y/month=%m/day=%d}"]
     schema = StructType([*schema, *(StructField(level, IntegerType()) for level in HOURLY_LAYOUT)])
-    if not wanted:
-        return no_rows(spark, schema)
-    rows = spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/{day}" for day in wanted))
+    if files.exists(f"{path}/_spark_metadata"):
+        files.expect_only(path, "status=")
+        rows = spark.read.schema(_as_stored(schema).add("status", "string")).parquet(path).where("status = 'ok'")
+    else:
+        files.expect_only(path, "year=")
+        span = [f"{moment:year=%Y/month=%m/day=%d}" for moment in (first, last)]
+        days = [f"{path}/{day}" for day in files.find(path, "year=*/month=*/day=*") if span[0] <= day <= span[1]]
+        if not days:
+            return no_rows(spark, schema)
+        rows = spark.read.schema(_as_stored(schema)).option("basePath", path).parquet(*days)
     in_range = f"((year * 100L + month) * 100 + day) * 100 + hour BETWEEN {first:%Y%m%d%H} AND {last:%Y%m%d%H}"
     return _positioned(rows.where(in_range), schema)
 
@@ -57,7 +62,19 @@ def next_position(spark: SparkSession, path: str) -> int:
     return positions.selectExpr("zeroifnull(max(seq) + 1)").first()[0]
 
 
+def _is_wide(schema: StructType) -> bool:
+    return "seq" in schema.names and schema["seq"].dataType == WIDE_POSITION
+
+
+def _as_stored(schema: StructType) -> StructType:
+    """Files never hold a wide position, only the columns that it is made from."""
+    if not _is_wide(schema):
+        return StructType([*schema])
+    others = StructType([field for field in schema if field.name not in ("seq", "msg_offset", "msg_partition")])
+    return others.add("seq", "long").add("msg_offset", "long").add("msg_partition", "integer")
+
+
 def _positioned(rows: DataFrame, schema: StructType) -> DataFrame:
     """Envelopes that a connector landed have no ``seq``; theirs follows from where they lie."""
-    position = F.coalesce("seq", position_in_files()).alias("seq")
+    position = (wide_position_in_files() if _is_wide(schema) else position_in_files()).alias("seq")
     return rows.select(*(position if name == "seq" else name for name in schema.names))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from rowtide.envelope import CapturedTable
 from rowtide.functions.times import instant
@@ -12,27 +15,24 @@ from rowtide.operators.merge import differences
 FETCH_ROWS = 100_000
 
 
-def snapshot_envelopes(rows: DataFrame, table: CapturedTable, taken_ms: int, first_seq: int = 0) -> DataFrame:
-    """One snapshot read per row. To follow an existing log, start ``first_seq`` above its positions."""
+def snapshot_envelopes(rows: DataFrame, table: CapturedTable, taken_ms: int, seq: int = 0) -> DataFrame:
+    """One snapshot read per row, all at the position ``seq``: to follow a log, its ``next_position``.
+
+    A snapshot is one step of the log however many rows it has, so every later change comes after it.
+    """
     image = F.struct(*(F.col(field.lower()).alias(field) for field in table.image.names))
-    return _as_envelopes(rows.select(image.alias("after"), F.lit("r").alias("op")), table, taken_ms, first_seq)
+    return _as_envelopes(rows.select(image.alias("after"), F.lit("r").alias("op")), table, taken_ms, seq)
 
 
-def diff_envelopes(
-    old: DataFrame, new: DataFrame, table: CapturedTable, taken_ms: int, first_seq: int = 0
-) -> DataFrame:
+def diff_envelopes(old: DataFrame, new: DataFrame, table: CapturedTable, taken_ms: int, seq: int = 0) -> DataFrame:
     """The creates, updates and deletes, with both images, that turn one snapshot into the next."""
-    return _as_envelopes(differences(old, new, table).select("before", "after", "op"), table, taken_ms, first_seq)
+    return _as_envelopes(differences(old, new, table).select("before", "after", "op"), table, taken_ms, seq)
 
 
-def _as_envelopes(changes: DataFrame, table: CapturedTable, taken_ms: int, first_seq: int) -> DataFrame:
-    # Each key occurs once, so positions only have to be unique, which takes no shuffle.
-    stamps = {
-        "seq": F.monotonically_increasing_id() + first_seq,
-        "ts_ms": F.lit(taken_ms),
-        "record_ts": instant(taken_ms),
-    }
-    return changes.withColumns(stamps).to(table.envelope_schema)
+def _as_envelopes(changes: DataFrame, table: CapturedTable, taken_ms: int, seq: int) -> DataFrame:
+    # Each key occurs once, so envelopes that share the position never have to be ordered.
+    stamps = {"seq": F.lit(seq), "ts_ms": F.lit(taken_ms), "record_ts": instant(taken_ms)}
+    return changes.withColumns(stamps).to(replace(table, position=LongType()).envelope_schema)
 
 
 def latest_export(exports: DataFrame) -> tuple[DataFrame, int | None]:

@@ -6,50 +6,62 @@ import json
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.functions.avro import common_type, from_framed_avro
+from rowtide.functions.avro import common_type, from_framed_avro, schema_id_of
+from rowtide.functions.positions import wide_position_in_topic
+from rowtide.session import FEW_FOLDERS, unless_set
+from rowtide.workspace import materialize
 
 MESSAGE_COLUMNS = "msg_partition INT, msg_offset BIGINT, record_ts TIMESTAMP, msg_key BINARY, msg_value BINARY"
+REGISTRY_COLUMNS = "schema_id BIGINT, subject STRING, schema_version INT, schema_json STRING"
 # A hot key makes one partition of a topic large; it is read by several tasks of this many records.
 _RECORDS_PER_TASK = 1_000_000
-# Every task holds all schemas; a registry beyond this must be narrowed to the topic's subjects first.
-_MOST_SCHEMAS = 10_000
 
 
 @dataclass(frozen=True)
 class SchemaRegistry:
-    """Parsed Avro schemas by id: those of message keys, and those of change envelopes."""
+    """One topic's parsed Avro schemas by id, oldest version first, and the ids of all ``other`` schemas."""
 
     keys: dict[int, Any]
     envelopes: dict[int, Any]
+    other_ids: frozenset[int] = frozenset()
 
     @classmethod
-    def load(cls, schemas: DataFrame) -> SchemaRegistry:
-        """From a table of ``schema_id``, ``subject`` and ``schema_json``."""
-        rows = schemas.select("schema_id", "subject", "schema_json").take(_MOST_SCHEMAS + 1)
-        if len(rows) > _MOST_SCHEMAS:
-            raise ValueError(f"more than {_MOST_SCHEMAS} schemas: pass only the subjects of one topic")
-        registry = cls({}, {})
-        for schema_id, subject, text in rows:
-            schema = json.loads(text)
-            if _is_envelope(schema):
-                registry.envelopes[schema_id] = schema
-            elif not subject.endswith("-value"):
-                registry.keys[schema_id] = schema
-        return registry
+    def load(cls, schemas: DataFrame, subject: str) -> SchemaRegistry:
+        """From a table of ``schema_id``, ``subject``, ``schema_version`` and ``schema_json``.
+
+        The envelopes are the schemas of a subject such as ``customers-value``, and the keys those of
+        ``customers-key``. Of other subjects only the ids are read, so their schemas may be anything.
+        """
+        key_subject = f"{subject.removesuffix('-value')}-key"
+        own = F.when(F.col("subject").isin(subject, key_subject), F.struct("schema_version", "subject", "schema_json"))
+        rows = schemas.select("schema_id", own).collect()
+        versions = sorted((found[0], schema_id, *found[1:]) for schema_id, found in rows if found)
+        keys, envelopes = (
+            {schema_id: json.loads(text) for _, schema_id, name, text in versions if name == wanted}
+            for wanted in (key_subject, subject)
+        )
+        if not envelopes:
+            raise LookupError(f"no schema is registered for the subject {subject!r}")
+        return cls(keys, envelopes, frozenset(schema_id for schema_id, _ in rows) - envelopes.keys())
 
     @property
     def envelope_type(self) -> StructType:
         """The envelope that holds every version: fields matched by name, numbers widened."""
         return common_type(self.envelopes)
 
-
-def _is_envelope(schema: Any) -> bool:
-    fields = schema.get("fields", []) if isinstance(schema, dict) else []
-    return {"before", "after", "op"} <= {field["name"] for field in fields}
+    def fault(self) -> Column:
+        """Why a ``msg_value`` that did not decode did not: unframed, unknown_schema, foreign or broken."""
+        schema_id = schema_id_of("msg_value")
+        return (
+            F.when(schema_id.isNull(), "unframed")
+            .when(schema_id.isin(sorted(self.envelopes)), "broken")
+            .when(schema_id.isin(sorted(self.other_ids)), "foreign")
+            .otherwise("unknown_schema")
+        )
 
 
 def decode_messages(messages: DataFrame, registry: SchemaRegistry, with_key: bool = False) -> DataFrame:
@@ -61,6 +73,20 @@ def decode_messages(messages: DataFrame, registry: SchemaRegistry, with_key: boo
     return messages.withColumns(decoded).withColumn("status", F.expr(status))
 
 
+def topic_envelopes(messages: DataFrame, registry: SchemaRegistry) -> DataFrame:
+    """The envelopes of the messages that decode, with wide positions."""
+    decoded = decode_messages(messages, registry).where("status = 'ok'")
+    return decoded.select(wide_position_in_topic().alias("seq"), "envelope.*", "record_ts")
+
+
+def split_by_schema(messages: DataFrame, registry: SchemaRegistry) -> dict[int, DataFrame]:
+    """The messages that name each envelope schema. The topic is read once, and each part is stored on its own."""
+    numbered = messages.drop("msg_key").withColumn("schema_id", schema_id_of("msg_value"))
+    with unless_set(messages.sparkSession, FEW_FOLDERS):
+        stored = materialize(numbered.where(F.col("schema_id").isin(list(registry.envelopes))), "schema_id")
+    return {schema_id: stored.where(F.col("schema_id") == schema_id) for schema_id in registry.envelopes}
+
+
 def stream_broker_topic(spark: SparkSession, brokers: str, topic: str, **options: str) -> DataFrame:
     """A live topic from its earliest offsets. Needs Spark's ``spark-sql-kafka`` package."""
     reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", brokers)

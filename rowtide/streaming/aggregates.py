@@ -2,84 +2,121 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowtide.envelope import CapturedTable
 from rowtide.files import Files, NumberedNotes
+from rowtide.functions.buckets import DEFAULT_BUCKETS
 from rowtide.lake.keyed import KeyedTable
 from rowtide.lake.versioned import Position, VersionedTable
 from rowtide.lake.views import PublishedView
 from rowtide.operators.activity import hourly_op_counts
-from rowtide.operators.latest import current_state
-from rowtide.streaming.runner import BatchwiseJob
+from rowtide.operators.latest import DELETED, LIVE, last_known_values
+from rowtide.streaming.clean import clean_schema, start_clean_stream, stream_clean_changes
+from rowtide.streaming.runner import TRIGGER_INTERVAL, BatchwiseJob, Streams
 from rowtide.workspace import no_rows
 
+STATE_PARTS = {"live": LIVE, "deleted": DELETED}
+
 
 class AggregateTableJob(BatchwiseJob):
-    """Upsert the groups that each batch changed, keeping only those for which ``keep`` holds.
+    """Upsert into ``target`` the groups that each batch changed. Their keys must not be null.
 
-    A filter on the stream itself would never tell that a group has stopped matching. So every changed
-    group comes through, and those that fail ``keep`` remove their stored row. ``keys`` must not be null.
+    Each of the ``parts`` is a table that holds the target's rows for which a condition is true. A filter on the
+    stream would never tell that a row has stopped matching, so a part filters the target's rewritten partitions.
     """
 
     output_mode = "update"
 
     def __init__(
         self,
-        spark: SparkSession,
-        table: CapturedTable,
-        root: str,
         aggregate: Callable[[DataFrame], DataFrame],
-        keys: Sequence[str],
-        keep: str = "true",
-        view: str | None = None,
+        target: KeyedTable,
+        parts: Mapping[str, KeyedTable] | None = None,
     ) -> None:
-        self._aggregate, self._keep = aggregate, keep
-        self.target = KeyedTable.declare(spark, root, aggregate(no_rows(spark, table.envelope_schema)).schema, keys)
-        self.view = PublishedView(self.target, view) if view else None
-        self._resets = NumberedNotes(Files(spark, root), f"{root}/_resets")
+        self._aggregate, self.target, self._parts = aggregate, target, parts or {}
 
     @property
     def tables(self) -> list[VersionedTable]:
-        return [self.target]
-
-    @property
-    def checkpoint(self) -> str:
-        """A checkpoint folder that belongs to the table, and is a new one after each reset."""
-        return f"{self.target.root}/checkpoints/{self._resets.last() + 1}"
-
-    def reset(self) -> None:
-        """Drop the view, empty the table and abandon ``checkpoint``, so that the next start replays the log."""
-        if self.view:
-            self.view.drop()
-        # Progress goes first: old progress with an emptied table would lose rows for good.
-        self._resets.write(self._resets.last() + 1, {"last_version": self.target.head().version})
-        self.target.truncate()
+        return [self.target, *self._parts.values()]
 
-    def prepare(self, envelopes: DataFrame) -> DataFrame:
-        return self._aggregate(envelopes)
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return self._aggregate(rows)
 
     def apply(self, batch: DataFrame, position: Position) -> None:
         if self.target.head().holds(position):
             # The table has this batch already, but the state advances only when all of it is read.
             batch.write.format("noop").mode("append").save()
         else:
-            self.target.upsert(batch, F.expr(f"({self._keep}) IS NOT TRUE"), position)
-        if self.view:
-            self.view.publish()
+            # Spark cannot cache the sorted output of a stateful aggregate as it is; the shuffle drops that order.
+            self.target.upsert(batch.repartition(*self.target.keys), position=position)
+        for condition, part in self._parts.items():
+            part.mirror(self.target, condition)
+
 
+class StateTables:
+    """The chain from envelopes to the clean stream, on to the ``current`` table, and from that to its parts.
 
-def state_table_job(
-    spark: SparkSession, table: CapturedTable, root: str, keep: str = "true", view: str | None = None
-) -> AggregateTableJob:
-    """The current state of every key, or with ``latest.LIVE`` or ``latest.DELETED`` that part of it."""
-    return AggregateTableJob(spark, table, root, partial(current_state, table=table), table.keys, keep, view)
+    One state store serves all ``tables``. With a ``database``, or with "" for temporary views, each is published
+    under a name like ``live_customers``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        table: CapturedTable,
+        root: str,
+        parts: Sequence[str] = tuple(STATE_PARTS),
+        database: str | None = None,
+        buckets: int = DEFAULT_BUCKETS,
+    ) -> None:
+        self.spark, self.table, self.root, self._buckets = spark, table, root, buckets
+        aggregate = partial(last_known_values, table=table)
+        schema = aggregate(no_rows(spark, clean_schema(spark, table))).schema
+        self.tables = {
+            name: KeyedTable.declare(spark, f"{root}/{name}", schema, table.keys, buckets)
+            for name in ("current", *parts)
+        }
+        conditions = {STATE_PARTS[name]: self.tables[name] for name in parts}
+        self.job = AggregateTableJob(aggregate, self.tables["current"], conditions)
+        self.views = {
+            name: PublishedView(stored, f"{database}.{name}_{table.name}".lstrip("."))
+            for name, stored in self.tables.items()
+            if database is not None
+        }
+        self._resets = NumberedNotes(Files(spark, root), f"{root}/_resets")
+
+    def reset(self) -> None:
+        """Drop the views, empty the tables and abandon the clean stream, so that the next start replays all."""
+        for view in self.views.values():
+            view.drop()
+        # Progress goes first: old progress with an emptied table would lose rows for good.
+        self._resets.write(self._resets.last() + 1, {"last_version": self.job.target.head().version})
+        for stored in self.tables.values():
+            stored.truncate()
+
+    def start(self, envelopes: DataFrame, interval: str | None = TRIGGER_INTERVAL) -> Streams:
+        """Start both steps, each from its own checkpoint. Without an interval they catch up one after the other."""
+        run = f"{self.root}/runs/{self._resets.last() + 1}"
+        for view in self.views.values():
+            view.publish()
+        clean, checkpoints = f"{run}/clean", f"{run}/checkpoints"
+        cleaning = start_clean_stream(envelopes, self.table, clean, f"{checkpoints}/clean", self._buckets, interval)
+        streams = Streams(cleaning)
+        with streams.extending(wait=interval is None):
+            changes = stream_clean_changes(self.spark, clean, self.table)
+            streams.queries.append(self.job.start(changes, checkpoint=f"{checkpoints}/current", interval=interval))
+        return streams
+
+    def catch_up(self, envelopes: DataFrame) -> None:
+        """Apply all that has arrived since the last run, then stop."""
+        self.start(envelopes, interval=None).wait()
 
 
 def hourly_volume_job(spark: SparkSession, table: CapturedTable, root: str) -> AggregateTableJob:
     """Counts by event hour. The state is one row per hour, so no watermark has to drop late records."""
-    return AggregateTableJob(spark, table, root, hourly_op_counts, ["hour_ms"])
+    schema = hourly_op_counts(no_rows(spark, table.envelope_schema)).schema
+    return AggregateTableJob(hourly_op_counts, KeyedTable.declare(spark, root, schema, ["hour_ms"], buckets=None))

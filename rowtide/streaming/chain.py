@@ -2,29 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.envelope import CapturedTable
-from rowtide.lake.views import PublishedView
+from rowtide.functions.buckets import DEFAULT_BUCKETS
 from rowtide.sources.topic import SchemaRegistry
-from rowtide.streaming.landing import start_topic_landing, stream_landed_topic
+from rowtide.streaming.landing import FLUSH_INTERVAL, TopicLanding
 from rowtide.streaming.merging import MergeJob
+from rowtide.streaming.runner import TRIGGER_INTERVAL, Streams
 
 
-def run_topic_to_target(
-    messages: DataFrame, registry: SchemaRegistry, table: CapturedTable, root: str, view: str, records_per_file: int = 0
-) -> PublishedView:
-    """Land the stream's new messages, merge the newly landed files as one batch, and publish the target.
+class TopicToTarget:
+    """A ``landing`` into ``root/landed`` and a ``merge`` of the landed files into ``root/target``.
 
-    Landing and merging keep their own checkpoints below ``root``, so either can fail and catch up alone, and
-    a run without new messages changes nothing.
+    Each keeps its own checkpoint, so a run without new messages changes nothing, and after a failure each goes on
+    where it was. The view is published before anything runs.
     """
-    spark, landed = messages.sparkSession, f"{root}/landed"
-    landing = start_topic_landing(
-        messages, registry, landed, f"{root}/checkpoints/landing", records_per_file, flush_interval=None
-    )
-    landing.awaitTermination()
-    merge = MergeJob(spark, table, f"{root}/target", view)
-    envelopes = stream_landed_topic(spark, landed, table, files_per_batch=None)
-    merge.catch_up(envelopes, checkpoint=f"{root}/checkpoints/merge")
-    return merge.view
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        registry: Callable[[], SchemaRegistry],
+        table: CapturedTable,
+        root: str,
+        view: str | None,
+        records_per_file: int = 0,
+        buckets: int | None = DEFAULT_BUCKETS,
+    ) -> None:
+        self._checkpoints = f"{root}/checkpoints"
+        self.landing = TopicLanding(spark, registry, f"{root}/landed", f"{self._checkpoints}/landing", records_per_file)
+        self.merge = MergeJob(spark, table.with_wide_positions(), f"{root}/target", view, buckets)
+
+    def start(
+        self,
+        messages: DataFrame,
+        flush_interval: str | None = FLUSH_INTERVAL,
+        merge_interval: str | None = TRIGGER_INTERVAL,
+    ) -> Streams:
+        """Land and merge side by side until stopped. A merge takes all that was landed since the last one."""
+        streams = self.landing.start(messages, flush_interval)
+        with streams.extending(wait=flush_interval is None):
+            landed = self.landing.stream(self.merge.table, files_per_batch=None)
+            merging = self.merge.start(landed, checkpoint=f"{self._checkpoints}/merge", interval=merge_interval)
+            streams.queries.append(merging)
+        return streams
+
+    def catch_up(self, messages: DataFrame) -> None:
+        """Land the new messages, merge them as one batch, and stop."""
+        self.start(messages, flush_interval=None, merge_interval=None).wait()

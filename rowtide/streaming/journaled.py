@@ -2,30 +2,34 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.envelope import WRITE_OPS, CapturedTable
 from rowtide.functions.times import DAY_MS, MINUTE_MS
-from rowtide.lake.journal import Journal
+from rowtide.lake.journal import JOURNAL_BUCKETS, Journal
 from rowtide.lake.keyed import KeyedTable
 from rowtide.lake.versioned import Position, VersionedTable
 from rowtide.operators.changes import flatten, image_columns, row_changes, transaction_id
 from rowtide.operators.history import validity_intervals
-from rowtide.operators.patterns import as_spans, join_spans, recreations
+from rowtide.operators.patterns import add_to_sessions, as_spans, recreations
 from rowtide.operators.skew import lookup_join
 from rowtide.streaming.runner import BatchwiseJob
 from rowtide.workspace import cached, no_rows
 
 
 class JournaledJob(BatchwiseJob):
-    """Admits every batch to a journal below ``root`` and reacts to the rows that were new to it."""
+    """Admits every batch to a journal below ``root`` and reacts to the rows that were new to it.
+
+    The journal and the tables derived from it are split into ``buckets`` by key, and a batch opens only its own.
+    """
 
-    def __init__(self, spark: SparkSession, table: CapturedTable, root: str) -> None:
+    def __init__(self, spark: SparkSession, table: CapturedTable, root: str, buckets: int = JOURNAL_BUCKETS) -> None:
         self.table = table
-        self.journal = Journal.declare(
-            spark, f"{root}/journal", self.prepare(no_rows(spark, table.envelope_schema)).schema
-        )
+        schema = self.prepare(no_rows(spark, table.envelope_schema)).schema
+        self.journal = Journal.declare(spark, f"{root}/journal", schema, table.keys, buckets)
 
     @property
     def tables(self) -> list[VersionedTable]:
@@ -52,11 +56,18 @@ class RedeliveryFilter(JournaledJob):
 class EditSessionsJob(JournaledJob):
     """Keep the bursts of writes to each key. A late change may join two stored sessions into one."""
 
-    def __init__(self, spark: SparkSession, table: CapturedTable, root: str, gap_ms: int = 30 * MINUTE_MS) -> None:
-        super().__init__(spark, table, root)
+    def __init__(
+        self,
+        spark: SparkSession,
+        table: CapturedTable,
+        root: str,
+        buckets: int = JOURNAL_BUCKETS,
+        gap_ms: int = 30 * MINUTE_MS,
+    ) -> None:
+        super().__init__(spark, table, root, buckets)
         self.gap_ms = gap_ms
         schema = as_spans(self.journal.read(), table.keys, gap_ms).schema
-        self.sessions = KeyedTable.declare(spark, f"{root}/sessions", schema, table.keys)
+        self.sessions = KeyedTable.declare(spark, f"{root}/sessions", schema, table.keys, buckets)
 
     @property
     def tables(self) -> list[VersionedTable]:
@@ -67,11 +78,8 @@ class EditSessionsJob(JournaledJob):
 
     def react(self, new: DataFrame, position: Position) -> None:
         keys = self.table.keys
-        self.sessions.merge(
-            as_spans(new, keys, self.gap_ms),
-            lambda stored, spans: join_spans(stored.unionByName(spans), keys, self.gap_ms),
-            position,
-        )
+        spans = as_spans(new, keys, self.gap_ms)
+        self.sessions.merge(spans, partial(add_to_sessions, keys=keys, gap_ms=self.gap_ms), position)
 
 
 class HistoryJob(JournaledJob):
@@ -80,10 +88,11 @@ class HistoryJob(JournaledJob):
     Only a key's intervals that reach its earliest new change are rebuilt; older ones are left as stored.
     """
 
-    def __init__(self, spark: SparkSession, table: CapturedTable, root: str) -> None:
-        super().__init__(spark, table, root)
+    def __init__(self, spark: SparkSession, table: CapturedTable, root: str, buckets: int = JOURNAL_BUCKETS) -> None:
+        super().__init__(spark, table, root, buckets)
         schema = table.row_schema.add("valid_from", "long").add("valid_to", "long")
-        self.history = KeyedTable.declare(spark, f"{root}/history", schema, [*table.keys, "valid_from"])
+        keys = [*table.keys, "valid_from"]
+        self.history = KeyedTable.declare(spark, f"{root}/history", schema, keys, buckets, bucket_by=table.keys)
 
     @property
     def tables(self) -> list[VersionedTable]:
@@ -93,22 +102,20 @@ class HistoryJob(JournaledJob):
         return row_changes(envelopes, self.table)
 
     def react(self, new: DataFrame, position: Position) -> None:
-        earliest = new.agg(F.min("ts_ms")).first()[0]
-        if earliest is None:
+        if new.isEmpty():
             return
-        with cached(self._affected(new, earliest)) as affected:
+        with cached(self._affected(new)) as affected:
             # The interval that was open when the rebuilt stretch begins stands in for all earlier changes.
             rebuilt = validity_intervals(affected.where("outdated IS NULL OR ts_ms < since"), self.table)
             removals = affected.where("outdated").select(*self.history.keys, "outdated")
             self.history.upsert(rebuilt.unionByName(removals, allowMissingColumns=True), F.col("outdated"), position)
 
-    def _affected(self, new: DataFrame, earliest_ms: int) -> DataFrame:
+    def _affected(self, new: DataFrame) -> DataFrame:
         """The changes and the ``outdated`` intervals that reach the time ``since`` which their key has news."""
-        as_change = ["valid_from AS ts_ms", "'r' AS op", "0L AS seq"]
-        intervals = self.history.read().selectExpr("*", *as_change, "true AS outdated", "valid_to AS reaches")
-        changes = self.journal.read_span(earliest_ms).withColumn("reaches", F.col("ts_ms"))
-        known = intervals.where(f"reaches IS NULL OR reaches >= {earliest_ms}")
-        known = known.unionByName(changes, allowMissingColumns=True)
+        as_change = ["valid_from AS ts_ms", "'r' AS op", "true AS outdated", "valid_to AS reaches"]
+        intervals = self.history.read_partitions(self.history.head().partitions_of(new)).selectExpr("*", *as_change)
+        changes = self.journal.read_around_admitted(before_ms=0, after_ms=None).union(new)
+        known = intervals.unionByName(changes.withColumn("reaches", F.col("ts_ms")), allowMissingColumns=True)
         starts = new.groupBy(*self.table.keys).agg(F.min("ts_ms").alias("since"))
         joined = lookup_join(known, starts, self.table.keys, "inner", sample=changes)
         return joined.where("reaches IS NULL OR reaches >= since")
@@ -117,8 +124,15 @@ class HistoryJob(JournaledJob):
 class RecreatedKeysJob(JournaledJob):
     """Append an alert for each delete and later create of one key, whichever of them arrives first."""
 
-    def __init__(self, spark: SparkSession, table: CapturedTable, root: str, within_ms: int = DAY_MS) -> None:
-        super().__init__(spark, table, root)
+    def __init__(
+        self,
+        spark: SparkSession,
+        table: CapturedTable,
+        root: str,
+        buckets: int = JOURNAL_BUCKETS,
+        within_ms: int = DAY_MS,
+    ) -> None:
+        super().__init__(spark, table, root, buckets)
         self.within_ms = within_ms
         nothing = no_rows(spark, self.journal.schema)
         schema = recreations(nothing, nothing, table, within_ms).schema
@@ -136,11 +150,9 @@ class RecreatedKeysJob(JournaledJob):
         return row_changes(envelopes, self.table.narrowed_to(), *own_values, ops=("c", "d"))
 
     def react(self, new: DataFrame, position: Position) -> None:
-        earliest, latest = new.agg(F.min("ts_ms"), F.max("ts_ms")).first()
-        if earliest is None:
+        if new.isEmpty():
             return
-        before_batch = self.journal.head().version - 1
-        old = self.journal.read_span(earliest - self.within_ms, latest + self.within_ms, before_batch)
+        old = self.journal.read_around_admitted(self.within_ms, self.within_ms)
         # A pair is found by the batch that brings its second half: by its delete if that is new, else its create.
         by_delete = recreations(new, old.union(new), self.table, self.within_ms)
         by_create = recreations(old, new, self.table, self.within_ms)

@@ -1,103 +1,145 @@
-"""Streams that write files. Spark's file sink logs what it has committed, so restarts repeat nothing."""
+"""Land a change topic as files. Spark's file sink logs what it has committed, so restarts repeat nothing."""
 
 from __future__ import annotations
 
+import logging
+import time
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rowtide.envelope import CapturedTable
-from rowtide.functions.buckets import DEFAULT_BUCKETS, bucket_sql
+from rowtide.files import Files, NumberedNotes
+from rowtide.functions.avro import schema_id_of
 from rowtide.functions.positions import position_in_topic
-from rowtide.functions.times import HOURLY_LAYOUT, event_time, hour_folder_columns
-from rowtide.operators.changes import flatten
+from rowtide.functions.times import HOURLY_LAYOUT, hour_folder_columns
 from rowtide.operators.skew import shuffle_width
-from rowtide.sinks.landing import RECORDS_PER_FILE
+from rowtide.sinks.landing import RECORDS_PER_FILE, land_once
 from rowtide.sources.landed import FILES_PER_BATCH, stream_landed
-from rowtide.sources.topic import SchemaRegistry, decode_messages
-from rowtide.streaming.runner import TRIGGER_INTERVAL, start_query
-from rowtide.workspace import no_rows
+from rowtide.sources.topic import MESSAGE_COLUMNS, SchemaRegistry, decode_messages
+from rowtide.streaming.runner import Streams, start_query
 
 FLUSH_INTERVAL = "60 seconds"
+REGISTRY_POLL_SECONDS = 30.0
 # Of one hour, a writer takes at most this many partitions, and of each at most this many offsets and files.
 _SHARE_PARTITIONS, _SHARE_OFFSETS, _SHARE_FILES = 16, 65536, 32
 
+logger = logging.getLogger(__name__)
+
 
-def start_topic_landing(
-    messages: DataFrame,
-    registry: SchemaRegistry,
-    path: str,
-    checkpoint: str,
-    records_per_file: int = RECORDS_PER_FILE,
-    flush_interval: str | None = FLUSH_INTERVAL,
-) -> StreamingQuery:
+@dataclass(frozen=True)
+class TopicLanding:
     """Decode a topic and write its envelopes under ``status=ok/year=/month=/day=/hour=``, by record time.
 
-    Tombstones are dropped. Messages that do not decode go, as bytes, under ``status=undecodable``. One sink
-    writes both, so that every message is decoded once and committed to exactly one of them.
+    Tombstones are dropped. Messages that do not decode go whole, with their ``reason``, under
+    ``status=undecodable``. One sink writes both, so every message is committed to exactly one of them.
+
+    ``registry`` is asked again while the job runs. When it has grown, the stream goes on from its checkpoint with
+    the new schemas and columns, and the messages that were set aside for want of them pass through it once more.
     """
-    kept_bytes = [f"if(status = 'ok', NULL, {part}) AS {part}" for part in ("msg_key", "msg_value")]
-    spark = messages.sparkSession
-    rows = (
-        decode_messages(messages.where("msg_value IS NOT NULL"), registry)
-        .withColumn("seq", position_in_topic())
-        .selectExpr("seq", "msg_partition", "msg_offset", "record_ts", "envelope.*", *kept_bytes, "status")
-        .withColumns(hour_folder_columns())
-        .repartition(shuffle_width(spark), *HOURLY_LAYOUT, *_writer_share(records_per_file))
-    )
-    writer = rows.writeStream.format("parquet").partitionBy("status", *HOURLY_LAYOUT)
-    return start_query(spark, writer.options(path=path, maxRecordsPerFile=records_per_file), checkpoint, flush_interval)
+
+    spark: SparkSession
+    registry: Callable[[], SchemaRegistry]
+    path: str
+    checkpoint: str
+    records_per_file: int = RECORDS_PER_FILE
+    registry_poll_seconds: float = REGISTRY_POLL_SECONDS
+
+    def start(self, messages: DataFrame, flush_interval: str | None = FLUSH_INTERVAL) -> Streams:
+        """Without a flush interval, work off what has arrived and then stop."""
+        registry, asked_at = self.registry(), time.monotonic()
+        streams = Streams(self._start_query(messages, registry, flush_interval))
+
+        def follow_registry(at_once: bool) -> None:
+            nonlocal registry, asked_at
+            if at_once or time.monotonic() - asked_at >= self.registry_poll_seconds:
+                previous, registry, asked_at = registry, self.registry(), time.monotonic()
+                if registry != previous:
+                    logger.info("the registry has changed; going on with schemas %s", sorted(registry.envelopes))
+                    streams.restart_first(lambda: self._start_query(messages, registry, flush_interval))
+
+        if flush_interval:
+            streams.chores.append(follow_registry)
+        return streams
+
+    def catch_up(self, messages: DataFrame) -> None:
+        self.start(messages, flush_interval=None).wait()
+
+    def envelopes(self) -> DataFrame:
+        """The committed envelopes, typed so as to hold every schema version. Those set aside once are ``relanded``."""
+        return self._read(self.registry(), "ok")
+
+    def set_aside(self) -> DataFrame:
+        """The messages that are not landed, with their ``reason`` as it stands now."""
+        registry = self.registry()
+        tried_again = (F.col("reason") == "unknown_schema") & schema_id_of("msg_value").isin(self._schemas_in_use())
+        aside = self._read(registry, "undecodable").where(~tried_again).withColumn("reason", registry.fault())
+        return aside.select(*StructType.fromDDL(MESSAGE_COLUMNS).names, "reason")
+
+    def stream(self, table: CapturedTable, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+        """The landed envelopes as a stream. The landing must have been started before."""
+        schema = table.envelope_schema.add("reason", "string")
+        return stream_landed(self.spark, self.path, schema, files_per_batch).where("reason IS NULL").drop("reason")
+
+    def _start_query(self, messages: DataFrame, registry: SchemaRegistry, interval: str | None) -> StreamingQuery:
+        schema = StructType.fromDDL(MESSAGE_COLUMNS)
+        self._queue_retries(registry, schema)
+        retries = stream_landed(self.spark, self._retries, schema, files_per_batch=None)
+        both = messages.selectExpr(*schema.names, "false AS relanded").union(retries.selectExpr("*", "true"))
+        if_bad = [f"if(status = 'ok', NULL, {part}) AS {part}" for part in ("msg_key", "msg_value", "reason")]
+        rows = (
+            decode_messages(both.where("msg_value IS NOT NULL"), registry)
+            .withColumns({"seq": position_in_topic(), "reason": registry.fault()})
+            .selectExpr("seq", "msg_partition", "msg_offset", "record_ts", "envelope.*", *if_bad, "relanded", "status")
+            .withColumns(hour_folder_columns())
+            .repartition(shuffle_width(self.spark), *HOURLY_LAYOUT, *_writer_share(self.records_per_file))
+        )
+        writer = rows.writeStream.format("parquet").partitionBy("status", *HOURLY_LAYOUT)
+        writer = writer.options(path=self.path, maxRecordsPerFile=self.records_per_file)
+        return start_query(self.spark, writer, self.checkpoint, interval)
+
+    @property
+    def _retries(self) -> str:
+        return f"{self.checkpoint}/retries"
+
+    def _notes(self) -> NumberedNotes:
+        """One for each start that had new schemas, with the ``new`` ids and ``all`` of them."""
+        return NumberedNotes(Files(self.spark, self.checkpoint), f"{self._retries}/_schemas")
+
+    def _schemas_in_use(self) -> list[int]:
+        notes = self._notes()
+        return notes.read(notes.last())["all"] if notes.last() >= 0 else []
+
+    def _queue_retries(self, registry: SchemaRegistry, schema: StructType) -> None:
+        """Copy the messages that waited for a new schema to the stream's second source, once.
+
+        A note comes before its copy, so after a crash between the two the copy is made up for.
+        """
+        notes, in_use = self._notes(), self._schemas_in_use()
+
+        def copy_for_last_note() -> None:
+            if (number := notes.last()) > 0:
+                aside = self._read(registry, "undecodable").where("reason = 'unknown_schema'")
+                waiting = aside.where(schema_id_of("msg_value").isin(notes.read(number)["new"]))
+                land_once(waiting.select(*schema.names), f"{self._retries}/{number}")
+
+        copy_for_last_note()
+        if new := sorted(registry.envelopes.keys() - set(in_use)):
+            notes.write(notes.last() + 1, {"new": new, "all": in_use + new})
+            copy_for_last_note()
+
+    def _read(self, registry: SchemaRegistry, status: str) -> DataFrame:
+        """Reading the root, not its subfolder, is what hides uncommitted files."""
+        own = StructType.fromDDL(f"{MESSAGE_COLUMNS}, reason STRING, relanded BOOLEAN, status STRING")
+        rows = self.spark.read.schema(StructType([*registry.envelope_type, *own])).parquet(self.path)
+        return rows.where(F.col("status") == status)
 
 
 def _writer_share(records_per_file: int) -> list[Column]:
     """Columns that keep a quiet hour together but spread a busy one. A stream cannot be sampled for hot hours."""
     offsets = min(_SHARE_FILES * records_per_file or _SHARE_OFFSETS, _SHARE_OFFSETS)
     return [F.expr(f"msg_partition div {_SHARE_PARTITIONS}"), F.expr(f"msg_offset div {offsets}")]
-
-
-def landed_topic_schema(table: CapturedTable) -> StructType:
-    """The declared schema of what ``start_topic_landing`` writes."""
-    message = {"msg_partition": "integer", "msg_offset": "long", "msg_key": "binary", "msg_value": "binary"}
-    schema = table.envelope_schema
-    for name, data_type in message.items():
-        schema.add(name, data_type)
-    return schema
-
-
-def read_landed_topic(spark: SparkSession, path: str, table: CapturedTable, status: str = "ok") -> DataFrame:
-    """The committed rows of one status. Reading the root, not its subfolder, is what hides uncommitted files."""
-    schema = landed_topic_schema(table).add("status", "string")
-    return spark.read.schema(schema).parquet(path).where(F.col("status") == status)
-
-
-def stream_landed_topic(
-    spark: SparkSession, path: str, table: CapturedTable, files_per_batch: int | None = FILES_PER_BATCH
-) -> DataFrame:
-    """The landed envelopes as a stream. Their position is the pair of offset and partition, which cannot overflow."""
-    landed = stream_landed(spark, path, landed_topic_schema(table), files_per_batch)
-    return landed.where("msg_value IS NULL").withColumn("seq", F.struct("msg_offset", "msg_partition"))
-
-
-def start_clean_stream(
-    envelopes: DataFrame,
-    table: CapturedTable,
-    path: str,
-    checkpoint: str,
-    buckets: int = DEFAULT_BUCKETS,
-    interval: str | None = TRIGGER_INTERVAL,
-) -> StreamingQuery:
-    """Write flattened changes with their ``event_time``, in folders by hash bucket of the key.
-
-    All changes of a key share a folder without passing through one task.
-    """
-    bucket = F.expr(bucket_sql(table.row_schema, table.keys, buckets))
-    clean = flatten(envelopes, table, event_time().alias("event_time")).withColumn("bucket", bucket)
-    writer = clean.writeStream.format("parquet").partitionBy("bucket").option("path", path)
-    return start_query(envelopes.sparkSession, writer, checkpoint, interval)
-
-
-def read_clean_stream(spark: SparkSession, path: str, table: CapturedTable) -> DataFrame:
-    """The committed rows of the clean stream, with their ``bucket``."""
-    schema = flatten(no_rows(spark, table.envelope_schema), table).schema
-    return spark.read.schema(schema.add("event_time", "timestamp").add("bucket", "integer")).parquet(path)

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from rowtide.envelope import CapturedTable
 from rowtide.functions.buckets import DEFAULT_BUCKETS
 from rowtide.lake.keyed import KeyedTable
-from rowtide.lake.versioned import MAIN, Commit, Position, VersionedTable
+from rowtide.lake.versioned import MAIN, Position, VersionedTable
 from rowtide.lake.views import PublishedView
 from rowtide.operators.changes import either_image, filled, flatten
-from rowtide.operators.latest import latest_writes
-from rowtide.operators.merge import keep_newest, key_states, merge_changes, state_schema, target_schema
+from rowtide.operators.latest import latest_per_key, latest_writes
+from rowtide.operators.merge import STATE_ORDER, keep_newest, key_states, merge_changes, state_schema, target_schema
 from rowtide.streaming.runner import BatchwiseJob
 from rowtide.workspace import cached
 
@@ -41,7 +41,8 @@ class TargetJob(BatchwiseJob):
 
     def __init__(self, table: CapturedTable, target: KeyedTable, view: PublishedView | None) -> None:
         self.table, self.target, self.view = table, target, view
-        self._publish()
+        if view:
+            view.publish()
 
     @property
     def tables(self) -> list[VersionedTable]:
@@ -55,19 +56,12 @@ class TargetJob(BatchwiseJob):
         for number, envelopes in enumerate(deliveries):
             self._run_batch(self.prepare(envelopes), Position(name, number))
 
-    def _publish(self) -> None:
-        if self.view:
-            self.view.publish()
-
 
 class MergeJob(TargetJob):
     """Apply each batch's latest write per key by the three-clause merge. Every batch makes one version.
 
     Snapshot reads are passed over, so a row that never changes never arrives; with ``snapshot_reads`` they
     count as updates. ``observers`` are called after each commit, and again if the batch is repeated.
-
-    The job takes each key to have one row at most, as in any target that it filled itself. For one that it
-    takes over with ``repeated_keys``, it has to read the stored rows of every changed key.
     """
 
     def __init__(
@@ -80,11 +74,10 @@ class MergeJob(TargetJob):
         observers: Sequence[Callable[[MergedBatch], None]] = (),
         snapshot_reads: bool = False,
         branch: str = MAIN,
-        repeated_keys: bool = False,
     ) -> None:
         target = KeyedTable.declare(spark, root, target_schema(table), table.keys, buckets, branch)
         super().__init__(table, target, PublishedView(target, view) if view else None)
-        self.observers, self.snapshot_reads, self.repeated_keys = observers, snapshot_reads, repeated_keys
+        self.observers, self.snapshot_reads = observers, snapshot_reads
 
     def prepare(self, envelopes: DataFrame) -> DataFrame:
         return envelopes.select("seq", *map(either_image, self.table.image.names), "op", "ts_ms")
@@ -99,33 +92,12 @@ class MergeJob(TargetJob):
                 commit = self.target.advance(position)
             else:
                 logger.info("batch %d: started", position.number)
-                commit = self._merge(changes, position)
+                three_clauses = partial(merge_changes, table=self.table, written_at=F.current_timestamp())
+                commit = self.target.merge(changes, three_clauses, position)
                 logger.info("batch %d: completed as version %d", position.number, commit.version)
-            self._publish()
             for observer in self.observers:
                 observer(MergedBatch(position, batch, changes, self.target, commit.version))
 
-    def _merge(self, changes: DataFrame, position: Position) -> Commit:
-        target = self.target
-        three_clauses = partial(merge_changes, table=self.table, written_at=F.current_timestamp())
-        needs_stored_rows = self.repeated_keys or len(target.schema) > len(target_schema(self.table))
-        if target.is_small() or needs_stored_rows:
-            return target.merge(changes, three_clauses, position)
-        with cached(changes):
-            if target.is_bulk_change(changes.count()):
-                return target.merge(changes, three_clauses, position)
-            return self._patch(changes, position)
-
-    def _patch(self, changes: DataFrame, position: Position) -> Commit:
-        """An update or a delete leaves the same row whatever was there, so only creates are looked up.
-
-        That reads just the key column of the target, and of that nothing below the lowest created key.
-        """
-        keys, head = self.table.keys, self.target.head()
-        present = self.target.lookup(changes.where("op = 'c'").select(*keys), head.version)
-        acting = changes.join(present, keys, "left_anti").withColumn("last_updated", F.current_timestamp())
-        return self.target.upsert(acting, removed=F.col("op") == "d", position=position, based_on=head)
-
 
 class CatalogMergeJob(BatchwiseJob):
     """``MergeJob`` for a catalog table whose format supports ``MERGE INTO``, which then does the committing.
@@ -178,10 +150,11 @@ class OrderSafeMergeJob(TargetJob):
         table: CapturedTable,
         root: str,
         view: str | None = None,
-        buckets: int | None = None,
+        buckets: int | None = DEFAULT_BUCKETS,
         branch: str = MAIN,
+        bucket_by: Sequence[str] | None = None,
     ) -> None:
-        target = KeyedTable.declare(spark, root, state_schema(table), table.keys, buckets, branch)
+        target = KeyedTable.declare(spark, root, state_schema(table), table.keys, buckets, branch, bucket_by=bucket_by)
         shown = [*table.keys, *table.values, "last_ts"]
         super().__init__(table, target, PublishedView(target, view, shown, where="NOT is_deleted") if view else None)
 
@@ -189,5 +162,5 @@ class OrderSafeMergeJob(TargetJob):
         return key_states(envelopes, self.table)
 
     def apply(self, batch: DataFrame, position: Position) -> None:
-        self.target.merge(batch, partial(keep_newest, keys=self.table.keys), position)
-        self._publish()
+        keys = self.table.keys
+        self.target.merge(latest_per_key(batch, keys, STATE_ORDER), partial(keep_newest, keys=keys), position)

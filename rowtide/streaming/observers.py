@@ -35,17 +35,21 @@ class RunLog:
         )
         before = target.lookup(batch.changes.select(*target.keys), batch.version - 1)
         effects = merge_effects(before, batch.changes, target.keys)
-        size = target.read(batch.version).selectExpr("count(*) AS target_rows")
-
-        parts = read.unionByName(effects, allowMissingColumns=True).unionByName(size, allowMissingColumns=True)
+        parts = read.unionByName(effects, allowMissingColumns=True)
         labels = {"batch_no": batch.position.number + 1, "source": self.source, "target_version": batch.version}
         entry = parts.selectExpr(*(f"max({measure}) AS {measure}" for measure in parts.columns))
+        entry = entry.withColumn("target_rows", F.col("gained") + self._rows_at(target, batch.version - 1))
         self.entries.fold_crowded()
         self.entries.append(entry.withColumns({name: F.lit(value) for name, value in labels.items()}), batch.position)
 
+    def _rows_at(self, target: VersionedTable, version: int) -> int:
+        """The size that the log has for a version. Only one that another writer made has to be counted."""
+        logged = self.entries.read().where(F.col("target_version") == version).select("target_rows").first()
+        return logged[0] if logged else target.read(version).count()
+
 
 class ChangeFeed:
-    """What each version changed in the target, in one partition per ``version``.
+    """What each version changed in the target, in partitions of a thousand versions.
 
     Only the batch's own keys are compared, so the work follows the batch rather than the table.
     """
@@ -58,7 +62,7 @@ class ChangeFeed:
         for side in ("old", "new"):
             for value in table.values:
                 schema.add(f"{side}_{value}", row[value].dataType)
-        self.entries = VersionedTable(spark, root).create(schema, {"commit": "version"})
+        self.entries = VersionedTable(spark, root).create(schema, {"thousand": "version div 1000"}, ["version"])
 
     def __call__(self, batch: MergedBatch) -> None:
         keys = batch.changes.select(*self.table.keys)
@@ -70,4 +74,5 @@ class ChangeFeed:
         ]
         change_type = "decode(op, 'c', 'insert', 'u', 'update', 'd', 'delete') AS change_type"
         feed = differences(old, new, self.table).selectExpr("*", f"{batch.version} AS version", change_type, *values)
+        self.entries.fold_crowded()
         self.entries.append(feed, batch.position)

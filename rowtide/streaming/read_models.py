@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from rowtide.envelope import CapturedTable
+from rowtide.functions.buckets import DEFAULT_BUCKETS
 from rowtide.lake.keyed import KeyedTable
 from rowtide.lake.versioned import Position
 from rowtide.operators.latest import latest_per_key
@@ -18,8 +19,6 @@ from rowtide.streaming.merging import OrderSafeMergeJob
 from rowtide.streaming.runner import BatchwiseJob
 from rowtide.workspace import cached
 
-_BOTH_LIVE = "NOT is_deleted AND has_parent IS NOT NULL"
-
 
 class TotalsJob(BatchwiseJob):
     """Keep the ``row_count`` and the exact ``total`` of a decimal or integer column per group of live rows.
@@ -29,14 +28,20 @@ class TotalsJob(BatchwiseJob):
     """
 
     def __init__(
-        self, spark: SparkSession, table: CapturedTable, root: str, group_by: Sequence[str], amount: str
+        self,
+        spark: SparkSession,
+        table: CapturedTable,
+        root: str,
+        group_by: Sequence[str],
+        amount: str,
+        buckets: int = DEFAULT_BUCKETS,
     ) -> None:
         self.table, self.group_by, self.amount = table, list(group_by), amount
-        self.rows = OrderSafeMergeJob(spark, table, f"{root}/rows")
+        self.rows = OrderSafeMergeJob(spark, table, f"{root}/rows", buckets=buckets)
         row = table.row_schema
         self._exact = DecimalType(38, getattr(row[amount].dataType, "scale", 0))
         schema = StructType([row[name] for name in group_by]).add("row_count", "long").add("total", self._exact)
-        self.totals = KeyedTable.declare(spark, f"{root}/totals", schema, group_by, null_keys=True)
+        self.totals = KeyedTable.declare(spark, f"{root}/totals", schema, group_by, buckets, null_keys=True)
 
     @property
     def tables(self) -> list[KeyedTable]:
@@ -75,21 +80,28 @@ class TotalsJob(BatchwiseJob):
 class JoinedViewJob(BatchwiseJob):
     """Keep the inner join of a child table with its parent, reacting to changes on either side.
 
-    Both tables are stored in full, so a child that arrives before its parent waits there. While they are small
-    they are simply joined again; after that, only the rows that a batch affects. ``foreign_key`` are the
-    child's key columns that hold the parent's key. Start it with the child's stream, then the parent's.
+    Both tables are stored in full, so a child that arrives before its parent waits there. All three tables
+    are bucketed by the parent's key, so a batch opens only the buckets of the parents that it concerns, and joins
+    only their children anew. ``foreign_key`` are the child's key columns that hold the parent's key. Start it
+    with the child's stream, then the parent's.
     """
 
     def __init__(
-        self, spark: SparkSession, child: CapturedTable, parent: CapturedTable, foreign_key: Sequence[str], root: str
+        self,
+        spark: SparkSession,
+        child: CapturedTable,
+        parent: CapturedTable,
+        foreign_key: Sequence[str],
+        root: str,
+        buckets: int = DEFAULT_BUCKETS,
     ) -> None:
         if not set(foreign_key) <= set(child.keys):
             raise ValueError(f"the foreign key {foreign_key} must be part of the child's key {child.keys}")
         self.child, self.parent, self.foreign_key = child, parent, list(foreign_key)
-        self.children = OrderSafeMergeJob(spark, child, f"{root}/{child.name}")
-        self.parents = OrderSafeMergeJob(spark, parent, f"{root}/{parent.name}")
+        self.children = OrderSafeMergeJob(spark, child, f"{root}/{child.name}", buckets=buckets, bucket_by=foreign_key)
+        self.parents = OrderSafeMergeJob(spark, parent, f"{root}/{parent.name}", buckets=buckets)
         schema = StructType([*child.row_schema, *(parent.row_schema[name] for name in parent.values)])
-        self.joined = KeyedTable.declare(spark, f"{root}/joined", schema, child.keys)
+        self.joined = KeyedTable.declare(spark, f"{root}/joined", schema, child.keys, buckets, bucket_by=foreign_key)
 
     @property
     def tables(self) -> list[KeyedTable]:
@@ -105,28 +117,17 @@ class JoinedViewJob(BatchwiseJob):
             return latest_per_key(batch.where(f"{side} IS NOT NULL").select(f"{side}.*"), table.keys, STATE_ORDER)
 
         children, parents = newest("child", self.child), newest("parent", self.parent)
-        if all(table.is_small() for table in self.tables):
-            self._store(children, parents, position)
-            everything = self._with_parents(self.children.target.read(), self.parents.target.read())
-            self.joined.replace(everything.where(_BOTH_LIVE), position)
-            return
         with cached(children), cached(parents):
-            self._store(children, parents, position)
-            changed_parents = parents.select(*self.parent.keys).toDF(*self.foreign_key)
-            self._rejoin(children.select(*self.child.keys), changed_parents, position)
-
-    def _store(self, children: DataFrame, parents: DataFrame, position: Position) -> None:
-        self.children.apply(children, position)
-        self.parents.apply(parents, position)
-
-    def _rejoin(self, changed_children: DataFrame, changed_parents: DataFrame, position: Position) -> None:
-        """Write anew the joined rows of the children that changed or whose parent did."""
-        stored = self.children.target
-        on_their_own = lookup_join(changed_children, changed_parents, self.foreign_key, "left_anti")
-        with cached(stored.lookup(changed_parents).union(stored.lookup(on_their_own))) as affected:
-            parents = self.parents.target.lookup(affected.select(*self.foreign_key).distinct().toDF(*self.parent.keys))
-            self.joined.upsert(self._with_parents(affected, parents), ~F.expr(_BOTH_LIVE), position)
-
-    def _with_parents(self, children: DataFrame, parents: DataFrame) -> DataFrame:
-        live = parents.where("NOT is_deleted").select(*self.parent.keys, *self.parent.values, F.lit(True))
-        return lookup_join(children, live.toDF(*self.foreign_key, *self.parent.values, "has_parent"), self.foreign_key)
+            self.children.apply(children, position)
+            self.parents.apply(parents, position)
+            concerned = children.select(*self.foreign_key).union(parents.select(*self.parent.keys)).distinct()
+            with cached(concerned):
+                self.joined.merge(concerned, self._rejoin, position)
+
+    def _rejoin(self, joined: DataFrame, concerned: DataFrame) -> DataFrame:
+        """The joined rows, with those of the concerned parents made anew."""
+        children = self.children.target.lookup(concerned).where("NOT is_deleted")
+        parents = self.parents.target.lookup(concerned.toDF(*self.parent.keys)).where("NOT is_deleted")
+        named = parents.select(*self.parent.keys, *self.parent.values).toDF(*self.foreign_key, *self.parent.values)
+        rejoined = lookup_join(children, named, self.foreign_key, "inner").select(*joined.columns)
+        return lookup_join(joined, concerned, self.foreign_key, "left_anti").unionByName(rejoined)

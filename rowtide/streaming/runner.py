@@ -5,9 +5,10 @@ from __future__ import annotations
 import logging
 import signal
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -32,32 +33,93 @@ def start_query(spark: SparkSession, writer: DataStreamWriter, checkpoint: str,
         return paced.option("checkpointLocation", checkpoint).start()
 
 
-def run_until_stopped(query: StreamingQuery) -> None:
-    """Block the main thread while the query runs, and raise its error if it fails.
+class Streams:
+    """Running queries, each feeding the next, that end together. As a context, it stops them on the way out.
 
-    SIGINT or SIGTERM stops the query after the batch at hand. A second signal stops it at once.
+    ``chores`` are done whenever the queries are looked after, and told if someone is waiting for the outcome.
+    """
+
+    def __init__(self, *queries: StreamingQuery) -> None:
+        self.queries = list(queries)
+        self.chores: list[Callable[[bool], None]] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.stop()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+    def wait(self) -> None:
+        """For queries that stop by themselves: block until all have, and raise the first error."""
+        with self:
+            for query in self.queries:
+                query.awaitTermination()
+
+    def drain(self) -> None:
+        """Block until all that has arrived has passed through every query. They keep running."""
+        for chore in self.chores:
+            chore(True)
+        for query in self.queries:
+            # The first call may return on a look at the source that began before the data was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+
+    def tend(self, until: Callable[[], bool]) -> None:
+        """Look after the queries until a condition holds or all have ended. An error of any is raised."""
+        while not all([query.awaitTermination(_POLL_SECONDS) for query in self.queries]) and not until():
+            for chore in self.chores:
+                chore(False)
+
+    def restart_first(self, start: Callable[[], StreamingQuery]) -> None:
+        """Let the first query finish the batch at hand, and put another in its place."""
+        _finish_batch(self.queries[0], is_urgent=lambda: False)
+        self.queries[0].stop()
+        self.queries[0] = start()
+
+    @contextmanager
+    def extending(self, wait: bool) -> Iterator[None]:
+        """For a block that adds a query, with ``wait`` only after the others have ended. If it fails, all stop."""
+        try:
+            if wait:
+                self.wait()
+            yield
+        except BaseException:
+            self.stop()
+            raise
+
+
+def run_until_stopped(running: Streams | StreamingQuery) -> None:
+    """Block the main thread while the queries run. If one fails, stop the others and raise its error.
+
+    SIGINT or SIGTERM stops each after the batch at hand. A second signal stops them at once.
     """
     signals = []
     # The handler only takes note. PySpark's own would call the JVM from inside the waiting call, and break it.
     previous = {number: signal.signal(number, lambda got, _: signals.append(got)) for number in _STOP_SIGNALS}
     try:
-        _wait(query, until=lambda: bool(signals))
-        finished = _last_batch(query)
-        _wait(query, until=lambda: len(signals) > 1 or _is_idle(query) or _last_batch(query) != finished)
+        with running if isinstance(running, Streams) else Streams(running) as streams:
+            streams.tend(until=lambda: bool(signals))
+            for query in streams.queries:
+                _finish_batch(query, is_urgent=lambda: len(signals) > 1)
+                query.stop()
+                logger.info("query %s has stopped", query.id)
     finally:
         for number, handler in previous.items():
             signal.signal(number, handler)
-        query.stop()
-    logger.info("query %s has stopped", query.id)
 
 
-def _wait(query: StreamingQuery, until: Callable[[], bool]) -> None:
-    while not query.awaitTermination(_POLL_SECONDS) and not until():
-        pass
+def _finish_batch(query: StreamingQuery, is_urgent: Callable[[], bool]) -> None:
+    finished = _last_batch(query)
+    Streams(query).tend(until=lambda: is_urgent() or _is_idle(query) or _last_batch(query) != finished)
 
 
 def _is_idle(query: StreamingQuery) -> bool:
-    return not query.status["isTriggerActive"]
+    status = query.status
+    return not (status["isTriggerActive"] and status["isDataAvailable"])
 
 
 def _last_batch(query: StreamingQuery) -> int | None:
@@ -93,7 +155,7 @@ class BatchwiseJob(ABC):
         self, lineage: LineageLog, job_name: str, inputs: Sequence[str], outputs: Sequence[str]
     ) -> None:
         """From now on, record every micro-batch as a run of ``job_name``."""
-        self._record = partial(lineage.record, job_name, inputs, outputs)
+        self._record = partial(lineage.record, job_name, inputs, outputs, self.tables)
 
     def keep_versions(self, count: int) -> None:
         """From now on, expire all older versions of the job's tables after each batch, so that it can run for good."""

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from datetime import UTC, date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +72,21 @@ def test_schema_versions_are_read_into_one_type(spark):
     assert decoded(spark, messages, schemas) == records
 
 
+def test_decimals_dates_and_timestamps_keep_their_value_across_scales_and_units(spark):
+    def version(precision, scale, unit):
+        amount = avro.optional("bytes", "decimal", precision=precision, scale=scale)
+        return avro.record("A", amount=amount, day=avro.optional("int", "date"), at=avro.optional("long", unit))
+
+    schemas = {1: version(5, 2, "timestamp-millis"), 2: version(38, 4, "timestamp-micros")}
+    amounts = {1: ["0", "-0.01", "1.28", "-1.29", "999.99", "-999.99"], 2: ["9" * 34 + ".9999", "-" + "9" * 34]}
+    moments = {"day": date(1931, 2, 28), "at": datetime(1969, 12, 31, 23, 59, 59, 999_000, UTC)}
+    written = [(number, {"amount": Decimal(text), **moments}) for number, texts in amounts.items() for text in texts]
+    too_long = [(1, {"amount": Decimal(text)}) for text in ("1000", "-1000", "1e60")]
+    messages = [avro.framed(number, schemas[number], record) for number, record in written + too_long]
+    assert common_type(schemas).simpleString() == "struct<amount:decimal(38,4),day:date,at:timestamp>"
+    assert decoded(spark, messages, schemas) == [record for _, record in written] + [None] * 3
+
+
 def test_types_that_rows_do_not_have_are_refused_before_any_job_runs():
     with pytest.raises(ValueError, match="unsupported"):
         common_type({1: avro.record("A", tags={"type": "array", "items": "string"})})

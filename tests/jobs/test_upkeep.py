@@ -18,7 +18,7 @@ from tests.support.story import TRUE_STATE, WHOLE_LOG
 
 
 def target_with(spark, folder, rows):
-    target = KeyedTable.declare(spark, f"{folder}/target", target_schema(PEOPLE), PEOPLE.keys)
+    target = KeyedTable.declare(spark, f"{folder}/target", target_schema(PEOPLE), PEOPLE.keys, buckets=None)
     target.adopt(str(land_file(folder / "rows", rows, PEOPLE.row_schema)))
     return target
 

@@ -12,7 +12,7 @@ from tests.support.rows import bag, frame
 
 def test_each_row_is_admitted_once_also_after_folders_were_folded(any_size, tmp_path):
     schema = StructType.fromDDL("ts_ms BIGINT, note STRING")
-    journal = Journal.declare(any_size, str(tmp_path), schema)
+    journal = Journal.declare(any_size, str(tmp_path), schema, ["note"], buckets=1)
     journal.fold_crowded = partial(journal.fold_crowded, most_folders=2)
 
     def admit(number, rows):
@@ -22,6 +22,15 @@ def test_each_row_is_admitted_once_also_after_folders_were_folded(any_size, tmp_
     assert admit(1, [(-1, None), (-1, "")]) == bag([(-1, "")])
     for _ in range(2):
         assert admit(2, [(-1, ""), (DAY_MS, "a"), (3 * DAY_MS, "a")]) == bag([(3 * DAY_MS, "a")])
-    assert len(journal.head().partitions["day_no=0"]) == 1
-    assert bag(journal.read_span(0, DAY_MS)) == bag([(DAY_MS, "a")])
-    assert all("day_no=3" in file for file in journal.read_span(2 * DAY_MS).inputFiles())
+    assert len(journal.head().partitions["bucket=0/day_no=0"]) == 1
+
+
+def test_only_the_days_and_buckets_around_the_admitted_rows_are_opened(spark, tmp_path):
+    entries = spark.range(60).selectExpr("id % 10 AS id", f"id div 10 * {DAY_MS} AS ts_ms")
+    journal = Journal.declare(spark, str(tmp_path), entries.schema, ["id"])
+    journal.admit(entries, Position("stream", 0))
+    journal.admit(frame(spark, entries.schema, [(7, 2 * DAY_MS + 1)]), Position("stream", 1))
+    near, later = journal.read_around_admitted(5, 5), journal.read_around_admitted(0, None)
+    # One more file is that of the admitted row, which is read for its key.
+    assert bag(near) == bag((7, day * DAY_MS) for day in (1, 2, 3)) and len(near.inputFiles()) == 3 + 1
+    assert bag(later) == bag((7, day * DAY_MS) for day in (2, 3, 4, 5)) and len(later.inputFiles()) == 4 + 1

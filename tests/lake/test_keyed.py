@@ -1,15 +1,17 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowtide.files import Files
 from rowtide.lake.keyed import KeyedTable
 from rowtide.lake.versioned import CommitConflictError
 from tests.support.models import bucket_of
-from tests.support.rows import bag, frame
+from tests.support.rows import bag, frame, plan_of
 
 COLUMNS = "id BIGINT, total BIGINT"
 
@@ -42,22 +44,40 @@ def test_random_merges_and_upserts_match_a_dictionary(any_size, tmp_path):
         assert bag(table.read()) == bag(model.items())
 
 
-def test_small_changes_never_rewrite_a_large_table_nor_pile_up(large, big_table):
-    base = big_table.head().base_folders()
-    big_table.merge(frame(large, COLUMNS, [(0, -1), (1, 1)]), add_up)
-    for key in range(2, 8):
-        head = big_table.upsert(frame(large, COLUMNS, [(key, key)]))
-        assert head.base_folders() == base and len(head.patches) <= 4
-    expected = bag([(1, 2), *((key, key) for key in range(2, 8)), (8, 1)])
-    assert bag(big_table.read().where("id < 9")) == expected
-    assert not big_table.fold_patches().patches
-    assert bag(big_table.read().where("id < 9")) == expected
-
-
-def test_a_change_to_much_of_a_large_table_is_a_rewrite(large, big_table):
-    assert big_table.merge(large.range(100).selectExpr("id", "1L AS total"), add_up).patches
-    assert not big_table.merge(large.range(30_000).selectExpr("id", "-1L AS total"), add_up).patches
-    assert big_table.read().count() == 20_100
+def test_a_change_rewrites_only_its_partitions_and_reading_stays_a_plain_scan(large, big_table):
+    before = big_table.head()
+    after = big_table.merge(frame(large, COLUMNS, [(0, -1), (-7, 5)]), add_up)
+    assert after.changed_since(before) == sorted({f"bucket={bucket_of(key, 4)}" for key in (0, -7)})
+    assert bag(big_table.read().where("id < 2")) == bag([(-7, 5), (1, 1)])
+    assert not re.search("Join|Exchange|Union", plan_of(big_table.read()))
+    placed = big_table.read_with_files().where("id < 200").select("id", "_file").collect()
+    assert all(f"/bucket={bucket_of(key, 4)}/" in file for key, file in placed)
+
+
+def test_key_ranges_below_the_buckets_keep_a_batch_of_new_keys_small(large, big_table):
+    before = big_table.rebucket(4, keys_per_range=10_000)
+    big_table.merge(large.range(49_950, 50_050).selectExpr("id", "1L AS total"), add_up)
+    assert len(before.partitions) == 20 and big_table.rows_written_since(before) == 10_050
+    assert bag(big_table.find(49_999)) == bag([(49_999, 2)]) and big_table.read(1).count() == 50_000
+
+
+def test_a_mirror_catches_up_with_several_commits_and_with_a_new_layout(spark, tmp_path):
+    source, mirror = (declared(spark, tmp_path / name, buckets=2) for name in ("source", "mirror"))
+    for steps in ([[(1, 1), (2, 0), (3, 1)]], [[(1, 0)], [(2, 1)]], []):
+        for rows in steps:
+            source.upsert(frame(spark, COLUMNS, rows))
+        if not steps:
+            source.rebucket(3)
+        mirror.mirror(source, "total > 0")
+        assert bag(mirror.read()) == bag(source.read().where("total > 0"))
+
+
+def test_expiry_frees_a_replaced_bucket_while_its_neighbours_are_in_use(large, big_table):
+    first = big_table.head()
+    replaced = first.folders() - big_table.upsert(frame(large, COLUMNS, [(3, 3)])).folders()
+    assert big_table.expire(keep=1) == (range(2), sorted(replaced), []) and len(replaced) == 1
+    assert {folder for folder in first.folders() if not Files(large, folder).exists(folder)} == replaced
+    assert big_table.read().count() == 50_000 and not big_table.expire(keep=1).freed
 
 
 def test_one_key_is_found_in_one_bucket(large, big_table):

@@ -135,3 +135,8 @@ def test_expiry_never_removes_adopted_folders_or_those_of_another_run(spark, tmp
 def test_a_missing_folder_cannot_be_adopted(table, tmp_path):
     with pytest.raises(FileNotFoundError):
         table.adopt(f"{tmp_path}/mistyped")
+
+
+def test_a_folder_in_another_layout_is_refused_rather_than_adopted_as_empty(table, tmp_path):
+    with pytest.raises(ValueError, match="odd="):
+        table.adopt(str(land_file(tmp_path / "flat", [(1,)], table.schema).parent))

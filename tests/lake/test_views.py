@@ -10,23 +10,24 @@ from tests.support.models import bucket_of
 from tests.support.rows import bag, frame
 
 
-def test_other_sessions_see_the_published_commit_through_buckets_patches_and_new_columns(spark, tmp_path):
+def test_other_sessions_see_every_commit_of_any_writer_through_buckets_and_new_columns(spark, tmp_path):
     narrow, wide = StructType.fromDDL("id INT"), StructType.fromDDL("id BIGINT, name STRING")
     table = KeyedTable.declare(spark, str(tmp_path), narrow, ["id"], buckets=4)
     view, reader = PublishedView(table, "shown.people", where="id <> 4"), spark.newSession()
     view.publish()
+    assert reader.table(view.name).isEmpty()
+
+    table = KeyedTable(spark.newSession(), table.root)
     table.replace(frame(spark, narrow, zip([1, 2, 3, 4])))
     table.upsert(frame(spark, narrow, zip([1, 2, 5])))
     table.widen(wide)
     table.upsert(frame(spark, wide, [(1, None), (2, "Bob"), (2**40, "Cid")]), removed=F.col("id") == 1)
-    assert reader.table(view.name).isEmpty()
-
-    view.publish()
     assert bag(reader.table(view.name)) == bag([(2, "Bob"), (3, None), (5, None), (2**40, "Cid")])
     assert view.name in relation_names(reader) and location_of(reader, view.name) == table.root
 
     view.drop()
     view.drop()
+    table.rebucket(2)
     assert view.name not in relation_names(reader) and table.read().count() == 5
 
 

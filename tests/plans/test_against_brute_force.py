@@ -5,16 +5,22 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter, defaultdict
+from itertools import batched
 
+import pyarrow.parquet as pq
 import pytest
 
 from rowtide.envelope import ALL_OPS
+from rowtide.plans import merging
+from rowtide.plans.basics_sql import INCREMENTAL_CHANGES, LATEST_CHANGE
 from rowtide.plans.dataset_sql import CHANGES, FLAT
 from rowtide.plans.landing_sql import LANDED_OBJECT_INVENTORY
-from rowtide.plans.merging_sql import BATCH_AUDIT
+from rowtide.plans.loading_sql import INCREMENTAL_BATCH_JOB
+from rowtide.plans.merging_sql import BATCH_AUDIT, MERGED_NAMES
 from tests.support import avro
 from tests.support.duck import tuples
-from tests.support.models import bucket_of, components_of
+from tests.support.models import bucket_of, components_of, three_clause_merge
+from tests.support.rows import names
 
 
 @pytest.fixture
@@ -83,6 +89,31 @@ def test_chain_publishes_the_latest_write_of_each_live_key(plan, result, message
     assert result["last_updated"].null_count == 0
 
 
+@pytest.mark.parametrize("plan", ["stream_topic_to_target"])
+def test_running_chain_merges_each_delivery_as_one_batch(plan, result, messages):
+    deliveries = defaultdict(list)
+    for message in (m for m in messages if m["change"]):
+        change, day = message["change"], f"{message['record_ts']:%Y-%m-%d}"
+        flat = {"id": either(change, "ID"), "name": either(change, "NAME"), "seq": position(message)[::-1]}
+        deliveries[(day >= "2025-01-01") + (day >= "2025-01-02")].append(change | flat)
+    merged = three_clause_merge(deliveries[number] for number in range(3))
+    assert tuples(result) == Counter((key, *written) for key, written in merged.items())
+
+
+@pytest.mark.parametrize("plan", ["topic_to_state_tables"])
+def test_state_tables_hold_the_last_known_values_by_offset(plan, result, messages):
+    state = defaultdict(lambda: [None] * 3)
+    for message in sorted((m for m in messages if m["change"]), key=lambda m: position(m)[::-1]):
+        change, key = message["change"], either(message["change"], "ID")
+        values = either(change, "NAME"), change["op"], change["ts_ms"]
+        state[key] = [old if new is None else new for old, new in zip(state[key], values, strict=True)]
+    state.pop(None, None)
+    parts = {"c": ["live"], "u": ["live"], "d": ["deleted"]}
+    assert tuples(result) == Counter(
+        (table, key, *values) for key, values in state.items() for table in ["current", *parts.get(values[1], [])]
+    )
+
+
 @pytest.mark.parametrize("plan", ["merge_evolving_schema"])
 def test_evolving_target_holds_the_newest_image_of_any_schema_version(plan, result, messages):
     changes = [m for m in messages if m["change"] and m["change"]["op"] in ALL_OPS and m["change"]["ts_ms"] is not None]
@@ -176,23 +207,55 @@ def test_paced_merge_is_right_wherever_batch_boundaries_cannot_matter(plan, resu
         assert key not in target or target[key] in {row["name"] for row in history}
 
 
+def test_paced_merge_equals_a_model_that_is_fed_the_staged_files(spark, folders, tmp_path, monkeypatch):
+    def changes_in(files):
+        envelopes = (envelope for file in files for envelope in pq.read_table(file).to_pylist())
+        return [envelope | {"id": either(envelope, "ID"), "name": either(envelope, "NAME")} for envelope in envelopes]
+
+    monkeypatch.setattr(merging, "new_workspace", lambda *_: str(tmp_path))
+    target = merging.stream_merge_file_paced(spark, str(folders["awkward"]))
+    backlogs = (sorted(tmp_path.glob(f"landed/{name}-backlog/part-*")) for name in ("first", "second"))
+    merged = three_clause_merge(changes_in(files) for backlog in backlogs for files in batched(backlog, 10))
+    assert names(target) == {key: name for key, (name, _) in merged.items()}
+
+
 @pytest.mark.parametrize("plan", ["expire_target_versions"])
 def test_expiry_frees_the_oldest_version_and_keeps_the_others_readable(plan, result, tables):
     oldest, *kept = report = result.sort_by("version").to_pylist()
     sizes = [batch["target_rows"] for batch in tables.rows(f"FROM ({BATCH_AUDIT}) ORDER BY batch_no")]
     assert [version["rows_before"] for version in report] == sizes
-    assert (oldest["status"], oldest["rows_after"]) == ("expired", None)
+    assert (oldest["expired"], oldest["rows_after"], oldest["name_bytes"]) == (True, None, None)
+    assert (oldest["files_freed"] > 0) == (oldest["bytes_freed"] > 0) == (oldest["rows_before"] > 0)
     for version in kept:
-        assert version["status"] == "kept"
-        assert (version["rows_after"], version["bytes_after"]) == (version["rows_before"], version["bytes_before"])
+        assert not (version["expired"] or version["files_freed"] or version["bytes_freed"])
+        assert version["rows_after"] == version["rows_before"]
+    assert kept[-1]["name_bytes"] == sum(len((row["name"] or "").encode()) for row in tables.rows(MERGED_NAMES))
 
 
 @pytest.mark.parametrize("plan", ["emit_run_lineage"])
-def test_each_load_records_its_start_and_its_end(plan, result):
+def test_each_load_records_its_start_its_datasets_and_its_rows(plan, result, tables):
+    def datasets(names):
+        return [name.rpartition("/")[2] for name in names]
+
+    def written(changes):
+        return len(tables.rows(f"FROM ({changes}) WHERE op IN ('c', 'u')"))
+
+    expected = {
+        "load_customers": (["target", "progress"], written(INCREMENTAL_CHANGES)),
+        "merge_customers": (["merged"], written(LATEST_CHANGE)),
+    }
     runs = defaultdict(list)
     for event in result.sort_by("event_ts").to_pylist():
         runs[event["job_name"], event["run_id"]].append(event)
     assert sorted(job for job, _ in runs) == ["load_customers", "merge_customers"]
-    for start, end in runs.values():
+    for (job, _), (start, end) in runs.items():
         assert (start["event_type"], end["event_type"]) == ("START", "COMPLETE")
-        assert any(name.endswith("change_log.parquet") for name in end["inputs"]) and end["outputs"]
+        assert (datasets(end["outputs"]), end["rows_written"]) == expected[job]
+        assert datasets(end["inputs"]) == ["change_log.parquet", *expected[job][0]]
+
+
+@pytest.mark.parametrize("plan", ["delete_by_keys"])
+def test_the_previewed_deletes_and_inserts_make_what_the_load_makes(plan, result, tables):
+    inserts = tables.query(f"SELECT id, name FROM ({INCREMENTAL_CHANGES}) WHERE op IN ('c', 'u')")
+    loaded = tables.query(f"SELECT id, name FROM ({INCREMENTAL_BATCH_JOB})")
+    assert tuples(result.drop_columns("last_updated")) + tuples(inserts) == tuples(loaded)

@@ -1,16 +1,24 @@
 from __future__ import annotations
 
-from rowtide.operators.latest import last_changes
+from rowtide.operators.latest import LIVE, current_state, last_changes
+from rowtide.operators.offsets import mark_lag
 from rowtide.operators.quality import chain_breaks
 from rowtide.sources.snapshots import diff_envelopes, snapshot_envelopes
-from tests.support.rows import PEOPLE, bag, frame, names
+from tests.support.rows import PEOPLE, bag, change, frame, log_of, names
 
 
 def test_a_snapshot_and_a_diff_make_an_unbroken_log_that_ends_in_the_new_state(spark):
     old = frame(spark, PEOPLE.row_schema, [(1, None), (2, None), (3, "Cid"), (4, "Dee")])
     new = frame(spark, PEOPLE.row_schema, [(1, None), (2, ""), (3, "Cid "), (5, None)])
-    diff = diff_envelopes(old, new, PEOPLE, taken_ms=2, first_seq=2**50)
+    diff = diff_envelopes(old, new, PEOPLE, taken_ms=2, seq=1)
     log = snapshot_envelopes(old, PEOPLE, taken_ms=1).union(diff)
     assert bag(diff, "op") == bag(zip("uudc"))
     assert names(last_changes(log, PEOPLE).where("op <> 'd'")) == names(new)
     assert chain_breaks(log, PEOPLE).isEmpty()
+
+
+def test_later_changes_follow_a_snapshot_however_it_was_partitioned(spark):
+    snapshot = snapshot_envelopes(spark.range(0, 2000, 1, 4).selectExpr("id", "'Old' AS name"), PEOPLE, 1, seq=100)
+    log = snapshot.union(log_of(spark, [change(100, "u", 0, "Next", 2), change(1000, "u", 1999, "Later", 3)]))
+    assert names(current_state(log, PEOPLE).where(LIVE)) == {0: "Next", 1999: "Later"}
+    assert mark_lag(log.union(log), PEOPLE, 0).first().pending == 2002

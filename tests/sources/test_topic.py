@@ -2,10 +2,13 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from rowtide.functions.times import to_datetime
-from rowtide.sources.topic import SchemaRegistry, as_messages, decode_messages
+from rowtide.sources.topic import REGISTRY_COLUMNS, SchemaRegistry, as_messages, decode_messages, split_by_schema
 from tests.support import avro
 from tests.support.rows import bag, frame
+from tests.support.topic import REGISTRY
 
 
 def test_broker_records_decode_under_a_schema_with_namespaces_annotations_and_a_source_block(spark):
@@ -19,11 +22,27 @@ def test_broker_records_decode_under_a_schema_with_namespaces_annotations_and_a_
         )
 
     registered = json.dumps(envelope({"type": "string", "doc": "true, last or false"}, "shop.people.Value"))
-    schemas = frame(spark, "schema_id BIGINT, subject STRING, schema_json STRING", [(300, "people-value", registered)])
+    schemas = frame(spark, REGISTRY_COLUMNS, [(300, "people-value", 1, registered)])
     created = {"after": {"ID": 5}, "source": {"snapshot": "false", "txId": "tx-1"}, "op": "c"}
     record = (None, avro.framed(300, envelope("string", "Value"), created), 3, 9, to_datetime(0))
     records = frame(spark, "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP", [record])
 
-    decoded = decode_messages(as_messages(records), SchemaRegistry.load(schemas))
+    decoded = decode_messages(as_messages(records), SchemaRegistry.load(schemas, "people-value"))
     found = bag(decoded, "msg_partition", "msg_offset", "envelope.after.ID", "envelope.source.txId")
     assert found == bag([(3, 9, 5, "tx-1")])
+
+
+def test_other_subjects_do_not_matter_however_many_and_odd_they_are(spark):
+    # The other subjects' schemas are made up not to be JSON.
+    others = [(number, f"other-{number}-value", 1, "{") for number in range(10, 12_000)]
+    schemas = frame(spark, REGISTRY_COLUMNS, [*others, (2, "people-value", 1, json.dumps(avro.ENVELOPE_SCHEMAS[2]))])
+    assert SchemaRegistry.load(schemas, "people-value").envelopes == {2: avro.ENVELOPE_SCHEMAS[2]}
+    with pytest.raises(LookupError, match="mistyped"):
+        SchemaRegistry.load(schemas, "mistyped-value")
+
+
+def test_splitting_by_schema_reads_the_topic_once(spark, tmp_path):
+    spark.range(6).selectExpr("unhex(lpad(id, 10, '0')) AS msg_value").write.parquet(f"{tmp_path}/topic")
+    parts = split_by_schema(spark.read.parquet(f"{tmp_path}/topic"), REGISTRY)
+    assert {number: part.first().msg_value[-1] for number, part in parts.items()} == {2: 2, 3: 3, 4: 4}
+    assert not any("/topic/" in file for part in parts.values() for file in part.inputFiles())

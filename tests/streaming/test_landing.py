@@ -1,48 +1,116 @@
 from __future__ import annotations
 
 import shutil
+from unittest.mock import Mock, patch
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
-from rowtide.sources.landed import stream_landed
-from rowtide.sources.topic import MESSAGE_COLUMNS
-from rowtide.streaming.chain import run_topic_to_target
-from rowtide.streaming.landing import read_clean_stream, read_landed_topic, start_clean_stream, start_topic_landing
+from rowtide.functions.times import HOUR_MS
+from rowtide.jobs.incremental import TimeMarkLoad
+from rowtide.jobs.progress import Progress
+from rowtide.sources.landed import read_hours, stream_landed
+from rowtide.sources.topic import MESSAGE_COLUMNS, SchemaRegistry
+from rowtide.streaming.chain import TopicToTarget
+from rowtide.streaming.clean import read_clean_stream, start_clean_stream
+from rowtide.streaming.landing import TopicLanding
+from rowtide.streaming.runner import run_until_stopped
 from tests.support.models import bucket_of
 from tests.support.rows import PEOPLE, bag, change, land_file, names
 from tests.support.story import BATCHES
 from tests.support.topic import REGISTRY, messages_of
 
+FIRST_VERSION = SchemaRegistry({}, {2: REGISTRY.envelopes[2]})
+
+
+def topic_with(spark, folder, messages):
+    """Add the messages to a topic archive, and return all of it as a stream."""
+    schema = StructType.fromDDL(MESSAGE_COLUMNS)
+    return stream_landed(spark, str(land_file(folder / "topic", messages, schema).parent), schema)
+
+
+def landing_in(spark, folder, registry=lambda: REGISTRY, **options):
+    return TopicLanding(spark, registry, f"{folder}/landed", f"{folder}/checkpoint", **options)
+
 
 def test_chain_sets_bad_messages_aside_and_a_second_run_ignores_uncommitted_files(spark, tmp_path):
     def run():
-        topic = stream_landed(spark, f"{tmp_path}/topic", schema)
-        return run_topic_to_target(topic, REGISTRY, PEOPLE, str(tmp_path), "chained_people", records_per_file=2)
+        chain = TopicToTarget(spark, lambda: REGISTRY, PEOPLE, str(tmp_path), "chained_people", records_per_file=2)
+        chain.catch_up(topic)
+        return chain
 
-    schema, sound = StructType.fromDDL(MESSAGE_COLUMNS), messages_of(BATCHES[1])
+    sound = messages_of(BATCHES[1])
     # A tombstone, and a value that is made up to be undecodable.
     others = [{**sound[0], "msg_offset": 20, "msg_value": None}, {**sound[0], "msg_offset": 21, "msg_value": b"junk"}]
-    land_file(tmp_path / "topic", sound + others, schema)
+    topic = topic_with(spark, tmp_path, sound + others)
     first = run()
-    assert names(first.read()) == {1: "Ann2", 2: "Bob2", 3: "Cid2", 4: "Dee2"}
-    aside = read_landed_topic(spark, f"{tmp_path}/landed", PEOPLE, "undecodable")
-    assert bag(aside, "msg_offset", "msg_value") == bag([(21, b"junk")])
+    assert names(first.merge.view.read()) == {1: "Ann2", 2: "Bob2", 3: "Cid2", 4: "Dee2"}
+    assert bag(first.landing.set_aside(), "msg_offset", "msg_value", "reason") == bag([(21, b"junk", "unframed")])
     files = sorted(tmp_path.glob("landed/status=ok/year=1970/month=01/day=01/hour=00/*.parquet"))
     assert sorted(pq.read_metadata(file).num_rows for file in files) == [1, 2, 2]
 
     shutil.copy(files[0], files[0].with_name("left-by-a-lost-executor.parquet"))
-    assert run().table.head() == first.table.commit_at(1)
-    assert read_landed_topic(spark, f"{tmp_path}/landed", PEOPLE).count() == len(sound)
+    assert run().merge.target.head() == first.merge.target.commit_at(1)
+    assert first.landing.envelopes().count() == len(sound)
+    assert read_hours(spark, first.landing.path, PEOPLE.envelope_schema, 0).count() == len(sound)
 
 
 def test_a_busy_hour_of_one_partition_is_landed_by_several_writers(spark, tmp_path):
-    schema, landed = StructType.fromDDL(MESSAGE_COLUMNS), f"{tmp_path}/landed"
-    land_file(tmp_path / "topic", messages_of(change(seq, "c", 1, "Ann", 1) for seq in range(0, 640, 16)), schema)
-    topic = stream_landed(spark, f"{tmp_path}/topic", schema)
-    start_topic_landing(topic, REGISTRY, landed, f"{tmp_path}/checkpoint", 2, flush_interval=None).awaitTermination()
+    messages = messages_of(change(seq, "c", 1, "Ann", 1) for seq in range(0, 640, 16))
+    landing = landing_in(spark, tmp_path, records_per_file=2)
+    landing.catch_up(topic_with(spark, tmp_path, messages))
     assert len({file.name.split("-")[1] for file in tmp_path.glob("landed/status=ok/*/*/*/*/*.parquet")}) > 1
-    assert bag(read_landed_topic(spark, landed, PEOPLE), "msg_offset") == bag(zip(range(0, 640, 16)))
+    assert bag(landing.envelopes(), "msg_offset") == bag(zip(range(0, 640, 16)))
+
+
+def test_the_load_reads_the_same_from_a_landed_topic_with_and_without_pruning(spark, tmp_path):
+    landing = landing_in(spark, tmp_path)
+    landing.catch_up(topic_with(spark, tmp_path, messages_of(BATCHES[1])))
+    for skew_ms in (None, HOUR_MS):
+        progress = Progress(spark, f"{tmp_path}/progress-{skew_ms}")
+        job = TimeMarkLoad(spark, PEOPLE, landing.path, f"{tmp_path}/target-{skew_ms}", progress, clock_skew_ms=skew_ms)
+        job.run(retries=0)
+        assert names(job.target.read()) == {1: "Ann2", 2: "Bob2", 3: "Cid2", 4: "Dee2"}
+
+
+def test_a_running_landing_takes_up_a_new_schema_and_lands_what_waited_for_it(spark, tmp_path):
+    with_email = change(2, "c", 2, "Bob", 2) | {"after": {"ID": 2, "EMAIL": "bob@example.org"}}
+    registry = Mock(return_value=FIRST_VERSION)
+    landing = landing_in(spark, tmp_path, registry, registry_poll_seconds=0)
+    topic = topic_with(spark, tmp_path, messages_of([change(1, "c", 1, "Ann", 1)]) + messages_of([with_email], 3))
+    with landing.start(topic, "100 milliseconds") as running:
+        running.drain()
+        assert bag(landing.set_aside(), "msg_offset", "reason") == bag([(2, "unknown_schema")])
+        first_query, registry.return_value = running.queries[0], REGISTRY
+        running.tend(until=lambda: running.queries[0] is not first_query)
+        topic_with(spark, tmp_path, messages_of([change(3, "c", 2**40, "Cid", 3)], 4))
+        running.drain()
+    landed = bag(landing.envelopes(), "after.ID", "after.EMAIL", "relanded")
+    assert landed == bag([(1, None, False), (2, "bob@example.org", True), (2**40, None, False)])
+    assert landing.set_aside().isEmpty()
+
+
+def test_waiting_messages_land_once_although_the_job_dies_on_taking_up_their_schema(spark, tmp_path):
+    topic = topic_with(spark, tmp_path, messages_of([change(1, "c", 1, "Ann", 1)], 3))
+    landing_in(spark, tmp_path, lambda: FIRST_VERSION).catch_up(topic)
+    landing = landing_in(spark, tmp_path)
+    with patch("rowtide.streaming.landing.land_once", side_effect=OSError("staged by the test")):
+        with pytest.raises(OSError, match="staged"):
+            landing.catch_up(topic)
+    for _ in range(2):
+        landing.catch_up(topic)
+        assert bag(landing.envelopes(), "after.ID", "relanded") == bag([(1, True)])
+
+
+def test_an_error_in_the_merge_stops_the_landing_too(spark, tmp_path):
+    chain = TopicToTarget(spark, lambda: REGISTRY, PEOPLE, str(tmp_path), view=None)
+    chain.merge.observers = [Mock(side_effect=OSError("staged by the test"))]
+    running = chain.start(topic_with(spark, tmp_path, messages_of(BATCHES[1])), *["100 milliseconds"] * 2)
+    with pytest.raises(StreamingQueryException, match="staged by the test"):
+        run_until_stopped(running)
+    assert [query.isActive for query in running.queries] == [False, False]
 
 
 def test_clean_stream_files_each_change_under_the_bucket_of_its_key(spark, tmp_path):

@@ -8,11 +8,17 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rowtide.functions.times import DAY_MS
 from rowtide.lake.keyed import KeyedTable
+from rowtide.lake.versioned import Position
 from rowtide.sources.landed import stream_landed
 from rowtide.sources.replay import deliver_in_log_order
+from rowtide.streaming.journaled import EditSessionsJob, HistoryJob, RecreatedKeysJob
 from rowtide.streaming.merging import MergeJob, OrderSafeMergeJob
+from rowtide.streaming.observers import RunLog
 from rowtide.streaming.runner import run_until_stopped
+from tests.support.faults import damage_other_buckets
+from tests.support.models import bucket_of
 from tests.support.rows import PEOPLE, bag, change, feed, frame, land_file, log_of, names
 from tests.support.story import BATCHES, THREE_CLAUSE_VERSIONS, TRUE_STATE, WHOLE_LOG
 
@@ -29,19 +35,27 @@ def test_each_batch_of_a_restarted_job_makes_one_version(any_size, tmp_path, cap
     assert written[2] < written[4] < written[1] == written[6]
 
 
-def test_updates_and_deletes_do_not_read_a_large_target(large, tmp_path):
-    job = MergeJob(large, PEOPLE, f"{tmp_path}/target", buckets=None)
-    # Made-up damage: reading the stored rows would fail.
-    land_file(tmp_path / "stored", []).write_text("not Parquet")
-    job.target.adopt(f"{tmp_path}/stored")
-    job.backfill([log_of(large, [change(1, "u", 1, "Ann", 1), change(2, "d", 2, "Bob", 2)])])
-    assert len(job.target.head().patches) == 1
+@pytest.mark.parametrize("job_type", [MergeJob, OrderSafeMergeJob, EditSessionsJob, HistoryJob, RecreatedKeysJob])
+def test_a_batch_of_one_key_opens_only_its_bucket_however_late_it_is(spark, tmp_path, job_type):
+    def apply(number, envelopes):
+        job.apply(job.prepare(log_of(spark, envelopes)), Position("stream", number))
 
+    run_log = RunLog(spark, f"{tmp_path}/run_log", "people")
+    options = {"observers": [run_log]} if job_type is MergeJob else {}
+    job = job_type(spark, PEOPLE, f"{tmp_path}/job", buckets=4, **options)
+    apply(0, [change(key, "c", key, "Ann", DAY_MS) for key in range(20)])
+    bucketed = {table: table.head() for table in job.tables if table.head().layout}
+    damage_other_buckets(bucketed, spared=bucket_of(3, 4))
+    apply(1, [change(30, "d", 3, "Ann", 5)])
+    for table, before in bucketed.items():
+        assert {name.split("/")[0] for name in table.head().changed_since(before)} == {f"bucket={bucket_of(3, 4)}"}
+    assert job_type is not MergeJob or bag(run_log.entries.read(), "target_rows") == bag(zip([20, 19]))
 
-def test_an_update_sets_every_row_of_a_repeated_key(large, tmp_path):
-    job = MergeJob(large, PEOPLE, str(tmp_path), buckets=None, repeated_keys=True)
-    job.target.replace(frame(large, PEOPLE.row_schema, [(1, "Ann")] * 30 + [(2, "Bob")] * 2))
-    job.backfill([log_of(large, BATCHES[1])])
+
+def test_an_update_sets_every_row_of_a_repeated_key(any_size, tmp_path):
+    job = MergeJob(any_size, PEOPLE, str(tmp_path))
+    job.target.replace(frame(any_size, PEOPLE.row_schema, [(1, "Ann")] * 30 + [(2, "Bob")] * 2))
+    job.backfill([log_of(any_size, BATCHES[1])])
     assert bag(job.target.read(), "name") == bag(zip(["Ann2"] * 30 + ["Bob"] * 2 + ["Cid2", "Dee2"]))
 
 

@@ -8,14 +8,14 @@ from pyspark.sql.types import StructType
 
 from rowtide import CapturedTable
 from rowtide.lake.versioned import Position
-from rowtide.operators.latest import LIVE
 from rowtide.sources.landed import stream_landed
-from rowtide.streaming.aggregates import hourly_volume_job, state_table_job
+from rowtide.streaming.aggregates import StateTables, hourly_volume_job
 from rowtide.streaming.journaled import EditSessionsJob, HistoryJob, RecreatedKeysJob
 from rowtide.streaming.merging import MergeJob
 from rowtide.streaming.observers import ChangeFeed, RunLog
 from rowtide.streaming.read_models import JoinedViewJob, TotalsJob
-from tests.support.faults import run_crashing_after_every_commit
+from tests.support.faults import damage_other_buckets, run_crashing_after_every_commit
+from tests.support.models import bucket_of
 from tests.support.rows import PEOPLE, bag, change, feed, land_file, log_of, names, resume
 from tests.support.story import BATCHES, THREE_CLAUSE_VERSIONS
 
@@ -57,14 +57,25 @@ def test_counts_in_the_state_store_survive_a_crash_after_the_table_was_written(s
 def test_a_reset_forgets_rows_state_and_progress(spark, tmp_path):
     def catch_up_with(folder, batch):
         land_file(tmp_path / folder, batch)
-        job.catch_up(stream_landed(spark, str(tmp_path / folder), PEOPLE.envelope_schema), checkpoint=job.checkpoint)
+        chain.catch_up(stream_landed(spark, str(tmp_path / folder), PEOPLE.envelope_schema))
 
-    job = state_table_job(spark, PEOPLE, f"{tmp_path}/state", LIVE, view="reset_people")
+    chain = StateTables(spark, PEOPLE, f"{tmp_path}/state", ["live"], database="", buckets=2)
     catch_up_with("wrong", [change(99, "c", 1, "Wrong", 1), change(98, "c", 9, "Wrong", 1)])
-    job.reset()
-    assert not spark.catalog.tableExists("reset_people") and job.target.read().isEmpty()
+    chain.reset()
+    assert not spark.catalog.tableExists("live_people") and chain.tables["live"].read().isEmpty()
     catch_up_with("right", BATCHES[0])
-    assert names(job.view.read()) == {1: "Ann", 2: "Bob", 4: "Dee2"}
+    assert names(spark.table("live_people")) == {1: "Ann", 2: "Bob", 4: "Dee2"}
+
+
+def test_the_parts_catch_up_with_the_current_table_after_a_crash_between_them(spark, tmp_path):
+    chain = StateTables(spark, PEOPLE, f"{tmp_path}/state", buckets=2)
+    land_file(tmp_path / "landed", BATCHES[0] + BATCHES[1])
+    envelopes = stream_landed(spark, f"{tmp_path}/landed", PEOPLE.envelope_schema)
+    chain.catch_up(envelopes)
+    land_file(tmp_path / "landed", [change(20, "d", 1, "Ann2", 40), change(21, "c", 5, "Eva", 41)])
+    assert run_crashing_after_every_commit(partial(chain.catch_up, envelopes)) == 3
+    assert names(chain.tables["live"].read()) == {2: "Bob2", 3: "Cid2", 4: "Dee2", 5: "Eva"}
+    assert names(chain.tables["deleted"].read()) == {1: "Ann2"}
 
 
 def test_a_late_change_joins_two_sessions(spark, tmp_path):
@@ -113,3 +124,13 @@ def test_children_wait_for_their_parent_and_leave_with_it(any_size, tmp_path):
     people = log_of(spark, [change(2, "d", 1, "Ann", 2), change(3, "c", 2, "Bob", 3)])
     apply_with_crashes(job, 1, log_of(spark, [], WALLETS), people)
     assert bag(job.joined.read()) == bag([(2, "gold", 20, "Bob")])
+
+
+def test_a_change_to_one_parent_opens_only_its_bucket_of_the_joined_tables(spark, tmp_path):
+    job = JoinedViewJob(spark, WALLETS, PEOPLE, ["owner"], str(tmp_path), buckets=4)
+    wallets = log_of(spark, [wallet(owner, "c", owner, "gold", 1) for owner in range(20)], WALLETS)
+    people = log_of(spark, [change(key, "c", key, "Ann", 1) for key in range(20)])
+    job.apply(job.prepare(wallets, people), Position("stream", 0))
+    damage_other_buckets(job.tables, spared=bucket_of(3, 4))
+    job.apply(job.prepare(wallets.limit(0), log_of(spark, [change(30, "u", 3, "Cid", 2)])), Position("stream", 1))
+    assert bag(job.joined.find(3, "gold")) == bag([(3, "gold", 1, "Cid")])

@@ -5,9 +5,17 @@ from __future__ import annotations
 import io
 import struct
 from collections.abc import Mapping
+from datetime import UTC, date, datetime, timedelta
+from decimal import Decimal
 from typing import Any
 
 _FIXED = {"float": "<f", "double": "<d", "boolean": "B"}
+# Where each logical type of time starts counting, and in what steps.
+_COUNTED_FROM = {
+    "date": (date(1970, 1, 1), timedelta(days=1)),
+    "timestamp-millis": (datetime(1970, 1, 1, tzinfo=UTC), timedelta(milliseconds=1)),
+    "timestamp-micros": (datetime(1970, 1, 1, tzinfo=UTC), timedelta(microseconds=1)),
+}
 
 
 def record(name: str, **fields: Any) -> dict[str, Any]:
@@ -28,6 +36,50 @@ ENVELOPE_SCHEMAS = {
 }
 
 
+def optional(base: str, logical_type: str, **details: int) -> list[Any]:
+    return ["null", {"type": base, "logicalType": logical_type, **details}]
+
+
+def _sourced(**image: Any) -> dict[str, Any]:
+    schema = envelope(**image)
+    schema["fields"].insert(2, {"name": "source", "type": record("Source", table="string", ts_ms="long", txId=_TEXT)})
+    return schema
+
+
+_ACCOUNT = {
+    "CUSTOMER_ID": "int",
+    "ACCOUNT_NO": "int",
+    "STATUS": _TEXT,
+    "BALANCE": optional("bytes", "decimal", precision=12, scale=2),
+    "CHANGED_AT": optional("long", "timestamp-millis"),
+    "NOTE": _TEXT,
+}
+# By subject, oldest version first.
+SHARED_SCHEMAS = {
+    "accounts-key": {
+        11: record("Key", CUSTOMER_ID="int", ACCOUNT_NO="int"),
+        16: record("Key", CUSTOMER_ID="long", ACCOUNT_NO="long"),
+    },
+    "accounts-value": {
+        12: _sourced(**_ACCOUNT),
+        20: _sourced(**_ACCOUNT, CURRENCY=_TEXT, OPENED_ON=optional("int", "date")),
+        17: _sourced(
+            CUSTOMER_ID="long",
+            ACCOUNT_NO="long",
+            CURRENCY=_TEXT,
+            STATUS=_TEXT,
+            OPENED_ON=optional("int", "date"),
+            BALANCE=optional("bytes", "decimal", precision=20, scale=4),
+            CHANGED_AT=optional("long", "timestamp-micros"),
+        ),
+    },
+    "contacts-value": {
+        13: envelope(ID="string", TAGS={"type": "array", "items": "string"}),
+        14: envelope(ID="string", KIND={"type": "enum", "name": "Kind", "symbols": ["HOME", "WORK"]}),
+    },
+}
+
+
 def framed(schema_id: int, schema: Any, value: Any) -> bytes:
     return b"\0" + schema_id.to_bytes(4, "big") + _write(_resolved(schema, {}), value)
 
@@ -55,13 +107,33 @@ def varint(number: int) -> bytes:
 def _resolved(schema: Any, named: dict[str, Any]) -> Any:
     if isinstance(schema, list):
         return [_resolved(branch, named) for branch in schema]
+    if isinstance(schema, dict) and "logicalType" in schema:
+        return schema["type"], schema
     if isinstance(schema, dict):
         named[schema["name"]] = {field["name"]: _resolved(field["type"], named) for field in schema["fields"]}
         return named[schema["name"]]
     return named.get(schema, schema)
 
 
+def _to_base(logical: dict[str, Any], value: Any) -> int | bytes:
+    if logical["logicalType"] == "decimal":
+        unscaled = int(f"{value:.{logical['scale']}f}".replace(".", ""))
+        return unscaled.to_bytes(unscaled.bit_length() // 8 + 1, signed=True)
+    origin, step = _COUNTED_FROM[logical["logicalType"]]
+    return (value - origin) // step
+
+
+def _from_base(logical: dict[str, Any], value: int | bytes) -> Any:
+    if logical["logicalType"] == "decimal":
+        bound = 10 ** logical["precision"]
+        return Decimal(f"{_within(int.from_bytes(value, signed=True), 1 - bound, bound)}e-{logical['scale']}")
+    origin, step = _COUNTED_FROM[logical["logicalType"]]
+    return origin + value * step
+
+
 def _write(kind: Any, value: Any) -> bytes:
+    if isinstance(kind, tuple):
+        return _write(kind[0], _to_base(kind[1], value))
     if isinstance(kind, list):
         branch = kind.index("null") if value is None else 1 - kind.index("null")
         return varint(branch) + _write(kind[branch], value)
@@ -76,6 +148,8 @@ def _write(kind: Any, value: Any) -> bytes:
 
 
 def _read(kind: Any, body: io.BytesIO) -> Any:
+    if isinstance(kind, tuple):
+        return _from_base(kind[1], _read(kind[0], body))
     if isinstance(kind, list):
         return _read(kind[_within(_read("long", body), 0, len(kind))], body)
     if isinstance(kind, dict):

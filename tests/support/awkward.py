@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import json
 import random
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 from typing import Any
 
@@ -21,6 +22,7 @@ from rowtide.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, epoch_ms, to_dat
 from rowtide.plans.dataset import LOG_END_MS, LOG_START_MS, SCHEMAS
 from tests.support import avro
 from tests.support.rows import money
+from tests.support.topic import registry_rows
 
 Rows = list[dict[str, Any]]
 
@@ -51,8 +53,10 @@ _ODD_JSON_VALUES = [None, "12", "0012", "-5", " 5", "٣", "", "x", 1.5, 2.0, -7,
 
 def write_tables(folder: Path, tables: dict[str, Rows]) -> Path:
     """Write every table of the data set; those not given are empty. Needs a running Spark session."""
+    own = {"customers-key": avro.KEY_SCHEMAS, "customers-value": avro.ENVELOPE_SCHEMAS}
+    registries = {"registry_schemas": registry_rows(own), "shared_schemas": registry_rows(avro.SHARED_SCHEMAS)}
     for name, columns in SCHEMAS.items():
-        rows = {"registry_schemas": _registry(), **tables}.get(name, [])
+        rows = (registries | tables).get(name, [])
         table = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(columns)))
         pq.write_table(table, folder / f"{name}.parquet")
     return folder
@@ -81,6 +85,7 @@ def awkward_tables(seed: int = 1) -> dict[str, Rows]:
             {"table_name": "Customers", "last_ts": epoch_ms("2025-01-07 12:00")},
         ],
         "lineage_events": _run_events(dice),
+        "account_messages": _account_messages(dice),
     }
     return {name: dice.sample(rows, len(rows)) for name, rows in tables.items()}
 
@@ -161,13 +166,39 @@ def _account_changes(dice: _Dice) -> Rows:
     return [change() for _ in range(700)]
 
 
-def _registry() -> Rows:
-    subjects = {"customers-key": avro.KEY_SCHEMAS, "customers-value": avro.ENVELOPE_SCHEMAS}
-    return [
-        {"schema_id": schema_id, "subject": subject, "schema_version": version, "schema_json": json.dumps(schema)}
-        for subject, schemas in subjects.items()
-        for version, (schema_id, schema) in enumerate(schemas.items(), start=1)
-    ]
+def _account_messages(dice: _Dice) -> Rows:
+    keys, values = avro.SHARED_SCHEMAS["accounts-key"], avro.SHARED_SCHEMAS["accounts-value"]
+
+    def image(key: dict[str, int], schema_id: int) -> dict[str, Any]:
+        largest = "9999999999999999.9999" if schema_id == 17 else "9999999999.99"
+        return key | {
+            "STATUS": dice.choice(_NAMES),
+            "NOTE": dice.choice(_NAMES),
+            "CURRENCY": dice.maybe("EUR", 0.3),
+            "BALANCE": dice.maybe(Decimal(dice.choice(["0", "-1.28", "1.28", largest, f"-{largest}"])), 0.2),
+            "OPENED_ON": dice.maybe(dice.choice([date(1931, 2, 28), date(2024, 2, 29)]), 0.3),
+            "CHANGED_AT": dice.maybe(dice.choice([to_datetime(-1), dice.arrival()]), 0.3),
+        }
+
+    def damaged(data: bytes) -> bytes | None:
+        renumbered = (b"\0\0\0\0" + bytes([schema_id]) + data[5:] for schema_id in (11, 13, 14, 99))
+        broken = [None, b"", b"plain text", data[:4], data[:-1], data + b"\0", *renumbered]
+        return dice.choice(broken) if dice.random() < 0.25 else data
+
+    def message(offset: int) -> dict[str, Any]:
+        key = {"CUSTOMER_ID": dice.key() % 50, "ACCOUNT_NO": dice.randrange(3)}
+        key_id, value_id = dice.choice(list(keys)), dice.choice(list(values))
+        source = {"table": "ACCOUNTS", "ts_ms": offset, "txId": dice.maybe(f"tx-{offset}", 0.3)}
+        change = dice.images(dice.choice("cuudt"), image(key, value_id), image(key, value_id))
+        return {
+            "msg_partition": (key["ACCOUNT_NO"] * key_id + (dice.random() < 0.05)) % 4,
+            "msg_offset": offset,
+            "record_ts": dice.arrival() + timedelta(days=value_id // 15),
+            "msg_key": damaged(avro.framed(key_id, keys[key_id], key)),
+            "msg_value": damaged(avro.framed(value_id, values[value_id], change | {"source": source})),
+        }
+
+    return [message(offset) for offset in range(500)]
 
 
 def _messages(dice: _Dice) -> Rows:

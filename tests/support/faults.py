@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -44,3 +46,11 @@ def failing_once(rows: DataFrame) -> DataFrame:
             raise OSError("task failure staged by the test")
 
     return rows.mapInArrow(flaky, rows.schema)
+
+
+def damage_other_buckets(tables: Iterable[VersionedTable], spared: int) -> None:
+    """Make up damage to the files of all buckets but one, so that a job which opens any of them fails."""
+    files = [file for table in tables for file in table.read().inputFiles() if f"/bucket={spared}/" not in file]
+    assert files
+    for file in files:
+        Path(urlparse(file).path).write_text("not Parquet")

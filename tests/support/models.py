@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Hashable, Iterable
+from typing import Any
 
 
 def bucket_of(key: int, buckets: int) -> int:
@@ -32,3 +33,17 @@ def components_of(links: Iterable[tuple[Hashable, Hashable]]) -> dict[Hashable,
         joined = groups.get(a, {a}) | groups.get(b, {b})
         groups.update(dict.fromkeys(joined, joined))
     return {node: min(group) for node, group in groups.items()}
+
+
+def three_clause_merge(batches: Iterable[Iterable[dict[str, Any]]]) -> dict[int, tuple[str | None, int]]:
+    """After batches of flat changes: each id's name, and the number of the batch, from 1, that last wrote it."""
+    target = {}
+    for number, changes in enumerate(batches, start=1):
+        writes = [change for change in changes if change["id"] is not None and change["op"] in ("c", "u", "d")]
+        writes.sort(key=lambda change: (change["ts_ms"] is not None, change["ts_ms"], change["seq"]))
+        for key, last in {change["id"]: change for change in writes}.items():
+            if last["op"] == "d":
+                target.pop(key, None)
+            elif last["op"] == "u" or key not in target:
+                target[key] = last["name"], number
+    return target

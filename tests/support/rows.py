@@ -83,6 +83,11 @@ def names(rows: DataFrame) -> dict[int, str | None]:
     return dict(pairs)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _as_arrow(schema: StructType, rows: Iterable[Any]) -> pa.Table:
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Mapping
 from typing import Any
 
 from rowtide.sources.topic import SchemaRegistry
@@ -12,14 +13,23 @@ from tests.support.rows import Envelope
 REGISTRY = SchemaRegistry(avro.KEY_SCHEMAS, avro.ENVELOPE_SCHEMAS)
 
 
-def messages_of(envelopes: Iterable[Envelope]) -> list[dict[str, Any]]:
+def registry_rows(subjects: Mapping[str, Mapping[int, Any]]) -> list[dict[str, Any]]:
+    """The table of a registry that has these schemas, by subject and id."""
+    return [
+        {"schema_id": schema_id, "subject": subject, "schema_version": version, "schema_json": json.dumps(schema)}
+        for subject, schemas in subjects.items()
+        for version, (schema_id, schema) in enumerate(schemas.items(), start=1)
+    ]
+
+
+def messages_of(envelopes: Iterable[Envelope], schema_id: int = 2) -> list[dict[str, Any]]:
     """One partition of messages without keys, whose offsets are the envelopes' positions."""
     return [
         {
             "msg_partition": 0,
             "msg_offset": envelope["seq"],
             "record_ts": envelope["record_ts"],
-            "msg_value": avro.framed(2, avro.ENVELOPE_SCHEMAS[2], envelope),
+            "msg_value": avro.framed(schema_id, avro.ENVELOPE_SCHEMAS[schema_id], envelope),
         }
         for envelope in envelopes
     ]

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -39,11 +41,9 @@ class Vocabulary:
     def __init__(self, path: str) -> None:
         self._content, self._is_json = Path(path).read_bytes(), path.endswith(".json")
         settings = json.loads(self._content) if self._is_json else {}
-        splitter = settings.get("pre_tokenizer") or {}
-        is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        is_plain = is_plain and not splitter.get("add_prefix_space") and not settings.get("normalizer")
-        self._classes = _character_classes() if is_plain else None
-        self._special = [token["content"].encode() for token in settings.get("added_tokens", [])]
+        self._classes = _character_classes() if _is_plain_byte_level(settings) else None
+        special = sorted((token["content"].encode() for token in settings.get("added_tokens", [])), reverse=True)
+        self._special = re.compile(b"|".join(map(re.escape, special))) if special else None
 
     def pre_tokens(self, texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
         """The pre-tokens of valid UTF-8 texts end to end, and the bounds of the texts among them."""
@@ -51,12 +51,13 @@ class Vocabulary:
         cuts = np.zeros(len(data) + 1, bool)
         cuts[edges] = True
         if self._classes is not None:
+            special = list(self._special_spans(data, edges))
+            cuts[list(chain.from_iterable(special))] = True
             characters = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
             codes = np.frombuffer(data.decode().encode("utf-32-le"), "<u4")
             cuts[characters] = _byte_level_cuts(codes, self._classes.take(codes), cuts[characters])
-            for text, start in zip(texts, edges):
-                if any(special in text for special in self._special):
-                    cuts[start + 1 : start + len(text)] = False
+            for start, end in special:
+                cuts[start + 1 : end] = False
         offsets = np.flatnonzero(cuts)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, *map(pa.py_buffer, (offsets, data))])
         return pieces, np.searchsorted(offsets, edges)
@@ -70,6 +71,12 @@ class Vocabulary:
         encoded = self._library.encode(strings, num_threads=1)
         return np.fromiter(chain.from_iterable(encoded), "<u4"), np.fromiter(map(len, encoded), int)
 
+    def _special_spans(self, data: bytes, edges: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Where special tokens are spelled out. The library takes them out first, the longest of several."""
+        if self._special and self._special.search(data):
+            for start, end in pairwise(edges):
+                yield from (found.span() for found in self._special.finditer(data, start, end))
+
     @cached_property
     def _library(self) -> tokenizers.Tokenizer | sentencepiece.SentencePieceProcessor:
         if not self._is_json:
@@ -80,6 +87,13 @@ class Vocabulary:
         return tokenizer
 
 
+def _is_plain_byte_level(settings: dict[str, Any]) -> bool:
+    splitter, special = settings.get("pre_tokenizer") or {}, settings.get("added_tokens", [])
+    extras = [settings.get("normalizer"), splitter.get("add_prefix_space")]
+    extras += [token.get(option) for token in special for option in ("single_word", "lstrip", "rstrip")]
+    return splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not any(extras)
+
+
 def _byte_level_cuts(codes: np.ndarray, classes: np.ndarray, opens_text: np.ndarray) -> np.ndarray:
     """The characters at which the byte-level split pattern starts a pre-token, for many texts at once."""
     cuts = np.append(opens_text, True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowtide.llm.mixing import cyclic_weights, listed_weights, mix_documents, plan_mix
 from tests.llm import brute
 from tests.llm.corpus import documents, odd_docs
-from tests.support.rows import bag, frame
+from tests.support.rows import bag, frame, plan_of
 
 DOCS_BY_SOURCE = {"Zed": 3, "a": 40, "big": 9000, "blank": 2, "c": 700, "é": 900, "￿": 50, "🙂": 300, None: 200}
 ROWS = [
@@ -60,7 +60,7 @@ def test_smaller_mixes_are_nested_in_larger_ones(planned):
 def test_the_mix_follows_the_plan_under_another_partitioning_without_python_or_sorting(spark, planned):
     mixed = mix_documents(corpus(spark).repartition(7), cyclic_weights(5, 2, 1))
     assert bag(mixed, "doc_id") == +Counter({(row.doc_id,): row.copies for row in planned if row.share == 1.0})
-    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(mixed)
     assert not any(node in plan for node in ("Python", "InArrow", "Sort", "Window"))
 
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import sys
 from itertools import pairwise
 
+import numpy as np
 import pytest
 import sentencepiece
 import tokenizers
@@ -12,9 +13,10 @@ from hypothesis import strategies as st
 from rowtide.llm.tokenizing import LookupSizes, TokenLookup, broadcast_lookup, count_tokens, valid_texts
 from rowtide.llm.vocabularies import Vocabulary, tokenizer_path
 from tests.llm.corpus import documents, odd_docs, prose
-from tests.support.rows import bag
+from tests.support.rows import bag, plan_of
 
 TRICKY = [*" \n\t\r\x1c\x85  ''stmdaS1²é.!日🙂́", "  ", "'re", "'ve", "'ll", "'l"]
+SPECIAL = ["<|endoftext|>", "<|endof", "text|>"] * 6
 SPLIT = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
 
 
@@ -35,6 +37,13 @@ def test_pre_tokens_equal_the_librarys(vocabulary, texts):
     assert_cut_like_the_library(vocabulary, texts)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*TRICKY, *SPECIAL]), max_size=8).map("".join), min_size=1, max_size=3))
+def test_special_strings_are_one_token_unless_they_span_two_texts(vocabulary, library_ids, texts):
+    ids = TokenLookup(vocabulary, with_ids=True, cache_size=10).ids([text.encode() for text in texts])
+    assert [np.frombuffer(own, "<u4").tolist() for own in ids] == list(map(library_ids, texts))
+
+
 def test_every_code_point_is_classed_like_the_library_does(vocabulary):
     characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
     assert_cut_like_the_library(vocabulary, ["".join(characters[start::97]) for start in range(97)])
@@ -60,7 +69,7 @@ def test_frequent_pre_tokens_are_in_the_table_and_only_the_others_are_cached(spa
 def test_counting_shuffles_nothing_and_survives_bytes_that_are_not_text(spark, byte_level_file, library_ids):
     counts = count_tokens(spark.range(1).selectExpr("id AS doc_id", "string(X'61FF62') AS text"), byte_level_file)
     assert bag(counts) == bag([(0, 5, len(library_ids("a�b")))])
-    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan_of(counts)
 
 
 def test_other_kinds_of_tokenizers_are_exact_too():

@@ -24,11 +24,12 @@ from rowtide.llm.bloom import BloomFilter
 from rowtide.llm.license_templates import TEMPLATES, Template
 from rowtide.llm.tasks import Columns, arrow_schema, map_batches, map_partitions
 from rowtide.llm.texts import DOC_KEY, DOC_KEY_COLUMNS, Words, bare, doc_key, texts_of
-from rowtide.session import BROADCAST_KEYS
 from rowtide.workspace import materialize
 
 _MATCH = "STRUCT<start: BIGINT, end: BIGINT, template: STRING, label: STRING, score: DOUBLE>"
 _POSITION = "gram BIGINT, template_no INT, offset INT, length INT, max_edits INT, min_votes INT"
+# More positions than this are joined as Spark sees fit.
+_MOST_BROADCAST_POSITIONS = 1_000_000
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gram_words: int = 3) -> DataFrame:
@@ -82,7 +83,7 @@ def _template_positions(spark: SparkSession, templates: Sequence[Template], size
         limits = len(words.hashes), template.max_edits, len(grams) - size * template.max_edits
         rows += [dict(zip(schema.names, (gram, number, offset, *limits))) for offset, gram in enumerate(grams)]
     positions = spark.createDataFrame(pa.Table.from_pylist(rows, schema))
-    return F.broadcast(positions) if len(rows) <= BROADCAST_KEYS.of(spark) else positions
+    return F.broadcast(positions) if len(rows) <= _MOST_BROADCAST_POSITIONS else positions
 
 
 def _vote(hits: DataFrame) -> DataFrame:

@@ -132,6 +132,20 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_report(read_table(spark, data_dir, "documents"))
 
 
+QUERIES = (
+    simhash_near_dedup,
+    substring_dedup,
+    language_model_scores,
+    source_mix,
+    approximate_neighbours,
+    exact_dedup,
+    toxicity_scores,
+    license_scan,
+    token_counts,
+    sequence_packing,
+)
+
+
 def _in_fold(number: int, of: int) -> Column:
     """Whether a document's id puts it in one of several folds. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(number)

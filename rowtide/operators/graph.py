@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.skew import HotKeys, lookup_join
-from rowtide.workspace import GrowingTable, materialize
+from rowtide.workspace import GrowingTable, discard, materialize
 
 
 def _lowest_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
@@ -42,7 +42,8 @@ def connected_components(
             break
         mapping = materialize(contract(edges, pass_no))
         mappings.append(mapping)
-        edges = materialize(_simple_edges(_relabel(_relabel(edges, "a", mapping), "b", mapping)))
+        older, edges = edges, materialize(_simple_edges(_relabel(_relabel(edges, "a", mapping), "b", mapping)))
+        discard(older)
 
     # A label may go on to stand for other nodes, but never for nodes of another component.
     components = mappings.pop() if mappings else edges.toDF("node", "component")
@@ -73,7 +74,8 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
         jumped = lookup_join(unfinished, ahead, ["successor"]).withColumns(
             {name: F.expr(sql) for name, sql in jump.items()}
         )
-        nodes = materialize(nodes.where("successor IS NULL").unionByName(jumped.drop("_ahead")))
+        older, nodes = nodes, materialize(nodes.where("successor IS NULL").unionByName(jumped.drop("_ahead")))
+        discard(older)
     return nodes.drop("successor")
 
 

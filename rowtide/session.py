@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -22,8 +25,6 @@ class Setting:
 
 # A key is spread over several tasks if it has this many rows, and half of one task's fair share of all rows.
 HOT_KEY_ROWS = Setting("spark.rowtide.hotKeyRows", 50_000)
-# A list of keys is broadcast only after a count shows it to be no longer than this.
-BROADCAST_KEYS = Setting("spark.rowtide.broadcastKeys", 2_000_000)
 
 # State holds one entry per key ever seen, so it belongs on disk rather than on the heap.
 DISK_BACKED_STATE = {
@@ -47,6 +48,10 @@ FEW_FOLDERS = {"spark.sql.maxConcurrentOutputFileWriters": "6"}
 # Without this, a cached handful of rows keeps one partition per shuffle task, and so do files written from it.
 COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+# How many blocks of ``unless_set`` rely on each setting of each session.
+_BORROWERS: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
+_BORROWING = threading.Lock()
+
 _SESSION = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -86,12 +91,21 @@ def listing_in_one_wave(spark: SparkSession) -> dict[str, str]:
 
 @contextmanager
 def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those of the settings that the session leaves open."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
+    """Apply, for the length of a block, those of the settings that the session leaves open.
+
+    Streams of one session run in threads of their own, so a setting stays until the last block that uses it ends.
+    """
+    with _BORROWING:
+        borrowers = _BORROWERS.setdefault(spark, Counter())
+        borrowed = [key for key in settings if borrowers[key] or spark.conf.get(key, None) is None]
+        for key in borrowed:
+            spark.conf.set(key, settings[key])
+        borrowers.update(borrowed)
     try:
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        with _BORROWING:
+            borrowers.subtract(borrowed)
+            for key in borrowed:
+                if not borrowers[key]:
+                    spark.conf.unset(key)

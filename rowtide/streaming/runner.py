@@ -64,8 +64,6 @@ class Streams:
         for chore in self.chores:
             chore(True)
         for query in self.queries:
-            # The first call may return on a look at the source that began before the data was there.
-            query.processAllAvailable()
             query.processAllAvailable()
 
     def tend(self, until: Callable[[], bool]) -> None:

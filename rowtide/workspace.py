@@ -5,17 +5,20 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.files import Files
+from rowtide.files import Files, OwnFolder
 from rowtide.session import COALESCE_CACHED, unless_set
 
 # Options for Parquet files that are read only once or twice, which does not repay building dictionaries.
 SHORT_LIVED = {"parquet.enable.dictionary": "false"}
 
+_FOLDERS: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -42,7 +45,7 @@ def save(rows: DataFrame, path: str, **options: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Cut the lineage with a written table that lasts as long as the application.
+    """Cut the lineage with a written table that lasts until it is discarded or the application ends.
 
     Spark then knows the true size of the rows, so it broadcasts them in a join exactly when they are
     under its threshold, and can split skewed partitions when they are not.
@@ -51,7 +54,16 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     folder = Files(rows.sparkSession, parent).new_folder(parent, "step-")
     rows.write.options(**SHORT_LIVED).partitionBy(*partition_by).parquet(folder.path)
     folder.remove_on_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def discard(*frames: DataFrame) -> None:
+    """Free the files of results of ``materialize`` that nothing will read again. Other frames are passed over."""
+    for frame in frames:
+        if folder := _FOLDERS.pop(frame, None):
+            folder.remove()
 
 
 class GrowingTable:

@@ -7,12 +7,11 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from rowtide.session import BROADCAST_KEYS, HOT_KEY_ROWS, build_session
+from rowtide.session import HOT_KEY_ROWS, build_session
 
 # Thresholds so low that hot keys are sliced and lookups are shuffled.
 AS_IF_LARGE = {
     HOT_KEY_ROWS.key: "20",
-    BROADCAST_KEYS.key: "25",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+from contextlib import ExitStack
 from unittest.mock import Mock
 
 import pytest
 
+from rowtide.files import Files
 from rowtide.session import unless_set
-from rowtide.workspace import cached, materialize, new_workspace, shared_folder
+from rowtide.workspace import cached, discard, materialize, new_workspace, save, shared_folder
 from tests.support.sessions import session_with
 
 
@@ -39,3 +41,19 @@ def test_settings_of_the_user_win_and_ours_do_not_stay(spark):
     with unless_set(session, {"example.chosen": "ours", "example.open": "ours"}):
         assert (session.conf.get("example.chosen"), session.conf.get("example.open")) == ("theirs", "ours")
     assert (session.conf.get("example.chosen"), session.conf.get("example.open", None)) == ("theirs", None)
+
+
+def test_a_setting_stays_while_an_overlapping_block_still_needs_it(spark):
+    session = session_with(spark, {})
+    with ExitStack() as second:
+        with unless_set(session, {"example.open": "ours"}):
+            second.enter_context(unless_set(session, {"example.open": "ours"}))
+        assert session.conf.get("example.open") == "ours"
+    assert session.conf.get("example.open", None) is None
+
+
+def test_only_a_materialized_table_is_removed_when_discarded(spark, tmp_path):
+    own, theirs = materialize(spark.range(3)), save(spark.range(3), f"{tmp_path}/theirs")
+    own_file = own.inputFiles()[0]
+    discard(own, theirs)
+    assert not Files(spark, own_file).exists(own_file) and theirs.count() == 3

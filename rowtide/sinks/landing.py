@@ -14,7 +14,7 @@ from rowtide.functions.paths import parent_folders
 from rowtide.functions.times import HOURLY_LAYOUT, hour_folder_columns
 from rowtide.operators.offsets import with_chunk_start
 from rowtide.operators.skew import HotKeys
-from rowtide.session import FEW_FOLDERS, SPREAD_SMALL_WRITES, listing_in_one_wave, unless_set
+from rowtide.session import FEW_FOLDERS, SPREAD_SMALL_WRITES, unless_set
 from rowtide.sources.topic import SchemaRegistry, split_by_schema
 
 # Suits a trickle of changes. Pass 0, for no limit, when landing a large log.
@@ -65,13 +65,14 @@ def _listed_or_other(field: str, values: Sequence[str]) -> Column:
 
 
 def land_in_chunks(messages: DataFrame, path: str, records_per_chunk: int = RECORDS_PER_FILE) -> DataFrame:
-    """Archive undecoded messages, without tombstones, under ``msg_partition=/start_offset=``; read them back."""
+    """Archive undecoded messages, without tombstones, under ``msg_partition=/start_offset=``.
+
+    Returns the messages with their chunks, worked out again rather than found by listing the many folders.
+    """
     chunked = with_chunk_start(messages.where("msg_value IS NOT NULL"), records_per_chunk)
     levels = ["msg_partition", "start_offset"]
     chunked.sortWithinPartitions(*levels, "msg_offset").write.partitionBy(*levels).parquet(path)
-    spark = messages.sparkSession
-    with unless_set(spark, listing_in_one_wave(spark)):
-        return spark.read.schema(chunked.schema).parquet(path)
+    return chunked
 
 
 def land_by_schema(messages: DataFrame, registry: SchemaRegistry, path: str) -> DataFrame:

@@ -25,8 +25,7 @@ class Progress:
 
     def store(self, table_name: str, mark: int, position: Position | None = None) -> None:
         row = self.rows.spark.range(1, numPartitions=1).select(F.lit(table_name), F.lit(mark).cast("long"))
-        self.rows.merge(
-            row.toDF("table_name", self.mark_column),
-            lambda stored, new: stored.where(F.col("table_name") != table_name).union(new).coalesce(1),
-            position,
-        )
+        head = self.rows.head()
+        if not head.holds(position):
+            others = self.rows.read(head.version).where(F.col("table_name") != table_name)
+            self.rows.replace_partitions(others.union(row).coalesce(1), [""], head, position=position)

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.functions.buckets import bucket_sql

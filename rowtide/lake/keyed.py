@@ -21,8 +21,7 @@ from rowtide.lake.views import Followers
 from rowtide.operators.skew import lookup_join
 from rowtide.workspace import cached
 
-# Takes stored rows and changes, and returns the rows afterwards. It must treat each key on its own and
-# leave keys without a change as they are, because it is given only the partitions that the changes touch.
+# Takes the stored rows of the keys that change, and the changes, and returns the rows of these keys afterwards.
 Apply = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -95,7 +94,7 @@ class KeyedTable(VersionedTable):
         """
         commit = self.commit_at(version)
         stored = self.read_partitions(commit.partitions_of(wanted) if commit.partitions else [], commit.version)
-        return self._filtered(stored, wanted, "left_semi")
+        return self._joined(stored, wanted, wanted.columns, "left_semi").select(*stored.columns)
 
     def merge(
         self,
@@ -107,8 +106,8 @@ class KeyedTable(VersionedTable):
     ) -> Commit:
         """Commit ``apply(stored, changes)`` as the next version, unless ``position`` is already held.
 
-        If the changes were worked out from the table, ``based_on`` names that commit, so that a later one is not
-        overwritten.
+        The changes need only the key columns that the table is bucketed by. If they were worked out from the
+        table, ``based_on`` names that commit, so that a later one is not overwritten.
         """
         head = based_on or self.head()
         if head.holds(position):
@@ -118,7 +117,12 @@ class KeyedTable(VersionedTable):
             return self._replace(head, apply(self.read(head.version), changes), position)
         with cached(changes):
             touched = head.partitions_of(changes)
-            rows = apply(self.read_partitions(touched, head.version), changes)
+            stored = self.read_partitions(touched, head.version)
+            # By now Spark knows the size of the changes, and joins a small batch without shuffling the table.
+            keys = changes.select(*(key for key in self.keys if key in changes.columns)).distinct()
+            marked = self._joined(stored, keys.withColumn("_changes", F.lit(True)), keys.columns, "left")
+            others, affected = (marked.where(f"_changes IS {test}").drop("_changes") for test in ("NULL", "NOT NULL"))
+            rows = others.unionByName(apply(affected.select(*stored.columns), changes).to(stored.schema))
             return self.replace_partitions(rows, touched, head, position=position)
 
     def upsert(
@@ -129,12 +133,8 @@ class KeyedTable(VersionedTable):
         based_on: Commit | None = None,
     ) -> Commit:
         """Replace all stored rows of the keys in ``rows``. Rows for which ``removed`` holds only remove."""
-
-        def replace_keys(stored: DataFrame, new: DataFrame) -> DataFrame:
-            added = new if removed is None else new.where(~removed.eqNullSafe(True))
-            return self._filtered(stored, new.select(*self.keys).distinct(), "left_anti").union(added.to(self.schema))
-
-        return self.merge(rows, replace_keys, position, based_on=based_on)
+        is_kept = ~F.lit(removed).eqNullSafe(True)
+        return self.merge(rows, lambda _, new: new.where(is_kept), position, based_on=based_on)
 
     def mirror(self, source: KeyedTable, condition: str) -> Commit:
         """Hold the rows of ``source`` for which a condition is true, rewriting only partitions that changed there."""
@@ -157,8 +157,8 @@ class KeyedTable(VersionedTable):
         layout = key_layout(head.struct(), bucket_by or self.keys, buckets, keys_per_range)
         return self._replace(dataclasses.replace(head, layout=layout), self.read(head.version), None)
 
-    def _filtered(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        return lookup_join(rows, keys, keys.columns, how, null_safe=self.null_keys).select(*rows.columns)
+    def _joined(self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        return lookup_join(rows, lookup, keys, how, null_safe=self.null_keys)
 
     def _publish(self, commit: Commit) -> Commit:
         commit = super()._publish(commit)

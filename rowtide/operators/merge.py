@@ -1,6 +1,6 @@
 """Apply changes, already reduced to one per key, to the rows of a target.
 
-``KeyedTable.merge`` hands these functions only the partitions of a target that hold changed keys.
+``KeyedTable.merge`` hands these functions only the rows of the changed keys.
 """
 
 from __future__ import annotations

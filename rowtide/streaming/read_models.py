@@ -13,7 +13,7 @@ from rowtide.functions.buckets import DEFAULT_BUCKETS
 from rowtide.lake.keyed import KeyedTable
 from rowtide.lake.versioned import Position
 from rowtide.operators.latest import latest_per_key
-from rowtide.operators.merge import STATE_ORDER
+from rowtide.operators.merge import STATE_ORDER, keep_newest
 from rowtide.operators.skew import lookup_join
 from rowtide.streaming.merging import OrderSafeMergeJob
 from rowtide.streaming.runner import BatchwiseJob
@@ -51,30 +51,31 @@ class TotalsJob(BatchwiseJob):
         return self.rows.prepare(envelopes)
 
     def apply(self, batch: DataFrame, position: Position) -> None:
-        with cached(latest_per_key(batch, self.table.keys, STATE_ORDER)) as states:
+        newest = latest_per_key(batch, self.table.keys, STATE_ORDER)
+        with cached(newest), cached(self._replacing(newest)) as states:
             # Totals go first: a repeated batch must still find the states that it replaces.
-            self.totals.merge(self._deltas(states), self._add, position)
-            self.rows.apply(states, position)
+            self.totals.merge(self._deltas(states), lambda totals, deltas: self._add(totals.union(deltas)), position)
+            self.rows.target.upsert(states, position=position)
 
-    def _deltas(self, states: DataFrame) -> DataFrame:
-        """For each key whose state is replaced: its old row with a minus, its new row with a plus."""
-        keys = self.table.keys
-        state = F.struct(*STATE_ORDER, "is_deleted", *self.group_by, self.amount)
+    def _replacing(self, states: DataFrame) -> DataFrame:
+        """The states that are newer than the stored ones, each with what matters of the ``old`` and the ``new``."""
+        keys, state = self.table.keys, F.struct(*STATE_ORDER, "is_deleted", *self.group_by, self.amount)
         stored = self.rows.target.lookup(states.select(*keys)).select(*keys, state.alias("old"))
+        return states.withColumn("new", state).join(stored, keys, "left").where("old IS NULL OR new > old")
+
+    def _deltas(self, states: DataFrame) -> DataFrame:
+        """Per group, the old rows with a minus and the new rows with a plus."""
         signed = F.expr(f"zeroifnull(if(row_count > 0, state.`{self.amount}`, -state.`{self.amount}`))")
         return (
-            states.select(*keys, state.alias("new"))
-            .join(stored, keys, "left")
-            .where("old IS NULL OR new > old")
-            .selectExpr("stack(2, -1L, old, 1L, new) AS (row_count, state)")
+            states.selectExpr("stack(2, -1L, old, 1L, new) AS (row_count, state)")
             .where("NOT state.is_deleted")
-            .withColumn("total", signed.cast(self._exact))
-            .select(*(f"state.`{name}`" for name in self.group_by), "row_count", "total")
+            .groupBy(*(F.col(f"state.`{name}`").alias(name) for name in self.group_by))
+            .agg(F.sum("row_count").alias("row_count"), F.sum(signed.cast(self._exact)).alias("total"))
         )
 
-    def _add(self, totals: DataFrame, deltas: DataFrame) -> DataFrame:
+    def _add(self, terms: DataFrame) -> DataFrame:
         sums = [F.sum(measure).alias(measure) for measure in ("row_count", "total")]
-        return totals.unionByName(deltas).groupBy(*self.group_by).agg(*sums).where("row_count > 0")
+        return terms.groupBy(*self.group_by).agg(*sums).where("row_count > 0")
 
 
 class JoinedViewJob(BatchwiseJob):
@@ -117,17 +118,24 @@ class JoinedViewJob(BatchwiseJob):
             return latest_per_key(batch.where(f"{side} IS NOT NULL").select(f"{side}.*"), table.keys, STATE_ORDER)
 
         children, parents = newest("child", self.child), newest("parent", self.parent)
-        with cached(children), cached(parents):
-            self.children.apply(children, position)
-            self.parents.apply(parents, position)
-            concerned = children.select(*self.foreign_key).union(parents.select(*self.parent.keys)).distinct()
-            with cached(concerned):
-                self.joined.merge(concerned, self._rejoin, position)
-
-    def _rejoin(self, joined: DataFrame, concerned: DataFrame) -> DataFrame:
-        """The joined rows, with those of the concerned parents made anew."""
-        children = self.children.target.lookup(concerned).where("NOT is_deleted")
-        parents = self.parents.target.lookup(concerned.toDF(*self.parent.keys)).where("NOT is_deleted")
-        named = parents.select(*self.parent.keys, *self.parent.values).toDF(*self.foreign_key, *self.parent.values)
-        rejoined = lookup_join(children, named, self.foreign_key, "inner").select(*joined.columns)
-        return lookup_join(joined, concerned, self.foreign_key, "left_anti").unionByName(rejoined)
+        concerned = children.select(*self.foreign_key).union(parents.select(*self.parent.keys)).distinct()
+        with (
+            cached(children),
+            cached(parents),
+            cached(concerned),
+            cached(_after(self.children, concerned, children)) as families,
+            cached(_after(self.parents, concerned.toDF(*self.parent.keys), parents)) as heads,
+        ):
+            self.children.target.upsert(families, position=position)
+            self.parents.target.upsert(heads, position=position)
+            self.joined.merge(concerned, lambda *_: self._join(families, heads), position)
+
+    def _join(self, children: DataFrame, parents: DataFrame) -> DataFrame:
+        live = parents.where("NOT is_deleted").select(*self.parent.keys, *self.parent.values)
+        named = live.toDF(*self.foreign_key, *self.parent.values)
+        return lookup_join(children.where("NOT is_deleted"), named, self.foreign_key, "inner")
+
+
+def _after(job: OrderSafeMergeJob, wanted: DataFrame, states: DataFrame) -> DataFrame:
+    """The wanted rows of a job's target as the states leave them. This is the one lookup of a batch."""
+    return keep_newest(job.target.lookup(wanted), states, job.table.keys)

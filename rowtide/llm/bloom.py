@@ -7,7 +7,7 @@ never exceeds ``max_bytes``; a fuller filter only lets more rows through to the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched
 
 import numpy as np
@@ -67,20 +67,24 @@ class BloomFilter:
         updates = map_partitions(rows.select(hashes.alias("hash")), increments, "segment BIGINT, cells ARRAY<INT>")
         return cls(updates.groupBy("segment").applyInArrow(_bits_set_twice, "block BIGINT, bits BIGINT"), max_bytes)
 
-    def might_hold(self, hashes: Column) -> Column:
+    def probe(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function for tasks that tells of a hash, or of an array of them, whether the filter might hold it."""
         table = self._table
 
-        def probe(column: pa.Array) -> pa.Array:
-            values, blocks = column.to_numpy(), table.value
-            found = blocks[(values >> 16) % len(blocks)]
-            return pa.array((found[:, None] >> _bit_numbers(values) & 1).all(axis=1))
+        def might_hold(hashes: np.ndarray) -> np.ndarray:
+            found = table.value[(hashes >> 16) % len(table.value)]
+            return (found[..., None] >> _bit_numbers(hashes) & 1).all(axis=-1)
+
+        return might_hold
 
-        return F.arrow_udf(probe, "boolean")(hashes)
+    def might_hold(self, hashes: Column) -> Column:
+        probe = self.probe()
+        return F.arrow_udf(lambda column: pa.array(probe(column.to_numpy())), "boolean")(hashes)
 
 
 def _bit_numbers(hashes: np.ndarray) -> np.ndarray:
     parts = np.arange(_BITS_PER_HASH)
-    return 16 * parts + (hashes[:, None] >> 4 * parts & 15)
+    return 16 * parts + (hashes[..., None] >> 4 * parts & 15)
 
 
 def _bits_set_twice(updates: pa.Table) -> pa.Table:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,9 @@ from rowtide.llm.texts import doc_id, per_text, whole_row
 from rowtide.operators.skew import lookup_join
 from rowtide.workspace import materialize
 
+# The filter takes so many leading bytes of a digest, which always make a positive 64-bit number.
+_SHORT_HASH_BYTES = 7
+
 
 def exact_duplicate_groups(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """For each row: ``doc_id``, the ``keep_id`` and ``group_size`` of its text, ``kept``, and the ``sha256``.
@@ -24,8 +28,8 @@ def exact_duplicate_groups(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_B
     The largest id of a group stays; a null id is the smallest. Rows that repeat both id and text cannot be told
     apart, so each counts and all get the same answer. No rows give no rows.
     """
-    digests = materialize(docs.select(doc_id(), _sha256()))
-    suspected = _may_repeat(digests, max_filter_bytes)
+    digests = materialize(docs.select(doc_id(), per_text(_sha256, "binary").alias("sha256")))
+    suspected = BloomFilter.of_repeated(digests, _short_hash(), max_filter_bytes).might_hold(_short_hash())
     suspects = digests.where(suspected)
     groups = suspects.groupBy("sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     single = digests.where(~suspected).selectExpr("*", "doc_id AS keep_id", "1L AS group_size")
@@ -35,17 +39,23 @@ def exact_duplicate_groups(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_B
 
 def drop_exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """Exactly one whole row for each text: that with the largest id, or any of those that share it."""
-    rows = docs.select(whole_row(), doc_id(), _sha256())
-    suspected = _may_repeat(materialize(rows.select("sha256")), max_filter_bytes)
+    digests = materialize(docs.select(per_text(_sha256, "binary").alias("sha256")))
+    may_repeat = BloomFilter.of_repeated(digests, _short_hash(), max_filter_bytes).probe()
+
+    def digest_if_suspected(text: bytes) -> bytes | None:
+        digest = _sha256(text)
+        return digest if may_repeat(np.int64(int.from_bytes(digest[:_SHORT_HASH_BYTES]))) else None
+
+    suspected = per_text(digest_if_suspected, "binary", once=True).alias("sha256")
+    rows = docs.select(whole_row(), doc_id(), suspected)
     # Each task passes on one row of a text at most, so a large group of copies burdens nobody.
-    winners = rows.where(suspected).groupBy("sha256").agg(F.max_by("row", F.struct("doc_id")).alias("row"))
-    return rows.where(~suspected).select("row.*").union(winners.select("row.*"))
+    winners = rows.where("sha256 IS NOT NULL").groupBy("sha256").agg(F.max_by("row", F.struct("doc_id")).alias("row"))
+    return rows.where("sha256 IS NULL").select("row.*").union(winners.select("row.*"))
 
 
-def _sha256() -> Column:
-    return per_text(lambda text: hashlib.sha256(text.lower()).digest(), "binary").alias("sha256")
+def _sha256(text: bytes) -> bytes:
+    return hashlib.sha256(text.lower()).digest()
 
 
-def _may_repeat(digests: DataFrame, max_filter_bytes: int) -> Column:
-    short_hash = F.xxhash64("sha256")
-    return BloomFilter.of_repeated(digests, short_hash, max_filter_bytes).might_hold(short_hash)
+def _short_hash() -> Column:
+    return F.conv(F.hex(F.substring("sha256", 1, _SHORT_HASH_BYTES)), 16, 10).cast("long")

@@ -58,14 +58,18 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
-def per_text(function: Callable[[bytes], Any], data_type: str) -> Column:
-    """The value of ``function`` for each text. Only that column is sent to Python, in Arrow batches."""
+def per_text(function: Callable[[bytes], Any], data_type: str, once: bool = False) -> Column:
+    """The value of ``function`` for each text. Only that column is sent to Python, in Arrow batches.
+
+    ``once`` keeps Spark from computing it a second time, in another worker process, for a filter on the result.
+    """
     arrow_type = arrow_schema(f"value {data_type}").types[0]
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.array([function(text.as_py()) for text in texts], arrow_type)
 
-    return F.arrow_udf(apply, data_type)(text_bytes())
+    udf = F.arrow_udf(apply, data_type)
+    return (udf.asNondeterministic() if once else udf)(text_bytes())
 
 
 def bare(text: bytes) -> bytes:

@@ -6,6 +6,8 @@ import json
 import re
 from collections import Counter, defaultdict
 from itertools import batched
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -207,14 +209,14 @@ def test_paced_merge_is_right_wherever_batch_boundaries_cannot_matter(plan, resu
         assert key not in target or target[key] in {row["name"] for row in history}
 
 
-def test_paced_merge_equals_a_model_that_is_fed_the_staged_files(spark, folders, tmp_path, monkeypatch):
+def test_paced_merge_equals_a_model_that_is_fed_the_staged_files(spark, folders):
     def changes_in(files):
         envelopes = (envelope for file in files for envelope in pq.read_table(file).to_pylist())
         return [envelope | {"id": either(envelope, "ID"), "name": either(envelope, "NAME")} for envelope in envelopes]
 
-    monkeypatch.setattr(merging, "new_workspace", lambda *_: str(tmp_path))
     target = merging.stream_merge_file_paced(spark, str(folders["awkward"]))
-    backlogs = (sorted(tmp_path.glob(f"landed/{name}-backlog/part-*")) for name in ("first", "second"))
+    work = Path(urlparse(target.inputFiles()[0]).path.rpartition("/target/")[0])
+    backlogs = (sorted(work.glob(f"landed/{name}-backlog/part-*")) for name in ("first", "second"))
     merged = three_clause_merge(changes_in(files) for backlog in backlogs for files in batched(backlog, 10))
     assert names(target) == {key: name for key, (name, _) in merged.items()}
 

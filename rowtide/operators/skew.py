@@ -100,8 +100,8 @@ def lookup_join(
 ) -> DataFrame:
     """Join facts with a lookup that has at most one row per key: inner, left, left_semi, left_anti or full.
 
-    Whether the whole lookup is broadcast is left to Spark. The facts of hot keys skip the shuffle in any
-    case: they meet a broadcast of their own lookup rows, of which there are at most as many as hot keys.
+    Whether the whole lookup is broadcast is left to Spark. If it is not, the facts of hot keys still skip the
+    shuffle: they meet a broadcast of their own lookup rows, of which there are at most as many as hot keys.
     Pass ``sample`` where an earlier frame with the same hot keys is cheaper to evaluate than ``facts``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti") and (how != "full" or null_safe):
@@ -110,6 +110,8 @@ def lookup_join(
     def join(left: DataFrame, right: DataFrame, kind: str) -> DataFrame:
         return join_on_keys(left, right, keys, kind, null_safe)
 
+    if how != "full" and _spark_broadcasts(lookup, facts.sparkSession):
+        return join(facts, lookup, how)
     hot = HotKeys.find(facts if sample is None else sample, keys)
     if not hot:
         return join(facts, lookup, how)
@@ -136,6 +138,12 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     return left.join(right, [*keys, "_left_lane", "_right_lane"]).drop("_left_lane", "_right_lane")
 
 
+def _spark_broadcasts(rows: DataFrame, spark: SparkSession) -> bool:
+    """Whether the planner will broadcast the rows of its own accord, so that no key can overload a task."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _input_bytes(rows: DataFrame) -> int:
     """The size of all that a frame reads, known without running it; huge where Spark cannot tell."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -51,3 +51,9 @@ def test_a_wide_lookup_is_not_broadcast_because_its_files_are_small(large, facts
     large.range(200).selectExpr("id + 1000 AS key", "repeat('x', 100000) AS text").write.parquet(f"{tmp_path}/wide")
     joined = lookup_join(facts.where("key > 7"), large.read.parquet(f"{tmp_path}/wide"), ["key"])
     assert "Broadcast" not in plan_of(joined)
+
+
+def test_facts_are_read_once_if_spark_broadcasts_the_lookup_anyway(spark):
+    rows = spark.range(600_000).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    plan = plan_of(lookup_join(rows, frame(spark, "key BIGINT, label STRING", [(-1, "hot")]), ["key"]))
+    assert "BroadcastHashJoin" in plan and "Union" not in plan

@@ -21,7 +21,7 @@ from itertools import chain, repeat
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import as_lists, bounds_of
@@ -35,6 +35,7 @@ from rowtide.workspace import materialize
 END = b"\n"
 # Units below this number are groups of endings. Each has room for one unknown word, as if it had been seen once.
 ENDING_GROUPS = 512
+BROADCAST_WORDS = 250_000
 
 _ENDING_BYTES = 3
 _LEAST_COUNT_OF_OWN_UNIT = 10
@@ -85,7 +86,7 @@ class ClassModel:
 
 
 def fit_class_model(
-    docs: DataFrame, classes: int = 64, sweeps: int = 8, own_units: int = 5000, broadcast_words: int = 250_000
+    docs: DataFrame, classes: int = 64, sweeps: int = 8, own_units: int = 5000, broadcast_words: int = BROADCAST_WORDS
 ) -> ClassModel:
     """Learn from all the texts. Null is empty, repeated rows each count, and without rows every word is unknown.
 
@@ -94,16 +95,25 @@ def fit_class_model(
     """
     texts = texts_of(docs).select("text")
     vocabulary = materialize(_summed(map_partitions(texts, _count_words, "word BINARY, count BIGINT")))
-    tokens, distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    head = vocabulary.orderBy(F.desc("count"), "word").limit(max(broadcast_words, own_units)).toArrow()
-    counts = head["count"].to_numpy()
-    own_units = min(own_units, np.count_nonzero(counts >= _LEAST_COUNT_OF_OWN_UNIT))
-    lexicon = share(docs.sparkSession, Lexicon(head["word"].to_pylist(), counts, own_units))
+    lexicon = _head_of(vocabulary, own_units, broadcast_words)
+    shared, schema = share(docs.sparkSession, lexicon), "first INT, second INT, count BIGINT"
+    bigrams = _summed(map_partitions(texts, lambda batches: _count_pairs(shared.value, batches), schema))
+    clustering = exchange_clustering(bigrams, lexicon.unit_count, classes, sweeps)
+    return ClassModel(vocabulary, *_totals(vocabulary), shared, *clustering)
+
+
+def save_class_model(model: ClassModel, path: str) -> None:
+    """Write the model to two new Parquet folders below ``path``, to score other corpora with it later."""
+    clustering = pa.table({"class_of_unit": [model.class_of_unit], "class_pairs": [model.class_pairs.tolist()]})
+    model.vocabulary.write.parquet(f"{path}/vocabulary")
+    model.vocabulary.sparkSession.createDataFrame(clustering).write.parquet(f"{path}/clustering")
 
-    schema = "first INT, second INT, count BIGINT"
-    bigrams = _summed(map_partitions(texts, lambda batches: _count_pairs(lexicon.value, batches), schema))
-    clustering = exchange_clustering(bigrams, ENDING_GROUPS + own_units, classes, sweeps)
-    return ClassModel(vocabulary, tokens, distinct, lexicon, *clustering)
+
+def load_class_model(spark: SparkSession, path: str, broadcast_words: int = BROADCAST_WORDS) -> ClassModel:
+    vocabulary = spark.read.parquet(f"{path}/vocabulary")
+    class_of_unit, class_pairs = map(np.array, spark.read.parquet(f"{path}/clustering").first())
+    lexicon = _head_of(vocabulary, len(class_of_unit) - ENDING_GROUPS, broadcast_words)
+    return ClassModel(vocabulary, *_totals(vocabulary), share(spark, lexicon), class_of_unit, class_pairs)
 
 
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -139,6 +149,17 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
+def _head_of(vocabulary: DataFrame, own_units: int, words: int) -> Lexicon:
+    head = vocabulary.orderBy(F.desc("count"), "word").limit(max(words, own_units)).toArrow()
+    counts = head["count"].to_numpy()
+    frequent = int(np.count_nonzero(counts >= _LEAST_COUNT_OF_OWN_UNIT))
+    return Lexicon(head["word"].to_pylist(), counts, min(own_units, frequent))
+
+
+def _totals(vocabulary: DataFrame) -> tuple[int, int]:
+    return vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+
+
 def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*counts.columns[:-1]).agg(F.sum("count").alias("count"))
 

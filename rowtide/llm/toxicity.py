@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import as_lists, bounds_of, run_bounds, scramble
@@ -41,6 +41,15 @@ class ToxicityModel:
     def score(self, text: bytes) -> float:
         return sigmoid(self.intercept + self.weights[_positions(self.features, text_features(text))].sum())
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new Parquet folder, to score other corpora with it later."""
+        spark.createDataFrame(pa.table({name: [value] for name, value in vars(self).items()})).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        features, weights, intercept = spark.read.parquet(path).first()
+        return cls(np.array(features, np.int64), np.array(weights), intercept)
+
 
 def text_features(text: bytes) -> np.ndarray:
     """The distinct hashes of a text's words and pairs of words, ascending. Case and ASCII punctuation are ignored."""

@@ -8,7 +8,14 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from rowtide.llm.language_model import END, ENDING_GROUPS, fit_class_model, score_documents
+from rowtide.llm.language_model import (
+    END,
+    ENDING_GROUPS,
+    fit_class_model,
+    load_class_model,
+    save_class_model,
+    score_documents,
+)
 from rowtide.llm.word_classes import exchange_clustering, joining_gains, log_likelihood
 from tests.llm import brute
 from tests.llm.corpus import documents, odd_docs
@@ -61,6 +68,12 @@ def test_scores_equal_a_walk_through_each_text(large, model):
     assert np.allclose(sorted(map(tuple, rows)), sorted(expected), rtol=1e-9)
 
 
+def test_a_stored_model_scores_alike_whatever_part_of_it_is_broadcast(spark, model, tmp_path):
+    save_class_model(model, str(tmp_path))
+    docs, loaded = documents(spark, TRAINING[5:8]), load_class_model(spark, str(tmp_path))
+    assert np.allclose(*(sorted(map(tuple, score_documents(docs, either).collect())) for either in (model, loaded)))
+
+
 def test_held_out_text_beats_unigrams_and_shuffled_text_does_not(spark):
     model = fit_class_model(documents(spark, [(number, sentences(number)) for number in range(60)]), classes=8)
     shuffled = " ".join(random.Random(0).sample(sentences(999).split(), 60))

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from rowtide.llm.packing import assemble_sequences, pack_documents, pack_lengths, sum_of_squares
 from rowtide.workspace import materialize
 from tests.llm.corpus import documents, odd_docs
+from tests.support.faults import failing_once
 from tests.support.rows import bag
 
 CAPACITY, END_ID = 64, 2
@@ -21,7 +22,9 @@ DOCS = [*odd_docs(), *((100 + number, " a" * number) for number in range(200)),
 
 @pytest.fixture(scope="module")
 def pieces(large, byte_level_file):
-    return materialize(pack_documents(documents(large, DOCS), byte_level_file, END_ID, CAPACITY, pieces_per_shard=120))
+    """The pieces, from final tasks that each die once after doing their work."""
+    packed = pack_documents(documents(large, DOCS), byte_level_file, END_ID, CAPACITY, pieces_per_shard=120)
+    return materialize(failing_once(packed))
 
 
 def test_the_pieces_are_the_documents_ids_with_the_short_one_first(pieces, library_ids):

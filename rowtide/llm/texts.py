@@ -25,8 +25,9 @@ BLANKS = r"\x20\x09-\x0D"
 WORD = f"[^{BLANKS}]+"
 
 # Leads from a finding back to its document, even where ids are null or repeat. Neither column is ever null.
+# The hash of the text needs all its 64 bits: it alone tells apart the rows that share an id or have none.
 DOC_KEY = ["doc_key", "text_key"]
-DOC_KEY_COLUMNS = "doc_key BIGINT, text_key INT"
+DOC_KEY_COLUMNS = "doc_key BIGINT, text_key BIGINT"
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _BARE = bytes.maketrans(
@@ -45,7 +46,7 @@ def doc_id() -> Column:
 
 
 def doc_key() -> list[Column]:
-    return [F.coalesce(doc_id(), F.lit(0)).alias("doc_key"), F.hash(text_bytes()).alias("text_key")]
+    return [F.coalesce(doc_id(), F.lit(0)).alias("doc_key"), F.xxhash64(text_bytes()).alias("text_key")]
 
 
 def texts_of(docs: DataFrame, *extra: Column) -> DataFrame:

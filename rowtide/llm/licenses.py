@@ -24,6 +24,7 @@ from rowtide.llm.bloom import BloomFilter
 from rowtide.llm.license_templates import TEMPLATES, Template
 from rowtide.llm.tasks import Columns, arrow_schema, map_batches, map_partitions
 from rowtide.llm.texts import DOC_KEY, DOC_KEY_COLUMNS, Words, bare, doc_key, texts_of
+from rowtide.operators.skew import lookup_join
 from rowtide.workspace import materialize
 
 _MATCH = "STRUCT<start: BIGINT, end: BIGINT, template: STRING, label: STRING, score: DOUBLE>"
@@ -50,7 +51,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
 
     key_hash = F.xxhash64(*DOC_KEY)
     voted = BloomFilter.of_all(bands, key_hash).might_hold(key_hash)
-    every = texts.where(voted).join(bands, DOC_KEY, "left").unionByName(texts.where(~voted), allowMissingColumns=True)
+    candidates = lookup_join(texts.where(voted), bands, DOC_KEY, sample=texts)
+    every = candidates.unionByName(texts.where(~voted), allowMissingColumns=True)
     return map_batches(every, partial(_verify, templates), f"doc_id BIGINT, n_words BIGINT, matches ARRAY<{_MATCH}>")
 
 

@@ -28,12 +28,16 @@ from rowtide.workspace import materialize
 
 # A block holds about this many components of vectors, on the side of the queries as on the other.
 BLOCK_NUMBERS = 2_000_000
+BLOCK = ("cell", "lane", "turn")
 _ROWS_AT_A_TIME = 256
 
 
 @dataclass(frozen=True)
 class VectorSet:
-    """The stored usable ``rows`` of a table of vectors, with their ``count`` and ``dimension``."""
+    """The stored usable ``rows`` of a table of vectors, with their ``count`` and ``dimension``.
+
+    Each row has a ``row_no``, by which even identical rows can be dealt out to different blocks.
+    """
 
     rows: DataFrame
     count: int
@@ -42,13 +46,14 @@ class VectorSet:
 
     @classmethod
     def of(cls, vectors: DataFrame, block_numbers: int = BLOCK_NUMBERS) -> VectorSet:
-        rows = materialize(_usable(vectors))
+        rows = materialize(_usable(vectors).withColumn("row_no", F.monotonically_increasing_id()))
         lengths = rows.groupBy(F.size("embedding").alias("dimension")).count()
         dimension, count = lengths.orderBy(F.desc("count"), "dimension").first() or (1, 0)
         return cls(rows.where(F.size("embedding") == dimension), count, dimension, block_numbers)
 
     def comparable(self, queries: DataFrame) -> DataFrame:
-        return _usable(queries).where(F.size("embedding") == self.dimension)
+        """The usable queries of this dimension, without repeated rows."""
+        return _usable(queries).where(F.size("embedding") == self.dimension).distinct()
 
 
 def fit_tables(
@@ -93,6 +98,20 @@ def measure_recall(found: DataFrame, truth: DataFrame) -> float:
 
 def probe_neighbours(vectors: VectorSet, queries: DataFrame, tables: HashTables, k: int = 10) -> DataFrame:
     """Like ``nearest_neighbours``, but only from the buckets that each query probes."""
+    filed, asking = (rows.groupBy(*BLOCK) for rows in deal_into_blocks(vectors, queries, tables))
+    best = filed.cogroup(asking).applyInArrow(
+        lambda held, asked: _rerank(k, held, asked), "query_id BIGINT, vec_id BIGINT, distance DOUBLE"
+    )
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
+    merged = best.groupBy("query_id", "vec_id").agg(F.min("distance").alias("distance"))
+    return merged.select("query_id", rank.alias("rank"), "vec_id", "distance").where(F.col("rank") <= k)
+
+
+def deal_into_blocks(vectors: VectorSet, queries: DataFrame, tables: HashTables) -> tuple[DataFrame, DataFrame]:
+    """The vectors and the queries, once for each ``BLOCK`` in which they meet, with their ``buckets`` there.
+
+    A crowded cell becomes a grid of blocks: vectors are dealt over its lanes, and queries over its turns.
+    """
     block_rows = max(1, vectors.block_numbers // vectors.dimension)
     cells = max(1, math.ceil(vectors.count * tables.tables / block_rows))
     filed = _by_cell(vectors.rows, tables, 1, cells)
@@ -101,23 +120,16 @@ def probe_neighbours(vectors: VectorSet, queries: DataFrame, tables: HashTables,
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(name))
 
-    def own(count: str) -> Column:
-        return F.pmod(F.xxhash64("vec_id", "embedding"), F.col(count))
+    def own(count: str, *identity: str) -> Column:
+        return F.pmod(F.xxhash64(*identity), F.col(count))
 
     def each(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    # A crowded cell becomes a grid of tasks: vectors are dealt over its lanes, and queries over its turns.
     grid = materialize(blocks(filed, "lanes").join(blocks(asking, "turns"), "cell"))
-    filed = filed.join(grid, "cell").withColumn("lane", own("lanes")).withColumn("turn", each("turns"))
-    asking = asking.join(grid, "cell").withColumn("turn", own("turns")).withColumn("lane", each("lanes"))
-    left, right = (rows.drop("lanes", "turns").groupBy("cell", "lane", "turn") for rows in (filed, asking))
-    best = left.cogroup(right).applyInArrow(
-        lambda held, asked: _rerank(k, held, asked), "query_id BIGINT, vec_id BIGINT, distance DOUBLE"
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
-    merged = best.groupBy("query_id", "vec_id").agg(F.min("distance").alias("distance"))
-    return merged.select("query_id", rank.alias("rank"), "vec_id", "distance").where(F.col("rank") <= k)
+    filed = filed.join(grid, "cell").withColumns({"lane": own("lanes", "row_no"), "turn": each("turns")})
+    asking = asking.join(grid, "cell").withColumns({"turn": own("turns", "vec_id", "embedding"), "lane": each("lanes")})
+    return filed.drop("lanes", "turns", "row_no"), asking.drop("lanes", "turns")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ Words and runs of words are compared by 64-bit hashes, and only among seeds whos
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -38,6 +39,9 @@ _RESULT = "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, spans ARRAY<STRUCT<s
 _WORD_AND_BLANKS = re.compile(f"{WORD}[{BLANKS}]*".encode())
 _ANCHORS_AT_A_TIME = 1000
 
+# Joins the texts, in the given manner, to a table with at most one row for each document.
+_TextJoin = Callable[[DataFrame, str], DataFrame]
+
 
 def remove_repeated_passages(
     docs: DataFrame, min_words: int = 35, anchor_words: int = 10, max_variants: int = 16
@@ -50,12 +54,17 @@ def remove_repeated_passages(
 
     Null and short texts lose nothing; null comes back empty. Null and repeated ids are like any others, and
     repeated rows are copies of each other. No rows give no rows. ``anchor_words`` and ``max_variants`` only
-    shift work between the steps. The texts are shuffled once.
+    shift work between the steps. The texts are shuffled once, and those of a row that floods the input never.
     """
     if min_words < 1 or anchor_words < 1:
         raise ValueError("windows and anchors need at least one word")
     anchor_words = min(anchor_words, min_words)
     texts = texts_of(docs, *doc_key())
+    keys = materialize(texts.select(*DOC_KEY))
+
+    def join_texts(by_document: DataFrame, how: str) -> DataFrame:
+        return lookup_join(texts, by_document, DOC_KEY, how, sample=keys)
+
     seeds = materialize(map_batches(texts, partial(_winnow, min_words, anchor_words), _SEED))
     met = materialize(lookup_join(seeds, _shared_anchors(seeds), ["anchor"], "left_semi"))
     variants = materialize(
@@ -68,39 +77,39 @@ def remove_repeated_passages(
     whole = lookup_join(met, variants.where("copies > 1"), ["anchor", "digest"], "left_semi")
     matches = (
         whole.selectExpr(*DOC_KEY, "start", "start + length AS end")
-        .union(_extended(texts, rivals.where(F.col("count") <= max_variants), min_words, anchor_words))
-        .union(_counted(texts, rivals.where(F.col("count") > max_variants), min_words))
+        .union(_extended(join_texts, rivals.where(F.col("count") <= max_variants), min_words, anchor_words))
+        .union(_counted(join_texts, rivals.where(F.col("count") > max_variants), min_words))
     )
     by_document = matches.groupBy(*DOC_KEY).agg(F.collect_set(F.struct("start", "end")).alias("matches"))
-    return map_batches(texts.join(by_document, DOC_KEY, "left"), _cut, _RESULT)
+    return map_batches(join_texts(by_document, "left"), _cut, _RESULT)
 
 
 def _shared_anchors(rows: DataFrame) -> DataFrame:
     return rows.groupBy("anchor").count().where("count > 1")
 
 
-def _with_stretches(texts: DataFrame, variants: DataFrame) -> DataFrame:
+def _with_stretches(join_texts: _TextJoin, variants: DataFrame) -> DataFrame:
     """The documents that hold the variants, each with a list of its ``stretches``: one per word at most."""
     stretch = F.struct("anchor", "start", "length", "lead")
-    return texts.join(variants.groupBy(*DOC_KEY).agg(F.collect_list(stretch).alias("stretches")), DOC_KEY)
+    return join_texts(variants.groupBy(*DOC_KEY).agg(F.collect_list(stretch).alias("stretches")), "inner")
 
 
-def _extended(texts: DataFrame, variants: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
-    """The matches among the few variants of each anchor."""
+def _extended(join_texts: _TextJoin, variants: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
+    """The matches among the few variants of each anchor. Each takes part once, however often its row repeats."""
     schema = f"{DOC_KEY_COLUMNS}, anchor BIGINT, start INT, lead INT, words ARRAY<BIGINT>"
-    spelled = map_batches(_with_stretches(texts, variants), _spell_out, schema)
-    groups = spelled.groupBy("anchor").agg(F.collect_list(F.struct(*DOC_KEY, "start", "lead", "words")).alias("rivals"))
+    spelled = map_batches(_with_stretches(join_texts, variants), _spell_out, schema)
+    groups = spelled.groupBy("anchor").agg(F.collect_set(F.struct(*DOC_KEY, "start", "lead", "words")).alias("rivals"))
     return map_batches(groups, partial(_extend, min_words, anchor_words), _MATCH, max_rows=_ANCHORS_AT_A_TIME)
 
 
-def _counted(texts: DataFrame, variants: DataFrame, min_words: int) -> DataFrame:
+def _counted(join_texts: _TextJoin, variants: DataFrame, min_words: int) -> DataFrame:
     """The matches of crowded anchors: all extensions to ``min_words`` but those that only one variant has.
 
     Asking for the lone ones takes a single aggregation, which tasks reduce before the shuffle.
     """
     schema = f"{DOC_KEY_COLUMNS}, anchor BIGINT, start INT, shift INT, digest BIGINT"
     lone = (
-        map_batches(_with_stretches(texts, variants), partial(_extensions, min_words), schema)
+        map_batches(_with_stretches(join_texts, variants), partial(_extensions, min_words), schema)
         .groupBy("anchor", "digest")
         .agg(F.count("*").alias("count"), *(F.min(name).alias(name) for name in (*DOC_KEY, "start", "shift")))
         .where("count = 1")

@@ -7,6 +7,7 @@ true sizes for the next pass. Nothing limits the number of passes: each search r
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -79,29 +80,43 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
     return nodes.drop("successor")
 
 
-def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
+def shortest_paths(edges: DataFrame, starts: DataFrame, hops_per_pass: int = 4) -> DataFrame:
     """Every ``node`` reachable from the starts, with its distance ``hops`` and its least predecessor ``via``.
 
     Edges lead from ``origin`` to ``destination``. One with ``counts`` false leads from a junction to an ordinary
     node: it adds no hop and hands on the predecessor, so that many-to-many links need not be spelled out pair by
-    pair. Each pass follows only the edges of the last one's new nodes, and stores only its own.
+    pair.
+
+    A pass sets out from the frontier alone and stores only new nodes. Its hops share one read of the edges and one
+    comparison with the known nodes, and adaptive execution skips those after a dead end. ``hops_per_pass`` changes
+    no result: the search goes on until there is no frontier.
     """
+    if hops_per_pass < 1:
+        raise ValueError("a pass needs at least one hop")
     edges = materialize(edges.withColumnRenamed("origin", "node"))
     hubs = HotKeys.find(edges, ["node"])
     edges = hubs.deal(edges, "lane")
+    has_junctions = not edges.where("NOT counts").isEmpty()
 
-    def follow(nodes: DataFrame, which: str) -> DataFrame:
-        return hubs.repeat(nodes, "lane").join(edges.where(which), ["node", "lane"])
+    def follow(nodes: DataFrame, which: str, how: str) -> DataFrame:
+        return hubs.repeat(nodes, "lane").join(edges.where(which), ["node", "lane"], how)
 
-    def least_via(offers: DataFrame) -> DataFrame:
-        return offers.groupBy("node").agg(F.min("via").alias("via"))
+    def offers_of(nodes: DataFrame) -> DataFrame:
+        offers = follow(nodes, "counts", "inner").selectExpr("destination AS node", "node AS via")
+        if not has_junctions:
+            return offers
+        onward = follow(offers.groupBy("node").agg(F.min("via").alias("via")), "NOT counts", "left")
+        return onward.selectExpr("explode(array_compact(array(node, destination))) AS node", "via")
 
     no_node = F.lit(None).cast(starts.schema["node"].dataType)
     known = GrowingTable(starts.select("node", F.lit(0).alias("hops"), no_node.alias("via")).distinct())
-    has_junctions = not edges.where("NOT counts").isEmpty()
-    for hops in count(1):
-        offers = least_via(follow(known.newest, "counts").selectExpr("destination AS node", "node AS via"))
-        if has_junctions:
-            offers = least_via(offers.union(follow(offers, "NOT counts").select("destination", "via")))
-        if not known.append(offers.join(known.read(), "node", "left_anti").select("node", F.lit(hops), "via")):
+    for reached in count(step=hops_per_pass):
+        frontier, layers = known.newest.where(F.col("hops") == reached).select("node"), []
+        if frontier.isEmpty():
             return known.read()
+        for hop in range(1, hops_per_pass + 1):
+            layers.append(offers_of(frontier).withColumn("hop", F.lit(hop)))
+            frontier = layers[-1].select("node").distinct()
+        best = reduce(DataFrame.union, layers).groupBy("node").agg(F.expr("min(struct(hop, via)) AS best"))
+        new = best.join(known.read(), "node", "left_anti")
+        known.append(new.selectExpr("node", f"{reached} + best.hop", "best.via"))

@@ -7,8 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rowtide.files import Files, OwnFolder
@@ -73,12 +72,10 @@ class GrowingTable:
         self._spark, self._schema, self._files = rows.sparkSession, rows.schema, []
         self.append(rows)
 
-    def append(self, rows: DataFrame) -> int:
-        """Store more rows, matched by position, as the ``newest``. Returns how many they are."""
-        counted = Observation()
-        self.newest = materialize(rows.toDF(*self._schema.names).observe(counted, F.count("*").alias("rows")))
+    def append(self, rows: DataFrame) -> None:
+        """Store more rows, matched by position, as the ``newest``."""
+        self.newest = materialize(rows.toDF(*self._schema.names))
         self._files += self.newest.inputFiles()
-        return counted.get.get("rows", 0)
 
     def read(self) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*self._files)

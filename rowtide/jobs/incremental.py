@@ -14,7 +14,7 @@ from rowtide.envelope import CapturedTable
 from rowtide.jobs.guards import RETRY_DELAY_SECONDS, RUN_TIME_LIMIT_MS, cancelled_after, exclusive_run, with_retries
 from rowtide.jobs.progress import Progress
 from rowtide.lake.keyed import KeyedTable
-from rowtide.lake.versioned import Position, VersionedTable
+from rowtide.lake.versioned import Position
 from rowtide.lake.views import PublishedView
 from rowtide.operators.latest import latest_since
 from rowtide.operators.merge import (
@@ -27,6 +27,7 @@ from rowtide.operators.merge import (
 )
 from rowtide.operators.offsets import stored_mark
 from rowtide.sinks.lineage import LineageLog
+from rowtide.sources.deliveries import DeliveryLog
 from rowtide.sources.landed import read_hours, read_landed
 from rowtide.workspace import cached
 
@@ -143,7 +144,7 @@ class ExactlyOnceLoad(ScheduledLoad):
         self,
         spark: SparkSession,
         table: CapturedTable,
-        log: VersionedTable,
+        log: DeliveryLog,
         root: str,
         progress: Progress,
         lineage: LineageLog | None = None,
@@ -153,10 +154,10 @@ class ExactlyOnceLoad(ScheduledLoad):
         self.log = log
 
     def load(self) -> RunResult:
-        stored, newest, written = self.progress.mark(self.table.name) or 0, self.log.head().version, 0
+        stored, newest, written = self.progress.mark(self.table.name) or 0, self.log.version(), 0
         applied = max(stored, self.target.head().positions.get(self.source, 0))
         if newest > applied:
-            states = key_states(self.log.read_appended(applied, newest), self.table).distinct()
+            states = key_states(self.log.read(applied, newest), self.table).distinct()
             with cached(self._fold(states.withColumn("changes_seen", F.lit(1)))) as changes:
                 written = changes.count()
                 position = Position(self.source, newest)

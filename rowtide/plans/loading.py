@@ -11,7 +11,7 @@ from rowtide.functions.times import instant, now_ms
 from rowtide.jobs.by_name import dedupe_by_name, load_by_name, named_progress, named_target, resync_by_name
 from rowtide.jobs.incremental import ExactlyOnceLoad, TimeMarkLoad, bootstrap
 from rowtide.jobs.progress import Progress
-from rowtide.lake.versioned import Position, VersionedTable
+from rowtide.lake.versioned import Position
 from rowtide.lake.views import PublishedView
 from rowtide.operators.offsets import mark_lag
 from rowtide.plans.dataset import (
@@ -25,6 +25,7 @@ from rowtide.plans.dataset import (
     working_progress,
     working_target,
 )
+from rowtide.sources.deliveries import DeliveryLog
 from rowtide.sources.replay import deliver
 from rowtide.sources.snapshots import latest_export
 from rowtide.workspace import new_workspace, save
@@ -90,11 +91,11 @@ def incremental_exactly_once(spark: SparkSession, data_dir: str, failing_run: in
     As a drill, ``failing_run`` fails between committing its data and its progress, and is retried.
     """
     work, archive = new_workspace(spark, "exactly-once"), read_log(spark, data_dir, CUSTOMERS)
-    log = VersionedTable(spark, f"{work}/log").create(CUSTOMERS.envelope_schema)
+    log = DeliveryLog(spark, f"{work}/log", CUSTOMERS.envelope_schema)
     progress = _ProgressWithOutage(spark, f"{work}/progress", "log_version")
     job = ExactlyOnceLoad(spark, CUSTOMERS, log, f"{work}/target", progress)
     for run_no, delivery in enumerate(deliver(archive, f"{work}/landed", DELIVERY_BOUNDARIES_MS), start=1):
-        log.adopt(delivery)
+        log.add(delivery)
         progress.is_down = run_no == failing_run
         job.run(retry_delay_seconds=0)
     job.run()

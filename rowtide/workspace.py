@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from rowtide.session import COALESCE_CACHED, unless_set
 SHORT_LIVED = {"parquet.enable.dictionary": "false"}
 
 _FOLDERS: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_FOLDERS_OF_BLOCK: ContextVar[list[OwnFolder]] = ContextVar("folders_of_block")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,6 +53,7 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     parent = f"{shared_folder(rows.sparkSession)}/rowtide"
     folder = Files(rows.sparkSession, parent).new_folder(parent, "step-")
+    _FOLDERS_OF_BLOCK.get([]).append(folder)
     rows.write.options(**SHORT_LIVED).partitionBy(*partition_by).parquet(folder.path)
     folder.remove_on_exit()
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
@@ -65,6 +68,19 @@ def discard(*frames: DataFrame) -> None:
             folder.remove()
 
 
+@contextmanager
+def discarding_tables() -> Iterator[None]:
+    """When a block ends or fails, free all that its thread materialized in it. Results must be saved by then."""
+    folders: list[OwnFolder] = []
+    outer = _FOLDERS_OF_BLOCK.set(folders)
+    try:
+        yield
+    finally:
+        _FOLDERS_OF_BLOCK.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 class GrowingTable:
     """A materialized table that a loop adds to, without rewriting it or making its plan any longer."""
 

@@ -1,13 +1,16 @@
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
 from rowtide.files import Files
 from rowtide.session import unless_set
-from rowtide.workspace import cached, discard, materialize, new_workspace, save, shared_folder
+from rowtide.workspace import cached, discard, discarding_tables, materialize, new_workspace, save, shared_folder
 from tests.support.sessions import session_with
 
 
@@ -57,3 +60,17 @@ def test_only_a_materialized_table_is_removed_when_discarded(spark, tmp_path):
     own_file = own.inputFiles()[0]
     discard(own, theirs)
     assert not Files(spark, own_file).exists(own_file) and theirs.count() == 3
+
+
+def test_a_block_frees_its_own_tables_even_if_it_fails_and_no_others(spark):
+    def stored_file() -> Path:
+        return Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
+
+    earlier = stored_file()
+    with discarding_tables(), ThreadPoolExecutor(1) as other_thread:
+        with pytest.raises(OSError, match="staged"), discarding_tables():
+            inner = stored_file()
+            raise OSError("failure staged by the test")
+        outer, foreign = stored_file(), other_thread.submit(stored_file).result()
+        assert outer.exists() and not inner.exists()
+    assert earlier.exists() and foreign.exists() and not outer.exists()

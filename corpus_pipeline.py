@@ -2,19 +2,25 @@
 
 A stage takes the session, the documents that its predecessor kept, and the folder of the tables. All but the last
 return the columns that they were given. Each result is stored as Parquet in the shared checkpoint folder and read
-again, so a lost executor never costs more than a part of one stage.
+again, so a lost executor never costs more than a part of one stage, and a lost application no more than one stage.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from rowtide.files import Files, NumberedNotes
 from rowtide.llm import queries
 from rowtide.llm.exact_dedup import drop_exact_duplicates
 from rowtide.llm.mixing import cyclic_weights, mix_documents
 from rowtide.llm.simhash import drop_near_duplicates
 from rowtide.llm.toxicity import drop_toxic
-from rowtide.workspace import new_workspace, save
+from rowtide.session import build_session
+from rowtide.workspace import discarding_tables, new_workspace, save
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +59,48 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, and return the places of the pieces. No rows give no rows."""
-    work, docs = new_workspace(spark, "corpus"), queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir), f"{work}/{name}")
+    return run_or_resume(spark, sf_dir, new_workspace(spark, "corpus"))
+
+
+def run_or_resume(spark: SparkSession, sf_dir: str, work: str) -> DataFrame:
+    """Like ``run``, with the results below ``work``. Stages that an earlier call finished there are not repeated.
+
+    A stage writes a new folder and then a note that names it, so a half-written result is never read. Its other
+    tables are freed at once. The input must stay as it is between calls; another folder of tables is refused.
+    """
+    data, notes = Files(spark, sf_dir).qualified(sf_dir), _finished_stages(spark, work)
+    docs = queries.read_table(spark, sf_dir, "documents")
+    for number, (name, stage) in enumerate(STAGES):
+        if number > notes.last():
+            files = Files(spark, work)
+            path = files.qualified(files.new_folder(work, f"{name}-").path)
+            with discarding_tables():
+                result = save(stage(spark, docs, sf_dir), path)
+            stored = {"path": path, "schema": result.schema.jsonValue(), "rows": result.count()}
+            notes.write(number, {"stage": name, "data": data, **stored})
+        note = notes.read(number)
+        if (note["stage"], note["data"]) != (name, data):
+            raise ValueError(f"{work} holds {note['stage']} of {note['data']}, not {name} of {data}")
+        docs = spark.read.schema(StructType.fromJson(note["schema"])).parquet(note["path"])
     return docs
+
+
+def _finished_stages(spark: SparkSession, work: str) -> NumberedNotes:
+    return NumberedNotes(Files(spark, work), f"{work}/_finished")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline, or go on where it broke off, and print the rows and the folder of each stage."""
+    parser = argparse.ArgumentParser(prog="corpus_pipeline", description=main.__doc__)
+    parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    parser.add_argument("--data", required=True, help="folder of the tables documents and labels")
+    parser.add_argument("--work", required=True, help="folder for the results, which every executor can reach")
+    options = parser.parse_args(arguments)
+    spark = build_session(master=options.master)
+    run_or_resume(spark, options.data, options.work)
+    for note in map(_finished_stages(spark, options.work).read, range(len(STAGES))):
+        print(note["stage"], note["rows"], note["path"], sep="\t")
+
+
+if __name__ == "__main__":
+    main()

@@ -2,12 +2,14 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
-from rowtide.workspace import save
+from rowtide.workspace import materialize, save
 from tests.llm import brute
 from tests.llm.corpus import documents, odd_docs, prose
 from tests.support.rows import bag, land_file
@@ -64,3 +66,36 @@ def test_every_repeat_of_the_mix_is_packed(kept, library_ids):
 
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, tables_with(spark, tmp_path, [])).isEmpty()
+
+
+def test_a_broken_run_goes_on_after_its_last_whole_stage_and_leaves_no_working_tables(spark, tmp_path, monkeypatch):
+    started, working_files = [], []
+
+    def drop_odd_ids(spark, docs, folder):
+        started.append("even")
+        even = materialize(docs.where("doc_id % 2 = 0"))
+        working_files.extend(Path(urlparse(file).path) for file in even.inputFiles())
+        return even
+
+    def fail_while_first_written(spark, docs, folder):
+        started.append("flaky")
+        return docs.where(f"assert_true(doc_id <> 300 OR {started.count('flaky')} > 1) IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", drop_odd_ids), ("flaky", fail_while_first_written)])
+    data, work = tables_with(spark, tmp_path / "data", CLEAN), f"{tmp_path}/work"
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.run_or_resume(spark, data, work)
+    assert bag(corpus_pipeline.run_or_resume(spark, data, work)) == bag(documents(spark, CLEAN[::2]))
+    assert started == ["even", "flaky", "flaky"]
+    assert working_files and not any(file.exists() for file in working_files)
+    with pytest.raises(ValueError, match="holds even of"):
+        corpus_pipeline.run_or_resume(spark, tables_with(spark, tmp_path / "other", TOXIC), work)
+
+
+def test_the_command_reports_the_rows_and_the_folder_of_each_stage(spark, kept, tmp_path, capsys):
+    corpus_pipeline.main(["--data", tables_with(spark, tmp_path / "data", DOCS), "--work", f"{tmp_path}/work"])
+    report = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    assert [name for name, _, _ in report] == [name for name, _ in corpus_pipeline.STAGES]
+    for name, rows, path in report:
+        assert int(rows) == len(kept[name])
+        assert bag(spark.read.parquet(path), "doc_id") == bag(row[:1] for row in kept[name])

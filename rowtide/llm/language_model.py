@@ -5,9 +5,10 @@
 Tokens are the words between blanks, with A to Z in lower case, and one end mark per text, which also serves
 as the context of a first word. All counts are exact and cover the whole training corpus.
 
-Frequent words are clustered one by one. Rare and unknown words have too few neighbours for that, so those with
-like endings are tied into one *unit* and clustered together; each still has its own emission probability. The
-vocabulary grows with the corpus and stays a table: its head is broadcast, and all other words are joined to it.
+Every word that was seen ten times is a *unit* of its own and is clustered by its own neighbours. Rare and unknown
+words have too few for that, so those with like endings are tied into one unit; each still has its own emission
+probability. The vocabulary and its units grow with the corpus and stay tables: the head is broadcast, and all other
+words are joined to them.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, repeat
 
 import numpy as np
@@ -29,7 +31,8 @@ from rowtide.llm.tasks import Columns, map_batches, map_partitions, share
 from rowtide.llm.texts import texts_of
 from rowtide.llm.word_classes import exchange_clustering
 from rowtide.operators.skew import lookup_join
-from rowtide.workspace import materialize
+from rowtide.session import use_plain_unions
+from rowtide.workspace import discard, materialize
 
 # No word holds a blank, so this cannot be mistaken for one.
 END = b"\n"
@@ -41,20 +44,25 @@ _ENDING_BYTES = 3
 _LEAST_COUNT_OF_OWN_UNIT = 10
 # How much a task counts on its own before it hands the counts to Spark.
 _WORDS_PER_FLUSH, _PAIRS_PER_FLUSH = 500_000, 4_000_000
+_PAIRS_PER_BATCH = 100_000
+# Two units in a row. Where a word is given too, the pair is *open*: that word may yet prove to have a unit of its own.
+_PAIR = "first INT, second INT, first_word BINARY, second_word BINARY"
 
 
 class Lexicon:
-    """The head of the vocabulary by rank. The first ``own_units`` words are clustered one by one."""
+    """The head of the vocabulary by rank. The ``own_units`` words that are clustered singly may reach beyond it."""
 
     def __init__(self, words: Sequence[bytes], counts: np.ndarray, own_units: int) -> None:
         self.unit_count = ENDING_GROUPS + own_units
+        self.has_all_units = own_units <= len(words)
         self._ranks = {word: rank for rank, word in enumerate(words)}
         # Rank -1, that of a word outside the head, finds the zeros at the end.
         self._counts = np.append(counts, 0)
-        self._units = np.array([*range(ENDING_GROUPS, self.unit_count), *map(_ending_group, words[own_units:]), 0])
+        own = range(ENDING_GROUPS, self.unit_count)[: len(words)]
+        self._units = np.array([*own, *map(_ending_group, words[own_units:]), 0])
 
     def look_up(self, tokens: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The unit of each token, and its count, which is given as 0 outside the head."""
+        """The unit and the count of each token. Outside the head they are given as its group of endings and 0."""
         ranks = np.fromiter(map(self._ranks.get, tokens, repeat(-1)), np.int64, len(tokens))
         units, outside = self._units[ranks], np.flatnonzero(ranks < 0)
         units[outside] = [_ending_group(tokens[place]) for place in outside.tolist()]
@@ -63,9 +71,13 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model: the ``vocabulary`` table (``word``, ``count``), its totals, and the clustering."""
+    """A fitted model: the ``vocabulary`` table (``word``, ``count``), its totals, and the clustering.
+
+    ``units`` has the ``unit`` of each ``word`` that is clustered on its own.
+    """
 
     vocabulary: DataFrame
+    units: DataFrame
     train_tokens: int
     distinct_tokens: int
     lexicon: Broadcast
@@ -86,25 +98,28 @@ class ClassModel:
 
 
 def fit_class_model(
-    docs: DataFrame, classes: int = 64, sweeps: int = 8, own_units: int = 5000, broadcast_words: int = BROADCAST_WORDS
+    docs: DataFrame, classes: int = 64, sweeps: int = 8, broadcast_words: int = BROADCAST_WORDS
 ) -> ClassModel:
     """Learn from all the texts. Null is empty, repeated rows each count, and without rows every word is unknown.
 
-    At most ``own_units`` words are clustered one by one. ``broadcast_words`` bounds the head of the vocabulary,
-    which holds those words at least; it changes no score.
+    ``broadcast_words`` bounds the head of the vocabulary; it changes no class and no score.
     """
     texts = texts_of(docs).select("text")
     vocabulary = materialize(_summed(map_partitions(texts, _count_words, "word BINARY, count BIGINT")))
-    lexicon = _head_of(vocabulary, own_units, broadcast_words)
-    shared, schema = share(docs.sparkSession, lexicon), "first INT, second INT, count BIGINT"
-    bigrams = _summed(map_partitions(texts, lambda batches: _count_pairs(shared.value, batches), schema))
+    units = _own_units(vocabulary)
+    lexicon = _head_of(vocabulary, units.count(), broadcast_words)
+    shared, schema = share(docs.sparkSession, lexicon), f"{_PAIR}, count BIGINT"
+    pairs = materialize(map_partitions(texts, lambda batches: _count_pairs(shared.value, batches), schema))
+    bigrams = (pairs if lexicon.has_all_units else _settled(pairs, units)).select("first", "second", "count")
     clustering = exchange_clustering(bigrams, lexicon.unit_count, classes, sweeps)
-    return ClassModel(vocabulary, *_totals(vocabulary), shared, *clustering)
+    discard(pairs)
+    return ClassModel(vocabulary, units, *_totals(vocabulary), shared, *clustering)
 
 
 def save_class_model(model: ClassModel, path: str) -> None:
     """Write the model to two new Parquet folders below ``path``, to score other corpora with it later."""
-    clustering = pa.table({"class_of_unit": [model.class_of_unit], "class_pairs": [model.class_pairs.tolist()]})
+    class_of_unit = model.class_of_unit.astype(np.int32)
+    clustering = pa.table({"class_of_unit": [class_of_unit], "class_pairs": [model.class_pairs.tolist()]})
     model.vocabulary.write.parquet(f"{path}/vocabulary")
     model.vocabulary.sparkSession.createDataFrame(clustering).write.parquet(f"{path}/clustering")
 
@@ -112,8 +127,10 @@ def save_class_model(model: ClassModel, path: str) -> None:
 def load_class_model(spark: SparkSession, path: str, broadcast_words: int = BROADCAST_WORDS) -> ClassModel:
     vocabulary = spark.read.parquet(f"{path}/vocabulary")
     class_of_unit, class_pairs = map(np.array, spark.read.parquet(f"{path}/clustering").first())
+    class_of_unit = class_of_unit.astype(np.min_scalar_type(len(class_pairs)))
+    units = _own_units(vocabulary).where(F.col("unit") < len(class_of_unit))
     lexicon = _head_of(vocabulary, len(class_of_unit) - ENDING_GROUPS, broadcast_words)
-    return ClassModel(vocabulary, *_totals(vocabulary), share(spark, lexicon), class_of_unit, class_pairs)
+    return ClassModel(vocabulary, units, *_totals(vocabulary), share(spark, lexicon), class_of_unit, class_pairs)
 
 
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -124,9 +141,12 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     their own. No rows give no rows.
     """
     steps = np.log10(np.maximum(model.transitions(), np.finfo(float).tiny) / np.maximum(model.class_masses(), 1))
-    lexicon, class_of_unit = model.lexicon, model.class_of_unit
-    schema = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, unigram_score DOUBLE, score DOUBLE, rest ARRAY<BINARY>"
-    scored = map_batches(texts_of(docs), lambda batch: _score_head(lexicon.value, class_of_unit, steps, batch), schema)
+    lexicon, classes = model.lexicon, share(docs.sparkSession, model.class_of_unit)
+    schema = (
+        "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, unigram_score DOUBLE, score DOUBLE, "
+        f"rest ARRAY<BINARY>, open_pairs ARRAY<STRUCT<{_PAIR}>>"
+    )
+    scored = map_batches(texts_of(docs), lambda batch: _score_head(lexicon.value, classes.value, steps, batch), schema)
     scored = materialize(scored.withColumn("row_no", F.monotonically_increasing_id()))
 
     # An unknown word counts once, which adds nothing to a sum of logarithms.
@@ -135,6 +155,11 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
         .groupBy("row_no")
         .agg(F.expr("struct(count(*) AS n, sum(log10(count + 1)) AS unigram, sum(log10(count)) AS emitted) AS more"))
     )
+    if not lexicon.value.has_all_units:
+        pairs = _settled(scored.select("row_no", F.inline("open_pairs")), model.units)
+        late = map_batches(pairs, partial(_score_pairs, classes, steps), "row_no BIGINT, late DOUBLE")
+        scored = scored.join(late.groupBy("row_no").agg(F.sum("late").alias("late")), "row_no", "left")
+        scored = scored.withColumn("score", F.expr("score + zeroifnull(late)"))
     add_one_total = model.train_tokens + model.distinct_tokens + 1
     return (
         scored.join(rest, "row_no", "left")
@@ -149,11 +174,34 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
+def _own_units(vocabulary: DataFrame) -> DataFrame:
+    """Number all words that are frequent enough by rank. Only the size of each sorted partition is collected."""
+    frequent = vocabulary.where(F.col("count") >= _LEAST_COUNT_OF_OWN_UNIT).orderBy(F.desc("count"), "word")
+    place = "spark_partition_id() AS part", "monotonically_increasing_id() AS id"
+    placed = materialize(frequent.selectExpr("word", *place))
+    parts = sorted(placed.groupBy("part").agg(F.min("id"), F.count("*")).collect())
+    starts = (ENDING_GROUPS + bounds_of([size for *_, size in parts])).tolist()
+    shifts = {part: start - first_id for (part, first_id, _), start in zip(parts, starts)}
+    shift = F.lit(np.array([shifts.get(part, 0) for part in range(max(shifts, default=0) + 1)]))[F.col("part")]
+    return placed.select("word", (F.col("id") + shift).cast("int").alias("unit"))
+
+
 def _head_of(vocabulary: DataFrame, own_units: int, words: int) -> Lexicon:
-    head = vocabulary.orderBy(F.desc("count"), "word").limit(max(words, own_units)).toArrow()
-    counts = head["count"].to_numpy()
-    frequent = int(np.count_nonzero(counts >= _LEAST_COUNT_OF_OWN_UNIT))
-    return Lexicon(head["word"].to_pylist(), counts, min(own_units, frequent))
+    head = vocabulary.orderBy(F.desc("count"), "word").limit(words).toArrow()
+    return Lexicon(head["word"].to_pylist(), head["count"].to_numpy(), own_units)
+
+
+def _settled(pairs: DataFrame, units: DataFrame) -> DataFrame:
+    """Give the words of open pairs their own units, where they have any. Only those pairs are shuffled."""
+    use_plain_unions(pairs.sparkSession)
+    settled = pairs
+    for side in ("first", "second"):
+        word = f"{side}_word"
+        is_open, lookup = F.col(word).isNotNull(), units.withColumnRenamed("word", word)
+        found = lookup_join(settled.where(is_open), lookup, [word], sample=pairs.where(is_open))
+        found = found.withColumn(side, F.coalesce("unit", side)).drop("unit")
+        settled = settled.where(~is_open).unionByName(found).drop(word)
+    return settled
 
 
 def _totals(vocabulary: DataFrame) -> tuple[int, int]:
@@ -186,30 +234,61 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     yield {"word": list(counts), "count": list(counts.values())}
 
 
+def _open_pairs(
+    lexicon: Lexicon, tokens: list[bytes], units: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """The places of the tokens that end an open pair, and those pairs."""
+    unsure = (counts == 0) & (not lexicon.has_all_units)
+    places, numbers = np.flatnonzero(unsure | np.roll(unsure, 1)), np.cumsum(unsure) - 1
+    words = pa.array([tokens[place] for place in np.flatnonzero(unsure).tolist()], pa.binary())
+    sides = {"first": places - 1, "second": places}
+    return places, {
+        **{side: pa.array(units[at], pa.int32()) for side, at in sides.items()},
+        **{f"{side}_word": words.take(pa.array(numbers[at], mask=~unsure[at])) for side, at in sides.items()},
+    }
+
+
 def _count_pairs(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     pending: list[np.ndarray] = []
 
     def flush() -> Columns:
         pairs, counts = np.unique(np.concatenate(pending), return_counts=True)
         pending.clear()
-        return {"first": pairs // lexicon.unit_count, "second": pairs % lexicon.unit_count, "count": counts}
+        first, second = (units.astype(np.int32) for units in np.divmod(pairs, lexicon.unit_count))
+        no_words = pa.nulls(len(pairs), pa.binary())
+        return {"first": first, "second": second, "first_word": no_words, "second_word": no_words, "count": counts}
+
+    def in_pieces(columns: Columns) -> Iterator[Columns]:
+        for start in range(0, len(columns["count"]), _PAIRS_PER_BATCH):
+            yield {name: values[start : start + _PAIRS_PER_BATCH] for name, values in columns.items()}
 
     for batch in batches:
-        units, _ = lexicon.look_up(_tokens(batch)[0])
-        pairs = np.roll(units, 1) * lexicon.unit_count + units
+        tokens, _ = _tokens(batch)
+        units, counts = lexicon.look_up(tokens)
+        places, open_pairs = _open_pairs(lexicon, tokens, units, counts)
+        yield from in_pieces({**open_pairs, "count": np.ones(len(places), np.int64)})
+        pairs = np.delete(np.roll(units, 1) * lexicon.unit_count + units, places)
         pending.append(pairs.astype(np.min_scalar_type(lexicon.unit_count**2)))
         if sum(map(len, pending)) >= _PAIRS_PER_FLUSH:
-            yield flush()
+            yield from in_pieces(flush())
     if pending:
-        yield flush()
+        yield from in_pieces(flush())
+
+
+def _score_pairs(class_of_unit: Broadcast, steps: np.ndarray, batch: pa.RecordBatch) -> Columns:
+    first, second = (class_of_unit.value[batch[side].to_numpy()] for side in ("first", "second"))
+    return {"row_no": batch["row_no"], "late": steps[first, second]}
 
 
 def _score_head(lexicon: Lexicon, class_of_unit: np.ndarray, steps: np.ndarray, batch: pa.RecordBatch) -> Columns:
-    """All transitions, the counts of the words in the head, and a list of the ``rest``."""
+    """The transitions and the counts that the head knows, and lists of the ``rest`` and the ``open_pairs``."""
     tokens, bounds = _tokens(batch)
     units, counts = lexicon.look_up(tokens)
     classes, outside = class_of_unit[units], np.flatnonzero(counts == 0)
     rest = pa.array([tokens[place] for place in outside.tolist()], pa.binary())
+    places, pairs = _open_pairs(lexicon, tokens, units, counts)
+    transitions = steps[np.roll(classes, 1), classes]
+    transitions[places] = 0
 
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, bounds[:-1])
@@ -219,6 +298,7 @@ def _score_head(lexicon: Lexicon, class_of_unit: np.ndarray, steps: np.ndarray,
         "n_tokens": np.diff(bounds),
         "n_known": per_text(np.sign(counts)),
         "unigram_score": per_text(np.log10(counts + 1)),
-        "score": per_text(steps[np.roll(classes, 1), classes] + np.log10(np.maximum(counts, 1))),
+        "score": per_text(transitions + np.log10(np.maximum(counts, 1))),
         "rest": as_lists(rest, np.searchsorted(outside, bounds)),
+        "open_pairs": as_lists(pa.record_batch(pairs).to_struct_array(), np.searchsorted(places, bounds)),
     }

@@ -4,62 +4,81 @@ In the exchange algorithm (Martin, Liermann and Ney, 1998) one word after the ot
 one that raises the likelihood most. Here the bigram counts stay spread over the cluster in blocks of words, and in
 each sweep every block makes its own exchanges from the same start (Uszkoreit and Brants, 2008). Only the assignment
 and the square of class counts are collected. The result does not depend on how the counts are partitioned.
+
+A frequent word has nearly the whole vocabulary for neighbours, so no task gets all contexts of its block. Each adds
+up its own by class, into a *profile* whose size does not depend on the vocabulary, and only profiles come together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rowtide.llm.arrays import run_bounds, struct_fields
-from rowtide.llm.tasks import Columns, map_batches, sum_arrays
-from rowtide.workspace import materialize
+from rowtide.llm.arrays import run_bounds
+from rowtide.llm.tasks import Columns, map_partitions, share, sum_arrays
+from rowtide.operators.skew import shuffle_width
+from rowtide.workspace import discard, materialize
 
-# A block is one row, with at most two counts for each pair of one of its words and any other word.
 _WORDS_PER_BLOCK = 64
 # Blocks do not see each other's moves, so at most this share of the words may move in a sweep.
 _MOVING_SHARE = 0.6
 # A gain in log likelihood below this is rounding noise.
 _LEAST_GAIN = 1e-6
-# How often ``other`` stands after ``word`` (side 0) or before it (side 1).
-_CONTEXT = ("word", "other", "side", "count")
+# Each word of a block has two slots: one for the words after it, and one for those before it.
+_SLOTS = 2 * _WORDS_PER_BLOCK
+# Some of a block's contexts, as three packed arrays: how often which other word stands in which slot.
+_CONTEXTS = "block INT, lane INT, slots BINARY, others BINARY, counts BINARY"
+# How many counts a task gathers before it sorts them and hands them on.
+_COUNTS_PER_FLUSH = 500_000
+_ROWS_PER_BATCH = 64
 
 
 def exchange_clustering(bigrams: DataFrame, words: int, classes: int, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
     """The class of each word, and how often each class follows each other.
 
-    ``bigrams`` has one row per pair: ``first`` and ``second``, numbered below ``words``, and its ``count``. A
-    sweep that does not raise the likelihood is taken back, and half as many words move in the next.
+    ``bigrams`` has ``first`` and ``second``, numbered below ``words``, and a ``count``; rows of one pair add up. Work
+    is spread best if frequent words have low numbers. A sweep that does not raise the likelihood is taken back, and
+    half as many words move in the next.
     """
-    blocks = materialize(
-        bigrams.selectExpr("stack(2, first, second, 0, second, first, 1) AS (word, other, side)", "count")
-        .withColumn("block", F.expr(f"word div {_WORDS_PER_BLOCK}"))
-        .repartition("block")
-        .groupBy("block")
-        .agg(F.collect_list(F.struct(*_CONTEXT)).alias("contexts"))
-    )
-
-    def pair_counts(assignment: np.ndarray) -> np.ndarray:
-        return sum_arrays(blocks, partial(_class_pairs, assignment, classes), (classes, classes), max_rows=1)
-
-    assignment, share, random = np.arange(words) % classes, _MOVING_SHARE, np.random.default_rng(0)
-    pairs = pair_counts(assignment)
+    spark = bigrams.sparkSession
+    dealt = map_partitions(bigrams, partial(_deal_contexts, shuffle_width(spark)), _CONTEXTS)
+    contexts = materialize(map_partitions(_together(dealt, "block", "lane"), _sum_contexts, _CONTEXTS, _ROWS_PER_BATCH))
+
+    def profiles_under(assignment: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+        shared, schema = share(spark, assignment), "block INT, profile BINARY"
+        profiles = materialize(map_partitions(contexts, partial(_profiles, shared, classes), schema, _ROWS_PER_BATCH))
+        pairs = sum_arrays(profiles, partial(_class_pairs, shared, classes), (classes, classes), max_rows=1)
+        shared.unpersist()
+        return profiles, pairs
+
+    assignment = (np.arange(words) % classes).astype(np.min_scalar_type(classes))
+    moving_share, random = _MOVING_SHARE, np.random.default_rng(0)
+    profiles, pairs = profiles_under(assignment)
     for _ in range(sweeps):
-        exchange = partial(_exchange_block, assignment, pairs, random.random(words) < share)
-        moves = map_batches(blocks, exchange, "word INT, class_no INT", max_rows=1).toArrow()
+        start = share(spark, (assignment, pairs, random.random(words) < moving_share))
+        exchange, schema = partial(_exchange_blocks, start), "word INT, class_no INT"
+        moves = map_partitions(_together(profiles, "block"), exchange, schema, _ROWS_PER_BATCH).toArrow()
+        start.unpersist()
         proposal = assignment.copy()
         proposal[moves["word"].to_numpy()] = moves["class_no"].to_numpy()
         if (proposal == assignment).all():
             continue
-        if log_likelihood(proposed_pairs := pair_counts(proposal)) > log_likelihood(pairs):
-            assignment, pairs = proposal, proposed_pairs
+        proposed_profiles, proposed_pairs = profiles_under(proposal)
+        if log_likelihood(proposed_pairs) > log_likelihood(pairs):
+            discard(profiles)
+            assignment, profiles, pairs = proposal, proposed_profiles, proposed_pairs
         else:
-            share /= 2
+            discard(proposed_profiles)
+            moving_share /= 2
+    discard(contexts, profiles)
     return assignment, pairs
 
 
@@ -78,14 +97,15 @@ def joining_gains(pairs: np.ndarray, own: int, after: np.ndarray, before: np.nda
     def growth(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
         return _x_log_x(counts + added) - _x_log_x(counts)
 
-    inner = rest.diagonal()
-    return (
-        growth(rest, after).sum(axis=1)
-        + growth(rest.T, before).sum(axis=1)
-        + (growth(inner, after + before + doubled) - growth(inner, after) - growth(inner, before))
-        - growth(rest.sum(axis=1) + before, after.sum() + doubled)
-        - growth(rest.sum(axis=0) + after, before.sum() + doubled)
-    )
+    # Most words have neighbours in few of the classes, and the others add nothing.
+    neighbours = np.concatenate([after, before])
+    (met,) = neighbours.nonzero()
+    across = growth(np.concatenate([rest.T, rest])[met], neighbours[met, None]).sum(axis=0)
+    inner, as_first, as_second = rest.diagonal(), rest.sum(axis=1) + before, rest.sum(axis=0) + after
+    raising = [inner + after + before + doubled, inner, as_first, as_second]
+    lowering = [inner + after, inner + before, as_first + (after.sum() + doubled), as_second + (before.sum() + doubled)]
+    raised, lowered = _x_log_x(np.array([raising, lowering]))
+    return across + (raised - lowered).sum(axis=0)
 
 
 def _with_word(pairs: np.ndarray, class_no: int, after: np.ndarray, before: np.ndarray, doubled: float) -> np.ndarray:
@@ -96,29 +116,126 @@ def _with_word(pairs: np.ndarray, class_no: int, after: np.ndarray, before: np.n
     return pairs
 
 
-def _exchange_block(assignment: np.ndarray, pairs: np.ndarray, moving: np.ndarray, block: pa.RecordBatch) -> Columns:
-    words, others, sides, counts = struct_fields(block["contexts"], *_CONTEXT)
-    assignment, classes, order, moved = assignment.copy(), len(pairs), words.argsort(), []
-    for start, end in pairwise(run_bounds(words[order])):
-        rows, word = order[start:end], words[order[start]]
-        if not moving[word]:
-            continue
-        # A word moves together with itself, so as its own neighbour it is counted in an extra column.
-        columns = sides[rows] * (classes + 1) + np.where(others[rows] == word, classes, assignment[others[rows]])
-        after, before = np.bincount(columns, counts[rows], 2 * classes + 2).reshape(2, -1)
-        own, profile = assignment[word], (after[:-1], before[:-1], after[-1])
-        gains = joining_gains(pairs, own, *profile)
-        if gains.max() > gains[own] + _LEAST_GAIN:
-            assignment[word] = gains.argmax()
-            pairs = _with_word(_with_word(pairs, own, *(-part for part in profile)), assignment[word], *profile)
-            moved.append(word)
-    return {"word": moved, "class_no": assignment[moved]}
-
-
-def _class_pairs(assignment: np.ndarray, classes: int, block: pa.RecordBatch) -> np.ndarray:
-    words, others, sides, counts = struct_fields(block["contexts"], *_CONTEXT)
-    cells = assignment[words] * classes + assignment[others]
-    return np.bincount(cells, counts * (sides == 0), classes**2).reshape(classes, classes)
+def _deal_contexts(tasks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each pair as a context of both its words, by block and lane.
+
+    The n-th most frequent block has at most an n-th of all counts, so ``tasks / n`` lanes leave each a fair share.
+    """
+    columns = ([batch[name].to_numpy() for name in ("first", "second", "count")] for batch in batches)
+    for first, second, counts in _gathered(columns):
+        blocks, places = np.divmod(np.concatenate([first, second]), _WORDS_PER_BLOCK)
+        slots, others = 2 * places.astype(np.uint8), np.concatenate([second, first])
+        slots[len(first) :] += 1
+        keys = blocks.astype(np.int64) * tasks + others % -(-tasks // (blocks + 1))
+        order = keys.argsort()
+        bounds = run_bounds(keys[order])
+        runs, (block, lane) = list(pairwise(bounds.tolist())), np.divmod(keys[order[bounds[:-1]]], tasks)
+        arrays = {"slots": slots[order], "others": others[order], "counts": counts[order % len(counts)]}
+        packed = {name: [_packed(values[start:end]) for start, end in runs] for name, values in arrays.items()}
+        yield {"block": block, "lane": lane, **packed}
+
+
+def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for (block, lane), rows in _runs(batches, "block", "lane"):
+        for slots, others, counts in _gathered(map(_contexts_in, rows)):
+            keys, places = np.unique(others.astype(np.int64) * _SLOTS + slots, return_inverse=True)
+            arrays = {"slots": keys % _SLOTS, "others": keys // _SLOTS, "counts": np.bincount(places, counts)}
+            yield {"block": [block], "lane": [lane], **{name: [_packed(values)] for name, values in arrays.items()}}
+
+
+def _profiles(assignment: Broadcast, classes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Count each slot's neighbours by class. Those in the block itself, which may move, are counted word by word."""
+    width = classes + _WORDS_PER_BLOCK
+    column_of = assignment.value.astype(np.min_scalar_type(width))
+    for block, rows in _runs(batches, "block"):
+        own, profile = _words_of(block), np.zeros(_SLOTS * width)
+        column_of[own] = classes + np.arange(len(column_of[own]))
+        for slots, others, counts in map(_contexts_in, rows):
+            profile += np.bincount(slots.astype(np.int64) * width + column_of.take(others), counts, len(profile))
+        column_of[own] = assignment.value[own]
+        yield {"block": [block], "profile": [_packed(profile)]}
+
+
+def _exchange_blocks(start: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    assignment, pairs, moving = start.value
+    for block, rows in _runs(batches, "block"):
+        own, profile = _words_of(block), sum(_profile_in(row, len(pairs)) for row in rows)
+        chosen = _exchange_block(assignment[own], pairs, moving[own], profile)
+        moved = np.flatnonzero(chosen != assignment[own])
+        yield {"word": own.start + moved, "class_no": chosen[moved]}
+
+
+def _exchange_block(assignment: np.ndarray, pairs: np.ndarray, moving: np.ndarray, profile: np.ndarray) -> np.ndarray:
+    """The classes of a block's words after each of the ``moving`` ones has had its turn."""
+    assignment, members = assignment.copy(), _members(assignment, len(pairs))
+    for word in np.flatnonzero(moving).tolist():
+        own, column = int(assignment[word]), len(pairs) + word
+        # A word moves together with itself, so as its own neighbour it is in no class.
+        members[column, own] = 0
+        (after, before), doubled = profile[word] @ members, profile[word, 0, column]
+        gains = joining_gains(pairs, own, after, before, doubled)
+        if gains[best := gains.argmax()] > gains[own] + _LEAST_GAIN:
+            assignment[word] = best
+            pairs = _with_word(_with_word(pairs, own, -after, -before, -doubled), best, after, before, doubled)
+        members[column, assignment[word]] = 1
+    return assignment
+
+
+def _class_pairs(assignment: Broadcast, classes: int, batch: pa.RecordBatch) -> np.ndarray:
+    (row,) = batch.to_pylist()
+    members = _members(assignment.value[_words_of(row["block"])], classes)
+    after, words = _profile_in(row, classes)[:, 0], members[classes:]
+    return words.T @ (after[:, :classes] + after[:, classes:] @ words)
+
+
+def _members(assignment: np.ndarray, classes: int) -> np.ndarray:
+    """For each column of a block's profile, a one at its class."""
+    members = np.eye(classes + _WORDS_PER_BLOCK, classes)
+    members[classes + np.arange(len(assignment)), assignment] = 1
+    return members
+
+
+def _words_of(block: int) -> slice:
+    return slice(block * _WORDS_PER_BLOCK, (block + 1) * _WORDS_PER_BLOCK)
+
+
+def _together(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.repartition(*keys).sortWithinPartitions(*keys)
+
+
+def _runs(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple[Any, Iterator[Columns]]]:
+    return groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*keys))
+
+
+def _gathered(parts: Iterable[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
+    """Join sets of columns end to end, until they are long enough to flush."""
+    pending, size = [], 0
+    for part in parts:
+        pending.append(part)
+        size += len(part[0])
+        if size >= _COUNTS_PER_FLUSH:
+            yield [np.concatenate(column) for column in zip(*pending)]
+            pending, size = [], 0
+    if size:
+        yield [np.concatenate(column) for column in zip(*pending)]
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers in the narrowest unsigned type that holds them all."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max()))).tobytes()
+
+
+def _unpacked(data: bytes, length: int) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // length}")
+
+
+def _contexts_in(row: Columns) -> list[np.ndarray]:
+    return [_unpacked(row[name], len(row["slots"])) for name in ("slots", "others", "counts")]
+
+
+def _profile_in(row: Columns, classes: int) -> np.ndarray:
+    cells = _unpacked(row["profile"], _SLOTS * (classes + _WORDS_PER_BLOCK))
+    return cells.reshape(_WORDS_PER_BLOCK, 2, -1).astype(float)
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import random
+import zlib
 from collections import Counter
 from itertools import pairwise
 
@@ -20,6 +21,7 @@ from rowtide.llm.word_classes import exchange_clustering, joining_gains, log_lik
 from tests.llm import brute
 from tests.llm.corpus import documents, odd_docs
 from tests.support.rows import frame
+from tests.support.sessions import session_with
 
 
 def sentences(seed: int, count: int = 20) -> str:
@@ -37,22 +39,31 @@ TRAINING = [*odd_docs(), *((100 + number, sentences(number)) for number in range
 
 @pytest.fixture(scope="module")
 def model(large):
-    return fit_class_model(documents(large, TRAINING), classes=6, sweeps=2, own_units=30, broadcast_words=40)
+    return fit_class_model(documents(large, TRAINING), classes=6, sweeps=2, broadcast_words=40)
 
 
-def test_counts_are_exact_and_probabilities_add_up_to_one(model):
+@pytest.fixture(scope="module")
+def units_of():
+    """The units of words, worked out without the model: by rank if seen ten times, otherwise by ending."""
+    counts = Counter(token for _, text in TRAINING for token in tokens(text))
+    by_rank = sorted((-count, word) for word, count in counts.items() if count >= 10)
+    own = {word: unit for unit, (_, word) in enumerate(by_rank, ENDING_GROUPS)}
+    return lambda words: [own.get(word, zlib.crc32(word[-3:]) % ENDING_GROUPS) for word in words]
+
+
+def test_counts_are_exact_and_probabilities_add_up_to_one(model, units_of):
     counts = Counter(token for _, text in TRAINING for token in tokens(text))
     assert dict(model.vocabulary.collect()) == counts
     assert (model.train_tokens, model.distinct_tokens) == (counts.total(), len(counts))
-    known = model.class_of_unit[model.lexicon.value.look_up(list(counts))[0]]
+    known = model.class_of_unit[units_of(counts)]
     within_class = model.transitions() / model.class_masses()
     total = within_class[:, known] @ list(counts.values()) + within_class[:, model.class_of_unit[:ENDING_GROUPS]].sum(1)
     assert np.allclose(total, 1)
 
 
-def test_scores_equal_a_walk_through_each_text(large, model):
+def test_scores_equal_a_walk_through_each_text(large, model, units_of):
     def classes(text: str | None) -> list[int]:
-        return model.class_of_unit[model.lexicon.value.look_up([END, *tokens(text)])[0]].tolist()
+        return model.class_of_unit[units_of([END, *tokens(text)])].tolist()
 
     pairs = Counter(pair for _, text in TRAINING for pair in pairwise(classes(text)))
     assert pairs == {pair: count for pair, count in np.ndenumerate(model.class_pairs) if count}
@@ -74,6 +85,25 @@ def test_a_stored_model_scores_alike_whatever_part_of_it_is_broadcast(spark, mod
     assert np.allclose(*(sorted(map(tuple, score_documents(docs, either).collect())) for either in (model, loaded)))
 
 
+def test_every_word_seen_ten_times_has_a_unit_of_its_own_however_many_there_are(spark):
+    words = [f"w{number}" for number in range(6000)]
+    docs = [*((number, " ".join(words)) for number in range(10)), (10, "rare " * 9)]
+    model = fit_class_model(documents(spark, docs), classes=4, sweeps=1, broadcast_words=100)
+    assert len(model.class_of_unit) == ENDING_GROUPS + len(words) + 1
+    by_rank = [END, *sorted(word.encode() for word in words)]
+    assert dict(model.units.collect()) == {word: unit for unit, word in enumerate(by_rank, ENDING_GROUPS)}
+    assert model.class_pairs.sum() == model.train_tokens
+
+
+def test_frequent_words_beyond_the_broadcast_head_are_clustered_and_scored_alike(large, model):
+    whole = fit_class_model(documents(large, TRAINING), classes=6, sweeps=2)
+    assert whole.lexicon.value.has_all_units and not model.lexicon.value.has_all_units
+    assert (whole.class_of_unit == model.class_of_unit).all() and (whole.class_pairs == model.class_pairs).all()
+    docs = documents(large, [*odd_docs(), (50, "never seen " * 40), (51, sentences(999))])
+    one, other = (sorted(map(tuple, score_documents(docs, either).fillna(0).collect())) for either in (model, whole))
+    assert np.allclose(one, other, rtol=1e-9)
+
+
 def test_held_out_text_beats_unigrams_and_shuffled_text_does_not(spark):
     model = fit_class_model(documents(spark, [(number, sentences(number)) for number in range(60)]), classes=8)
     shuffled = " ".join(random.Random(0).sample(sentences(999).split(), 60))
@@ -103,6 +133,18 @@ def test_clustering_finds_two_languages_however_the_counts_are_partitioned(spark
     assert one == other and one in ([0] * 10 + [1] * 10, [1] * 10 + [0] * 10)
 
 
+def test_clustering_is_the_same_however_many_lanes_share_a_block(spark):
+    dice = random.Random(0)
+    counts = [(dice.randrange(150), dice.randrange(150), dice.choice([1, 300, 70_000])) for _ in range(3000)]
+    sessions = (session_with(spark, {"spark.sql.shuffle.partitions": lanes}) for lanes in ("1", "9"))
+    frames = (frame(session, "first INT, second INT, count BIGINT", counts) for session in sessions)
+    (whole, _), (split, pairs) = (exchange_clustering(bigrams, 150, 5, 2) for bigrams in frames)
+    expected = np.zeros((5, 5))
+    for first, second, count in counts:
+        expected[split[first], split[second]] += count
+    assert (whole == split).all() and (pairs == expected).all()
+
+
 def test_a_model_of_nothing_knows_no_word(spark):
     model = fit_class_model(documents(spark, []), sweeps=1)
     (row,) = score_documents(documents(spark, [(1, "two words")]), model).collect()

@@ -87,6 +87,20 @@ def test_decimals_dates_and_timestamps_keep_their_value_across_scales_and_units(
     assert decoded(spark, messages, schemas) == [record for _, record in written] + [None] * 3
 
 
+def test_spark_converts_timestamps_after_one_decoding_and_none_wraps_around(spark, capsys):
+    plain = avro.record("A", row=["null", avro.record("Row", at=["null", "long"])])
+    moment = ["null", {"type": "long", "logicalType": "timestamp-millis"}]
+    typed = avro.record("A", row=["null", avro.record("Row", at=moment)])
+    rows = [{"at": 1000}, {"at": None}, None, {"at": 2**62}, {"at": -(2**63)}]
+    messages = [avro.framed(1, plain, {"row": row}) for row in rows]
+    sound = [{"at": datetime(1970, 1, 1, 0, 0, 1, tzinfo=UTC)}, {"at": None}, None]
+    assert decoded(spark, messages, {1: typed}) == [{"row": row} for row in sound] + [None] * 2
+    records = frame(spark, "message BINARY", zip(messages)).select(from_framed_avro("message", {1: typed}).alias("r"))
+    records.where("r IS NOT NULL").select("r.row", "r.row.at").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("decode(message") == 1 and "timestamp_millis" in plan
+
+
 def test_types_that_rows_do_not_have_are_refused_before_any_job_runs():
     with pytest.raises(ValueError, match="unsupported"):
         common_type({1: avro.record("A", tags={"type": "array", "items": "string"})})

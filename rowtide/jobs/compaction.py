@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.paths import parent_folders
-from rowtide.lake.versioned import VersionedTable
+from rowtide.lake.versioned import Commit, VersionedTable
 from rowtide.operators.ordered import KeyOrder, sum_before
 from rowtide.operators.skew import lookup_join, shuffle_width
-from rowtide.workspace import materialize
+from rowtide.workspace import discarding_tables, materialize
 
 ROWS_PER_FILE = 1_000_000
+_MOST_FOLDERS_PER_PARTITION = 32
 
 
-def data_files(table: VersionedTable, version: int | None = None) -> DataFrame:
-    """The ``file``, ``records`` and ``partition`` of every file of a version that has rows."""
+def data_files(table: VersionedTable, version: int | None = None, names: Iterable[str] | None = None) -> DataFrame:
+    """The ``file``, ``records`` and ``partition`` of every file of a version that has rows, in all or some partitions."""
     commit = table.commit_at(version)
-    counted = table.read_with_files(version=commit.version).groupBy(F.col("_file").alias("file")).count()
+    counted = table.read_with_files(names, commit.version).groupBy(F.col("_file").alias("file")).count()
     # The path is a URL, though one in which a plus is no space.
     partition = F.url_decode(F.replace(parent_folders(len(commit.layout), "file"), F.lit("+"), F.lit("%2B")))
     return counted.select("file", F.col("count").alias("records"), partition.alias("partition"))
@@ -39,16 +41,34 @@ def compact(table: VersionedTable, rows_per_file: int = ROWS_PER_FILE) -> DataFr
     # At most one row per partition, which the commit lists anyway.
     untidy = partitions.where(f"files > ceil(total / {rows_per_file}) OR largest > {rows_per_file}").collect()
     if untidy:
-        names = [row["partition"] for row in untidy]
-        new_files = sum(math.ceil(row["total"] / rows_per_file) for row in untidy)
-        # A row's number in its partition is its place in its file plus the rows of the files before. That
-        # names its new file without sorting a partition, so a large partition is written by many tasks.
-        order = KeyOrder.sampled(files, ["partition"], ["file"])
-        starts = order.annotate(files, _start=sum_before(F.col("records"))).selectExpr(
-            "file AS _file", "partition AS _partition", "_start"
-        )
-        arranged = lookup_join(table.read_with_files(names, head.version), starts, ["_file"]).repartition(
-            min(new_files, shuffle_width(table.spark)), "_partition", F.expr(f"(_start + _place) div {rows_per_file}")
-        )
-        table.replace_partitions(arranged.select(*head.struct().names), names, head, rows_per_file)
+        _rewrite(table, head, files, {row["partition"]: row["total"] for row in untidy}, rows_per_file)
     return partitions.select("partition", "files")
+
+
+def compact_crowded(table: VersionedTable, most_folders: int = _MOST_FOLDERS_PER_PARTITION) -> Commit:
+    """Compact the partitions that have collected many folders, as one append per batch does. No other is opened."""
+    head = table.head()
+    crowded = [name for name, folders in head.partitions.items() if len(folders) >= most_folders]
+    if not crowded:
+        return head
+    with discarding_tables():
+        files = materialize(data_files(table, head.version, crowded))
+        totals = dict(files.groupBy("partition").sum("records").collect())
+        return _rewrite(table, head, files, {name: totals.get(name, 0) for name in crowded}, ROWS_PER_FILE)
+
+
+def _rewrite(
+    table: VersionedTable, head: Commit, files: DataFrame, totals: Mapping[str, int], rows_per_file: int
+) -> Commit:
+    """Replace the partitions whose rows ``totals`` counts."""
+    names, new_files = list(totals), sum(math.ceil(total / rows_per_file) for total in totals.values())
+    # A row's number in its partition is its place in its file plus the rows of the files before. That
+    # names its new file without sorting a partition, so a large partition is written by many tasks.
+    order = KeyOrder.sampled(files, ["partition"], ["file"])
+    starts = order.annotate(files, _start=sum_before(F.col("records"))).selectExpr(
+        "file AS _file", "partition AS _partition", "_start"
+    )
+    arranged = lookup_join(table.read_with_files(names, head.version), starts, ["_file"]).repartition(
+        min(new_files or 1, shuffle_width(table.spark)), "_partition", F.expr(f"(_start + _place) div {rows_per_file}")
+    )
+    return table.replace_partitions(arranged.select(*head.struct().names), names, head, rows_per_file)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from rowtide.functions.buckets import bucket_sql
 from rowtide.functions.times import DAY_MS
+from rowtide.jobs.compaction import compact_crowded
 from rowtide.lake.versioned import Position, VersionedTable
 from rowtide.operators.skew import join_on_keys, lookup_join
 from rowtide.workspace import cached
@@ -37,7 +38,7 @@ class Journal(VersionedTable):
     def admit(self, rows: DataFrame, position: Position) -> DataFrame:
         """Append the rows not seen before and return them. Repeating the last batch returns them again."""
         if not self.head().holds(position):
-            head = self.fold_crowded()
+            head = compact_crowded(self)
             with cached(self._conform(head.struct(), rows).distinct()) as distinct:
                 if head.partitions:
                     stored = self.read_partitions(head.partitions_of(distinct))

@@ -22,7 +22,6 @@ from rowtide.session import SPREAD_SMALL_WRITES, listing_in_one_wave, unless_set
 from rowtide.workspace import no_rows
 
 MAIN = "main"
-_MOST_FOLDERS_PER_PARTITION = 32
 _REMEMBERED_LISTINGS = 8
 # Each type can be read from Parquet files that were written with one of those before it.
 _WIDENINGS = (("tinyint", "smallint", "int", "bigint"), ("float", "double"))
@@ -101,7 +100,6 @@ class VersionedTable:
         self._expiries = NumberedNotes(self._files, f"{self.root}/_expiries/{branch}")
         self._head: Commit | None = None
         self._written: list[OwnFolder] = []
-        self._sizes: dict[str, int] = {}
         # Folders never change, so the many files of a large table need not be listed anew for every batch.
         self._listed = lru_cache(_REMEMBERED_LISTINGS)(partial(_read_folders, spark))
 
@@ -219,18 +217,6 @@ class VersionedTable:
         kept = {name: head.partitions[name] for name in head.partitions.keys() - set(names)}
         return self._commit(head, position, partitions=kept | written)
 
-    def fold_crowded(self, most_folders: int = _MOST_FOLDERS_PER_PARTITION) -> Commit:
-        """Join the small folders of partitions that have collected many, as one append per batch does."""
-        head = self.head()
-        crowded = (folders for folders in head.partitions.values() if len(folders) >= most_folders)
-        by_size = (sorted(folders, key=lambda folder: self._bytes([folder]), reverse=True) for folders in crowded)
-        small = {folder for folders in by_size for folder in self._worth_folding(folders)}
-        if not small:
-            return head
-        written = self._write(head, self._arrange(head, self._scan(head.struct(), small)))
-        spared = {name: sorted(set(folders) - small) for name, folders in head.partitions.items()}
-        return self._add(dataclasses.replace(head, partitions=spared), written, None)
-
     def widen(self, schema: StructType) -> Commit:
         """Add the columns that the table lacks, and widen its numbers, to hold rows of ``schema``.
 
@@ -293,23 +279,6 @@ class VersionedTable:
             folders.update(*(branch.commit_at(version).folders() for version in branch.versions()))
         return folders
 
-    def _worth_folding(self, folders: Sequence[str]) -> Sequence[str]:
-        """The last two folders or more, sparing earlier ones that are larger than all after them together.
-
-        A row is thus rewritten about once for each doubling of the data around it.
-        """
-        sizes = [self._bytes([folder]) for folder in folders]
-        spared = len(sizes) - 2
-        while spared and sizes[spared - 1] <= sum(sizes[spared:]):
-            spared -= 1
-        return folders[spared:]
-
-    def _bytes(self, folders: Collection[str]) -> int:
-        # Folders never change, so each is measured once; those no longer asked for are forgotten.
-        wanted = {*folders, *self._head.folders()} if self._head else set(folders)
-        self._sizes = {folder: self._sizes.get(folder) or Files(self.spark, folder).size(folder) for folder in wanted}
-        return sum(self._sizes[folder] for folder in folders)
-
     def _scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)

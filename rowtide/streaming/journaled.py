@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rowtide.envelope import WRITE_OPS, CapturedTable
 from rowtide.functions.times import DAY_MS, MINUTE_MS
+from rowtide.jobs.compaction import compact_crowded
 from rowtide.lake.journal import JOURNAL_BUCKETS, Journal
 from rowtide.lake.keyed import KeyedTable
 from rowtide.lake.versioned import Position, VersionedTable
@@ -156,5 +157,5 @@ class RecreatedKeysJob(JournaledJob):
         # A pair is found by the batch that brings its second half: by its delete if that is new, else its create.
         by_delete = recreations(new, old.union(new), self.table, self.within_ms)
         by_create = recreations(old, new, self.table, self.within_ms)
-        self.alerts.fold_crowded()
+        compact_crowded(self.alerts)
         self.alerts.append(by_delete.union(by_create), position)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.envelope import ALL_OPS, CapturedTable
+from rowtide.jobs.compaction import compact_crowded
 from rowtide.lake.versioned import VersionedTable
 from rowtide.operators.merge import differences, merge_effects
 from rowtide.streaming.merging import MergedBatch
@@ -39,7 +40,7 @@ class RunLog:
         labels = {"batch_no": batch.position.number + 1, "source": self.source, "target_version": batch.version}
         entry = parts.selectExpr(*(f"max({measure}) AS {measure}" for measure in parts.columns))
         entry = entry.withColumn("target_rows", F.col("gained") + self._rows_at(target, batch.version - 1))
-        self.entries.fold_crowded()
+        compact_crowded(self.entries)
         self.entries.append(entry.withColumns({name: F.lit(value) for name, value in labels.items()}), batch.position)
 
     def _rows_at(self, target: VersionedTable, version: int) -> int:
@@ -74,5 +75,5 @@ class ChangeFeed:
         ]
         change_type = "decode(op, 'c', 'insert', 'u', 'update', 'd', 'delete') AS change_type"
         feed = differences(old, new, self.table).selectExpr("*", f"{batch.version} AS version", change_type, *values)
-        self.entries.fold_crowded()
+        compact_crowded(self.entries)
         self.entries.append(feed, batch.position)

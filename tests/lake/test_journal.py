@@ -5,15 +5,16 @@ from functools import partial
 from pyspark.sql.types import StructType
 
 from rowtide.functions.times import DAY_MS
+from rowtide.jobs.compaction import compact_crowded
 from rowtide.lake.journal import Journal
 from rowtide.lake.versioned import Position
 from tests.support.rows import bag, frame
 
 
-def test_each_row_is_admitted_once_also_after_folders_were_folded(any_size, tmp_path):
+def test_each_row_is_admitted_once_also_after_folders_were_folded(any_size, tmp_path, monkeypatch):
     schema = StructType.fromDDL("ts_ms BIGINT, note STRING")
     journal = Journal.declare(any_size, str(tmp_path), schema, ["note"], buckets=1)
-    journal.fold_crowded = partial(journal.fold_crowded, most_folders=2)
+    monkeypatch.setattr("rowtide.lake.journal.compact_crowded", partial(compact_crowded, most_folders=2))
 
     def admit(number, rows):
         return bag(journal.admit(frame(any_size, schema, rows), Position("stream", number)))

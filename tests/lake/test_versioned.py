@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from rowtide.files import Files
+from rowtide.jobs.compaction import compact_crowded
 from rowtide.lake.versioned import CommitConflictError, Position, UnknownCommitError, VersionedTable
 from tests.support.faults import failing_once
 from tests.support.rows import bag, frame, land_file
@@ -77,14 +78,24 @@ def test_appended_rows_are_not_confused_with_rewritten_ones(table, numbers):
         table.read_appended(2, 3)
 
 
-def test_folding_joins_small_folders_and_spares_large_ones(table, numbers):
-    (large,) = table.append(numbers(*range(0, 10_000, 2))).folders()
+def test_a_crowded_partition_is_compacted_whole_and_others_keep_their_folders(table, numbers):
+    table.append(numbers(*range(0, 10_000, 2)))
     table.append(numbers(-2, 1))
-    assert table.fold_crowded(most_folders=3).version == 2
-    table.append(numbers(-4))
-    folded = table.fold_crowded(most_folders=3)
-    assert len(folded.partitions["odd=0"]) == 2 and large in folded.folders()
-    assert held(table.read()) == held(table.read(folded.version - 1))
+    assert compact_crowded(table, most_folders=3).version == 2
+    crowded = table.append(numbers(-4, 3), Position("stream", 7))
+    compacted = compact_crowded(table, most_folders=3)
+    assert len(compacted.partitions["odd=0"]) == len(table.read_partitions(["odd=0"]).inputFiles()) == 1
+    assert compacted.changed_since(crowded) == ["odd=0"] and compacted.positions == crowded.positions
+    assert held(table.read()) == held(table.read(compacted.version - 1))
+
+
+@pytest.mark.parametrize("values", [[], [1, 1, 2]])
+def test_folders_without_rows_are_compacted_away_in_a_table_without_partitions(spark, tmp_path, numbers, values):
+    table = VersionedTable(spark, str(tmp_path)).create(StructType.fromDDL("n INT"))
+    table.append(numbers(*values))
+    table.append(numbers())
+    assert len(compact_crowded(table, most_folders=2).folders()) == 1
+    assert held(table.read()) == values
 
 
 def test_a_branch_does_not_touch_the_one_it_started_from(spark, table, numbers):

@@ -8,28 +8,28 @@ as the context of a first word. All counts are exact and cover the whole trainin
 Every word that was seen ten times is a *unit* of its own and is clustered by its own neighbours. Rare and unknown
 words have too few for that, so those with like endings are tied into one unit; each still has its own emission
 probability. The vocabulary and its units grow with the corpus and stay tables: the head is broadcast, and all other
-words are joined to them.
+words are joined to them, with the units of their two neighbours at hand.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, repeat
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import as_lists, bounds_of
-from rowtide.llm.tasks import Columns, map_batches, map_partitions, share
+from rowtide.llm.tasks import Columns, map_partitions, share
 from rowtide.llm.texts import texts_of
-from rowtide.llm.word_classes import exchange_clustering
+from rowtide.llm.word_classes import Pairs, exchange_clustering
 from rowtide.operators.skew import lookup_join
 from rowtide.session import use_plain_unions
 from rowtide.workspace import discard, materialize
@@ -42,31 +42,32 @@ BROADCAST_WORDS = 250_000
 
 _ENDING_BYTES = 3
 _LEAST_COUNT_OF_OWN_UNIT = 10
-# How much a task counts on its own before it hands the counts to Spark.
-_WORDS_PER_FLUSH, _PAIRS_PER_FLUSH = 500_000, 4_000_000
-_PAIRS_PER_BATCH = 100_000
-# Two units in a row. Where a word is given too, the pair is *open*: that word may yet prove to have a unit of its own.
-_PAIR = "first INT, second INT, first_word BINARY, second_word BINARY"
+# How much a task adds up on its own before it hands the sums to Spark: bytes of words, and batches of scored tokens.
+_BYTES_PER_FLUSH, _BATCHES_PER_FLUSH = 48 << 20, 50
+# Arrow hashes the head anew for each batch of texts that is looked up in it, so batches should not be small.
+_BYTES_PER_LOOKUP = 4 << 20
+# A token outside the head is *open*: it may yet prove to have a unit of its own instead of its group of endings. It
+# answers for the pair with the unit before it, and for that with the unit after it unless that token is open too.
+_OPEN = -1
+_TOKEN = "word BINARY, ending INT, before INT, after INT"
+# The open tokens of a text. Those that follow another one are ``chained`` to its word.
+_OPEN_TOKENS = f"rest ARRAY<STRUCT<{_TOKEN}>>, chained ARRAY<STRUCT<{_TOKEN}, word_before BINARY>>"
 
 
 class Lexicon:
     """The head of the vocabulary by rank. The ``own_units`` words that are clustered singly may reach beyond it."""
 
-    def __init__(self, words: Sequence[bytes], counts: np.ndarray, own_units: int) -> None:
+    def __init__(self, words: pa.Array, counts: np.ndarray, own_units: int) -> None:
         self.unit_count = ENDING_GROUPS + own_units
         self.has_all_units = own_units <= len(words)
-        self._ranks = {word: rank for rank, word in enumerate(words)}
-        # Rank -1, that of a word outside the head, finds the zeros at the end.
-        self._counts = np.append(counts, 0)
-        own = range(ENDING_GROUPS, self.unit_count)[: len(words)]
-        self._units = np.array([*own, *map(_ending_group, words[own_units:]), 0])
+        self._words = words
+        # Rank -1, that of a word outside the head, finds the values at the end.
+        self.counts = np.append(counts, 0)
+        own = ENDING_GROUPS + np.arange(min(own_units, len(words)))
+        self.units = np.concatenate([own, _ending_groups(words[len(own) :]), [_OPEN]], dtype=np.int32)
 
-    def look_up(self, tokens: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The unit and the count of each token. Outside the head they are given as its group of endings and 0."""
-        ranks = np.fromiter(map(self._ranks.get, tokens, repeat(-1)), np.int64, len(tokens))
-        units, outside = self._units[ranks], np.flatnonzero(ranks < 0)
-        units[outside] = [_ending_group(tokens[place]) for place in outside.tolist()]
-        return units, self._counts[ranks]
+    def ranks(self, tokens: pa.Array) -> np.ndarray:
+        return pc.index_in(tokens, self._words).fill_null(-1).to_numpy()
 
 
 @dataclass(frozen=True)
@@ -108,11 +109,14 @@ def fit_class_model(
     vocabulary = materialize(_summed(map_partitions(texts, _count_words, "word BINARY, count BIGINT")))
     units = _own_units(vocabulary)
     lexicon = _head_of(vocabulary, units.count(), broadcast_words)
-    shared, schema = share(docs.sparkSession, lexicon), f"{_PAIR}, count BIGINT"
-    pairs = materialize(map_partitions(texts, lambda batches: _count_pairs(shared.value, batches), schema))
-    bigrams = (pairs if lexicon.has_all_units else _settled(pairs, units)).select("first", "second", "count")
-    clustering = exchange_clustering(bigrams, lexicon.unit_count, classes, sweeps)
-    discard(pairs)
+    shared = share(docs.sparkSession, lexicon)
+    coded = materialize(_map_texts(texts, partial(_code_texts, shared), f"units BINARY, {_OPEN_TOKENS}"))
+    bigrams = coded.select("units")
+    if not lexicon.has_all_units:
+        settled = _settled(coded, units, units).select("before", "unit", "after")
+        bigrams = bigrams.unionByName(settled, allowMissingColumns=True)
+    clustering = exchange_clustering(bigrams, lexicon.unit_count, classes, sweeps, _pairs_in)
+    discard(coded)
     return ClassModel(vocabulary, units, *_totals(vocabulary), shared, *clustering)
 
 
@@ -142,24 +146,19 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     """
     steps = np.log10(np.maximum(model.transitions(), np.finfo(float).tiny) / np.maximum(model.class_masses(), 1))
     lexicon, classes = model.lexicon, share(docs.sparkSession, model.class_of_unit)
-    schema = (
-        "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, unigram_score DOUBLE, score DOUBLE, "
-        f"rest ARRAY<BINARY>, open_pairs ARRAY<STRUCT<{_PAIR}>>"
-    )
-    scored = map_batches(texts_of(docs), lambda batch: _score_head(lexicon.value, classes.value, steps, batch), schema)
+    schema = f"doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, unigram_score DOUBLE, score DOUBLE, {_OPEN_TOKENS}"
+    scored = _map_texts(texts_of(docs), partial(_score_head, lexicon, classes, steps), schema)
     scored = materialize(scored.withColumn("row_no", F.monotonically_increasing_id()))
 
-    # An unknown word counts once, which adds nothing to a sum of logarithms.
+    settled = _settled(scored, model.units, model.vocabulary.join(model.units, "word", "left"), "row_no")
+    settled = settled.selectExpr("row_no", "before", "unit", "after", "zeroifnull(count) AS count")
+    # After the join a task holds few tokens of any one text, so adding up pays only once they are together again.
+    schema = "row_no BIGINT, n BIGINT, unigram DOUBLE, score DOUBLE"
     rest = (
-        lookup_join(scored.select("row_no", F.explode("rest").alias("word")), model.vocabulary, ["word"], "inner")
+        map_partitions(settled.repartition("row_no"), partial(_score_rest, classes, steps), schema)
         .groupBy("row_no")
-        .agg(F.expr("struct(count(*) AS n, sum(log10(count + 1)) AS unigram, sum(log10(count)) AS emitted) AS more"))
+        .agg(F.expr("struct(sum(n) AS n, sum(unigram) AS unigram, sum(score) AS score) AS more"))
     )
-    if not lexicon.value.has_all_units:
-        pairs = _settled(scored.select("row_no", F.inline("open_pairs")), model.units)
-        late = map_batches(pairs, partial(_score_pairs, classes, steps), "row_no BIGINT, late DOUBLE")
-        scored = scored.join(late.groupBy("row_no").agg(F.sum("late").alias("late")), "row_no", "left")
-        scored = scored.withColumn("score", F.expr("score + zeroifnull(late)"))
     add_one_total = model.train_tokens + model.distinct_tokens + 1
     return (
         scored.join(rest, "row_no", "left")
@@ -168,7 +167,7 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
             "n_tokens",
             "n_known + zeroifnull(more.n) AS n_known",
             f"unigram_score + zeroifnull(more.unigram) - n_tokens * log10({add_one_total}) AS unigram_score",
-            "score + zeroifnull(more.emitted) AS score",
+            "score + zeroifnull(more.score) AS score",
         )
         .withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
     )
@@ -187,21 +186,23 @@ def _own_units(vocabulary: DataFrame) -> DataFrame:
 
 
 def _head_of(vocabulary: DataFrame, own_units: int, words: int) -> Lexicon:
+    if own_units >= words:
+        vocabulary = vocabulary.where(F.col("count") >= _LEAST_COUNT_OF_OWN_UNIT)
     head = vocabulary.orderBy(F.desc("count"), "word").limit(words).toArrow()
-    return Lexicon(head["word"].to_pylist(), head["count"].to_numpy(), own_units)
+    return Lexicon(head["word"].combine_chunks(), head["count"].to_numpy(), own_units)
 
 
-def _settled(pairs: DataFrame, units: DataFrame) -> DataFrame:
-    """Give the words of open pairs their own units, where they have any. Only those pairs are shuffled."""
-    use_plain_unions(pairs.sparkSession)
-    settled = pairs
-    for side in ("first", "second"):
-        word = f"{side}_word"
-        is_open, lookup = F.col(word).isNotNull(), units.withColumnRenamed("word", word)
-        found = lookup_join(settled.where(is_open), lookup, [word], sample=pairs.where(is_open))
-        found = found.withColumn(side, F.coalesce("unit", side)).drop("unit")
-        settled = settled.where(~is_open).unionByName(found).drop(word)
-    return settled
+def _settled(texts: DataFrame, units: DataFrame, lookup: DataFrame, *keep: str) -> DataFrame:
+    """The open tokens of the texts with their final units, and with all else that ``lookup`` has on their words."""
+    use_plain_unions(texts.sparkSession)
+    rest, chained = (texts.select(*keep, F.inline(name)) for name in ("rest", "chained"))
+    # The search for hot keys need not read more than the words.
+    words = texts.select(F.explode(F.concat("rest.word", "chained.word")).alias("word"))
+    words_before = texts.select(F.explode("chained.word_before").alias("word_before"))
+    chained = lookup_join(chained, units.withColumnRenamed("word", "word_before"), ["word_before"], sample=words_before)
+    chained = chained.withColumn("before", F.coalesce("unit", "before")).select(*rest.columns)
+    found = lookup_join(rest.union(chained), lookup, ["word"], sample=words, hashed=True)
+    return found.withColumn("unit", F.coalesce("unit", "ending"))
 
 
 def _totals(vocabulary: DataFrame) -> tuple[int, int]:
@@ -209,86 +210,100 @@ def _totals(vocabulary: DataFrame) -> tuple[int, int]:
 
 
 def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*counts.columns[:-1]).agg(F.sum("count").alias("count"))
+    # The tasks have added up their own counts, so nothing is left to combine ahead of the shuffle.
+    return counts.repartition("word").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _ending_group(word: bytes) -> int:
-    return zlib.crc32(word[-_ENDING_BYTES:]) % ENDING_GROUPS
+def _map_texts(texts: DataFrame, kernel: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+    return map_partitions(texts, partial(map, kernel), schema, text_bytes=_BYTES_PER_LOOKUP)
 
 
-def _tokens(batch: pa.RecordBatch) -> tuple[list[bytes], np.ndarray]:
-    """The tokens of all texts end to end, and the bounds of the texts."""
-    texts = [text.lower().split() for text in batch["text"].to_pylist()]
-    for words in texts:
-        words.append(END)
-    return list(chain.from_iterable(texts)), bounds_of([len(words) for words in texts])
+def _ending_groups(words: pa.Array) -> np.ndarray:
+    endings = pc.binary_replace_slice(words, 0, -_ENDING_BYTES, b"").dictionary_encode()
+    groups = [zlib.crc32(ending) % ENDING_GROUPS for ending in endings.dictionary.to_pylist()]
+    return np.array(groups, np.int32)[endings.indices.to_numpy()]
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    counts: Counter[bytes] = Counter()
-    for batch in batches:
-        counts.update(_tokens(batch)[0])
-        if len(counts) >= _WORDS_PER_FLUSH:
-            yield {"word": list(counts), "count": list(counts.values())}
-            counts.clear()
-    yield {"word": list(counts), "count": list(counts.values())}
-
-
-def _open_pairs(
-    lexicon: Lexicon, tokens: list[bytes], units: np.ndarray, counts: np.ndarray
-) -> tuple[np.ndarray, dict[str, pa.Array]]:
-    """The places of the tokens that end an open pair, and those pairs."""
-    unsure = (counts == 0) & (not lexicon.has_all_units)
-    places, numbers = np.flatnonzero(unsure | np.roll(unsure, 1)), np.cumsum(unsure) - 1
-    words = pa.array([tokens[place] for place in np.flatnonzero(unsure).tolist()], pa.binary())
-    sides = {"first": places - 1, "second": places}
-    return places, {
-        **{side: pa.array(units[at], pa.int32()) for side, at in sides.items()},
-        **{f"{side}_word": words.take(pa.array(numbers[at], mask=~unsure[at])) for side, at in sides.items()},
-    }
+def _tokens(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    """The tokens of all texts end to end, and the bounds of the texts."""
+    # These functions go byte by byte, so the texts need not be valid UTF-8.
+    split = pc.ascii_split_whitespace(pc.ascii_lower(batch["text"].cast(pa.binary()).view(pa.string())))
+    pieces = split.flatten().view(pa.binary())
+    # Blanks at either end of a text leave an empty piece.
+    words = np.flatnonzero(pc.binary_length(pieces).to_numpy() > 0)
+    bounds = np.searchsorted(words, split.offsets.to_numpy())
+    tokens = pa.concat_arrays([pieces, pa.array([END])]).take(np.insert(words, bounds[1:], len(pieces)))
+    return tokens, bounds + np.arange(len(bounds))
 
 
-def _count_pairs(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    pending: list[np.ndarray] = []
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    pending: list[pa.Array] = []
 
     def flush() -> Columns:
-        pairs, counts = np.unique(np.concatenate(pending), return_counts=True)
+        words, counts = pa.chunked_array(pending, pa.binary()).value_counts().flatten()
         pending.clear()
-        first, second = (units.astype(np.int32) for units in np.divmod(pairs, lexicon.unit_count))
-        no_words = pa.nulls(len(pairs), pa.binary())
-        return {"first": first, "second": second, "first_word": no_words, "second_word": no_words, "count": counts}
-
-    def in_pieces(columns: Columns) -> Iterator[Columns]:
-        for start in range(0, len(columns["count"]), _PAIRS_PER_BATCH):
-            yield {name: values[start : start + _PAIRS_PER_BATCH] for name, values in columns.items()}
+        return {"word": words, "count": counts}
 
     for batch in batches:
-        tokens, _ = _tokens(batch)
-        units, counts = lexicon.look_up(tokens)
-        places, open_pairs = _open_pairs(lexicon, tokens, units, counts)
-        yield from in_pieces({**open_pairs, "count": np.ones(len(places), np.int64)})
-        pairs = np.delete(np.roll(units, 1) * lexicon.unit_count + units, places)
-        pending.append(pairs.astype(np.min_scalar_type(lexicon.unit_count**2)))
-        if sum(map(len, pending)) >= _PAIRS_PER_FLUSH:
-            yield from in_pieces(flush())
-    if pending:
-        yield from in_pieces(flush())
+        pending.append(_tokens(batch)[0])
+        if sum(tokens.nbytes for tokens in pending) >= _BYTES_PER_FLUSH:
+            yield flush()
+    yield flush()
+
+
+def _open_tokens(tokens: pa.Array, bounds: np.ndarray, units: np.ndarray) -> Columns:
+    places = np.flatnonzero(units == _OPEN)
+    words, texts = tokens.take(places), np.searchsorted(bounds, places, "right") - 1
+    # A text is a ring, since its end mark also stands before its first word.
+    first, last = bounds[texts], bounds[texts + 1] - 1
+    previous, following = np.where(places == first, last, places - 1), np.where(places == last, first, places + 1)
+    endings, before = _ending_groups(words), units[previous]
+    is_chained = before == _OPEN
+    links = np.searchsorted(places, previous[is_chained])
+    before[is_chained] = endings[links]
+    rows = pa.record_batch({"word": words, "ending": endings, "before": before, "after": units[following]})
+
+    def per_text(chosen: np.ndarray, **more: pa.Array) -> pa.ListArray:
+        fields = [*rows.filter(chosen).columns, *more.values()]
+        structs = pa.StructArray.from_arrays(fields, [*rows.schema.names, *more])
+        return as_lists(structs, np.searchsorted(places[chosen], bounds))
+
+    return {"rest": per_text(~is_chained), "chained": per_text(is_chained, word_before=words.take(links))}
+
+
+def _code_texts(lexicon: Broadcast, batch: pa.RecordBatch) -> Columns:
+    """Each text as the packed ``units`` of its tokens, and those of them that are still open."""
+    tokens, bounds = _tokens(batch)
+    units = lexicon.value.units[lexicon.value.ranks(tokens)]
+    if lexicon.value.has_all_units:
+        outside = np.flatnonzero(units == _OPEN)
+        units[outside] = _ending_groups(tokens.take(outside))
+    packed = [units[start:end].tobytes() for start, end in pairwise(bounds.tolist())]
+    return {"units": packed, **_open_tokens(tokens, bounds, units)}
 
 
-def _score_pairs(class_of_unit: Broadcast, steps: np.ndarray, batch: pa.RecordBatch) -> Columns:
-    first, second = (class_of_unit.value[batch[side].to_numpy()] for side in ("first", "second"))
-    return {"row_no": batch["row_no"], "late": steps[first, second]}
+def _pairs_in(batch: pa.RecordBatch) -> Pairs:
+    """The pairs of coded texts in which no token is open, and those for which settled tokens answer."""
+    units = np.frombuffer(b"".join(batch["units"].drop_null().to_pylist()), np.int32)
+    first, second = np.roll(units, 1), units
+    if "unit" in batch.schema.names:
+        before, unit, after = (batch[name].drop_null().to_numpy() for name in ("before", "unit", "after"))
+        first, second = np.concatenate([first, before, unit]), np.concatenate([second, unit, after])
+    closed = (first != _OPEN) & (second != _OPEN)
+    return [first[closed], second[closed]]
 
 
-def _score_head(lexicon: Lexicon, class_of_unit: np.ndarray, steps: np.ndarray, batch: pa.RecordBatch) -> Columns:
-    """The transitions and the counts that the head knows, and lists of the ``rest`` and the ``open_pairs``."""
-    tokens, bounds = _tokens(batch)
-    units, counts = lexicon.look_up(tokens)
-    classes, outside = class_of_unit[units], np.flatnonzero(counts == 0)
-    rest = pa.array([tokens[place] for place in outside.tolist()], pa.binary())
-    places, pairs = _open_pairs(lexicon, tokens, units, counts)
-    transitions = steps[np.roll(classes, 1), classes]
-    transitions[places] = 0
+def _transitions(class_of_unit: np.ndarray, steps: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The step of each pair of units, or 0 where one of them is open."""
+    return np.where((first == _OPEN) | (second == _OPEN), 0, steps[class_of_unit[first], class_of_unit[second]])
+
+
+def _score_head(lexicon: Broadcast, classes: Broadcast, steps: np.ndarray, batch: pa.RecordBatch) -> Columns:
+    """The transitions and the counts that the head knows, and the open tokens."""
+    (tokens, bounds), counts = _tokens(batch), lexicon.value.counts
+    ranks = lexicon.value.ranks(tokens)
+    units = lexicon.value.units[ranks]
+    transitions = _transitions(classes.value, steps, np.roll(units, 1), units)
 
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, bounds[:-1])
@@ -296,9 +311,22 @@ def _score_head(lexicon: Lexicon, class_of_unit: np.ndarray, steps: np.ndarray,
     return {
         "doc_id": batch["doc_id"],
         "n_tokens": np.diff(bounds),
-        "n_known": per_text(np.sign(counts)),
-        "unigram_score": per_text(np.log10(counts + 1)),
-        "score": per_text(transitions + np.log10(np.maximum(counts, 1))),
-        "rest": as_lists(rest, np.searchsorted(outside, bounds)),
-        "open_pairs": as_lists(pa.record_batch(pairs).to_struct_array(), np.searchsorted(places, bounds)),
+        "n_known": per_text(np.sign(counts)[ranks]),
+        "unigram_score": per_text(np.log10(counts + 1)[ranks]),
+        "score": per_text(transitions + np.log10(np.maximum(counts, 1))[ranks]),
+        **_open_tokens(tokens, bounds, units),
     }
+
+
+def _score_rest(classes: Broadcast, steps: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """What settled tokens add to their texts. An unknown word counts once, which adds nothing to the logarithms."""
+    step = partial(_transitions, classes.value, steps)
+    for tokens in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_FLUSH)):
+        before, unit, after, counts = (tokens[name].to_numpy() for name in ("before", "unit", "after", "count"))
+        rows, texts = np.unique(tokens["row_no"].to_numpy(), return_inverse=True)
+        yield {
+            "row_no": rows,
+            "n": np.bincount(texts[counts > 0], minlength=len(rows)),
+            "unigram": np.bincount(texts, np.log10(counts + 1)),
+            "score": np.bincount(texts, step(before, unit) + step(unit, after) + np.log10(np.maximum(counts, 1))),
+        }

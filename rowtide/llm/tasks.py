@@ -36,12 +36,13 @@ def map_partitions(
     kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: str,
     max_rows: int = _BATCH_ROWS,
+    text_bytes: int = _TEXT_BYTES,
 ) -> DataFrame:
     """Stream each partition through ``kernel``, in batches of bounded rows and of bounded bytes of ``text``."""
     output = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in kernel(piece for batch in batches for piece in _pieces(batch, max_rows)):
+        for columns in kernel(piece for batch in batches for piece in _pieces(batch, max_rows, text_bytes)):
             yield pa.RecordBatch.from_pydict(columns, output)
 
     return rows.mapInArrow(run, schema)
@@ -85,9 +86,9 @@ class _Packed:
         return pickle.loads, (self.payload,)
 
 
-def _pieces(batch: pa.RecordBatch, max_rows: int) -> Iterator[pa.RecordBatch]:
+def _pieces(batch: pa.RecordBatch, max_rows: int, text_bytes: int) -> Iterator[pa.RecordBatch]:
     piece_numbers = np.arange(len(batch)) // max_rows
     if "text" in batch.schema.names:
-        piece_numbers += np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // _TEXT_BYTES
+        piece_numbers += np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // text_bytes
     for start, end in pairwise(run_bounds(piece_numbers)):
         yield batch.slice(start, end - start)

@@ -11,9 +11,9 @@ up its own by class, into a *profile* whose size does not depend on the vocabula
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import groupby, pairwise
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
+from itertools import batched, groupby, pairwise, starmap
 from operator import itemgetter
 from typing import Any
 
@@ -22,40 +22,65 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from rowtide.llm.arrays import run_bounds
+from rowtide.llm.arrays import bounds_of, run_bounds
 from rowtide.llm.tasks import Columns, map_partitions, share, sum_arrays
 from rowtide.operators.skew import shuffle_width
 from rowtide.workspace import discard, materialize
 
+# The first words of some pairs, their second words and, unless each pair counts once, their counts.
+Pairs = list[np.ndarray]
+
 _WORDS_PER_BLOCK = 64
 # Blocks do not see each other's moves, so at most this share of the words may move in a sweep.
 _MOVING_SHARE = 0.6
 # A gain in log likelihood below this is rounding noise.
 _LEAST_GAIN = 1e-6
+# Rounding moves no gain by more than this share of the terms of the log likelihood.
+_ROUNDING = 1e-13
 # Each word of a block has two slots: one for the words after it, and one for those before it.
 _SLOTS = 2 * _WORDS_PER_BLOCK
-# Some of a block's contexts, as three packed arrays: how often which other word stands in which slot.
-_CONTEXTS = "block INT, lane INT, slots BINARY, others BINARY, counts BINARY"
-# How many counts a task gathers before it sorts them and hands them on.
-_COUNTS_PER_FLUSH = 500_000
-_ROWS_PER_BATCH = 64
-
-
-def exchange_clustering(bigrams: DataFrame, words: int, classes: int, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
+# Some of a block's contexts. Each of the ``size`` packed keys stands for another word in a slot. Most were seen once;
+# the first ``repeated`` were not, and only they have counts.
+_CONTEXTS = "block INT, size INT, keys BINARY, repeated INT, counts BINARY"
+# Contexts on their way through the shuffle, where sorted keys are given by their gaps.
+_DEALT = "block INT, lane INT, size INT, gaps BINARY, counts BINARY"
+# The profile of a block or, once in each task, the class pair counts of all its profiles.
+_PROFILES = "block INT, profile BINARY, pairs BINARY"
+# How many contexts a task gathers before it sorts them and hands them on, ahead of the shuffle and behind it.
+_CONTEXTS_PER_DEAL, _COUNTS_PER_FLUSH = 3_000_000, 500_000
+_BIGRAM_ROWS_PER_BATCH, _ROWS_PER_BATCH = 1_000, 64
+# So many blocks take their turns side by side, each with class counts of its own.
+_BLOCKS_IN_STEP = 64
+
+
+def _pairs_in_rows(batch: pa.RecordBatch) -> Pairs:
+    return [batch[name].to_numpy() for name in ("first", "second", "count")]
+
+
+def exchange_clustering(
+    bigrams: DataFrame,
+    words: int,
+    classes: int,
+    sweeps: int,
+    pairs_in: Callable[[pa.RecordBatch], Pairs] = _pairs_in_rows,
+) -> tuple[np.ndarray, np.ndarray]:
     """The class of each word, and how often each class follows each other.
 
-    ``bigrams`` has ``first`` and ``second``, numbered below ``words``, and a ``count``; rows of one pair add up. Work
-    is spread best if frequent words have low numbers. A sweep that does not raise the likelihood is taken back, and
+    ``bigrams`` has ``first`` and ``second``, numbered below ``words``, and a ``count``; rows of one pair add up. A
+    table that holds many pairs in a row is much cheaper, and ``pairs_in`` says how to read a batch of it. Work is
+    spread best if frequent words have low numbers. A sweep that does not raise the likelihood is taken back, and
     half as many words move in the next.
     """
     spark = bigrams.sparkSession
-    dealt = map_partitions(bigrams, partial(_deal_contexts, shuffle_width(spark)), _CONTEXTS)
+    deal = partial(_deal_contexts, words, shuffle_width(spark))
+    dealt = map_partitions(bigrams, lambda batches: deal(map(pairs_in, batches)), _DEALT, _BIGRAM_ROWS_PER_BATCH)
     contexts = materialize(map_partitions(_together(dealt, "block", "lane"), _sum_contexts, _CONTEXTS, _ROWS_PER_BATCH))
 
     def profiles_under(assignment: np.ndarray) -> tuple[DataFrame, np.ndarray]:
-        shared, schema = share(spark, assignment), "block INT, profile BINARY"
-        profiles = materialize(map_partitions(contexts, partial(_profiles, shared, classes), schema, _ROWS_PER_BATCH))
-        pairs = sum_arrays(profiles, partial(_class_pairs, shared, classes), (classes, classes), max_rows=1)
+        shared = share(spark, assignment)
+        kernel = partial(_profiles, shared, classes)
+        profiles = materialize(map_partitions(contexts, kernel, _PROFILES, _ROWS_PER_BATCH))
+        pairs = sum_arrays(profiles.select("pairs").dropna(), partial(_total_pairs, classes), (classes, classes))
         shared.unpersist()
         return profiles, pairs
 
@@ -65,7 +90,8 @@ def exchange_clustering(bigrams: DataFrame, words: int, classes: int, sweeps: in
     for _ in range(sweeps):
         start = share(spark, (assignment, pairs, random.random(words) < moving_share))
         exchange, schema = partial(_exchange_blocks, start), "word INT, class_no INT"
-        moves = map_partitions(_together(profiles, "block"), exchange, schema, _ROWS_PER_BATCH).toArrow()
+        by_block = _together(profiles.select("block", "profile").dropna(), "block")
+        moves = map_partitions(by_block, exchange, schema, _ROWS_PER_BATCH).toArrow()
         start.unpersist()
         proposal = assignment.copy()
         proposal[moves["word"].to_numpy()] = moves["class_no"].to_numpy()
@@ -92,107 +118,181 @@ def joining_gains(pairs: np.ndarray, own: int, after: np.ndarray, before: np.nda
 
     ``after`` and ``before`` count its neighbours by class, and ``doubled`` the times that it follows itself.
     """
-    rest = _with_word(pairs, own, -after, -before, -doubled)
+    word = _Words(np.array([own]), np.array([[after, before]]), np.array([doubled]))
+    counts = _ClassCounts(pairs, word.neighbours + doubled)
+    return counts.gains(word, np.zeros(len(pairs), int), np.arange(len(pairs)))
 
-    def growth(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
-        return _x_log_x(counts + added) - _x_log_x(counts)
 
-    # Most words have neighbours in few of the classes, and the others add nothing.
-    neighbours = np.concatenate([after, before])
-    (met,) = neighbours.nonzero()
-    across = growth(np.concatenate([rest.T, rest])[met], neighbours[met, None]).sum(axis=0)
-    inner, as_first, as_second = rest.diagonal(), rest.sum(axis=1) + before, rest.sum(axis=0) + after
-    raising = [inner + after + before + doubled, inner, as_first, as_second]
-    lowering = [inner + after, inner + before, as_first + (after.sum() + doubled), as_second + (before.sum() + doubled)]
-    raised, lowered = _x_log_x(np.array([raising, lowering]))
-    return across + (raised - lowered).sum(axis=0)
+class _Words:
+    """One word of each of several blocks: its class, its neighbours by side and class, and how often it is doubled."""
 
+    def __init__(self, own: np.ndarray, neighbours: np.ndarray, doubled: np.ndarray) -> None:
+        self.own, self.neighbours, self.doubled = own, neighbours, doubled
+        self.totals = neighbours.sum(axis=2) + doubled[:, None]
 
-def _with_word(pairs: np.ndarray, class_no: int, after: np.ndarray, before: np.ndarray, doubled: float) -> np.ndarray:
-    pairs = pairs.copy()
-    pairs[class_no] += after
-    pairs[:, class_no] += before
-    pairs[class_no, class_no] += doubled
-    return pairs
 
+class _ClassCounts:
+    """A copy of the class pair counts for each of several blocks.
 
-def _deal_contexts(tasks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Each pair as a context of both its words, by block and lane.
+    By block, side and class, no word has more neighbours than ``most``. Adding n to a count x raises x log x by at
+    most n times its slope at x + n / 2, so a product with the slopes rules out most classes without any logarithm.
+    """
+
+    def __init__(self, pairs: np.ndarray, most: np.ndarray) -> None:
+        self._pairs = np.tile(pairs.astype(float), (len(most), 1, 1))
+        self._totals = np.tile(np.array([pairs.sum(axis=1), pairs.sum(axis=0)], float), (len(most), 1, 1))
+        self._after, self._before = np.maximum(most, 1).swapaxes(0, 1) / 2
+        self._slopes = _slope(self._pairs + self._after[:, None] + self._before[:, :, None])
+        self._rounding = _LEAST_GAIN + _ROUNDING * _x_log_x(self._totals[0]).sum()
+
+    def best_classes(self, words: _Words, moving: np.ndarray) -> np.ndarray:
+        """The class that gains most by each ``moving`` word, just as if the gains of all had been worked out."""
+        blocks, ceilings = np.arange(len(moving)), self._ceilings(words)
+        gains, likely = np.full(ceilings.shape, -np.inf), np.zeros(ceilings.shape, bool)
+        likely[blocks, words.own] = likely[blocks, ceilings.argmax(axis=1)] = moving
+        gains[likely] = self.gains(words, *likely.nonzero())
+        possible = (ceilings + self._rounding >= gains.max(axis=1, keepdims=True)) & moving[:, None] & ~likely
+        if possible.any():
+            gains[possible] = self.gains(words, *possible.nonzero())
+        return np.where(gains.max(axis=1) > gains[blocks, words.own] + _LEAST_GAIN, gains.argmax(axis=1), words.own)
+
+    def gains(self, words: _Words, blocks: np.ndarray, to: np.ndarray) -> np.ndarray:
+        """Take the word of each of these blocks out of its class: what would class ``to`` gain by taking it in?"""
+        own, neighbours, doubled = words.own[blocks], words.neighbours[blocks], words.doubled[blocks]
+        trials, stays = np.arange(len(blocks)), own == to
+        cells, towards = np.stack([self._pairs[blocks, to], self._pairs[blocks, :, to]], 1), neighbours[trials, :, to]
+        cells[stays] -= neighbours[stays]
+        cells[trials, :, own] -= towards[:, ::-1] + (doubled * stays)[:, None]
+        # Added strictly in order, so that rounding does not depend on how many trials there are.
+        across = (_x_log_x(cells + neighbours) - _x_log_x(cells)).reshape(len(trials), -1).cumsum(axis=1)[:, -1]
+
+        inner, (after, before), added = cells[trials, 0, to], towards.T, words.totals[blocks].T
+        totals = self._totals[blocks, :, to].T - added * stays
+        raising = [inner + after + before + doubled, inner, *totals]
+        lowering = [inner + after, inner + before, *(totals + added)]
+        raised, lowered = _x_log_x(np.array([raising, lowering]))
+        return across + sum(raised - lowered)
+
+    def move(self, words: _Words, to: np.ndarray) -> None:
+        blocks = np.flatnonzero(to != words.own)
+        for sign, classes in ((-1, words.own[blocks]), (1, to[blocks])):
+            after, before = sign * words.neighbours[blocks].swapaxes(0, 1)
+            self._totals[blocks, :, classes] += sign * words.totals[blocks]
+            self._pairs[blocks, classes, classes] += sign * words.doubled[blocks]
+            self._pairs[blocks, classes] += after
+            self._pairs[blocks, :, classes] = column = self._pairs[blocks, :, classes] + before
+            row, column = self._pairs[blocks, classes] + self._after[blocks], column + self._before[blocks]
+            self._slopes[blocks, classes] = _slope(row + self._before[blocks, classes, None])
+            self._slopes[blocks, :, classes] = _slope(column + self._after[blocks, classes, None])
+
+    def _ceilings(self, words: _Words) -> np.ndarray:
+        """By block and class, a gain that no class but the word's own can exceed."""
+        after, before = words.neighbours[:, 0, :, None], words.neighbours[:, 1:]
+        across = (self._slopes @ after)[:, :, 0] + (before @ self._slopes)[:, 0]
+        inner = words.doubled[:, None] * self._slopes.diagonal(axis1=1, axis2=2)
+        return across + inner - (words.totals[:, None] @ _slope(np.maximum(self._totals, 1 / np.e)))[:, 0]
+
+
+def _deal_contexts(words: int, tasks: int, pairs: Iterator[Pairs]) -> Iterator[Columns]:
+    """Each pair as a context of both its words, added up by block and lane.
 
     The n-th most frequent block has at most an n-th of all counts, so ``tasks / n`` lanes leave each a fair share.
     """
-    columns = ([batch[name].to_numpy() for name in ("first", "second", "count")] for batch in batches)
-    for first, second, counts in _gathered(columns):
-        blocks, places = np.divmod(np.concatenate([first, second]), _WORDS_PER_BLOCK)
-        slots, others = 2 * places.astype(np.uint8), np.concatenate([second, first])
-        slots[len(first) :] += 1
-        keys = blocks.astype(np.int64) * tasks + others % -(-tasks // (blocks + 1))
-        order = keys.argsort()
-        bounds = run_bounds(keys[order])
-        runs, (block, lane) = list(pairwise(bounds.tolist())), np.divmod(keys[order[bounds[:-1]]], tasks)
-        arrays = {"slots": slots[order], "others": others[order], "counts": counts[order % len(counts)]}
-        packed = {name: [_packed(values[start:end]) for start, end in runs] for name, values in arrays.items()}
-        yield {"block": block, "lane": lane, **packed}
+    lanes = -(-tasks // np.arange(1, words // _WORDS_PER_BLOCK + 2, dtype=np.int32))
+    first_lanes, keys_per_lane = bounds_of(lanes), words * _SLOTS
+
+    def keys_of(own: np.ndarray, others: np.ndarray, side: int) -> np.ndarray:
+        blocks = own // _WORDS_PER_BLOCK
+        lane, slots = first_lanes[blocks] + others % lanes[blocks], 2 * (own - blocks * _WORDS_PER_BLOCK) + side
+        return (lane * words + others) * _SLOTS + slots
+
+    def rows_of(keys: np.ndarray, counts: np.ndarray) -> Columns:
+        bounds = run_bounds(keys // keys_per_lane)
+        starts, gaps = bounds[:-1], np.diff(keys, prepend=0)
+        lane, gaps[starts] = np.divmod(keys[starts], keys_per_lane)
+        block = np.searchsorted(first_lanes, lane, "right") - 1
+        packed = {"gaps": _in_planes(gaps, bounds), "counts": _in_planes(counts, bounds)}
+        return {"block": block, "lane": lane - first_lanes[block], "size": np.diff(bounds), **packed}
+
+    contexts = ([keys_of(some[side], some[1 - side], side), *some[2:]] for some in pairs for side in (0, 1))
+    for columns in _gathered(contexts, _CONTEXTS_PER_DEAL):
+        yield rows_of(*_added_up(*columns))
 
 
 def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for (block, lane), rows in _runs(batches, "block", "lane"):
-        for slots, others, counts in _gathered(map(_contexts_in, rows)):
-            keys, places = np.unique(others.astype(np.int64) * _SLOTS + slots, return_inverse=True)
-            arrays = {"slots": keys % _SLOTS, "others": keys // _SLOTS, "counts": np.bincount(places, counts)}
-            yield {"block": [block], "lane": [lane], **{name: [_packed(values)] for name, values in arrays.items()}}
+    for (block, _), rows in _runs(batches, "block", "lane"):
+        for columns in _gathered(map(_dealt_in, rows), _COUNTS_PER_FLUSH):
+            keys, counts = _added_up(*columns)
+            order, repeated = (counts == 1).argsort(kind="stable"), np.count_nonzero(counts != 1)
+            packed = {"keys": [_packed(keys[order])], "counts": [_packed(counts[order[:repeated]])]}
+            yield {"block": [block], "size": [len(keys)], "repeated": [repeated], **packed}
 
 
 def _profiles(assignment: Broadcast, classes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Count each slot's neighbours by class. Those in the block itself, which may move, are counted word by word."""
-    width = classes + _WORDS_PER_BLOCK
+    width, pairs = classes + _WORDS_PER_BLOCK, np.zeros((classes, classes))
     column_of = assignment.value.astype(np.min_scalar_type(width))
-    for block, rows in _runs(batches, "block"):
-        own, profile = _words_of(block), np.zeros(_SLOTS * width)
+
+    def profile_of(block: int, rows: Iterable[Columns]) -> tuple[int, bytes]:
+        own, profile = _words_of(block), np.zeros(_SLOTS * width, np.int64)
         column_of[own] = classes + np.arange(len(column_of[own]))
-        for slots, others, counts in map(_contexts_in, rows):
-            profile += np.bincount(slots.astype(np.int64) * width + column_of.take(others), counts, len(profile))
+        for row in rows:
+            keys, repeated = _unpacked(row["keys"], row["size"]), row["repeated"]
+            others = keys // _SLOTS
+            cells = (keys - others * _SLOTS).astype(np.int32) * width + column_of.take(others)
+            profile += np.bincount(cells[repeated:], minlength=len(profile))
+            if repeated:
+                np.add.at(profile, cells[:repeated], _unpacked(row["counts"], repeated).astype(np.int64))
         column_of[own] = assignment.value[own]
-        yield {"block": [block], "profile": [_packed(profile)]}
+        pairs[:] += _class_pairs(assignment.value[own], profile.reshape(_WORDS_PER_BLOCK, 2, width), classes)
+        return block, _packed(profile)
+
+    for some in batched(starmap(profile_of, _runs(batches, "block")), _ROWS_PER_BATCH):
+        blocks, profiles = zip(*some)
+        yield {"block": blocks, "profile": profiles, "pairs": [None] * len(some)}
+    yield {"block": [None], "profile": [None], "pairs": [pairs.tobytes()]}
 
 
 def _exchange_blocks(start: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     assignment, pairs, moving = start.value
-    for block, rows in _runs(batches, "block"):
-        own, profile = _words_of(block), sum(_profile_in(row, len(pairs)) for row in rows)
-        chosen = _exchange_block(assignment[own], pairs, moving[own], profile)
-        moved = np.flatnonzero(chosen != assignment[own])
-        yield {"word": own.start + moved, "class_no": chosen[moved]}
-
-
-def _exchange_block(assignment: np.ndarray, pairs: np.ndarray, moving: np.ndarray, profile: np.ndarray) -> np.ndarray:
-    """The classes of a block's words after each of the ``moving`` ones has had its turn."""
-    assignment, members = assignment.copy(), _members(assignment, len(pairs))
-    for word in np.flatnonzero(moving).tolist():
-        own, column = int(assignment[word]), len(pairs) + word
+    summed = ((block, _summed_profile(rows, len(pairs))) for block, rows in _runs(batches, "block"))
+    for some in batched(summed, _BLOCKS_IN_STEP):
+        blocks, profiles = map(np.array, zip(*some))
+        words = blocks[:, None] * _WORDS_PER_BLOCK + np.arange(_WORDS_PER_BLOCK)
+        # The last block is filled up with words that have no neighbours and stay.
+        own, may_move = assignment.take(words, mode="clip"), moving.take(words, mode="clip") & (words < len(moving))
+        chosen = _exchange_in_step(own, pairs, may_move, profiles)
+        yield {"word": words[chosen != own], "class_no": chosen[chosen != own]}
+
+
+def _exchange_in_step(start: np.ndarray, pairs: np.ndarray, moving: np.ndarray, profiles: np.ndarray) -> np.ndarray:
+    """By block, the classes of its words after each of the ``moving`` ones has had its turn."""
+    assignment, blocks = start.copy(), np.arange(len(start))
+    by_class, by_word = np.split(profiles, [len(pairs)], axis=3)
+    counts = _ClassCounts(pairs, by_class.max(axis=1) + by_word.sum(axis=3, keepdims=True).max(axis=1))
+    turns = (~moving).argsort(axis=1, kind="stable")[:, : moving.sum(axis=1).max()]
+    for places in turns.T:
+        neighbours, inside = by_class[blocks, places].astype(float), by_word[blocks, places]
         # A word moves together with itself, so as its own neighbour it is in no class.
-        members[column, own] = 0
-        (after, before), doubled = profile[word] @ members, profile[word, 0, column]
-        gains = joining_gains(pairs, own, after, before, doubled)
-        if gains[best := gains.argmax()] > gains[own] + _LEAST_GAIN:
-            assignment[word] = best
-            pairs = _with_word(_with_word(pairs, own, -after, -before, -doubled), best, after, before, doubled)
-        members[column, assignment[word]] = 1
+        doubled = inside[blocks, 0, places].astype(float)
+        inside[blocks, :, places] = 0
+        block, side, other = met = np.unravel_index(np.flatnonzero(inside > 0), inside.shape)
+        np.add.at(neighbours, (block, side, assignment[block, other]), inside[met].astype(float))
+
+        words = _Words(assignment[blocks, places], neighbours, doubled)
+        assignment[blocks, places] = chosen = counts.best_classes(words, moving[blocks, places])
+        counts.move(words, chosen)
     return assignment
 
 
-def _class_pairs(assignment: Broadcast, classes: int, batch: pa.RecordBatch) -> np.ndarray:
-    (row,) = batch.to_pylist()
-    members = _members(assignment.value[_words_of(row["block"])], classes)
-    after, words = _profile_in(row, classes)[:, 0], members[classes:]
-    return words.T @ (after[:, :classes] + after[:, classes:] @ words)
+def _class_pairs(assignment: np.ndarray, profile: np.ndarray, classes: int) -> np.ndarray:
+    """The class pair counts of the bigrams that begin with a word of one block."""
+    after, members = profile[: len(assignment), 0].astype(float), np.eye(classes)[assignment]
+    return members.T @ (after[:, :classes] + after[:, classes : classes + len(members)] @ members)
 
 
-def _members(assignment: np.ndarray, classes: int) -> np.ndarray:
-    """For each column of a block's profile, a one at its class."""
-    members = np.eye(classes + _WORDS_PER_BLOCK, classes)
-    members[classes + np.arange(len(assignment)), assignment] = 1
-    return members
+def _total_pairs(classes: int, batch: pa.RecordBatch) -> np.ndarray:
+    return sum(map(np.frombuffer, batch["pairs"].to_pylist())).reshape(classes, classes)
 
 
 def _words_of(block: int) -> slice:
@@ -204,39 +304,80 @@ def _together(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _runs(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple[Any, Iterator[Columns]]]:
-    return groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*keys))
+    def rows_in(batch: pa.RecordBatch) -> Iterator[Columns]:
+        names = batch.schema.names
+        columns = (column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns)
+        return (dict(zip(names, values)) for values in zip(*columns))
 
+    return groupby((row for batch in batches for row in rows_in(batch)), itemgetter(*keys))
 
-def _gathered(parts: Iterable[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
-    """Join sets of columns end to end, until they are long enough to flush."""
+
+def _gathered(parts: Iterable[list[np.ndarray]], length: int) -> Iterator[list[np.ndarray]]:
+    """Join sets of columns end to end, until they have that length."""
     pending, size = [], 0
+
+    def flush() -> list[np.ndarray]:
+        joined = [np.concatenate(column) for column in zip(*pending)]
+        pending.clear()
+        return joined
+
     for part in parts:
         pending.append(part)
         size += len(part[0])
-        if size >= _COUNTS_PER_FLUSH:
-            yield [np.concatenate(column) for column in zip(*pending)]
-            pending, size = [], 0
+        if size >= length:
+            yield flush()
+            size = 0
     if size:
-        yield [np.concatenate(column) for column in zip(*pending)]
+        yield flush()
 
 
-def _packed(numbers: np.ndarray) -> bytes:
+def _added_up(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of the counts of each. Without counts, each key counts once."""
+    if counts is None:
+        return np.unique(keys, return_counts=True)
+    order = keys.argsort()
+    keys, sums = keys[order], bounds_of(counts[order])
+    bounds = run_bounds(keys)
+    return keys[bounds[:-1]], np.diff(sums[bounds])
+
+
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
     """Whole numbers in the narrowest unsigned type that holds them all."""
-    return numbers.astype(np.min_scalar_type(int(numbers.max()))).tobytes()
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    return _narrowed(numbers).tobytes()
+
+
+def _in_planes(numbers: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """For each run, the first bytes of its numbers, then their second ones and so on. Small numbers compress well."""
+    digits = _narrowed(numbers).view(np.uint8).reshape(len(numbers), -1)
+    return [digits[start:end].tobytes("F") for start, end in pairwise(bounds.tolist())]
+
+
+def _from_planes(data: bytes, length: int) -> np.ndarray:
+    return _unpacked(np.frombuffer(data, np.uint8).reshape(-1, length).tobytes("F"), length)
 
 
 def _unpacked(data: bytes, length: int) -> np.ndarray:
     return np.frombuffer(data, f"u{len(data) // length}")
 
 
-def _contexts_in(row: Columns) -> list[np.ndarray]:
-    return [_unpacked(row[name], len(row["slots"])) for name in ("slots", "others", "counts")]
+def _dealt_in(row: Columns) -> list[np.ndarray]:
+    return [_from_planes(row["gaps"], row["size"]).cumsum(dtype=np.int64), _from_planes(row["counts"], row["size"])]
+
+
+def _summed_profile(rows: Iterable[Columns], classes: int) -> np.ndarray:
+    parts = (_unpacked(row["profile"], _SLOTS * (classes + _WORDS_PER_BLOCK)) for row in rows)
+    return reduce(lambda total, part: _narrowed(total.astype(np.uint64) + part), parts).reshape(_WORDS_PER_BLOCK, 2, -1)
 
 
-def _profile_in(row: Columns, classes: int) -> np.ndarray:
-    cells = _unpacked(row["profile"], _SLOTS * (classes + _WORDS_PER_BLOCK))
-    return cells.reshape(_WORDS_PER_BLOCK, 2, -1).astype(float)
+def _slope(counts: np.ndarray) -> np.ndarray:
+    """The derivative of x log x."""
+    return np.log(counts) + 1
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
+    values = np.maximum(counts, 1.0)
+    return np.multiply(np.log(values, out=values), counts, out=values)

@@ -97,12 +97,14 @@ def lookup_join(
     how: str = "left",
     sample: DataFrame | None = None,
     null_safe: bool = False,
+    hashed: bool = False,
 ) -> DataFrame:
     """Join facts with a lookup that has at most one row per key: inner, left, left_semi, left_anti or full.
 
     Whether the whole lookup is broadcast is left to Spark. If it is not, the facts of hot keys still skip the
     shuffle: they meet a broadcast of their own lookup rows, of which there are at most as many as hot keys.
     Pass ``sample`` where an earlier frame with the same hot keys is cheaper to evaluate than ``facts``.
+    ``hashed`` spares sorting the shuffled facts; each task then holds its share of the lookup in memory.
     """
     if how not in ("inner", "left", "left_semi", "left_anti") and (how != "full" or null_safe):
         raise ValueError(f"this lookup cannot be a {how} join")
@@ -113,11 +115,12 @@ def lookup_join(
     if how != "full" and _spark_broadcasts(lookup, facts.sparkSession):
         return join(facts, lookup, how)
     hot = HotKeys.find(facts if sample is None else sample, keys)
+    shuffled = lookup.hint("shuffle_hash") if hashed else lookup
     if not hot:
-        return join(facts, lookup, how)
+        return join(facts, shuffled, how)
     use_plain_unions(facts.sparkSession)
     is_hot, kind = hot.matches(), "left" if how == "full" else how
-    joined = join(facts.where(~is_hot), lookup, kind).union(
+    joined = join(facts.where(~is_hot), shuffled, kind).union(
         join(facts.where(is_hot), F.broadcast(lookup.where(is_hot)), kind)
     )
     if how != "full":

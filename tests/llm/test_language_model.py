@@ -5,10 +5,13 @@ import random
 import zlib
 from collections import Counter
 from itertools import pairwise
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from rowtide.llm import language_model, word_classes
 from rowtide.llm.language_model import (
     END,
     ENDING_GROUPS,
@@ -18,6 +21,8 @@ from rowtide.llm.language_model import (
     score_documents,
 )
 from rowtide.llm.word_classes import exchange_clustering, joining_gains, log_likelihood
+from rowtide.operators.skew import lookup_join
+from rowtide.workspace import materialize
 from tests.llm import brute
 from tests.llm.corpus import documents, odd_docs
 from tests.support.rows import frame
@@ -34,6 +39,14 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(word.encode() for word in brute.words(brute.lower(text))), END]
 
 
+def exchanged(start: np.ndarray, pairs: np.ndarray, moving: np.ndarray, profiles: list[bytes]) -> np.ndarray:
+    """The classes after one task has made the exchanges of these blocks."""
+    found, batch = start.copy(), pa.record_batch({"block": range(len(profiles)), "profile": profiles})
+    for moves in word_classes._exchange_blocks(SimpleNamespace(value=(start, pairs, moving)), iter([batch])):
+        found[moves["word"]] = moves["class_no"]
+    return found
+
+
 TRAINING = [*odd_docs(), *((100 + number, sentences(number)) for number in range(60))]
 
 
@@ -151,3 +164,86 @@ def test_a_model_of_nothing_knows_no_word(spark):
     assert (row.n_tokens, row.n_known, row.unigram_score) == (3, 0, 0)
     assert row.perplexity == pytest.approx(ENDING_GROUPS)
     assert score_documents(documents(spark, []), model).isEmpty()
+
+
+def test_fitting_stores_no_table_with_a_row_for_each_pair_of_words(spark, monkeypatch):
+    sizes = []
+
+    def counted(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(language_model, "materialize", counted)
+    dice = random.Random(0)
+    docs = [(number, " ".join(f"w{dice.randrange(100)}" for _ in range(500))) for number in range(10)]
+    model = fit_class_model(documents(spark, docs), classes=4, sweeps=0, broadcast_words=50)
+    assert model.class_pairs.sum() == 5010 and max(sizes) == model.distinct_tokens == 101
+
+
+def test_scoring_joins_a_lone_word_beyond_the_head_only_once(large, model, monkeypatch):
+    joined = []
+
+    def counted(facts, *arguments, **options):
+        joined.append(facts.count())
+        return lookup_join(facts, *arguments, **options)
+
+    monkeypatch.setattr(language_model, "lookup_join", counted)
+    commonest = min((-count, word) for word, count in model.vocabulary.collect() if word != END)[1].decode()
+    (row,) = score_documents(documents(large, [(1, f"{commonest} unheard " * 30 + commonest)]), model).collect()
+    assert sum(joined) == row.n_tokens - row.n_known == 30
+
+
+@pytest.mark.parametrize("density", [0.02, 0.5])
+@pytest.mark.parametrize("pairs_of_other_words", [0, 30, 10_000])
+def test_exchanges_equal_trying_every_class_for_one_word_after_the_other(density, pairs_of_other_words):
+    dice, words, classes = np.random.default_rng(0), 192, 32
+    bigrams, start = dice.poisson(density * dice.pareto(2, (words, words))), np.arange(words) % classes
+    moving, members = dice.random(words) < 0.6, np.eye(classes)
+    elsewhere = dice.integers(0, pairs_of_other_words + 1, (classes, classes))
+
+    def pairs(assignment: np.ndarray) -> np.ndarray:
+        return members[assignment].T @ bigrams @ members[assignment] + elsewhere
+
+    expected, profiles = start.copy(), []
+    for block in np.arange(words).reshape(-1, 64):
+        seen, outside = start.copy(), members[start]
+        outside[block] = 0
+        sides = [np.hstack([side[block] @ outside, side[block][:, block]]) for side in (bigrams, bigrams.T)]
+        profiles.append(np.stack(sides, 1).astype(np.uint32).tobytes())
+        for word in block[moving[block]]:
+            others = members[seen] * (np.arange(words) != word)[:, None]
+            neighbours = bigrams[word] @ others, bigrams[:, word] @ others, bigrams[word, word]
+            gains = joining_gains(pairs(seen), seen[word], *neighbours)
+            if gains.max() > gains[seen[word]] + 1e-6:
+                seen[word] = expected[word] = gains.argmax()
+    found = exchanged(start, pairs(start), moving, profiles)
+    assert (found == expected).all() and (found != start).any()
+
+
+def test_a_rare_word_is_tried_in_only_a_few_of_the_classes(monkeypatch):
+    dice, terms, x_log_x = np.random.default_rng(0), [], word_classes._x_log_x
+    monkeypatch.setattr(word_classes, "_x_log_x", lambda counts: terms.append(counts.size) or x_log_x(counts))
+    start, profile = np.arange(64), np.zeros((64, 2, 128), np.uint8)
+    profile[:, :, :64] = dice.poisson(0.5, (64, 2, 64))
+    found = exchanged(start, dice.integers(0, 10_000, (64, 64)).astype(float), np.ones(64, bool), [profile.tobytes()])
+    for_all_classes = 2 * 64 * np.count_nonzero(profile)
+    assert (found != start).any() and sum(terms) < for_all_classes / 4
+
+
+@pytest.mark.parametrize("head", [0, 1, 100])
+def test_odd_bytes_and_blanks_score_alike_even_if_the_end_mark_is_not_broadcast(spark, head):
+    # Made up for the test: bytes that are no UTF-8, and characters that only Unicode takes for blanks.
+    texts = [b"", b" \t", b"\x0bA a\x0c\r\nab  abc abcd ", b"\xff\xc3 a\x1cb \xc2\xa0 \x85\x00", b"a a B " * 12]
+    docs = frame(spark, "doc_id BIGINT, text BINARY", list(enumerate(texts)))
+    model = fit_class_model(docs, classes=3, sweeps=0, broadcast_words=head)
+    walks = [[END, *text.lower().split(), END] for text in texts]
+    counts = Counter(word for walk in walks for word in walk[1:])
+    assert dict(model.vocabulary.collect()) == counts
+
+    own, steps = {b"a": ENDING_GROUPS, b"b": ENDING_GROUPS + 1}, model.transitions() / model.class_masses()
+    classes = {word: model.class_of_unit[own.get(word, zlib.crc32(word[-3:]) % ENDING_GROUPS)] for word in counts}
+    pairs = Counter((classes[one], classes[other]) for walk in walks for one, other in pairwise(walk))
+    assert pairs == {pair: count for pair, count in np.ndenumerate(model.class_pairs) if count}
+    expected = [sum(math.log10(steps[classes[a], classes[b]] * counts[b]) for a, b in pairwise(walk)) for walk in walks]
+    assert np.allclose([row.score for row in sorted(score_documents(docs, model).collect())], expected, rtol=1e-9)

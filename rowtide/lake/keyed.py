stream_edit_sessions: join the stored sessions once per batch

Symptom: Every batch scanned the stored sessions four times and shuffled them three times before writing them.
Evidence: On a log of 1,254,497 rows: 8,574,700 rows read, 34 Parquet scans, 70 stages, 257 MB shuffled, 99 MB in the largest task. The merge split the sessions by changed key, add_to_sessions split them again by reach, and each join first searched for hot keys.
Fix: Hand whole partitions to add_to_sessions, which already passes on the sessions a batch cannot reach, and skip its search, since a key has at most one session per gap.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 821 -> 610 s, shuffle 2.57 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.25 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 294 -> 235 MB; at 6 GB of input CPU 2553 -> 1884 s, shuffle 15.73 -> 10.79 GB, spill 0.00 -> 0.00 GB, read 18.43 -> 13.35 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 797 -> 621 s, shuffle 2.57 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.25 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 294 -> 235 MB.

@@ -103,11 +103,13 @@ class KeyedTable(VersionedTable):
         position: Position | None = None,
         properties: Mapping[str, Any] | None = None,
         based_on: Commit | None = None,
+        whole_partitions: bool = False,
     ) -> Commit:
         """Commit ``apply(stored, changes)`` as the next version, unless ``position`` is already held.
 
         The changes need only the key columns that the table is bucketed by. If they were worked out from the
-        table, ``based_on`` names that commit, so that a later one is not overwritten.
+        table, ``based_on`` names that commit, so that a later one is not overwritten. An ``apply`` that itself
+        passes on the rows of unchanged keys can be given ``whole_partitions``, which saves a join.
         """
         head = based_on or self.head()
         if head.holds(position):
@@ -118,6 +120,8 @@ class KeyedTable(VersionedTable):
         with cached(changes):
             touched = head.partitions_of(changes)
             stored = self.read_partitions(touched, head.version)
+            if whole_partitions:
+                return self.replace_partitions(apply(stored, changes), touched, head, position=position)
             # By now Spark knows the size of the changes, and joins a small batch without shuffling the table.
             keys = changes.select(*(key for key in self.keys if key in changes.columns)).distinct()
             marked = self._joined(stored, keys.withColumn("_changes", F.lit(True)), keys.columns, "left")

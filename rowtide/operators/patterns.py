@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rowtide.envelope import CapturedTable
 from rowtide.functions.times import floor_to
 from rowtide.operators.skew import lookup_join, salted_join
+from rowtide.workspace import no_rows
 
 
 def as_spans(changes: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFrame:
@@ -36,7 +37,8 @@ def join_spans(spans: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFrame:
 def add_to_sessions(sessions: DataFrame, spans: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFrame:
     """The sessions after taking in new spans. Those that the spans of their key cannot reach pass untouched."""
     reach = spans.groupBy(*keys).agg(F.min("start_ms").alias("_first"), F.max("end_ms").alias("_last"))
-    marked = lookup_join(sessions, reach, keys)
+    # However busy a key is, it has at most one session per gap, so the sessions need no search for hot keys.
+    marked = lookup_join(sessions, reach, keys, sample=no_rows(sessions.sparkSession, sessions.schema))
     reached = F.expr(f"(_first - end_ms < {gap_ms} AND start_ms - _last < {gap_ms}) IS TRUE")
     near, far = (marked.where(condition).select(*sessions.columns) for condition in (reached, ~reached))
     return far.unionByName(join_spans(near.unionByName(spans), keys, gap_ms))

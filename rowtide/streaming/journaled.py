@@ -80,7 +80,8 @@ class EditSessionsJob(JournaledJob):
     def react(self, new: DataFrame, position: Position) -> None:
         keys = self.table.keys
         spans = as_spans(new, keys, self.gap_ms)
-        self.sessions.merge(spans, partial(add_to_sessions, keys=keys, gap_ms=self.gap_ms), position)
+        add = partial(add_to_sessions, keys=keys, gap_ms=self.gap_ms)
+        self.sessions.merge(spans, add, position, whole_partitions=True)
 
 
 class HistoryJob(JournaledJob):

@@ -19,7 +19,7 @@ from rowtide.functions.buckets import DEFAULT_BUCKETS, bucket_sql
 from rowtide.lake.versioned import MAIN, Commit, Position, VersionedTable
 from rowtide.lake.views import Followers
 from rowtide.operators.skew import lookup_join
-from rowtide.workspace import cached
+from rowtide.workspace import cached, no_rows
 
 # Takes the stored rows of the keys that change, and the changes, and returns the rows of these keys afterwards.
 Apply = Callable[[DataFrame, DataFrame], DataFrame]
@@ -168,3 +168,12 @@ class KeyedTable(VersionedTable):
         commit = super()._publish(commit)
         self.followers.refresh()
         return commit
+
+
+class UniqueKeyTable(KeyedTable):
+    """A table whose writers keep one row per key, so that a join on the whole key need not search for hot ones."""
+
+    def _joined(self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        if set(keys) != set(self.keys):
+            return super()._joined(rows, lookup, keys, how)
+        return lookup_join(rows, lookup, keys, how, sample=no_rows(self.spark, rows.schema), null_safe=self.null_keys)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rowtide.envelope import CapturedTable
 from rowtide.functions.buckets import DEFAULT_BUCKETS
-from rowtide.lake.keyed import KeyedTable
+from rowtide.lake.keyed import KeyedTable, UniqueKeyTable
 from rowtide.lake.versioned import MAIN, Position, VersionedTable
 from rowtide.lake.views import PublishedView
 from rowtide.operators.changes import either_image, filled, flatten
@@ -154,7 +154,8 @@ class OrderSafeMergeJob(TargetJob):
         branch: str = MAIN,
         bucket_by: Sequence[str] | None = None,
     ) -> None:
-        target = KeyedTable.declare(spark, root, state_schema(table), table.keys, buckets, branch, bucket_by=bucket_by)
+        schema = state_schema(table)
+        target = UniqueKeyTable.declare(spark, root, schema, table.keys, buckets, branch, bucket_by=bucket_by)
         shown = [*table.keys, *table.values, "last_ts"]
         super().__init__(table, target, PublishedView(target, view, shown, where="NOT is_deleted") if view else None)
 

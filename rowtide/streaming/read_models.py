@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from rowtide.envelope import CapturedTable
 from rowtide.functions.buckets import DEFAULT_BUCKETS
 from rowtide.lake.keyed import KeyedTable
 from rowtide.lake.versioned import Position
+from rowtide.operators.changes import filled
 from rowtide.operators.latest import latest_per_key
-from rowtide.operators.merge import STATE_ORDER, keep_newest
+from rowtide.operators.merge import STATE_ORDER, keep_newest, state_schema
 from rowtide.operators.skew import lookup_join
 from rowtide.streaming.merging import OrderSafeMergeJob
 from rowtide.streaming.runner import BatchwiseJob
@@ -114,28 +116,54 @@ class JoinedViewJob(BatchwiseJob):
         return children.unionByName(parents, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, position: Position) -> None:
-        def newest(side: str, table: CapturedTable) -> DataFrame:
-            return latest_per_key(batch.where(f"{side} IS NOT NULL").select(f"{side}.*"), table.keys, STATE_ORDER)
-
-        children, parents = newest("child", self.child), newest("parent", self.parent)
-        concerned = children.select(*self.foreign_key).union(parents.select(*self.parent.keys)).distinct()
+        places, is_child = self._parent_places(), filled(*self.child.keys)
+        newest = self._newest(batch, places)
+        children = newest.where(is_child).select(*state_schema(self.child).names)
+        parents = newest.where(~is_child).select(*places.values()).toDF(*places)
+        links = zip(self.foreign_key, self.parent.keys, strict=True)
+        concerned = newest.select(*(F.coalesce(name, places[key]).alias(name) for name, key in links)).distinct()
         with (
-            cached(children),
-            cached(parents),
+            cached(newest),
             cached(concerned),
-            cached(_after(self.children, concerned, children)) as families,
-            cached(_after(self.parents, concerned.toDF(*self.parent.keys), parents)) as heads,
+            _after(self.children, concerned, children) as families,
+            _after(self.parents, concerned.toDF(*self.parent.keys), parents) as heads,
         ):
             self.children.target.upsert(families, position=position)
             self.parents.target.upsert(heads, position=position)
             self.joined.merge(concerned, lambda *_: self._join(families, heads), position)
 
+    def _parent_places(self) -> dict[str, str]:
+        """The column that holds each field of a parent where both sides are in one frame.
+
+        Key and stamp share a child's columns, which keeps the rows narrow. That takes equal types, and a further
+        key column that only children fill.
+        """
+        child, parent = state_schema(self.child), state_schema(self.parent)
+        places = {name: name for name in parent.names} | dict(zip(self.parent.keys, self.foreign_key, strict=True))
+        alike = all(child[at].dataType == parent[name].dataType for name, at in places.items() if at in child.names)
+        if alike and set(self.foreign_key) < set(self.child.keys):
+            return places
+        return {name: f"_parent_{name}" for name in parent.names}
+
+    def _newest(self, batch: DataFrame, places: Mapping[str, str]) -> DataFrame:
+        """The newest state of each child and each parent. One pass finds both, as any pass reads both logs."""
+        columns = {name: F.col("child")[name] for name in state_schema(self.child).names}
+        for name, at in places.items():
+            # A shared column moves to the end, so that on either side the values break ties before ``is_deleted``.
+            columns[at] = F.coalesce(F.col("parent")[name], columns.pop(at, F.lit(None)))
+        states = batch.select(*(column.alias(name) for name, column in columns.items()))
+        keys = dict.fromkeys([*self.child.keys, *(places[key] for key in self.parent.keys)])
+        order = dict.fromkeys([*STATE_ORDER, *(places[name] for name in STATE_ORDER)])
+        return latest_per_key(states, list(keys), list(order))
+
     def _join(self, children: DataFrame, parents: DataFrame) -> DataFrame:
         live = parents.where("NOT is_deleted").select(*self.parent.keys, *self.parent.values)
         named = live.toDF(*self.foreign_key, *self.parent.values)
         return lookup_join(children.where("NOT is_deleted"), named, self.foreign_key, "inner")
 
 
-def _after(job: OrderSafeMergeJob, wanted: DataFrame, states: DataFrame) -> DataFrame:
-    """The wanted rows of a job's target as the states leave them. This is the one lookup of a batch."""
-    return keep_newest(job.target.lookup(wanted), states, job.table.keys)
+def _after(job: OrderSafeMergeJob, wanted: DataFrame, states: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Hold the wanted rows of a job's target as the cached states leave them. This is the one lookup of a batch."""
+    if not job.target.head().partitions:
+        return nullcontext(states)
+    return cached(keep_newest(job.target.lookup(wanted), states, job.table.keys))

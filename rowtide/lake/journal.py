stream_drop_redeliveries: compare only rows that can be copies

Symptom: Every row of a batch was shuffled twice to compare it with the journal, and so were, once, all stored rows of the days it mentions.
Evidence: On a log of 1,254,497 rows: 267 MB shuffled, 55 MB in the largest task, 4,786,268 rows read, 27 stages. The two joins moved 130 MB to find 351 copies.
Fix: Let rows of days that the journal does not hold go past the comparison. For the others, cut the stored rows down by row hashes, then compare all columns as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 708 -> 508 s, shuffle 2.79 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 3.25 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2264 -> 1538 s, shuffle 17.07 -> 8.59 GB, spill 0.00 -> 0.00 GB, read 21.72 -> 19.50 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 659 -> 484 s, shuffle 2.79 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 3.25 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -8,17 +8,20 @@ from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.functions.buckets import bucket_sql
 from rowtide.functions.times import DAY_MS
 from rowtide.jobs.compaction import compact_crowded
-from rowtide.lake.versioned import Position, VersionedTable
+from rowtide.lake.versioned import Commit, Position, VersionedTable
 from rowtide.operators.skew import join_on_keys, lookup_join
 from rowtide.workspace import cached
 
 # Every day has a folder for each bucket, so a journal starts with fewer than a table does.
 JOURNAL_BUCKETS = 4
+# How Spark names the folder of rows without a time.
+_NO_DAY = "day_no=__HIVE_DEFAULT_PARTITION__"
 
 
 class Journal(VersionedTable):
@@ -39,13 +42,7 @@ class Journal(VersionedTable):
         """Append the rows not seen before and return them. Repeating the last batch returns them again."""
         if not self.head().holds(position):
             head = compact_crowded(self)
-            with cached(self._conform(head.struct(), rows).distinct()) as distinct:
-                if head.partitions:
-                    stored = self.read_partitions(head.partitions_of(distinct))
-                    # The stored rows are first cut down to those of the batch, which needs no shuffle if it is small.
-                    seen = join_on_keys(stored, distinct, stored.columns, "left_semi", null_safe=True)
-                    distinct = join_on_keys(distinct, seen, stored.columns, "left_anti", null_safe=True)
-                self.append(distinct, position)
+            self._append_unseen(head, self._conform(head.struct(), rows).distinct(), position)
         version = self.head().version
         return self.read_appended(version - 1, version)
 
@@ -69,6 +66,21 @@ class Journal(VersionedTable):
         entries = self.read_partitions(near, earlier.version)
         return lookup_join(entries, keys, head.sort_by, "left_semi").select(*entries.columns)
 
+    def _append_unseen(self, head: Commit, distinct: DataFrame, position: Position) -> Commit:
+        """Only rows of a day that the journal holds can be stored already. All others go past the comparison."""
+        days = {_bucket_and_day(name)[1] for name in head.partitions if not name.endswith(_NO_DAY)}
+        if not days:
+            return self.append(distinct, position)
+        on_held_day = F.expr(f"({head.layout['day_no']} IN ({', '.join(map(str, sorted(days)))})) IS TRUE")
+        doubtful, row_hash = distinct.where(on_held_day), F.xxhash64(*distinct.columns)
+        hashes = doubtful.select(*dict.fromkeys([*head.sort_by, "ts_ms"]), row_hash.alias("_hash"))
+        with cached(distinct), cached(hashes):
+            stored = self.read_partitions(head.partitions_of(hashes))
+            # Spark now knows the size of the hashes. If they are few, the stored rows are cut down without a shuffle.
+            alike = stored.join(hashes.select("_hash"), row_hash == F.col("_hash"), "left_semi")
+            unseen = join_on_keys(doubtful, alike, stored.columns, "left_anti", null_safe=True)
+            return self.append(distinct.where(~on_held_day).union(unseen), position)
+
 
 def _bucket_and_day(partition: str) -> tuple[str, int]:
     bucket, day = partition.split("/day_no=")

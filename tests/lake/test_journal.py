@@ -8,6 +8,7 @@ from rowtide.functions.times import DAY_MS
 from rowtide.jobs.compaction import compact_crowded
 from rowtide.lake.journal import Journal
 from rowtide.lake.versioned import Position
+from tests.support.costs import cost_of
 from tests.support.rows import bag, frame
 
 
@@ -35,3 +36,28 @@ def test_only_the_days_and_buckets_around_the_admitted_rows_are_opened(spark, tm
     # One more file is that of the admitted row, which is read for its key.
     assert bag(near) == bag((7, day * DAY_MS) for day in (1, 2, 3)) and len(near.inputFiles()) == 3 + 1
     assert bag(later) == bag((7, day * DAY_MS) for day in (2, 3, 4, 5)) and len(later.inputFiles()) == 4 + 1
+
+
+def test_rows_of_new_days_are_shuffled_only_to_drop_their_copies_and_to_be_written(large, tmp_path):
+    entries = frame(large, "id BIGINT, ts_ms BIGINT", [(key, 0 if key < 5 else DAY_MS) for key in range(1005)])
+    journal = Journal.declare(large, str(tmp_path), entries.schema, ["id"], buckets=1)
+    journal.admit(frame(large, entries.schema, [(0, 0), (0, 999 * DAY_MS)]), Position("stream", 0))
+    assert 2000 <= cost_of(large, partial(journal.admit, entries, Position("stream", 1))).rows_shuffled < 2100
+    assert journal.read().count() == 1006
+
+
+def test_rows_with_equal_hashes_or_without_a_time_are_kept_apart(any_size, tmp_path):
+    schema = StructType.fromDDL("id BIGINT, ts_ms BIGINT, before STRING, after STRING")
+    journal = Journal.declare(any_size, str(tmp_path), schema, ["id"], buckets=1)
+
+    def admit(number, rows):
+        return bag(journal.admit(frame(any_size, schema, rows), Position("stream", number)))
+
+    # Spark's hashes skip nulls, so these two rows have the same one.
+    cleared, named = (None, 5, "Ann", None), (None, 5, None, "Ann")
+    untimed = [(key, None, None, None) for key in (1, 2)]
+    early = (1, -3 * DAY_MS, "", None)
+    assert admit(0, []) == bag([])
+    assert admit(1, [cleared, cleared, untimed[0]]) == bag([cleared, untimed[0]])
+    assert admit(2, [cleared, named, untimed[1], early, early]) == bag([named, untimed[1], early])
+    assert admit(3, [named, early]) == admit(4, []) == bag([])
